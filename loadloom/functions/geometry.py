@@ -45,9 +45,14 @@ def is_multipolygon(geometry: str) -> str:
     return f"substring({geometry}, 2, 4) IN (X'06000000', X'00000006')"
 
 
+def map_rings(shape: str, of_ring: str) -> str:
+    """A shape with every ``ring`` replaced by the expression ``of_ring``."""
+    return f"transform({shape}, polygon -> transform(polygon, ring -> {of_ring}))"
+
+
 def map_points(shape: str, x: str, y: str) -> str:
     """A shape with every point ``p`` moved to the expressions ``x`` and ``y``."""
-    return _map_rings(shape, f"transform(ring, p -> struct({x} AS x, {y} AS y))")
+    return map_rings(shape, f"transform(ring, p -> struct({x} AS x, {y} AS y))")
 
 
 def equal_area(shape: str) -> str:
@@ -60,7 +65,7 @@ def equal_area(shape: str) -> str:
         {cos0} * a.sin_lat - {sin0} * a.cos_lat * cos(a.lon) AS north,
         {EARTH_RADIUS_M} * sqrt(
             2 / greatest(1 + {sin0} * a.sin_lat + {cos0} * a.cos_lat * cos(a.lon), 1E-32)) AS k))"""
-    return _map_rings(
+    return map_rings(
         shape, f"transform({unscaled}, u -> struct(u.k * u.east AS x, u.k * u.north AS y))"
     )
 
@@ -78,13 +83,13 @@ def area(shape: str) -> str:
 
 def perimeter(shape: str) -> str:
     """The straight length of all edges, those of holes included."""
-    lengths = _map_rings(shape, _over_edges("ring", "hypot(p.x - PREVIOUS.x, p.y - PREVIOUS.y)"))
+    lengths = map_rings(shape, _over_edges("ring", "hypot(p.x - PREVIOUS.x, p.y - PREVIOUS.y)"))
     return _total(f"flatten({lengths})")
 
 
 def east_west_travel(shape: str) -> str:
     """The widths of all edges, added up."""
-    return _total(f"flatten({_map_rings(shape, _over_edges('ring', 'abs(p.x - PREVIOUS.x)'))})")
+    return _total(f"flatten({map_rings(shape, _over_edges('ring', 'abs(p.x - PREVIOUS.x)'))})")
 
 
 def points(shape: str) -> str:
@@ -143,10 +148,6 @@ def geojson_rings(polygon: str) -> str:
     return _without_negative_zero(_listed(polygon, "(ring, n)", ring, "[]", ","))
 
 
-def _map_rings(shape: str, of_ring: str) -> str:
-    return f"transform({shape}, polygon -> transform(polygon, ring -> {of_ring}))"
-
-
 def _over_edges(ring: str, term: str) -> str:
     """Add up ``term`` over the edges from ``PREVIOUS`` to ``p``."""
     term = term.replace("PREVIOUS", f"{ring}[i - 1]")

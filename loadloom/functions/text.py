@@ -34,3 +34,8 @@ def restored_block_group_id(geoid: str) -> Column:
 def comparable_name(name: str) -> Column:
     """A name in upper case, with single spaces for all that is neither letter nor digit."""
     return F.trim(F.regexp_replace(F.upper(name), r"[^\p{L}\p{Nd}]+", " "))
+
+
+def is_held_out(geoid: str) -> Column:
+    """Whether a block group lies in the fifth of tracts on which models are tested, not trained."""
+    return F.substring(geoid, 11, 1).isin("0", "5")

@@ -11,13 +11,18 @@ from loadloom.operators.boundaries import (
     EQUAL_AREA,
     NAD83,
     WGS84,
+    decode,
+    explode_polygons,
     to_crs,
     usable_shapes,
     with_area,
 )
+from loadloom.operators.hexagons import hexagon_cover
 from loadloom.operators.joins import repeat_for_each
 from loadloom.operators.raster import covered_grid_points
 from loadloom.operators.spatial_join import Regions, common_areas
+from loadloom.plans.census_places import prepare_places, read_place_inputs
+from loadloom.plans.utility_polygons import prepare_utilities
 from loadloom.sources.boundaries import read_boundary_table
 from loadloom.sources.storage import materialize, work_dir, write_table
 from loadloom.sources.tables import read_table
@@ -107,6 +112,20 @@ def served_cells(territories: DataFrame, cell_m: float = GRID_CELL_M) -> DataFra
     )
 
 
+def hexagon_index(utility_polygons: DataFrame, places: DataFrame, resolution: int = 8) -> DataFrame:
+    """One row per prepared feature or place and H3 cell, so that both can be joined on ``cell``."""
+    utilities = utility_polygons.selectExpr(
+        "'utility' AS layer", "string(feature_id) AS boundary_id", "name", "polygon_no", "shape"
+    )
+    towns = explode_polygons(decode(places, WGS84)).selectExpr("'place'", "geoid", "name", "polygon_no", "shape")
+    boundary = ["layer", "boundary_id", "name"]
+    return (
+        hexagon_cover(utilities.union(towns), [*boundary, "polygon_no"], resolution)
+        .groupBy(*boundary, "cell")
+        .agg(*(F.max(name).alias(name) for name in ("centre_lon", "centre_lat", "centre_inside")))
+    )
+
+
 def locate_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and the service territories in which each block group's inner point lies."""
     return covering_boundaries(
@@ -137,6 +156,12 @@ def territory_grid_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return served_cells(*_read(spark, data_dir, "service_territories"))
 
 
+def boundary_hex_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared utility polygons and places, indexed by H3 cells of resolution 8."""
+    utilities = prepare_utilities(*_read(spark, data_dir, "service_territories"))
+    return hexagon_index(utilities.polygons, prepare_places(*read_place_inputs(spark, data_dir)).places)
+
+
 def _measured_regions(boundaries: DataFrame, epsg: int, *columns: str) -> Regions:
     projected = with_area(to_crs(usable_shapes(boundaries, epsg), EQUAL_AREA))
     return Regions.of(projected.select(*columns, "area_m2", "shape"))

@@ -104,8 +104,8 @@ def median_incomes(figures: DataFrame) -> DataFrame:
         "county",
         "households",
         "i + 1 AS median_bracket",
-        """starts[i] + (starts[i + 1] - starts[i])
-            * (households / 2 - (running[i] - counts[i])) / counts[i] AS median_income""",
+        """CASE WHEN households > 0 THEN starts[i] + (starts[i + 1] - starts[i])
+            * (households / 2 - (running[i] - counts[i])) / counts[i] END AS median_income""",
     )
 
 

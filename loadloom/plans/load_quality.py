@@ -8,12 +8,13 @@ from loadloom.functions.text import is_block_group_id, restored_block_group_id
 from loadloom.operators.joins import lookup_join, repeat_for_each
 from loadloom.operators.ranking import exact_median
 from loadloom.schemas import CASE, HOURS, SERIES
-from loadloom.sources.deliveries import DeliveryScan
+from loadloom.sources.deliveries import scan_deliveries
 from loadloom.sources.storage import (
     literal_path,
     materialize,
     work_dir,
     work_table,
+    write_table,
 )
 from loadloom.sources.tables import read_table
 
@@ -35,12 +36,13 @@ def with_outcome(loads: DataFrame) -> DataFrame:
     return restored.withColumn("outcome", outcome)
 
 
-def split_clean_and_quarantine(loads: DataFrame, path: str) -> DataFrame:
-    """Write ``verdict=clean`` and ``verdict=quarantine`` under ``path``, in a single pass.
+def split_clean_and_quarantine(loads: DataFrame, outputs_path: str) -> DataFrame:
+    """Write ``validated_loads``, with the parts ``verdict=clean`` and ``verdict=quarantine``.
 
     Clean rows get their restored geoid; quarantined rows stay as delivered. Returns the rows,
     block groups and energy per folder and outcome.
     """
+    path = f"{outputs_path}/validated_loads"
     checked = with_outcome(loads)
     usable = F.col("outcome").isin("clean", "restored")
     sorted_out = checked.withColumns(
@@ -60,8 +62,13 @@ def split_clean_and_quarantine(loads: DataFrame, path: str) -> DataFrame:
     )
 
 
-def delivery_report(scan: DeliveryScan) -> DataFrame:
-    """Per folder: whether all its files are complete, and the rows and energy of those that are."""
+def audit_deliveries(spark: SparkSession, inputs_path: str, outputs_path: str) -> DataFrame:
+    """Per folder: whether all its files are complete, and the rows and energy of those that are.
+
+    Each rejected file is listed with its missing columns in ``rejected_files.parquet``.
+    """
+    scan = scan_deliveries(spark, inputs_path)
+    write_table(scan.rejected, f"{outputs_path}/rejected_files.parquet")
     folders = scan.files.groupBy("folder").agg(
         F.expr("min(nullif(array_join(missing_columns, ', '), '')) AS missing_column")
     )

@@ -34,7 +34,8 @@ SIMPLIFY_DEGREES = 0.001
 def dissolve(territories: DataFrame) -> DataFrame:
     """The union of each utility's valid features as WKB in EPSG:2163, against their summed area."""
     named = usable_shapes(territories.where("name IS NOT NULL"), WGS84)
-    features = materialize(with_area(to_crs(named, EQUAL_AREA)).select("feature_id", "name", "area_m2", "shape"))
+    projected = with_validity(with_area(to_crs(named, EQUAL_AREA)))
+    features = materialize(projected.select("feature_id", "name", "area_m2", "is_valid", "shape"))
     utilities = features.groupBy("name").agg(
         F.min("feature_id").alias("owner"),
         F.count("*").alias("features"),
@@ -42,9 +43,11 @@ def dissolve(territories: DataFrame) -> DataFrame:
     )
     utilities = materialize(utilities)
     owned = lookup_join(features, utilities.select("name", "owner", "features"), ["name"])
-    claims = owned.where("features > 1").selectExpr("owner AS layer", "owner", "0 AS rank", "shape")
+    # A lone feature is its own union, unless projecting has made rings cross that only touched.
+    is_finished = F.expr("features = 1 AND is_valid")
+    claims = owned.where(~is_finished).selectExpr("owner AS layer", "owner", "0 AS rank", "shape")
     merged = outlines(owner_borders(claims.distinct(), SNAP_METRES))
-    shapes = owned.where("features = 1").select("owner", "shape").union(merged)
+    shapes = owned.where(is_finished).select("owner", "shape").union(merged)
     return utilities.join(encode(with_area(shapes)).hint("merge"), "owner").selectExpr(
         "name", "features", "summed_area_m2", "least(area_m2, summed_area_m2) AS area_m2", "geometry"
     )

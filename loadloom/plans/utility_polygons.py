@@ -45,7 +45,7 @@ def checked_polygons(territories: DataFrame, min_area_m2: float = MIN_AREA_M2) -
 
 def prepare_utilities(territories: DataFrame, min_area_m2: float = MIN_AREA_M2) -> PreparedUtilities:
     """The :func:`checked_polygons` of the utilities that have no invalid one."""
-    checked = materialize(checked_polygons(territories, min_area_m2).drop("polygon_no", "reason"))
+    checked = materialize(checked_polygons(territories, min_area_m2).drop("reason"))
     skipped = invalid_groups(checked, "name")
     return PreparedUtilities(without_groups(checked, skipped, "name"), skipped)
 
@@ -61,8 +61,9 @@ def run_utility_polygons(
     territories = read_boundaries(spark, territories_path, WGS84, ["name", "state"])
     polygons, skipped = prepare_utilities(territories.drop("name_alt"), min_area_m2)
     write_table(skipped, f"{outputs_path}/{SKIPPED_NAME}")
-    rows = polygons.withColumn("boundary_wkt", F.expr(geometry.wkt("shape"))).drop("shape")
-    return write_table(rows.fillna({"state": UNKNOWN_STATE}), f"{outputs_path}/{RESULT_NAME}")
+    rows = polygons.withColumn("boundary_wkt", F.expr(geometry.wkt("shape")))
+    rows = rows.drop("shape", "polygon_no").fillna({"state": UNKNOWN_STATE})
+    return write_table(rows, f"{outputs_path}/{RESULT_NAME}")
 
 
 def sizeable_names(territories: DataFrame, min_area_m2: float = MIN_AREA_M2) -> DataFrame:

@@ -45,5 +45,6 @@ def _copy_without(spark: SparkSession, path: str, columns: list[str]) -> str:
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
     copy = work_dir(spark, "boundaries")
-    exact.read.parquet(path).drop(*columns).write.parquet(copy)
+    rows = exact.read.parquet(path)
+    rows.select(*(f"`{name}`" for name in rows.columns if name not in columns)).write.parquet(copy)
     return copy

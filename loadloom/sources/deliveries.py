@@ -72,8 +72,9 @@ def scan_deliveries(
     layout gets a scan of its own.
     """
     root = f"{inputs_path}/{LOADS_FOLDER}"
-    if not matching_paths(spark, root):
-        raise FileNotFoundError(root)
+    for path in [root, *(f"{root}/{name}" for name in folders or [])]:
+        if not matching_paths(spark, path):
+            raise FileNotFoundError(path)
     wanted = f"{DELIVERY_PREFIX}*" if folders is None else _any_of(folders)
     pattern = f"{literal_path(root)}/{wanted}/*.parquet"
     files = materialize(_describe(spark, pattern))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.schemas import ESTIMATE_NAMES, TABLES, ddl
+from loadloom.sources.layouts import csv_headers, list_files
 from loadloom.sources.storage import empty_table, literal_path
 from loadloom.sources.tables import conform
 
