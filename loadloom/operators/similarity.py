@@ -117,9 +117,8 @@ def _compare(seekers: pa.Table, candidates: pa.Table, wanted: int) -> pa.Table:
     distance = np.empty(0)
     if len(seekers) and len(candidates):
         here, there = (_matrix(rows["vector"].combine_chunks()) for rows in (seekers, candidates))
-        wanted = min(wanted, len(there))
-        peer = np.argpartition(_squared_distances(here, there), wanted - 1)[:, :wanted].ravel()
-        seeker = np.repeat(np.arange(len(here)), wanted)
+        squared, last = _squared_distances(here, there), min(wanted, len(there)) - 1
+        seeker, peer = np.nonzero(squared <= np.partition(squared, last)[:, [last]] * (1 + 1e-9))
         distance = np.linalg.norm(here[seeker] - there[peer], axis=1)
     pairs = {"id": seekers["id"].take(seeker), "peer": candidates["id"].take(peer), "distance": distance}
     return pa.table(pairs).filter(distance <= seekers["radius"].to_numpy()[seeker])

@@ -35,10 +35,12 @@ def daily_shapes(loads: DataFrame) -> DataFrame:
 def cluster_shapes(loads: DataFrame, centres_path: str, clusters: int = 8) -> DataFrame:
     """Learn typical shapes by k-means, write them, and give each shape's cluster and distance."""
     shapes = materialize(daily_shapes(loads)).withColumn("features", array_to_vector("shares"))
-    centres = []
-    if not shapes.isEmpty():
+    centres = [row.shares for row in shapes.select("shares").distinct().take(clusters + 1)]
+    if len(centres) > clusters:
         model = KMeans(k=clusters, seed=0, maxIter=15, tol=1e-3).fit(shapes)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        learned = [centre.tolist() for centre in model.clusterCenters()]
+        # Seeding by sample can come up short when nearly all shapes are copies.
+        centres = [*learned, *(shape for shape in centres if shape not in learned)][:clusters]
     listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     one_row = loads.sparkSession.range(1, numPartitions=1)
     write_table(one_row.select(F.posexplode(listed).alias("cluster", "shares")), centres_path)
