@@ -67,7 +67,7 @@ class Weights:
         keys = list(dict.fromkeys([*SERIES, *keep]))
         loads = loads.selectExpr(*(f"`{name}`" for name in [*keys, *measures]))
         loads = loads.where(all_present(SERIES))
-        if self.fan_out > _HIGH_FAN_OUT and not loads.isStreaming:
+        if self.fan_out > _HIGH_FAN_OUT:
             loads = loads.groupBy(*keys).agg(*sums(measures))
         pairs = lookup_join(loads, self.rows, SERIES, lookup_bytes=self.size_bytes)
         pairs = pairs.selectExpr(

@@ -46,14 +46,7 @@ class SiteTree:
     def __init__(self, sites: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ()) -> None:
         self._keys, self._amounts = list(keys), list(amounts)
         self._site_columns = [name for name in sites.columns if name not in keys]
-        cells = 4**_LEVELS
-        self._sites = materialize(
-            sites.selectExpr(
-                "*",
-                f"pmod(floor((site_lon + 180) / 360 * {cells}), {cells}) AS _column",
-                f"pmod(floor((site_lat + 90) / 360 * {cells}), {cells}) AS _row",
-            )
-        )
+        self._sites = materialize(_located(sites, "site_lon", "site_lat"))
         self._branches = materialize(self._grow())
         self._levels = self._useful_levels()
 
@@ -63,25 +56,33 @@ class SiteTree:
         Queries whose keys have no site give no row.
         """
         to_sample = _chord("(child.sample.{0} - _{0})")
-        reach = f"least(_reach, array_min(transform(_children, child -> {to_sample})))"
-        rows = self._start(queries).withColumn("_reach", F.lit(2.0))
+        closest_sample = F.expr(f"array_min(transform(_children, child -> {to_sample}))")
+        # A site in the smallest occupied cell around the query rules out most branches at once.
+        rows = _located(queries, "lon", "lat").withColumn("_reach", F.lit(None))
+        for level in reversed(self._levels[1:]):
+            around = rows.withColumn("_cell", F.expr(_cell_at(str(level.number - 1))))
+            rows = self._with_children(around, level, "left")
+            rows = rows.withColumn("_reach", F.coalesce("_reach", closest_sample)).drop("_children")
+        rows = self._at_root(rows)
         for level in self._levels:
             rows = (
                 self._with_children(rows, level, "inner")
-                .withColumn("_reach", F.expr(reach))
+                .withColumn("_reach", F.least("_reach", closest_sample))
                 .withColumn("_child", F.explode("_children"))
                 .where(f"{_TO_NEAREST_CORNER} <= _reach + {_SLACK}")
                 .withColumn("_cell", F.col("_child.cell"))
                 .drop("_children", "_child")
             )
         best = F.min(F.struct(F.expr(_DISTANCE).alias("distance_m"), *self._site_columns))
-        found = self._with_sites(rows, "inner").groupBy(*queries.columns).agg(best.alias("best"))
+        in_reach = f"2 * sin({_DISTANCE} / {2 * EARTH_RADIUS_M}) <= _reach + {_SLACK}"
+        candidates = self._with_sites(rows, "inner").where(in_reach)
+        found = candidates.groupBy(*queries.columns).agg(best.alias("best"))
         return found.select(*queries.columns, "best.*")
 
     def sum_within(self, queries: DataFrame, radius_m: float) -> DataFrame:
         """Add the amounts of all sites at most ``radius_m`` away. Queries with none give no row."""
         chord = 2 * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
-        rows = self._start(queries).withColumn("_settled", F.lit(None))
+        rows = self._at_root(_located(queries, "lon", "lat")).withColumn("_settled", F.lit(None))
         inside = f"{_TO_FARTHEST_CORNER} < {chord - _SLACK!r}D"
         for level in self._levels:
             rows = (
@@ -102,8 +103,7 @@ class SiteTree:
 
     def _grow(self) -> DataFrame:
         """One row per cell and level, listing its children with their extent and totals."""
-        levels = f"explode(sequence(1, {_LEVELS})) AS _level"
-        placed = self._sites.selectExpr("*", *_in_space("site_lon", "site_lat"), levels)
+        placed = self._sites.selectExpr("*", f"explode(sequence(1, {_LEVELS})) AS _level")
         extent = [f"{end}(_{axis}) AS {end}_{axis}" for axis in "xyz" for end in ("min", "max")]
         cells = placed.groupBy(
             *self._keys,
@@ -136,9 +136,8 @@ class SiteTree:
                 break
         return useful or [Row(number=1, first_cell=0, size=0)]
 
-    def _start(self, queries: DataFrame) -> DataFrame:
-        root = f"explode(array({self._levels[0].first_cell}L)) AS _cell"
-        return queries.selectExpr("*", *_in_space("lon", "lat"), root)
+    def _at_root(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_cell", F.expr(f"explode(array({self._levels[0].first_cell}L))"))
 
     def _with_children(self, rows: DataFrame, level: Row, how: str) -> DataFrame:
         branches = self._branches.where(F.col("_level") == level.number).drop("_level", "_crowd")
@@ -150,8 +149,15 @@ class SiteTree:
         return lookup_join(rows, sites, [*self._keys, "_cell"], how)
 
 
-def _in_space(lon: str, lat: str) -> list[str]:
-    return [f"{value} AS _{axis}" for axis, value in zip("xyz", unit_vector(lon, lat))]
+def _located(rows: DataFrame, lon: str, lat: str) -> DataFrame:
+    """Add each point's place in space and its cell of the last level."""
+    cells = 4**_LEVELS
+    return rows.selectExpr(
+        "*",
+        *(f"{value} AS _{axis}" for axis, value in zip("xyz", unit_vector(lon, lat))),
+        f"pmod(floor(({lon} + 180) / 360 * {cells}), {cells}) AS _column",
+        f"pmod(floor(({lat} + 90) / 360 * {cells}), {cells}) AS _row",
+    )
 
 
 def _cell_at(level: str) -> str:

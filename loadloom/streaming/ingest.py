@@ -16,18 +16,17 @@ from loadloom.streaming.arrivals import ArrivalJob
 class DistinctCurves(ArrivalJob):
     """A table that holds each curve once, however often and however late it is sent again.
 
-    Rows are the same curve if they differ in ``landed_at`` alone. The state keeps a 32-byte digest
+    Rows are the same curve if they differ in ``landed_at`` alone. The state keeps a 24-byte digest
     per curve; on a cluster, give it Spark's RocksDB state store so that it lives on disk.
     """
 
     _COLUMNS = {name: kind for name, kind in TABLES["load_curves"].items() if name != "landed_at"}
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        # Adding 0 makes -0.0 equal 0.0, and JSON would cut timestamps to milliseconds.
-        exact = {"double": "{} + 0D", "timestamp": "unix_micros({})"}
-        values = ", ".join(exact.get(kind, "{}").format(name) for name, kind in self._COLUMNS.items())
-        digest = f"unhex(sha2(to_json(struct({values})), 256)) AS digest"
-        curves = arrivals.selectExpr(*self._COLUMNS, digest).dropDuplicates(["digest"]).drop("digest")
+        # Hashing skips nulls, so which columns are null is hashed as well.
+        values = ", ".join(f"{name}, {name} IS NULL" for name in self._COLUMNS)
+        digest = {f"digest_{seed}": F.expr(f"xxhash64({seed}, {values})") for seed in range(3)}
+        curves = arrivals.withColumns(digest).dropDuplicates(list(digest)).select(*self._COLUMNS)
         return curves.writeStream.format("parquet").option("path", f"{self.path}/result")
 
     def result(self) -> DataFrame:

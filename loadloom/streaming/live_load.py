@@ -20,8 +20,8 @@ from loadloom.sources.deliveries import delivered
 class AllocationStream(ArrivalJob):
     """The allocation of all deliveries so far, with the ``last_landed_at`` behind each row.
 
-    The running sums are streaming state and stay unrounded; ports are rounded up only on the way
-    into the result, so batch cuts cannot change them. The crosswalk must not change between runs.
+    The stored sums stay unrounded and ports are rounded up only when they are read, so batch cuts
+    cannot change them. The crosswalk must not change between runs.
     """
 
     def __init__(self, path: str, crosswalk: DataFrame, areas: Sequence[str]) -> None:
@@ -29,19 +29,27 @@ class AllocationStream(ArrivalJob):
         self._weights = Weights.of(crosswalk, areas)
         types = {**dict(self._weights.rows.dtypes), **TABLES["load_curves"]}
         keys = {name: types[name] for name in allocation_keys(areas)}
-        figures = {**dict.fromkeys([*HOURS, "ports"], "double"), "last_landed_at": "timestamp"}
-        self._table = UpsertTable(self.spark, f"{path}/result", {**keys, **figures}, list(keys))
+        figures = {**dict.fromkeys(ADDITIVE, "double"), "last_landed_at": "timestamp"}
+        self._table = UpsertTable(self.spark, f"{path}/result", keys | figures, list(keys))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        pairs = self._weights.apply(delivered(arrivals), [*CASE, "landed_at"], [*HOURS, "ports"])
-        running = pairs.groupBy(*self._table.keys).agg(
-            *sums(ADDITIVE), F.max("landed_at").alias("last_landed_at")
-        )
-        changed = with_whole_ports(running).writeStream.outputMode("update")
-        return changed.foreachBatch(self._table.upsert)
+        return delivered(arrivals).writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return with_whole_ports(self._table.read())
+
+    def _add(self, batch: DataFrame, number: int) -> None:
+        pairs = self._weights.apply(batch, [*CASE, "landed_at"], [*HOURS, "ports"])
+        running = (
+            pairs.unionByName(self._table.read(before=number), allowMissingColumns=True)
+            .groupBy(*self._table.keys)
+            .agg(
+                *sums(ADDITIVE),
+                F.max(F.coalesce("landed_at", "last_landed_at")).alias("last_landed_at"),
+                F.count("landed_at").alias("new_pairs"),
+            )
+        )
+        self._table.upsert(running.where("new_pairs > 0"), number)
 
 
 class CapacityAlerts(ArrivalJob):
@@ -56,8 +64,12 @@ class CapacityAlerts(ArrivalJob):
         limited = work_table(crosswalk.join(utility_headroom(territories), "utility_name"), "limits")
         self._weights = Weights.of(limited, ["utility_name", "headroom_kw"])
         alert = {
-            **{"utility_name": "string", "scenario": "string", "year": "bigint"},
-            **{"alert_at": "timestamp", "peak_kw": "double", "headroom_kw": "double"},
+            "utility_name": "string",
+            "scenario": "string",
+            "year": "bigint",
+            "alert_at": "timestamp",
+            "peak_kw": "double",
+            "headroom_kw": "double",
         }
         curve = {**alert, "alert_batch": "bigint", **dict.fromkeys(HOURS, "double")}
         self._alerts = UpsertTable(self.spark, f"{path}/result", alert, UTILITY_CASE)
