@@ -6,6 +6,7 @@ nested inside array lambdas. Only WKB conversion and the validity check leave th
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def defect(shape: Column | str) -> Column:
     return batch_function(name_defects, "string")(shape)
 
 
-def batch_function(kernel, result_type: str):
+def batch_function(kernel: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow function that runs once per row: Spark does not copy it into later filters."""
     return F.arrow_udf(kernel, result_type).asNondeterministic()
 
@@ -72,7 +73,10 @@ def equal_area(shape: str) -> str:
 
 def signed_area(ring: str) -> str:
     """A ring's shoelace area, positive if it runs counter-clockwise."""
-    return _over_edges(ring, f"(PREVIOUS.x - p.x) * ((PREVIOUS.y - {ring}[0].y) + (p.y - {ring}[0].y))") + " / 2"
+    base = f"{ring}[0].y"
+    return _over_edges(
+        ring, lambda a, b: f"({a}.x - {b}.x) * ({a}.y - {base} + ({b}.y - {base})) / 2"
+    )
 
 
 def area(shape: str) -> str:
@@ -83,13 +87,14 @@ def area(shape: str) -> str:
 
 def perimeter(shape: str) -> str:
     """The straight length of all edges, those of holes included."""
-    lengths = map_rings(shape, _over_edges("ring", "hypot(p.x - PREVIOUS.x, p.y - PREVIOUS.y)"))
-    return _total(f"flatten({lengths})")
+    length = _over_edges("ring", lambda a, b: f"hypot({b}.x - {a}.x, {b}.y - {a}.y)")
+    return _total(f"flatten({map_rings(shape, length)})")
 
 
 def east_west_travel(shape: str) -> str:
     """The widths of all edges, added up."""
-    return _total(f"flatten({map_rings(shape, _over_edges('ring', 'abs(p.x - PREVIOUS.x)'))})")
+    width = _over_edges("ring", lambda a, b: f"abs({b}.x - {a}.x)")
+    return _total(f"flatten({map_rings(shape, width)})")
 
 
 def points(shape: str) -> str:
@@ -127,7 +132,7 @@ def exact_cross(ax: str, ay: str, bx: str, by: str, grid: float) -> str:
 
 
 def wkt(shape: str, is_multi: str = "false") -> str:
-    """Well-known text in stored order, to six decimals. Unless ``is_multi``, of the first polygon."""
+    """Well-known text to six decimals; of the first polygon only, unless ``is_multi``."""
     ring = _listed("ring", "p", f"concat({_number('p.x')}, ' ', {_number('p.y')})", "()", ", ")
 
     def polygon(value: str) -> str:
@@ -148,10 +153,9 @@ def geojson_rings(polygon: str) -> str:
     return _without_negative_zero(_listed(polygon, "(ring, n)", ring, "[]", ","))
 
 
-def _over_edges(ring: str, term: str) -> str:
-    """Add up ``term`` over the edges from ``PREVIOUS`` to ``p``."""
-    term = term.replace("PREVIOUS", f"{ring}[i - 1]")
-    return _total(f"transform({ring}, (p, i) -> IF(i = 0, 0D, {term}))")
+def _over_edges(ring: str, term: Callable[[str, str], str]) -> str:
+    """Add up ``term`` of the two ends of each edge."""
+    return _total(f"transform({ring}, (p, i) -> IF(i = 0, 0D, {term(f'{ring}[i - 1]', 'p')}))")
 
 
 def _total(values: str) -> str:

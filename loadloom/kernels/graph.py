@@ -36,7 +36,7 @@ def merge_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def spread_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry the known (steps, source) of nodes along the task's links, shortest and smallest first."""
+    """Carry each node's (steps, source) along the task's links, shortest and smallest first."""
     neighbours, known = defaultdict(list), set()
     for batch in batches:
         for here, there in ("ab", "ba"):

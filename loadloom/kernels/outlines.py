@@ -13,7 +13,7 @@ from loadloom.kernels.validity import find_defects
 
 
 def join_edges(column: pa.Array) -> pa.Array:
-    """Shapes from lists of (x1, y1, x2, y2) edges that do not cross and have the ground on their left."""
+    """Shapes from lists of (x1, y1, x2, y2) edges that never cross and have ground on the left."""
     ends = np.column_stack([values.to_numpy() for values in column.flatten().flatten()])
     per_shape = np.split(ends, np.cumsum(column.value_lengths().to_numpy()))[:-1]
     loops = [[[ring] for ring in _loops(edges)] for edges in per_shape]
@@ -35,7 +35,7 @@ def join_edges(column: pa.Array) -> pa.Array:
 
 
 def thin_out(column: pa.Array, tolerance: float) -> pa.Array:
-    """Douglas-Peucker on valid shapes, putting points back only where the result would be invalid."""
+    """Douglas-Peucker on valid shapes, with points put back where the result would be invalid."""
     shapes = from_arrow(column)
     ring = shapes.ring_of_point
     shape = shapes.shape_of_ring[ring]
@@ -74,7 +74,7 @@ def _refine(
 
 
 def _loops(edges: np.ndarray) -> Iterator[np.ndarray]:
-    """Follow edges by the sharpest left turn, cutting a ring off whenever a point comes up again."""
+    """Follow edges by the sharpest left turn, cutting a ring off whenever a point recurs."""
     exits = defaultdict(list)
     unused = dict.fromkeys(((x1, y1), (x2, y2)) for x1, y1, x2, y2 in edges.tolist())
     for start, end in unused:

@@ -16,7 +16,7 @@ def name_defects(column: pa.Array) -> pa.Array:
 
 
 def find_defects(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:
-    """Each shape's first defect or None, and a mask of the points at which a clashing edge starts."""
+    """Each shape's first defect or None, and a mask of the points where a clashing edge starts."""
     edges = edges_of(shapes)
     ring_sizes = np.bincount(edges.ring, minlength=len(shapes.polygon_of_ring))
     clashes, touching, touch_points = _meetings(edges, ring_sizes)
@@ -59,7 +59,11 @@ def _meetings(edges: Edges, ring_sizes: np.ndarray) -> tuple[dict, np.ndarray, n
         ]
         touching += [i[pairs], j[pairs]]
         touch_points += 2 * [np.where(in_line[pairs, None], low[pairs], end_on_line)]
-    clashes = {"edges cross": crossing, "edges overlap": overlapping, "ring touches itself": pinching}
+    clashes = {
+        "edges cross": crossing,
+        "edges overlap": overlapping,
+        "ring touches itself": pinching,
+    }
     return clashes, np.concatenate(touching), np.concatenate(touch_points)
 
 
@@ -68,7 +72,9 @@ def _misplaced_rings(shapes: Shapes, edges: Edges, touching: Edges, points: np.n
     count, shape_of_ring = len(shapes.polygon_of_ring), shapes.shape_of_ring
     first = edges.take(np.flatnonzero(np.diff(edges.ring, prepend=-1)))
     first = first.take(np.bincount(shape_of_ring)[first.shape] > 1)
-    onwards, back = touching._replace(start=points), touching._replace(start=points, end=touching.start)
+    onwards, back = touching._replace(start=points), touching._replace(
+        start=points, end=touching.start
+    )
     probes = Edges(*map(np.concatenate, zip(first, onwards, back)))
     probes = probes.take((probes.start != probes.end).any(axis=1))
 
@@ -93,5 +99,7 @@ def _splitting_rings(shapes: Shapes, rings: np.ndarray, points: np.ndarray) -> n
     place = np.unique(places, axis=0, return_inverse=True)[1] + len(shapes.polygon_of_ring)
     ring, place = np.unique(np.column_stack([rings, place]), axis=0).T
     roots = component_roots(ring, place, place.max(initial=0) + 1)
-    has_loop = np.bincount(roots[ring], minlength=len(roots)) >= np.bincount(roots, minlength=len(roots))
+    has_loop = np.bincount(roots[ring], minlength=len(roots)) >= np.bincount(
+        roots, minlength=len(roots)
+    )
     return ring[has_loop[roots[ring]]]

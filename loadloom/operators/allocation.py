@@ -57,7 +57,7 @@ class Weights:
         return cls(rows, size or 0, fan_out or 0)
 
     def apply(self, loads: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """Pair loads with the crosswalk and multiply ``measures`` by the weight, ready to be summed.
+        """Pair loads with the crosswalk and multiply ``measures`` by the weight, ready for summing.
 
         The result has the series, the ``keep`` columns of the loads, the areas and the measures;
         ``ports`` comes out as its two :func:`~loadloom.functions.curves.port_parts`. If some block
@@ -71,7 +71,10 @@ class Weights:
             loads = loads.groupBy(*keys).agg(*sums(measures))
         pairs = lookup_join(loads, self.rows, SERIES, lookup_bytes=self.size_bytes)
         pairs = pairs.selectExpr(
-            *(f"weight * {name} AS {name}" if name in measures else f"`{name}`" for name in pairs.columns)
+            *(
+                f"weight * {name} AS {name}" if name in measures else f"`{name}`"
+                for name in pairs.columns
+            )
         )
         return pairs.withColumns(port_parts("ports")) if "ports" in measures else pairs
 

@@ -4,7 +4,7 @@ A boundary table has WKB in ``geometry``. :func:`decode` adds ``shape``, the nes
 other steps work on. Both columns carry their coordinate system as the metadata entry ``epsg``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
@@ -96,7 +96,7 @@ def invalid_groups(checked: DataFrame, key: str) -> DataFrame:
 
 
 def without_groups(boundaries: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Drop all rows of the listed groups: half a territory or state would mislead more than none."""
+    """Drop all rows of the listed groups: half a territory would mislead more than none."""
     kept = lookup_join(boundaries, groups.select(key), [key], "left_anti")
     return kept.select(*(f"`{name}`" for name in boundaries.columns))
 
@@ -127,6 +127,6 @@ def ring_edges(boundaries: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _with_shape(boundaries: DataFrame, shape, epsg: int | None) -> DataFrame:
+def _with_shape(boundaries: DataFrame, shape: Column, epsg: int | None) -> DataFrame:
     label = {} if epsg is None else {"epsg": epsg}
     return boundaries.withColumn("shape", shape).withMetadata("shape", label)

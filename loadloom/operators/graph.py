@@ -19,7 +19,7 @@ _LARGEST_PAIRED_GROUP = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` of the links (``a``, ``b``) a ``component``: one of that component's nodes.
+    """Give each ``node`` of the links (``a``, ``b``) a ``component``, named by one of its nodes.
 
     Nodes with the same label merge after every pass. Labels are picked by a fresh hash each time,
     which shrinks the graph by a constant factor whatever its form (Łącki et al., 2018).
@@ -52,10 +52,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def links_through(members: DataFrame, node: str, shared: list[str]) -> DataFrame:
-    """Links that connect all nodes with equal ``shared`` columns: a star per value, not all pairs."""
+    """Links that connect nodes with equal ``shared`` columns: a star per value, not all pairs."""
     hubs = members.groupBy(*shared).agg(F.min(node).alias("a"), F.max(node).alias("last"))
     hubs = hubs.where("a != last").drop("last")
-    return lookup_join(members.select(*shared, F.col(node).alias("b")), hubs, shared).select("a", "b")
+    return lookup_join(members, hubs, shared).select("a", F.col(node).alias("b"))
 
 
 def partner_counts(members: DataFrame, node: str, shared: list[str]) -> DataFrame:
@@ -96,7 +96,7 @@ def partner_counts(members: DataFrame, node: str, shared: list[str]) -> DataFram
 
 
 def nearest_sources(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The fewest ``steps`` from a seed to each reachable ``node``, and the smallest such ``source``.
+    """The fewest ``steps`` to each ``node`` that a seed reaches, and the smallest such ``source``.
 
     Links (``a``, ``b``) run both ways; ``seeds`` has ``node``, ``steps`` and ``source``.
     """
@@ -109,7 +109,9 @@ def nearest_sources(links: DataFrame, seeds: DataFrame) -> DataFrame:
             at_end = known.toDF(end, f"{end}_steps", f"{end}_source")
             informed = lookup_join(informed, at_end, [end], "left")
         found = _in_ranges(informed, tasks).mapInArrow(spread_sources, known.schema)
-        best = found.union(known).groupBy("node").agg(F.min(F.struct("steps", "source")).alias("best"))
+        best = (
+            found.union(known).groupBy("node").agg(F.min(F.struct("steps", "source")).alias("best"))
+        )
         previous, known = known, work_table(best.select("node", "best.*"), "sources")
         if tasks == 1 or known.subtract(previous).isEmpty():
             return known

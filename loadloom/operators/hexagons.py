@@ -73,7 +73,9 @@ def hexagon_cover(boundaries: DataFrame, keys: Sequence[str], resolution: int =
         return points.join(faces, "face").withColumn("inset", F.expr(_combined("insets")))
 
     inside = located(covered_grid_points(on_faces, [*keys, "face"]))
-    inside = inside.where("array_min(inset) >= -1 - 1E-12").select(*keys, "face", "grid_x", "grid_y")
+    inside = inside.where("array_min(inset) >= -1 - 1E-12").select(
+        *keys, "face", "grid_x", "grid_y"
+    )
     inside = materialize(inside)
     corner = "struct(floor(v.x) + n % 2 AS grid_x, floor(v.y) + n DIV 2 AS grid_y)"
     dx, dy = "(c.grid_x - v.x)", "(c.grid_y - v.y)"
@@ -106,9 +108,13 @@ def _with_faces(boundaries: DataFrame) -> DataFrame:
     from_first = great_circle_m("first.x", "first.y", "p.x", "p.y")
     return (
         boundaries.withColumn("first", F.expr("shape[0][0][0]"))
-        .withColumn("reach", F.expr(f"array_max(transform({geometry.points('shape')}, p -> {from_first}))"))
+        .withColumn(
+            "reach", F.expr(f"array_max(transform({geometry.points('shape')}, p -> {from_first}))")
+        )
         .withColumn("distances", F.expr(f"transform(array({centres}), p -> {from_first})"))
-        .selectExpr("*", "array_min(distances) AS least", "posexplode(distances) AS (face, distance)")
+        .selectExpr(
+            "*", "array_min(distances) AS least", "posexplode(distances) AS (face, distance)"
+        )
         .where("distance <= least + 2 * reach")
         .withColumn("is_home", F.expr("face + 1 = array_position(distances, least)"))
     )
@@ -117,7 +123,8 @@ def _with_faces(boundaries: DataFrame) -> DataFrame:
 def _in_lattice(boundaries: DataFrame, faces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Project each shape onto the plane of its face, in lattice coordinates."""
     x, y, depth = (
-        " + ".join(f"{axis}[{n}] * v[{n}]" for n in range(3)) for axis in ("axes[0]", "axes[1]", "normal")
+        " + ".join(f"{axis}[{n}] * v[{n}]" for n in range(3))
+        for axis in ("axes[0]", "axes[1]", "normal")
     )
     point = f"""IF({depth} > 0, struct(({x}) / ({depth}) AS x, ({y}) / ({depth}) AS y),
         raise_error('a shape spans too much of the globe for the hexagon grid'))"""
@@ -127,11 +134,13 @@ def _in_lattice(boundaries: DataFrame, faces: DataFrame, keys: Sequence[str]) ->
 
 
 def _with_cell_ids(points: DataFrame, resolution: int) -> DataFrame:
-    """Walk each lattice point up to its base cell, noting in which direction it lay at each step."""
+    """Walk each lattice point up to its base cell, noting its direction from each parent."""
     odd = """struct(floor((3 * s.i - s.j + 3) / 7) AS i, floor((s.i + 2 * s.j + 3) / 7) AS j,
-        array_prepend(s.path, array(NULL, 0, 2, 1, 4, 5, 3)[int(pmod(s.i + 2 * s.j, 7))]) AS path)"""
+        array_prepend(s.path, array(NULL, 0, 2, 1, 4, 5, 3)[int(pmod(s.i + 2 * s.j, 7))])
+        AS path)"""
     even = """struct(floor((2 * s.i + s.j + 3) / 7) AS i, floor((3 * s.j - s.i + 3) / 7) AS j,
-        array_prepend(s.path, array(NULL, 0, 4, 5, 2, 1, 3)[int(pmod(s.i + 4 * s.j, 7))]) AS path)"""
+        array_prepend(s.path, array(NULL, 0, 4, 5, 2, 1, 3)[int(pmod(s.i + 4 * s.j, 7))])
+        AS path)"""
     levels = ", ".join(map(str, range(resolution, 0, -1)))
     walk = f"""aggregate(CAST(array({levels}) AS array<int>),
         struct(grid_x AS i, grid_y AS j, CAST(array() AS array<int>) AS path),

@@ -80,7 +80,9 @@ def repeat_for_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
 
 
 def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
-    return F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on))
+    return F.xxhash64(
+        *(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on)
+    )
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:

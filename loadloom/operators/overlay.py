@@ -41,7 +41,9 @@ def owner_borders(claims: DataFrame, grid: float) -> DataFrame:
     overlaid separately. A spot goes to the lowest rank among the polygons that have it inside their
     shell and outside their holes, each ring judged by the even-odd rule.
     """
-    snapped = geometry.map_points("shape", *(f"rint(p.{axis} / {grid!r}D) * {grid!r}D" for axis in "xy"))
+    snapped = geometry.map_points(
+        "shape", *(f"rint(p.{axis} / {grid!r}D) * {grid!r}D" for axis in "xy")
+    )
     rings = number_regions(
         claims.selectExpr("layer", "struct(rank, owner) AS claim", f"explode({snapped}) AS rings")
         .withColumn("polygon_id", F.monotonically_increasing_id())
@@ -73,8 +75,12 @@ def fill_gaps(borders: DataFrame, grid: float) -> DataFrame:
     shores, walks = _shore_walks(borders.where("left_owner IS NULL OR right_owner IS NULL"))
 
     # The shore of an island belongs to the innermost gap around it, if there is one.
-    gaps = walks.where("NOT is_island").selectExpr("layer", "walk AS region", "box", "box.min_x AS west", "slab_width")
-    gap_edges = lookup_join(shores.withColumnRenamed("walk", "region"), gaps.select("region", "slab_width"), ["region"])
+    gaps = walks.where("NOT is_island").selectExpr(
+        "layer", "walk AS region", "box", "box.min_x AS west", "slab_width"
+    )
+    gap_edges = lookup_join(
+        shores.withColumnRenamed("walk", "region"), gaps.select("region", "slab_width"), ["region"]
+    )
     islands = walks.where("is_island").selectExpr("layer", "walk", "on_shore.*")
     enclosed = (
         Regions(gaps, in_slabs(gap_edges))
@@ -101,7 +107,8 @@ def fill_gaps(borders: DataFrame, grid: float) -> DataFrame:
 def outlines(borders: DataFrame) -> DataFrame:
     """One valid ``shape`` per ``owner`` of any ground."""
     sides = borders.selectExpr(
-        "stack(2, left_owner, x1, y1, x2, y2, right_owner, x2, y2, x1, y1) AS (owner, x1, y1, x2, y2)"
+        """stack(2, left_owner, x1, y1, x2, y2, right_owner, x2, y2, x1, y1)
+            AS (owner, x1, y1, x2, y2)"""
     )
     edges = F.sort_array(F.collect_list(F.struct(*EDGE)))
     gathered = sides.where("owner IS NOT NULL").groupBy("owner").agg(edges.alias("edges"))
@@ -135,10 +142,12 @@ def _cut_at_meetings(edges: DataFrame, grid: float) -> DataFrame:
         "struct(x, y) AS stop",
         f"IF(lead(x) {along} IS NULL, struct(x2 AS x, y2 AS y), NULL) AS finish",
     ).selectExpr("layer", *EDGE, "stack(2, previous, stop, stop, finish) AS (a, b)")
-    legs = legs.where("b IS NOT NULL").selectExpr("layer", *EDGE, "least(a, b) AS a", "greatest(a, b) AS b")
+    legs = legs.where("b IS NOT NULL").selectExpr(
+        "layer", *EDGE, "least(a, b) AS a", "greatest(a, b) AS b"
+    )
     routed = lookup_join(edges, materialize(legs), ["layer", *EDGE], "left")
-    ends = dict(zip(EDGE, ["a.x", "a.y", "b.x", "b.y"]))
-    return routed.withColumns({old: F.coalesce(new, old) for old, new in ends.items()}).drop("a", "b", "top")
+    ends = {old: F.coalesce(new, old) for old, new in zip(EDGE, ["a.x", "a.y", "b.x", "b.y"])}
+    return routed.withColumns(ends).drop("a", "b", "top")
 
 
 def _crossings(segments: DataFrame, grid: float) -> DataFrame:

@@ -47,7 +47,7 @@ class SiteTree:
         self._keys, self._amounts = list(keys), list(amounts)
         self._site_columns = [name for name in sites.columns if name not in keys]
         self._sites = materialize(_located(sites, "site_lon", "site_lat"))
-        self._branches = materialize(self._grow())
+        self._cells = materialize(self._occupied_cells())
         self._levels = self._useful_levels()
 
     def nearest(self, queries: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class SiteTree:
 
         Queries whose keys have no site give no row.
         """
-        to_sample = _chord("(child.sample.{0} - _{0})")
+        to_sample = _chord("(child.first_{0} - _{0})")
         closest_sample = F.expr(f"array_min(transform(_children, child -> {to_sample}))")
         # A site in the smallest occupied cell around the query rules out most branches at once.
         rows = _located(queries, "lon", "lat").withColumn("_reach", F.lit(None))
@@ -65,9 +65,10 @@ class SiteTree:
             rows = rows.withColumn("_reach", F.coalesce("_reach", closest_sample)).drop("_children")
         rows = self._at_root(rows)
         for level in self._levels:
+            is_tight = F.coalesce(F.col("_reach") <= math.pi / 4**level.number, F.lit(False))
             rows = (
                 self._with_children(rows, level, "inner")
-                .withColumn("_reach", F.least("_reach", closest_sample))
+                .withColumn("_reach", F.least("_reach", F.when(~is_tight, closest_sample)))
                 .withColumn("_child", F.explode("_children"))
                 .where(f"{_TO_NEAREST_CORNER} <= _reach + {_SLACK}")
                 .withColumn("_cell", F.col("_child.cell"))
@@ -101,33 +102,29 @@ class SiteTree:
             .agg(*(F.expr(f"sum(coalesce(_settled.{a}, {a})) AS {a}") for a in self._amounts))
         )
 
-    def _grow(self) -> DataFrame:
-        """One row per cell and level, listing its children with their extent and totals."""
+    def _occupied_cells(self) -> DataFrame:
+        """Every ``_child`` of every ``_cell``, with its extent, its totals and one of its sites."""
         placed = self._sites.selectExpr("*", f"explode(sequence(1, {_LEVELS})) AS _level")
-        extent = [f"{end}(_{axis}) AS {end}_{axis}" for axis in "xyz" for end in ("min", "max")]
+        ends = ("min", "max", "first")
         cells = placed.groupBy(
             *self._keys,
             "_level",
             F.expr(_cell_at("_level - 1")).alias("_cell"),
             F.expr(_cell_at("_level")).alias("cell"),
         ).agg(
-            *map(F.expr, extent),
-            F.expr("min(struct(_x AS x, _y AS y, _z AS z)) AS sample"),
+            *(F.expr(f"{end}(_{axis}) AS {end}_{axis}") for axis in "xyz" for end in ends),
             F.struct(F.count("*").alias("_sites"), *sums(self._amounts)).alias("amounts"),
         )
-        branch = [*self._keys, "_level", "_cell"]
-        return cells.groupBy(*branch).agg(
-            F.collect_list(F.struct(*cells.columns[len(branch) :])).alias("_children"),
-            F.max("amounts._sites").alias("_crowd"),
-        )
+        parent = [*self._keys, "_level", "_cell"]
+        return cells.select(*parent, F.struct(*cells.columns[len(parent) :]).alias("_child"))
 
     def _useful_levels(self) -> list[Row]:
-        """From the last cell that holds all sites down to the first level without a crowded cell."""
-        levels = self._branches.groupBy(F.col("_level").alias("number")).agg(
+        """From the last cell that holds all sites to the first level without a crowded cell."""
+        levels = self._cells.groupBy(F.col("_level").alias("number")).agg(
             F.min("_cell").alias("first_cell"),
             F.max("_cell").alias("last_cell"),
-            F.max("_crowd").alias("crowd"),
-            F.sum(row_bytes(self._branches)).alias("size"),
+            F.max("_child.amounts._sites").alias("crowd"),
+            F.sum(row_bytes(self._cells)).alias("size"),
         )
         useful = []
         for level in sorted(levels.collect()):
@@ -137,11 +134,17 @@ class SiteTree:
         return useful or [Row(number=1, first_cell=0, size=0)]
 
     def _at_root(self, rows: DataFrame) -> DataFrame:
+        # The optimizer would fold a plain constant away, and with it the equi-join.
         return rows.withColumn("_cell", F.expr(f"explode(array({self._levels[0].first_cell}L))"))
 
     def _with_children(self, rows: DataFrame, level: Row, how: str) -> DataFrame:
-        branches = self._branches.where(F.col("_level") == level.number).drop("_level", "_crowd")
-        return lookup_join(rows, branches, [*self._keys, "_cell"], how, level.size)
+        parent = [*self._keys, "_cell"]
+        branches = (
+            self._cells.where(F.col("_level") == level.number)
+            .groupBy(*parent)
+            .agg(F.collect_list("_child").alias("_children"))
+        )
+        return lookup_join(rows, branches, parent, how, level.size)
 
     def _with_sites(self, rows: DataFrame, how: str) -> DataFrame:
         leaf = f"{_cell_at(str(self._levels[-1].number))} AS _cell"
@@ -161,5 +164,7 @@ def _located(rows: DataFrame, lon: str, lat: str) -> DataFrame:
 
 
 def _cell_at(level: str) -> str:
-    column, row = (f"shiftright({name}, 2 * ({_LEVELS} - ({level})))" for name in ("_column", "_row"))
+    column, row = (
+        f"shiftright({name}, 2 * ({_LEVELS} - ({level})))" for name in ("_column", "_row")
+    )
     return f"{column} * {4**_LEVELS} + {row}"

@@ -1,6 +1,6 @@
 """Nearest neighbours among vectors, searched cell by cell.
 
-Vectors are grouped around about √n centres. Each one first searches its own cell, which tells it
+Vectors are grouped around up to √n centres. Each one first searches its own cell, which tells it
 how far its neighbours can be at most, and then the cells whose border is near enough to matter.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loadloom.operators.joins import lookup_join
@@ -30,8 +30,10 @@ def nearest_vectors(vectors: DataFrame, neighbours: int, reach: float = 0.35) ->
     that far in any one direction, so the default finds nearly all of them in far fewer cells.
     """
     wanted = neighbours + 1
-    # Equal vectors search once, and only the first few of them can be anyone's neighbours.
-    copies = vectors.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+    # Equal vectors search once, and only the first few of them can be anyone's neighbours. Spark
+    # applies that limit in every task before the shuffle.
+    nth_copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copies = vectors.withColumn("copy", nth_copy)
     candidates = materialize(copies.where(F.col("copy") <= wanted))
     centres = vectors.sparkSession.sparkContext.broadcast(_centres(candidates))
     placed = materialize(candidates.withColumn("cell", _cells_near(centres, F.lit(0.0))[0]))
@@ -41,10 +43,13 @@ def nearest_vectors(vectors: DataFrame, neighbours: int, reach: float = 0.35) ->
     radii = at_home.where(F.col("position") == wanted).selectExpr("id", "distance AS radius")
     seekers = seekers.drop("radius").join(radii, "id", "left").fillna(math.inf, ["radius"])
     other_cells = F.array_remove(_cells_near(centres, reach * F.col("radius")), F.col("cell"))
-    visits = materialize(seekers.withColumn("cell", other_cells)).withColumn("cell", F.explode("cell"))
+    routes = materialize(seekers.withColumn("cell", other_cells))
+    visits = routes.withColumn("cell", F.explode("cell"))
     found = _closest(at_home.union(_search(visits, placed, wanted)), wanted)
 
-    peers = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("distance", "peer"))).alias("peers"))
+    peers = found.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("distance", "peer"))).alias("peers")
+    )
     by_vector = materialize(peers.join(placed, "id").select("vector", "peers"))
     others = f"posexplode(slice(filter(peers, p -> p.peer != id), 1, {neighbours}))"
     return (
@@ -55,7 +60,7 @@ def nearest_vectors(vectors: DataFrame, neighbours: int, reach: float = 0.35) ->
 
 
 def _centres(vectors: DataFrame) -> np.ndarray:
-    """Vectors picked by hash, then moved to the mean of their cell; never more than a fixed number."""
+    """A bounded number of vectors, picked by hash and then moved to the mean of their cell."""
     rows = vectors.count()
     count = max(1, min(math.isqrt(rows), rows // _SMALLEST_CELL, _MOST_CENTRES))
     seeds = np.array([row.vector for row in vectors.orderBy(F.xxhash64("id")).take(count)])
@@ -89,25 +94,31 @@ def _within(points: np.ndarray, margins: np.ndarray, centres: np.ndarray) -> Ite
 
 def _search(seekers: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame:
     """Each seeker's closest candidates of the same ``cell``. Crowded cells are cut into blocks."""
-    sides = {"seeker": seekers.select("cell", "id", "vector", "radius"), "candidate": candidates}
-    counts = [
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias(f"{side}_blocks"))
-        for side, rows in sides.items()
-    ]
+
+    def block_counts(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias(f"{side}_blocks"))
+
     # One row per centre, and their number is bounded.
-    blocks = F.broadcast(materialize(counts[0].join(counts[1], "cell")))
-    grouped = [
-        sides[own]
-        .join(blocks, "cell")
-        .withColumn(own, F.expr(f"pmod(xxhash64(id), {own}_blocks)"))
-        .withColumn(other, F.expr(f"explode(sequence(0L, {other}_blocks - 1))"))
-        .toDF(*sides[own].join(blocks, "cell").columns, own, other)
-        .groupBy("cell", "seeker", "candidate")
-        for own, other in (("seeker", "candidate"), ("candidate", "seeker"))
-    ]
+    blocks = block_counts(seekers, "seeker").join(block_counts(candidates, "candidate"), "cell")
+    blocks = F.broadcast(materialize(blocks))
+
+    def in_blocks(rows: DataFrame, side: str, other_side: str) -> GroupedData:
+        return (
+            rows.join(blocks, "cell")
+            .selectExpr(
+                *(f"{name} AS {name}" for name in rows.columns),
+                f"pmod(xxhash64(id), {side}_blocks) AS {side}",
+                f"explode(sequence(0L, {other_side}_blocks - 1)) AS {other_side}",
+            )
+            .groupBy("cell", "seeker", "candidate")
+        )
+
     kind = dict(candidates.dtypes)["id"]
-    pairs = grouped[0].cogroup(grouped[1]).applyInArrow(
-        lambda left, right: _compare(left, right, wanted), f"id {kind}, peer {kind}, distance double"
+    schema = f"id {kind}, peer {kind}, distance double"
+    pairs = (
+        in_blocks(seekers, "seeker", "candidate")
+        .cogroup(in_blocks(candidates, "candidate", "seeker"))
+        .applyInArrow(lambda left, right: _compare(left, right, wanted), schema)
     )
     return _closest(pairs, wanted)
 
@@ -120,7 +131,11 @@ def _compare(seekers: pa.Table, candidates: pa.Table, wanted: int) -> pa.Table:
         squared, last = _squared_distances(here, there), min(wanted, len(there)) - 1
         seeker, peer = np.nonzero(squared <= np.partition(squared, last)[:, [last]] * (1 + 1e-9))
         distance = np.linalg.norm(here[seeker] - there[peer], axis=1)
-    pairs = {"id": seekers["id"].take(seeker), "peer": candidates["id"].take(peer), "distance": distance}
+    pairs = {
+        "id": seekers["id"].take(seeker),
+        "peer": candidates["id"].take(peer),
+        "distance": distance,
+    }
     return pa.table(pairs).filter(distance <= seekers["radius"].to_numpy()[seeker])
 
 

@@ -32,7 +32,9 @@ def nearest_sites(loads: DataFrame, block_groups: DataFrame) -> DataFrame:
     sites = (
         fast_charging_sites(loads, block_groups)
         .groupBy(*CASE, "site_lon", "site_lat")
-        .agg(F.min("geoid").alias("nearest_geoid"), F.min_by("ports", "geoid").alias("nearest_ports"))
+        .agg(
+            F.min("geoid").alias("nearest_geoid"), F.min_by("ports", "geoid").alias("nearest_ports")
+        )
         .select(*CASE, "nearest_geoid", "nearest_ports", "site_lon", "site_lat")
     )
     everywhere = _in_every_case(block_groups, loads)
@@ -67,7 +69,11 @@ def access_scores(
     scores = ["ports_in_reach", "ports_per_1000"]
     everywhere = _in_every_case(block_groups, loads)
     found = SiteTree(supplies, CASE, scores).sum_within(everywhere, reach_m)
-    return everywhere.join(found, ["geoid", *CASE], "left").select("geoid", *CASE, *scores).fillna(0, scores)
+    return (
+        everywhere.join(found, ["geoid", *CASE], "left")
+        .select("geoid", *CASE, *scores)
+        .fillna(0, scores)
+    )
 
 
 def nearest_fast_charging(spark: SparkSession, data_dir: str) -> DataFrame:

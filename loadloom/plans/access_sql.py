@@ -5,7 +5,8 @@ from loadloom.plans.common_sql import known
 
 def _distance(a: str, b: str) -> str:
     return f"""2 * 6370997 * asin(sqrt(sin(radians({b}.lat - {a}.lat) / 2) ** 2
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ** 2))"""
+        + cos(radians({a}.lat)) * cos(radians({b}.lat))
+        * sin(radians({b}.lon - {a}.lon) / 2) ** 2))"""
 
 
 _INPUTS = f"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
+from loadloom.functions.curves import PORT_PARTS, row_energy, totals, whole_ports
 from loadloom.functions.text import to_number
+from loadloom.operators.allocation import weighted_loads
 from loadloom.operators.boundaries import (
     MIN_AREA_M2,
     NAD83,
@@ -25,8 +27,6 @@ from loadloom.operators.census import (
     with_measure_names,
 )
 from loadloom.operators.joins import with_group_totals
-from loadloom.functions.curves import PORT_PARTS, row_energy, totals, whole_ports
-from loadloom.operators.allocation import weighted_loads
 from loadloom.schemas import CASE, MEASURES, PLACE
 from loadloom.sources.boundaries import read_boundaries, read_boundary_table
 from loadloom.sources.extracts import read_place_figures
@@ -97,7 +97,9 @@ def run_census_places(
     Returns the written places.
     """
     figures = read_place_figures(spark, figures_path, figures_format)
-    boundaries = read_boundaries(spark, boundaries_path, NAD83, ["geoid", "stusps", "lsad", "aland"])
+    boundaries = read_boundaries(
+        spark, boundaries_path, NAD83, ["geoid", "stusps", "lsad", "aland"]
+    )
     states = read_states(spark, states_path)
     places, skipped = prepare_places(figures, boundaries, states, rules)
     repeats = repeated_names(figures, states, rules.min_population)
@@ -131,7 +133,9 @@ def filter_outcomes(
     """The first reason for which each place is left out of :func:`prepare_places`, or ``kept``."""
     counted = typed_places(figures).selectExpr("geoid", "total_pop", "true AS has_figures")
     drawn = boundaries.selectExpr("geoid", "lsad", "aland", "geometry", "true AS has_boundary")
-    places = counted.join(drawn, "geoid", "full").withColumn("state_fips", F.substring("geoid", 1, 2))
+    places = counted.join(drawn, "geoid", "full").withColumn(
+        "state_fips", F.substring("geoid", 1, 2)
+    )
     early_outcome = (
         F.when(F.col("state_abbr").isNull(), "unlisted_state")
         .when(F.col("has_figures").isNull(), "no_figures")
@@ -156,7 +160,7 @@ def filter_outcomes(
 
 
 def classified_estimates(figures: DataFrame) -> DataFrame:
-    """One row per place and measure, with its ``value`` as sent, its ``number`` and its ``kind``."""
+    """One row per place and measure: the ``value`` as sent, its ``number`` and its ``kind``."""
     values = with_measure_names(figures).unpivot(["state", "place"], MEASURES, "measure", "value")
     kind = """CASE WHEN coalesce(trim(value), '') = '' THEN 'blank'
         WHEN number IS NULL THEN 'malformed' WHEN number < 0 THEN 'negative' ELSE 'usable' END"""
@@ -175,7 +179,7 @@ def audit_estimates(figures: DataFrame, malformed_path: str) -> DataFrame:
 
 
 def load_per_resident(loads: DataFrame, crosswalk: DataFrame, places: DataFrame) -> DataFrame:
-    """Energy and ports per resident. Namesakes in a state count as one place, as in the crosswalk."""
+    """Energy and ports per resident. Namesakes in a state are one place, as in the crosswalk."""
     residents = places.groupBy(
         F.col("name").alias("place_name"), F.col("state").alias("place_state")
     ).agg(F.sum("total_pop").alias("total_pop"))

@@ -38,7 +38,9 @@ def covering_boundaries(points: DataFrame, places: DataFrame, territories: DataF
     """The places and territories that cover each block group's point; nulls where none does."""
     layers = usable_shapes(places, NAD83).selectExpr("'place'", "geoid", "name", "shape")
     layers = layers.union(
-        usable_shapes(territories, WGS84).selectExpr("'territory'", "string(feature_id)", "name", "shape")
+        usable_shapes(territories, WGS84).selectExpr(
+            "'territory'", "string(feature_id)", "name", "shape"
+        )
     )
     regions = Regions.of(layers.toDF("layer", "boundary_id", "boundary_name", "shape"))
     found = regions.covering(points.selectExpr("geoid", "lon AS x", "lat AS y")).drop("x", "y")
@@ -65,7 +67,7 @@ def area_weights(
 
 
 def write_crosswalk(weights: DataFrame, loads: DataFrame, path: str) -> DataFrame:
-    """Write :func:`area_weights` once per category in ``loads``, as the allocation job reads them."""
+    """Write :func:`area_weights` once per category in ``loads``, ready for the allocation job."""
     charger_types = loads.selectExpr("charge_category AS charger_type").dropna()
     return write_table(repeat_for_each(weights, charger_types), path)
 
@@ -105,8 +107,12 @@ def rival_claims(territories: DataFrame, min_share: float = MIN_SHARE) -> DataFr
 def served_cells(territories: DataFrame, cell_m: float = GRID_CELL_M) -> DataFrame:
     """The square cells whose centre a named feature covers, with how many utilities claim each."""
     shapes = to_crs(usable_shapes(territories.where("name IS NOT NULL"), WGS84), EQUAL_AREA)
-    in_cells = geometry.map_points("shape", *(f"(p.{axis} - {cell_m} / 2) / {cell_m}" for axis in "xy"))
-    centres = covered_grid_points(shapes.withColumn("shape", F.expr(in_cells)), ["feature_id", "name"])
+    in_cells = geometry.map_points(
+        "shape", *(f"(p.{axis} - {cell_m} / 2) / {cell_m}" for axis in "xy")
+    )
+    centres = covered_grid_points(
+        shapes.withColumn("shape", F.expr(in_cells)), ["feature_id", "name"]
+    )
     return centres.groupBy(F.expr("int(grid_x) AS cell_x"), F.expr("int(grid_y) AS cell_y")).agg(
         F.count_distinct("name").alias("utilities"), F.min("name").alias("first_name")
     )
@@ -117,7 +123,9 @@ def hexagon_index(utility_polygons: DataFrame, places: DataFrame, resolution: in
     utilities = utility_polygons.selectExpr(
         "'utility' AS layer", "string(feature_id) AS boundary_id", "name", "polygon_no", "shape"
     )
-    towns = explode_polygons(decode(places, WGS84)).selectExpr("'place'", "geoid", "name", "polygon_no", "shape")
+    towns = explode_polygons(decode(places, WGS84)).selectExpr(
+        "'place'", "geoid", "name", "polygon_no", "shape"
+    )
     boundary = ["layer", "boundary_id", "name"]
     return (
         hexagon_cover(utilities.union(towns), [*boundary, "polygon_no"], resolution)
@@ -135,7 +143,9 @@ def locate_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_area_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A block-group-to-place crosswalk by share of area, for use where none was delivered."""
-    weights = materialize(area_weights(*_read(spark, data_dir, "block_group_shapes", "place_boundaries")))
+    weights = materialize(
+        area_weights(*_read(spark, data_dir, "block_group_shapes", "place_boundaries"))
+    )
     loads = read_table(spark, data_dir, "load_curves")
     write_crosswalk(weights, loads, work_dir(spark, "area-crosswalk"))
     return weights
@@ -159,7 +169,9 @@ def territory_grid_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_hex_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared utility polygons and places, indexed by H3 cells of resolution 8."""
     utilities = prepare_utilities(*_read(spark, data_dir, "service_territories"))
-    return hexagon_index(utilities.polygons, prepare_places(*read_place_inputs(spark, data_dir)).places)
+    return hexagon_index(
+        utilities.polygons, prepare_places(*read_place_inputs(spark, data_dir)).places
+    )
 
 
 def _measured_regions(boundaries: DataFrame, epsg: int, *columns: str) -> Regions:

@@ -90,7 +90,9 @@ def calibrate(
         factors = weights.groupBy("utility_name").agg(
             F.expr("max(factor) * max(target) / sum(weight * total_pop) AS factor")
         )
-        scaled = lookup_join(cells, work_table(factors, "factors"), ["utility_name"], lookup_bytes=size)
+        scaled = lookup_join(
+            cells, work_table(factors, "factors"), ["utility_name"], lookup_bytes=size
+        )
         sums = scaled.groupBy("destination_bgrp").agg(F.expr("sum(given_weight * factor) AS total"))
         weights = lookup_join(scaled, sums, ["destination_bgrp"], lookup_bytes=size)
         weights = weights.withColumn("weight", F.expr("given_weight * factor / total"))
@@ -98,7 +100,7 @@ def calibrate(
 
 
 def extend_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a crosswalk in which unmapped block groups borrow weights; return who borrows from whom."""
+    """Write a crosswalk in which unmapped block groups borrow weights; return their donors."""
     crosswalk = read_table(spark, data_dir, "utility_crosswalk")
     block_groups = read_boundary_table(spark, data_dir, "block_group_shapes")
     donors = materialize(find_donors(crosswalk, block_groups))
@@ -109,5 +111,7 @@ def extend_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_utility_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-charging weights rebalanced to each utility's reported number of customers."""
     return calibrate(
-        *read_tables(spark, data_dir, "utility_crosswalk", "acs_block_groups", "service_territories")
+        *read_tables(
+            spark, data_dir, "utility_crosswalk", "acs_block_groups", "service_territories"
+        )
     )

@@ -1,6 +1,6 @@
 """Block-group demographics: prepared per state, rolled up, and set against charging."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.curves import all_present, row_sum, share, sums, totals
@@ -51,7 +51,7 @@ def tract_rates(figures: DataFrame) -> DataFrame:
     A rate uses only the block groups that report all its inputs, so gaps do not bias it.
     """
 
-    def rate(part: list[str], whole: list[str]):
+    def rate(part: list[str], whole: list[str]) -> Column:
         complete = all_present([*part, *whole])
         return share(*(F.sum(F.when(complete, row_sum(names))) for names in (part, whole)))
 

@@ -24,7 +24,11 @@ def income_peers(figures: DataFrame, peers: int = 5, exact: bool = False) -> Dat
     """Each block group's nearest peers by the Euclidean distance between their income mixes."""
     profiles = (
         with_usable_brackets(figures)
-        .select("geoid", F.array(*INCOME_BRACKETS).alias("counts"), row_sum(INCOME_BRACKETS).alias("households"))
+        .select(
+            "geoid",
+            F.array(*INCOME_BRACKETS).alias("counts"),
+            row_sum(INCOME_BRACKETS).alias("households"),
+        )
         .where("households > 0")
         .selectExpr("geoid AS id", "transform(counts, n -> n / households) AS vector")
     )
@@ -47,7 +51,7 @@ def fit_home_port_model(train: DataFrame) -> PipelineModel:
     degrees = ["bachelors", "masters", "doctorate"]
     features = {
         "log_people": f"log1p(coalesce(IF(total_pop >= 0, total_pop, NULL), {proxies}, 0))",
-        "size_unknown": "double(coalesce(total_pop, civilian_labor, nullif(households, 0)) IS NULL)",
+        "size_unknown": f"double(coalesce(total_pop, {proxies}) IS NULL)",
         "income_unknown": "double(households = 0)",
         "degrees_unknown": "double(bachelors + pop_above_25 IS NULL)",
         "share_unemployed": part("unemployed", "civilian_labor"),
@@ -66,7 +70,9 @@ def fit_home_port_model(train: DataFrame) -> PipelineModel:
         LinearRegression(solver="normal", regParam=1e-4),
         SQLTransformer(statement=finish),
     ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", F.expr("log1p(greatest(actual_ports, 0))")))
+    return Pipeline(stages=stages).fit(
+        train.withColumn("label", F.expr("log1p(greatest(actual_ports, 0))"))
+    )
 
 
 def estimate_home_ports(loads: DataFrame, figures: DataFrame, outputs_path: str) -> DataFrame:
@@ -94,14 +100,18 @@ def estimate_home_ports(loads: DataFrame, figures: DataFrame, outputs_path: str)
         model = fit_home_port_model(train)
         model.write().overwrite().save(f"{outputs_path}/home_port_model")
         predicted = model.transform(rows)
-    predicted = materialize(predicted.select("geoid", *CASE, "split", "actual_ports", "predicted_ports"))
+    predicted = materialize(
+        predicted.select("geoid", *CASE, "split", "actual_ports", "predicted_ports")
+    )
     write_table(prediction_errors(predicted), f"{outputs_path}/test_error.parquet")
     return predicted
 
 
 def prediction_errors(predicted: DataFrame) -> DataFrame:
     """Mean absolute error on the test rows, of the model and of the training mean per case."""
-    means = predicted.where("split = 'train'").groupBy(*CASE).agg(F.avg("actual_ports").alias("mean"))
+    means = (
+        predicted.where("split = 'train'").groupBy(*CASE).agg(F.avg("actual_ports").alias("mean"))
+    )
     return lookup_join(predicted.where("split = 'test'"), means, CASE, "left").selectExpr(
         "count(*) AS test_rows",
         "avg(abs(predicted_ports - actual_ports)) AS model_error",

@@ -9,13 +9,7 @@ from loadloom.operators.joins import lookup_join, repeat_for_each
 from loadloom.operators.ranking import exact_median
 from loadloom.schemas import CASE, HOURS, SERIES
 from loadloom.sources.deliveries import scan_deliveries
-from loadloom.sources.storage import (
-    literal_path,
-    materialize,
-    work_dir,
-    work_table,
-    write_table,
-)
+from loadloom.sources.storage import literal_path, materialize, work_dir, work_table, write_table
 from loadloom.sources.tables import read_table
 
 _KIND = ["charge_category", *CASE]
@@ -116,7 +110,7 @@ def energy_outliers(loads: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 
 def port_peak_quantiles(loads: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Median, 90th and 99th percentile of peak kW per port, from sketches that merge across tasks."""
+    """Median, 90th and 99th percentile of peak kW per port, from mergeable sketches."""
     peaks = loads.where(all_present(_KIND) & (F.col("ports") > 0)).select(
         *_KIND, (F.greatest(*HOURS) / F.col("ports")).alias("kw")
     )

@@ -29,7 +29,8 @@ WITH cells AS (
     SELECT geoid, charge_category, count(*) AS cases_delivered FROM cells GROUP BY ALL
 ), expected AS (
     SELECT geoid, charge_category,
-           unnest((SELECT list(DISTINCT struct_pack(scenario, year)) FROM cells), recursive := true),
+           unnest((SELECT list(DISTINCT struct_pack(scenario, year)) FROM cells),
+                  recursive := true),
            cases_delivered
     FROM series
 )
@@ -39,7 +40,7 @@ SELECT * FROM expected ANTI JOIN cells USING (geoid, charge_category, scenario,
 OUTLIER_LOAD_CURVES = f"""
 WITH rates AS (
     SELECT geoid, charge_category, scenario, year, folder, ports, {ENERGY} / ports AS kwh_per_port,
-           median({ENERGY} / ports) OVER (PARTITION BY charge_category, scenario, year) AS peer_median
+           median(kwh_per_port) OVER (PARTITION BY charge_category, scenario, year) AS peer_median
     FROM load_curves WHERE ports > 0 AND {known("charge_category", "scenario", "year", *HOURS)}
 )
 SELECT *, 0.6745 * (kwh_per_port - peer_median) / nullif(median(abs(kwh_per_port - peer_median))

@@ -1,31 +1,31 @@
 """What daily charging looks like once its size is taken out: typical shapes and main patterns."""
 
+import json
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import PCA, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import json
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import IndexToString
-
 from loadloom.functions.curves import all_present, row_sum, totals
 from loadloom.functions.text import is_held_out
 from loadloom.schemas import CASE, HOURS, SERIES
 from loadloom.sources.storage import empty_table, materialize, work_dir, write_table
 from loadloom.sources.tables import read_table, spread
 
-_COMPONENT_SCHEMA = "component int, hour int, loading double, mean_share double, variance_share double"
+_COMPONENT_SCHEMA = (
+    "component int, hour int, loading double, mean_share double, variance_share double"
+)
 
 
 def daily_shapes(loads: DataFrame) -> DataFrame:
-    """Per block group and category, its ``energy_kwh`` and each hour's part of it, as ``shares``."""
+    """Per block group and category, ``energy_kwh`` and each hour's part of it, as ``shares``."""
     curves = loads.where(all_present(SERIES)).groupBy(*SERIES).agg(*totals(HOURS))
     usable = curves.withColumn("energy_kwh", row_sum(HOURS)).where(F.least(*HOURS) >= 0)
     shares = "array(" + ", ".join(f"{hour} / energy_kwh" for hour in HOURS) + ") AS shares"
@@ -50,7 +50,9 @@ def cluster_shapes(loads: DataFrame, centres_path: str, clusters: int = 8) -> Da
     return (
         shapes.withColumn("centres", listed)
         .selectExpr(*SERIES, "energy_kwh", f"{nearest} AS nearest")
-        .selectExpr(*SERIES, "energy_kwh", "nearest.n AS cluster", "sqrt(nearest.squared) AS distance")
+        .selectExpr(
+            *SERIES, "energy_kwh", "nearest.n AS cluster", "sqrt(nearest.squared) AS distance"
+        )
     )
 
 
@@ -60,7 +62,8 @@ def principal_patterns(loads: DataFrame, components: int = 3) -> DataFrame:
     shapes = materialize(daily_shapes(loads).select(array_to_vector("shares").alias("features")))
     if shapes.isEmpty():
         return empty_table(spark, _COMPONENT_SCHEMA)
-    summary = shapes.select(Summarizer.metrics("mean", "min", "max").summary(shapes.features)).first()[0]
+    statistics = Summarizer.metrics("mean", "min", "max").summary(shapes.features)
+    (summary,) = shapes.select(statistics).first()
     if summary.min == summary.max:
         return empty_table(spark, _COMPONENT_SCHEMA)
 
@@ -96,7 +99,9 @@ def fit_category_model(train: DataFrame) -> PipelineModel | None:
     }
     listed = ", ".join(f"{value} AS {name}" for name, value in features.items())
     stages = [
-        SQLTransformer(statement=f"SELECT *, {listed} FROM (SELECT *, {magnitude} AS magnitude FROM __THIS__)"),
+        SQLTransformer(
+            statement=f"SELECT *, {listed} FROM (SELECT *, {magnitude} AS magnitude FROM __THIS__)"
+        ),
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(family="multinomial", maxIter=30, regParam=1e-5, tol=1e-3),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
@@ -111,7 +116,9 @@ def recover_categories(loads: DataFrame, outputs_path: str) -> DataFrame:
     Whole tracts are held out as ``test`` rows, so the result also shows how good the model is.
     """
     actual = F.lower("charge_category")
-    split = F.when(actual.isNull(), "unlabelled").when(is_held_out("geoid"), "test").otherwise("train")
+    split = (
+        F.when(actual.isNull(), "unlabelled").when(is_held_out("geoid"), "test").otherwise("train")
+    )
     rows = loads.withColumns({"energy_kwh": row_sum(HOURS), "split": split, "actual": actual})
     rows = materialize(rows).where("energy_kwh > 0")
     model = fit_category_model(rows.where("split = 'train'"))
@@ -120,14 +127,18 @@ def recover_categories(loads: DataFrame, outputs_path: str) -> DataFrame:
     else:
         model.write().overwrite().save(f"{outputs_path}/category_model")
         predicted = model.transform(rows)
-    recovered = predicted.where("split = 'unlabelled'").withColumn("charge_category", F.col("predicted"))
+    recovered = predicted.where("split = 'unlabelled'").withColumn(
+        "charge_category", F.col("predicted")
+    )
     write_table(recovered.select(*loads.columns), f"{outputs_path}/recovered_loads.parquet")
     return predicted.select("geoid", *CASE, "energy_kwh", "split", "actual", "predicted")
 
 
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block group's categories, assigned to eight typical daily shapes."""
-    return cluster_shapes(read_table(spark, data_dir, "load_curves"), work_dir(spark, "shape-centres"))
+    return cluster_shapes(
+        read_table(spark, data_dir, "load_curves"), work_dir(spark, "shape-centres")
+    )
 
 
 def load_shape_components(spark: SparkSession, data_dir: str) -> DataFrame:

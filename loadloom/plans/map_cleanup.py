@@ -17,13 +17,7 @@ from loadloom.operators.boundaries import (
     with_validity,
 )
 from loadloom.operators.joins import lookup_join
-from loadloom.operators.overlay import (
-    SNAP_DEGREES,
-    SNAP_METRES,
-    fill_gaps,
-    outlines,
-    owner_borders,
-)
+from loadloom.operators.overlay import SNAP_DEGREES, SNAP_METRES, fill_gaps, outlines, owner_borders
 from loadloom.sources.boundaries import read_boundaries, read_boundary_table
 from loadloom.sources.storage import materialize, work_dir, write_table
 from loadloom.sources.tables import table_path
@@ -49,7 +43,11 @@ def dissolve(territories: DataFrame) -> DataFrame:
     merged = outlines(owner_borders(claims.distinct(), SNAP_METRES))
     shapes = owned.where(is_finished).select("owner", "shape").union(merged)
     return utilities.join(encode(with_area(shapes)).hint("merge"), "owner").selectExpr(
-        "name", "features", "summed_area_m2", "least(area_m2, summed_area_m2) AS area_m2", "geometry"
+        "name",
+        "features",
+        "summed_area_m2",
+        "least(area_m2, summed_area_m2) AS area_m2",
+        "geometry",
     )
 
 
@@ -98,7 +96,9 @@ def exclusive_territories(territories: DataFrame, close_gaps: bool = True) -> Da
     features = materialize(features.where("shape IS NOT NULL").select("name", "area_m2", "shape"))
     # Of identical shapes only the winner matters; whole square metres let redrawn copies tie too.
     claims = features.groupBy("shape").agg(
-        F.lit(0).alias("layer"), F.min("name").alias("owner"), F.expr("rint(abs(min(area_m2))) AS rank")
+        F.lit(0).alias("layer"),
+        F.min("name").alias("owner"),
+        F.expr("rint(abs(min(area_m2))) AS rank"),
     )
     borders = owner_borders(claims, SNAP_DEGREES)
     shapes = outlines(fill_gaps(borders, SNAP_DEGREES) if close_gaps else borders)
@@ -116,7 +116,9 @@ def simplify(territories: DataFrame, tolerance: float = SIMPLIFY_DEGREES) -> Dat
 
     Every polygon and hole stays, and the result is valid.
     """
-    thinned = geometry.batch_function(lambda shapes: thin_out(shapes, tolerance), geometry.SHAPE_TYPE)
+    thinned = geometry.batch_function(
+        lambda shapes: thin_out(shapes, tolerance), geometry.SHAPE_TYPE
+    )
     vertices = F.size(F.expr(geometry.points("shape"))).cast("bigint")
     shapes = usable_shapes(territories, WGS84).select(
         "feature_id", vertices.alias("vertices_before"), thinned("shape").alias("shape")
@@ -130,8 +132,10 @@ def dissolve_territories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid territories made valid, so that one bad ring no longer costs a utility its polygons."""
-    territories = read_boundaries(spark, table_path(data_dir, "service_territories"), WGS84, ["feature_id", "name"])
+    """Invalid territories made valid, so that one bad ring does not cost a utility its map."""
+    territories = read_boundaries(
+        spark, table_path(data_dir, "service_territories"), WGS84, ["feature_id", "name"]
+    )
     repaired = write_repaired(territories, work_dir(spark, "repaired-territories"))
     return repaired.select("feature_id", "name", "area_deg2", "geometry")
 

@@ -8,7 +8,7 @@ from loadloom.functions.curves import all_present, row_energy
 from loadloom.functions.sphere import great_circle_m
 from loadloom.operators.boundaries import NAD83, decode, ring_edges
 from loadloom.operators.graph import connected_components, links_through, partner_counts
-from loadloom.operators.joins import lookup_join, with_group_totals
+from loadloom.operators.joins import with_group_totals
 from loadloom.operators.spatial_join import EDGE
 from loadloom.schemas import CASE
 from loadloom.sources.boundaries import read_boundary_table
@@ -19,7 +19,7 @@ MIN_LINK_WEIGHT = 0.25
 
 
 def corners(block_groups: DataFrame) -> DataFrame:
-    """The distinct vertices (``x``, ``y``) of each readable shape. Neighbours share at least one."""
+    """The distinct vertices (``x``, ``y``) of each readable shape. Neighbours share some."""
     distinct_points = f"inline(array_distinct({geometry.points('shape')}))"
     return decode(block_groups, NAD83).selectExpr("geoid", distinct_points)
 
@@ -56,10 +56,16 @@ def hot_regions(loads: DataFrame, block_groups: DataFrame) -> DataFrame:
     )
     hot = with_group_totals(energies, CASE, F.avg("kwh").alias("mean")).where("kwh > mean")
     # Numbering in geoid order puts the block groups of a county in the same task later.
-    hot = materialize(hot.orderBy(*CASE, "geoid").withColumn("node", F.monotonically_increasing_id()))
-    hot_corners = materialize(corners(block_groups).join(hot, "geoid").select("node", *CASE, "x", "y"))
+    hot = materialize(
+        hot.orderBy(*CASE, "geoid").withColumn("node", F.monotonically_increasing_id())
+    )
+    hot_corners = materialize(
+        corners(block_groups).join(hot, "geoid").select("node", *CASE, "x", "y")
+    )
     components = connected_components(links_through(hot_corners, "node", [*CASE, "x", "y"]))
-    members = hot.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = hot.join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
     return with_group_totals(
         members,
         ["component"],

@@ -20,7 +20,8 @@ CALIBRATE_UTILITY_WEIGHTS = """
 WITH RECURSIVE targets AS (
     SELECT name, sum(customers) AS target FROM service_territories WHERE customers > 0 GROUP BY name
 ), cells AS (
-    SELECT destination_bgrp, utility_name, b01003_001e AS people, target, sum(weight) AS given_weight
+    SELECT destination_bgrp, utility_name, b01003_001e AS people, target,
+           sum(weight) AS given_weight
     FROM utility_crosswalk JOIN acs_block_groups ON geoid = destination_bgrp
     JOIN targets ON targets.name = utility_name
     WHERE charger_type = 'home_l2' AND weight > 0 AND b01003_001e > 0

@@ -5,7 +5,7 @@ coincident peak that the grid sees. The functions taking ``curves`` expect the r
 :func:`loadloom.operators.allocation.utility_curves`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.curves import as_curve, energy, peak_hour, share, total_curve, totals
@@ -53,7 +53,7 @@ def category_peak_shares(loads: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def block_group_diversity(loads: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Each utility's peak against the sum of its block groups' own peaks, and the largest of those."""
+    """Each utility's peak against the sum and the largest of its block groups' own peaks."""
     local = (
         weighted_loads(loads, crosswalk, ["utility_name"])
         .groupBy(*UTILITY_CASE, "geoid")
@@ -121,7 +121,7 @@ def valley_fill(
         *UTILITY_CASE, F.col("charge_category").isin(*flexible).alias("movable")
     ).agg(*totals(HOURS))
 
-    def curve_of(condition: str, name: str):
+    def curve_of(condition: str, name: str) -> Column:
         hours = ", ".join(f"sum(IF({condition}, {hour}, 0D))" for hour in HOURS)
         return F.expr(f"array({hours}) AS {name}")
 

@@ -112,7 +112,9 @@ def first_overload(curves: DataFrame, territories: DataFrame) -> DataFrame:
 
 def peak_trend(curves: DataFrame, years_ahead: int = 5) -> DataFrame:
     """Fit steady growth to each utility's positive peaks, and extend it past the last of them."""
-    points = curves.where(F.array_max("curve") > 0).withColumn("log_peak", F.ln(F.array_max("curve")))
+    points = curves.where(F.array_max("curve") > 0).withColumn(
+        "log_peak", F.ln(F.array_max("curve"))
+    )
     lines = points.groupBy(*_OUTLOOK).agg(
         F.count("*").alias("points"),
         F.regr_slope("log_peak", "year").alias("slope"),

@@ -92,7 +92,9 @@ def _jobs(spark: SparkSession, inputs: RefreshInputs) -> dict[str, Callable[...,
         "prepare_census_places": partial(
             run_census_places, spark, inputs.acs_places, inputs.place_boundaries, **states
         ),
-        "prepare_utility_polygons": partial(run_utility_polygons, spark, inputs.service_territories),
+        "prepare_utility_polygons": partial(
+            run_utility_polygons, spark, inputs.service_territories
+        ),
         "allocate_load_to_places": partial(
             allocation, crosswalk_path=inputs.place_crosswalk, area_columns="place_name"
         ),

@@ -1,6 +1,6 @@
 """Load summarised along the census hierarchy, by place, and by place and utility together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.curves import (
@@ -64,7 +64,7 @@ def place_subtotals(loads: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def highest_peaks(loads: DataFrame, crosswalk: DataFrame, places: int = 10) -> DataFrame:
-    """The ``places`` highest peaks of each state, scenario and year, with their share of its energy."""
+    """The ``places`` highest peaks per state, scenario and year, with their share of energy."""
     state = ["place_state", *CASE]
     curves = weighted_loads(loads, crosswalk, PLACE).groupBy(*PLACE, *CASE).agg(*totals(HOURS))
     summary = materialize(curves.select(*PLACE, *CASE, *_energy_and_peak()))
@@ -165,5 +165,5 @@ def load_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration(read_table(spark, data_dir, "load_curves"))
 
 
-def _energy_and_peak():
+def _energy_and_peak() -> tuple[Column, Column]:
     return row_sum(HOURS).alias("energy_kwh"), F.greatest(*HOURS).alias("peak_kw")

@@ -43,7 +43,9 @@ def checked_polygons(territories: DataFrame, min_area_m2: float = MIN_AREA_M2) -
     return with_validity(explode_polygons(filter_by_area(named, min_area_m2)))
 
 
-def prepare_utilities(territories: DataFrame, min_area_m2: float = MIN_AREA_M2) -> PreparedUtilities:
+def prepare_utilities(
+    territories: DataFrame, min_area_m2: float = MIN_AREA_M2
+) -> PreparedUtilities:
     """The :func:`checked_polygons` of the utilities that have no invalid one."""
     checked = materialize(checked_polygons(territories, min_area_m2).drop("reason"))
     skipped = invalid_groups(checked, "name")
@@ -105,7 +107,9 @@ def map_features(polygons: DataFrame, curves: DataFrame) -> DataFrame:
     Polygons become text where they lie; only the text that makes up a feature is gathered.
     """
     outlines = (
-        polygons.selectExpr("name AS utility_name", f"{geometry.geojson_rings('shape[0]')} AS rings")
+        polygons.selectExpr(
+            "name AS utility_name", f"{geometry.geojson_rings('shape[0]')} AS rings"
+        )
         .groupBy("utility_name")
         .agg(
             F.count("*").alias("polygons"),

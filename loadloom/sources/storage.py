@@ -71,6 +71,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[
     return sorted(status.getPath().toString() for status in found)
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    location = _hadoop_path(spark, folder)
+    return _file_system(spark, location).getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     location = _hadoop_path(spark, path)

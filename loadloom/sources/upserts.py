@@ -6,8 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadloom.operators.joins import lookup_join
 from loadloom.schemas import ddl
-from loadloom.sources.storage import empty_table, literal_path, matching_paths, write_table
+from loadloom.session import broadcast_bytes
+from loadloom.sources.storage import (
+    empty_table,
+    literal_path,
+    matching_paths,
+    materialize,
+    stored_bytes,
+    write_table,
+)
 
 SNAPSHOT_EVERY = 16
 
@@ -32,13 +41,29 @@ class UpsertTable:
         markers = matching_paths(self.spark, self.path, "version=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before version ``before``."""
+    def read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before version ``before``.
+
+        Keys that ``wanted`` lacks may be left out. A large table drops them during the scan, so
+        that a small update does not shuffle all of it.
+        """
         versions = [number for number in self.versions() if before is None or number < before]
         start = max((number for number in versions if number % SNAPSHOT_EVERY == 0), default=0)
-        needed = [number for number in versions if number >= start]
-        log = self._log(needed)
-        return self._live(self._latest(log) if len(needed) > 1 else log)
+        folders = [f"{self.path}/version={number}" for number in versions if number >= start]
+        if not folders:
+            return empty_table(self.spark, ddl(self.columns))
+
+        log = (
+            self.spark.read.schema(ddl({**self.columns, "deleted": "boolean", "version": "bigint"}))
+            .option("basePath", self.path)
+            .parquet(*map(literal_path, folders))
+        )
+        if wanted is not None and self._is_large(folders):
+            key = F.xxhash64(*self.keys).alias("_key")
+            hashes = materialize(wanted.select(key).distinct())
+            log = lookup_join(log.select("*", key), hashes, ["_key"], "left_semi")
+        latest = self._latest(log) if len(folders) > 1 else log
+        return latest.where("NOT deleted").select(*self.columns)
 
     def upsert(self, rows: DataFrame, version: int, clear: DataFrame | None = None) -> DataFrame:
         """Replace the keys found in ``rows``, and delete the other keys listed in ``clear``.
@@ -56,16 +81,10 @@ class UpsertTable:
             changes = merged.select(*self.columns, "deleted")
         return write_table(changes, f"{self.path}/version={version}")
 
-    def _log(self, versions: list[int]) -> DataFrame:
-        schema = ddl({**self.columns, "deleted": "boolean", "version": "bigint"})
-        if not versions:
-            return empty_table(self.spark, schema)
-        folders = [f"{literal_path(self.path)}/version={number}" for number in versions]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+    def _is_large(self, folders: list[str]) -> bool:
+        size = sum(stored_bytes(self.spark, folder) for folder in folders)
+        return size > broadcast_bytes(self.spark)
 
     def _latest(self, log: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
         return log.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-
-    def _live(self, log: DataFrame) -> DataFrame:
-        return log.where("NOT deleted").select(*self.columns)

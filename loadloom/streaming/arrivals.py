@@ -41,7 +41,9 @@ class ArrivalJob(ABC):
         """Look for files ``every`` so often, or else process those that are there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(read_arrivals(self.spark, landing_path))
-        return writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
+        return (
+            writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
+        )
 
     def replay(self, loads: DataFrame, batches: int = 3) -> DataFrame:
         """Feed the job a stored history in ``landed_at`` order, and return its result.

@@ -109,7 +109,8 @@ class ModelRuns(ArrivalJob):
         ]
         slot = F.floor(F.unix_micros("started_at") / self._gap_micros).alias("slot")
         slots = moments.groupBy(*keys, slot).agg(*combined)
-        spans = slots.unionByName(self._table.read(before=number), allowMissingColumns=True)
+        stored = self._table.read(before=number, wanted=moments)
+        spans = slots.unionByName(stored, allowMissingColumns=True)
 
         county = Window.partitionBy(*keys)
         in_order = county.orderBy("started_at")

@@ -10,11 +10,11 @@ from loadloom.functions.curves import all_present, sums, totals
 from loadloom.operators.allocation import ADDITIVE, Weights, allocation_keys, with_whole_ports
 from loadloom.plans.planning import utility_headroom
 from loadloom.schemas import CASE, HOURS, TABLES, UTILITY_CASE
+from loadloom.sources.deliveries import delivered
 from loadloom.sources.storage import work_dir, work_table
 from loadloom.sources.tables import read_tables
 from loadloom.sources.upserts import UpsertTable
 from loadloom.streaming.arrivals import ArrivalJob
-from loadloom.sources.deliveries import delivered
 
 
 class AllocationStream(ArrivalJob):
@@ -40,8 +40,9 @@ class AllocationStream(ArrivalJob):
 
     def _add(self, batch: DataFrame, number: int) -> None:
         pairs = self._weights.apply(batch, [*CASE, "landed_at"], [*HOURS, "ports"])
+        stored = self._table.read(before=number, wanted=pairs)
         running = (
-            pairs.unionByName(self._table.read(before=number), allowMissingColumns=True)
+            pairs.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self._table.keys)
             .agg(
                 *sums(ADDITIVE),
@@ -61,7 +62,9 @@ class CapacityAlerts(ArrivalJob):
 
     def __init__(self, path: str, crosswalk: DataFrame, territories: DataFrame) -> None:
         super().__init__(crosswalk.sparkSession, path)
-        limited = work_table(crosswalk.join(utility_headroom(territories), "utility_name"), "limits")
+        limited = work_table(
+            crosswalk.join(utility_headroom(territories), "utility_name"), "limits"
+        )
         self._weights = Weights.of(limited, ["utility_name", "headroom_kw"])
         alert = {
             "utility_name": "string",
@@ -88,8 +91,10 @@ class CapacityAlerts(ArrivalJob):
             .agg(*totals(HOURS))
         )
         # The stored curve has no landing time, which makes it the first step.
-        history = steps.unionByName(self._curves.read(before=number), allowMissingColumns=True)
-        so_far = f"PARTITION BY {', '.join(UTILITY_CASE)} ORDER BY landed_at ROWS UNBOUNDED PRECEDING"
+        earlier = self._curves.read(before=number, wanted=steps)
+        history = steps.unionByName(earlier, allowMissingColumns=True)
+        curve = ", ".join(UTILITY_CASE)
+        so_far = f"PARTITION BY {curve} ORDER BY landed_at ROWS UNBOUNDED PRECEDING"
         peak = F.greatest(*(F.expr(f"sum({hour}) OVER ({so_far})") for hour in HOURS))
         alert = f"""CASE WHEN alert_batch IS NOT NULL THEN struct(alert_batch, alert_at, peak_kw)
             WHEN landed_at IS NOT NULL AND peak > headroom_kw

@@ -20,7 +20,7 @@ GROUP BY ALL
 STREAM_MODEL_RUNS = f"""
 WITH spaced AS (
     SELECT geoid[:5] AS county, scenario, modeled_at, landed_at, epoch(modeled_at)
-           - lag(epoch(modeled_at)) OVER (PARTITION BY geoid[:5], scenario ORDER BY modeled_at) AS gap
+           - lag(epoch(modeled_at)) OVER (PARTITION BY county, scenario ORDER BY modeled_at) AS gap
     FROM load_curves
     WHERE regexp_full_match(geoid, '[0-9]{{12}}') AND {known("scenario", "modeled_at")}
 ), numbered AS (

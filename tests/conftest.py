@@ -31,13 +31,17 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(sample_dir, tmp_path_factory) -> str:
-    """The sample with extra nulls, repeated rows and one block group holding a third of the load."""
+    """The sample with extra nulls, repeated rows and a third of the load in one block group."""
     return write_odd_tables(sample_dir, tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: no broadcasts, salting, many passes."""
-    limits = {BROADCAST_BYTES: "0", ROWS_PER_TASK: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Send small inputs down the paths for large ones: no broadcasts, salting, many passes."""
+    limits = {
+        BROADCAST_BYTES: "0",
+        ROWS_PER_TASK: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -41,7 +41,9 @@ def wkb(shape: list, order: str = "<", multi: bool = False) -> bytes:
         + b"".join(struct.pack(f"{order}I{2 * len(r)}d", len(r), *np.ravel(r)) for r in polygon)
         for polygon in shape
     ]
-    return polygons[0] if len(shape) == 1 and not multi else head(6, len(shape)) + b"".join(polygons)
+    return (
+        polygons[0] if len(shape) == 1 and not multi else head(6, len(shape)) + b"".join(polygons)
+    )
 
 
 def parse(data: bytes | None) -> list | None:
@@ -87,7 +89,9 @@ def signed_area(points: list) -> float:
 
 
 def area(shape: list) -> float:
-    return sum((-1 if n else 1) * abs(signed_area(r)) for rings in shape for n, r in enumerate(rings))
+    return sum(
+        (-1 if n else 1) * abs(signed_area(r)) for rings in shape for n, r in enumerate(rings)
+    )
 
 
 def wkt(shape: list, multi: bool = False) -> str:
@@ -114,7 +118,9 @@ def in_ring(p: tuple, points: list) -> bool:
 
 
 def covers(shape: list, p: tuple) -> bool:
-    inside = (in_ring(p, shell) and not any(in_ring(p, h) for h in holes) for shell, *holes in shape)
+    inside = (
+        in_ring(p, shell) and not any(in_ring(p, h) for h in holes) for shell, *holes in shape
+    )
     return any(inside) or any(on_edge(p, *e) for rings in shape for r in rings for e in pairwise(r))
 
 
@@ -129,7 +135,9 @@ def is_valid(shape: list | None) -> bool:
     }
     if any(len(points) < 4 for points in rings.values()):
         return False
-    edges = [(key, i, *edge) for key, points in rings.items() for i, edge in enumerate(pairwise(points))]
+    edges = [
+        (key, i, *edge) for key, points in rings.items() for i, edge in enumerate(pairwise(points))
+    ]
     touches = set()
     for (r, i, a, b), (s, j, c, d) in _close_pairs(edges):
         if turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0:
@@ -141,7 +149,14 @@ def is_valid(shape: list | None) -> bool:
 
     def samples(key: tuple) -> list[tuple]:
         cuts = [p for owner, p in touches if owner == key]
-        pieces = [(p, q) for e in pairwise(rings[key]) for p in cuts if on_edge(p, *e) for q in e if q != p]
+        pieces = [
+            (p, q)
+            for e in pairwise(rings[key])
+            for p in cuts
+            if on_edge(p, *e)
+            for q in e
+            if q != p
+        ]
         return [
             tuple(Fraction(u) + (Fraction(v) - Fraction(u)) / 2**80 for u, v in zip(*piece))
             for piece in pieces or [rings[key][:2]]
@@ -152,7 +167,9 @@ def is_valid(shape: list | None) -> bool:
         return False
     for key in rings:
         for polygon in range(len(shape)):
-            around = [s[1] for s in rings if s[0] == polygon and s != key and within[key, s] == {True}]
+            around = [
+                s[1] for s in rings if s[0] == polygon and s != key and within[key, s] == {True}
+            ]
             is_own_hole = polygon == key[0] and key[1] > 0
             if (around == [0]) != is_own_hole:
                 return False
@@ -168,7 +185,7 @@ def is_valid(shape: list | None) -> bool:
 
 
 def areas_by_cover(shapes: list[list]) -> Counter:
-    """The area of the ground that exactly each set of ``shapes`` covers, by cutting it into strips."""
+    """The area that exactly each set of ``shapes`` covers, found by cutting it into strips."""
     edges = [
         ((s, p, n), 0, *sorted(edge))
         for s, shape in enumerate(shapes)

@@ -8,7 +8,10 @@ from tests.shapes import box, ring
 def random_ring(chance: random.Random, size: int = 6) -> list[tuple]:
     kind = chance.random()
     if kind < 0.35:
-        west, east, south, north = (*sorted(chance.sample(range(size + 1), 2)), *chance.sample(range(size + 1), 2))
+        west, east, south, north = (
+            *sorted(chance.sample(range(size + 1), 2)),
+            *chance.sample(range(size + 1), 2),
+        )
         return box(west, south, east, north)
     corners = 3 if kind < 0.8 else chance.randint(2, 7)
     span = chance.choice([2, 3, size])

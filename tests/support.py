@@ -48,7 +48,9 @@ _NEVER_NULL = {
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """Rows as a DataFrame that needs no Python worker to be read."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    )
 
 
 def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
@@ -100,7 +102,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for got, wanted in zip(actual, expected):
         for a, b in zip(got, wanted, strict=True):
             both_doubles = isinstance(a, float) and isinstance(b, float)
-            same = math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if both_doubles else a == b
+            same = (
+                math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if both_doubles else a == b
+            )
             assert same, (got, wanted)
 
 
@@ -132,7 +136,7 @@ def write_odd_tables(source: str, target: Path) -> str:
         rows = pq.read_table(f"{source}/{name}.parquet")
         columns = dict(zip(rows.column_names, rows.columns))
         if name == "load_curves":
-            hub = pq.read_table(f"{source}/utility_crosswalk.parquet")["destination_bgrp"].drop_null()[0]
+            hub = min(row["destination_bgrp"] or "~" for row in stored(source, "utility_crosswalk"))
             columns["geoid"] = pc.if_else(random.random(len(rows)) < 1 / 3, hub, columns["geoid"])
         for column in columns.keys() - _NEVER_NULL.get(name, set()):
             rate = 0.002 if column in HOURS else 0.02
@@ -150,7 +154,9 @@ def _ordered(rows) -> list[tuple]:
 
     def key(row: tuple) -> tuple:
         exact = [(value is not None, value) for value, rough in zip(row, doubles) if not rough]
-        return exact, [(value is not None, round(value or 0, 6)) for value, rough in zip(row, doubles) if rough]
+        return exact, [
+            (value is not None, round(value or 0, 6)) for value, rough in zip(row, doubles) if rough
+        ]
 
     rows = list(map(tuple, rows))
     doubles = [any(isinstance(value, float) for value in column) for column in zip(*rows)]

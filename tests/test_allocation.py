@@ -23,7 +23,9 @@ from tests.support import frame, lookup, run_sql, table, values
 
 
 def allocated(spark, loads: list[dict], crosswalk: list[dict], areas=("place_name",)):
-    return allocate(table(spark, "load_curves", *loads), table(spark, "place_crosswalk", *crosswalk), areas)
+    return allocate(
+        table(spark, "load_curves", *loads), table(spark, "place_crosswalk", *crosswalk), areas
+    )
 
 
 def deliver(inputs: Path, file: str, geoids: str = "A", kw=1.0, without: str = "", step: int = 1):
@@ -39,7 +41,10 @@ def deliver(inputs: Path, file: str, geoids: str = "A", kw=1.0, without: str = "
 @pytest.fixture
 def crosswalk_path(tmp_path) -> str:
     names = {"A": "b", "B": None, "C": "B"}
-    rows = [{"destination_bgrp": k, "charger_type": "L1", "place_name": v, "weight": 0.25} for k, v in names.items()]
+    rows = [
+        {"destination_bgrp": k, "charger_type": "L1", "place_name": v, "weight": 0.25}
+        for k, v in names.items()
+    ]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "crosswalk.parquet")
     return str(tmp_path / "crosswalk.parquet")
 
@@ -54,14 +59,17 @@ def test_weights_split_load_and_repeats_count_again(spark):
 
 def test_null_products_are_skipped_and_nan_spreads(spark):
     loads = [{"h0": None, "h1": None, "ports": None}, {"h0": 4.0, "h1": None, "ports": None}]
-    assert values(allocated(spark, loads, [{"weight": 0.5}]), "h0", "h1", "ports") == [(2, None, None)]
+    halved = allocated(spark, loads, [{"weight": 0.5}])
+    assert values(halved, "h0", "h1", "ports") == [(2, None, None)]
     row = allocated(spark, [{}], [{"weight": math.nan}]).first()
     assert math.isnan(row.h0) and math.isnan(row.ports)
 
 
 def test_rounded_ports_do_not_depend_on_row_order(spark):
     orders = permutations([0.1, 0.2, 0.3, 0.4])
-    crosswalk = [{"place_name": str(order), "weight": weight} for order in orders for weight in order]
+    crosswalk = [
+        {"place_name": str(order), "weight": weight} for order in orders for weight in order
+    ]
     assert values(allocated(spark, [{}], crosswalk), "ports") == [(1,)] * 24
     assert values(allocated(spark, [{"ports": 100}], [{"weight": 0.07}]), "ports") == [(8,)]
 
@@ -77,14 +85,17 @@ def test_namesakes_merge_unless_the_state_is_asked_for(spark):
 def test_a_key_that_is_hot_on_both_sides_is_added_up_before_the_join(spark):
     many = spark.range(300_000)
     loads, crosswalk = (
-        many.selectExpr(*(f"CAST('{row.first()[name]}' AS {kind}) AS {name}" for name, kind in row.dtypes))
+        many.selectExpr(
+            *(f"CAST('{row.first()[name]}' AS {kind}) AS {name}" for name, kind in row.dtypes)
+        )
         for row in (table(spark, "load_curves", {}), table(spark, "place_crosswalk", {}))
     )
     assert values(allocate(loads, crosswalk, ["place_name"]), "h0", "ports") == [(9e10, 9e10)]
 
 
 def test_the_plan_shuffles_only_partial_sums_and_stays_in_the_jvm(spark, sample_dir, capsys):
-    allocate(*read_tables(spark, sample_dir, "load_curves", "place_crosswalk"), ["place_name"]).explain("formatted")
+    inputs = read_tables(spark, sample_dir, "load_curves", "place_crosswalk")
+    allocate(*inputs, ["place_name"]).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("hashpartitioning") == 1 and "BroadcastHashJoin" in plan
     assert not any(word in plan for word in ("Python", "place_state", "landed_at"))
@@ -125,12 +136,17 @@ def test_an_incomplete_file_stops_the_job_before_it_writes(spark, tmp_path, cros
         ("evolved_a b+%", "accepted", None, 1, 24),
         ("evolved_b", "rejected", "5", 0, 0),
     ]
-    assert pq.read_table(tmp_path / "rejected_files.parquet")["missing_columns"].to_pylist() == [["5"]]
+    rejected = pq.read_table(tmp_path / "rejected_files.parquet")
+    assert rejected["missing_columns"].to_pylist() == [["5"]]
 
 
-def test_stored_allocation_follows_corrections_and_survives_a_crash(spark, tmp_path, crosswalk_path, monkeypatch):
+def test_stored_allocation_follows_corrections_and_survives_a_crash(
+    spark, tmp_path, crosswalk_path, monkeypatch
+):
     monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 2)
-    stored = StoredAllocation(str(tmp_path / "stored"), spark.read.parquet(crosswalk_path), ["place_name"])
+    stored = StoredAllocation(
+        str(tmp_path / "stored"), spark.read.parquet(crosswalk_path), ["place_name"]
+    )
 
     def current() -> list[tuple]:
         return values(stored.read(), "place_name", "h0", "ports", "deliveries")
@@ -161,6 +177,10 @@ def test_a_resumed_refresh_runs_only_the_unfinished_jobs(spark, sample_dir):
     record = refresh_all_outputs(spark, sample_dir)
     assert lookup(record, "position", "attempt") == {1: 1, 2: 1, 3: 2, 4: 2, 5: 2}
     rows = lookup(record, "position", "row_count")
-    stated = {1: PREPARE_BLOCK_GROUP_DEMOGRAPHICS, 4: ALLOCATE_LOAD_TO_PLACES, 5: ALLOCATE_LOAD_TO_UTILITIES}
+    stated = {
+        1: PREPARE_BLOCK_GROUP_DEMOGRAPHICS,
+        4: ALLOCATE_LOAD_TO_PLACES,
+        5: ALLOCATE_LOAD_TO_UTILITIES,
+    }
     assert all(rows[position] == len(run_sql(sample_dir, sql)) for position, sql in stated.items())
     assert rows[3] == prepare_utility_polygons(spark, sample_dir).count()

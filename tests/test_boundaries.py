@@ -84,9 +84,17 @@ def test_projected_output_is_labelled_and_refused_as_input(spark, tmp_path):
 
 
 def test_validity_of_all_layers(spark, odd_dir):
-    layers = {"territory": "service_territories", "place": "place_boundaries", "block_group": "block_group_shapes"}
+    layers = {
+        "territory": "service_territories",
+        "place": "place_boundaries",
+        "block_group": "block_group_shapes",
+    }
     expected = [
-        (layer, str(row.get("feature_id", row.get("geoid"))), shapes.is_valid(parse(row["geometry"])))
+        (
+            layer,
+            str(row.get("feature_id", row.get("geoid"))),
+            shapes.is_valid(parse(row["geometry"])),
+        )
         for layer, name in layers.items()
         for row in stored(odd_dir, name)
     ]
@@ -119,7 +127,9 @@ def test_skipped_utilities_are_reported(spark, odd_dir, polygons_by_name, sound_
 
 
 def test_utilities_without_polygons(spark, odd_dir, features, polygons_by_name, sound_utilities):
-    reasons = {row["name"]: "too_small" for row in features} | dict.fromkeys(polygons_by_name, "invalid_geometry")
+    reasons = {row["name"]: "too_small" for row in features} | dict.fromkeys(
+        polygons_by_name, "invalid_geometry"
+    )
     served = f"""SELECT utility_name, count(DISTINCT geoid), coalesce(sum(weight * {ENERGY}), 0)
         FROM {pairs("utility")} WHERE utility_name IS NOT NULL GROUP BY ALL"""
     expected = [
@@ -127,7 +137,9 @@ def test_utilities_without_polygons(spark, odd_dir, features, polygons_by_name,
         for name, *figures in zip(*run_sql(odd_dir, served).to_pydict().values())
         if name not in sound_utilities
     ]
-    assert_same_rows(utility_polygons.utilities_without_polygons(spark, odd_dir).collect(), expected)
+    assert_same_rows(
+        utility_polygons.utilities_without_polygons(spark, odd_dir).collect(), expected
+    )
 
 
 def test_map_layer(spark, odd_dir, sound_utilities):
@@ -140,9 +152,15 @@ def test_map_layer(spark, odd_dir, sound_utilities):
     assert sorted(row.utility_name for row in layer) == sorted(sound_utilities)
     for name, polygons, count, max_peak, text in layer:
         feature = json.loads(text)
-        expected = [[drawn(r, n == 0) for n, r in enumerate(p)] for _, p, _ in sound_utilities[name]]
+        expected = [
+            [drawn(r, n == 0) for n, r in enumerate(p)] for _, p, _ in sound_utilities[name]
+        ]
         assert sorted(feature["geometry"]["coordinates"]) == sorted(expected)
-        peaks = [{key: c[key] for key in ("scenario", "year", "peak_kw")} for c in curves if c["utility_name"] == name]
+        peaks = [
+            {key: c[key] for key in ("scenario", "year", "peak_kw")}
+            for c in curves
+            if c["utility_name"] == name
+        ]
         assert feature["properties"] == {"utility_name": name, "peaks": peaks}
         assert (polygons, count) == (len(expected), len(peaks))
         assert max_peak == max((peak["peak_kw"] for peak in peaks), default=None)
@@ -172,7 +190,9 @@ def test_only_a_sizeable_invalid_polygon_costs_a_utility(spark):
         (None, on_map(SQUARE)),
     ]
     rows = [{"name": name, "geometry": wkb(shape)} for name, shape in drawings]
-    polygons, skipped = utility_polygons.prepare_utilities(table(spark, "service_territories", *rows))
+    polygons, skipped = utility_polygons.prepare_utilities(
+        table(spark, "service_territories", *rows)
+    )
     kept = Counter(row.name for row in polygons.collect())
     assert kept == {"broken ": 1, "tiny flaw": 1, "overlapping": 2, "islands": 2}
     assert values(skipped) == [("broken", 2, 1)]
@@ -180,8 +200,15 @@ def test_only_a_sizeable_invalid_polygon_costs_a_utility(spark):
 
 def test_text_forms(spark):
     odd_numbers = [[ring(10.0, 0.0001, -120.1234567, -0.0000001, -0.5, 1e7)]]
-    geometries = [wkb(odd_numbers), wkb([]), wkb([[]]), wkb([[ring(0, 0, 1, 0, 0, 1)]], ">", multi=True)]
-    rows = boundaries.decode(frame(spark, "n int, geometry binary", list(enumerate(geometries))), 4326)
+    geometries = [
+        wkb(odd_numbers),
+        wkb([]),
+        wkb([[]]),
+        wkb([[ring(0, 0, 1, 0, 0, 1)]], ">", multi=True),
+    ]
+    rows = boundaries.decode(
+        frame(spark, "n int, geometry binary", list(enumerate(geometries))), 4326
+    )
     texts = rows.selectExpr("n", geometry.wkt("shape", geometry.is_multipolygon("geometry")))
     assert [text for _, text in values(texts)] == [
         "POLYGON ((10 0.0001, -120.123457 0, -0.5 10000000, 10 0.0001))",
@@ -192,7 +219,9 @@ def test_text_forms(spark):
 
 
 def test_columns_that_differ_only_in_case(spark, tmp_path):
-    source = write_territories(tmp_path / "in.parquet", Name=["other"], NAME=["NORTH"], ZIP=["01234"])
+    source = write_territories(
+        tmp_path / "in.parquet", Name=["other"], NAME=["NORTH"], ZIP=["01234"]
+    )
     for _ in range(2):
         written = utility_polygons.run_utility_polygons(spark, source, str(tmp_path))
     assert values(written.drop("boundary_wkt")) == [("No_State", "NORTH", "01234", True)]

@@ -44,7 +44,11 @@ def places(odd_dir) -> dict[str, tuple]:
     first = {geoid: next(filter(None, failures(geoid)), None) for geoid in {*figures, *drawn}}
     skipped = {geoid[:2] for geoid, outcome in first.items() if outcome == "invalid_geometry"}
     return {
-        geoid: (outcome or ("state_skipped" if geoid[:2] in skipped else "kept"), figures.get(geoid), drawn.get(geoid))
+        geoid: (
+            outcome or ("state_skipped" if geoid[:2] in skipped else "kept"),
+            figures.get(geoid),
+            drawn.get(geoid),
+        )
         for geoid, outcome in first.items()
     }
 
@@ -111,7 +115,9 @@ def test_thresholds_are_strict_and_only_eligible_shapes_cost_a_state(spark):
         "7200001": ("10001", "25", 2220001, SQUARE, "unlisted_state"),
     }
     figures = [{"state": g[:2], "place": g[2:], "b01003_001e": c[0]} for g, c in cases.items()]
-    drawn = [{"geoid": g, "lsad": c[1], "aland": c[2], "geometry": wkb(c[3])} for g, c in cases.items()]
+    drawn = [
+        {"geoid": g, "lsad": c[1], "aland": c[2], "geometry": wkb(c[3])} for g, c in cases.items()
+    ]
     inputs = (
         table(spark, "acs_places", *figures),
         table(spark, "place_boundaries", *drawn),
@@ -127,8 +133,14 @@ def test_thresholds_are_strict_and_only_eligible_shapes_cost_a_state(spark):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.to_number, {"12": 12, " 12.5 ": 12.5, "1e3": 1000, "-666666666": -666666666, "+.5": 0.5}),
-        (text.to_number, dict.fromkeys(["N/A", "", "NaN", "Infinity", "12d", "1,000", "12\n", None])),
+        (
+            text.to_number,
+            {"12": 12, " 12.5 ": 12.5, "1e3": 1000, "-666666666": -666666666, "+.5": 0.5},
+        ),
+        (
+            text.to_number,
+            dict.fromkeys(["N/A", "", "NaN", "Infinity", "12d", "1,000", "12\n", None]),
+        ),
         (
             text.short_place_name,
             {
@@ -151,7 +163,9 @@ def test_text_cleaning(spark, function, cases):
 
 
 def test_margins_are_dropped_by_suffix(spark):
-    rows = frame(spark, "GEOID string, NAME string, total_pop double, B01003_001M double, xm double", [])
+    rows = frame(
+        spark, "GEOID string, NAME string, total_pop double, B01003_001M double, xm double", []
+    )
     assert without_margins(rows).columns == ["GEOID", "NAME", "total_pop"]
 
 
@@ -163,7 +177,10 @@ def test_a_rerun_replaces_only_the_states_it_covers(spark, tmp_path):
 
     run("first", "060000000001", "060000000002", "110000000001", "720000000001")
     written = run("second", "060000000003")
-    assert values(written, "state_abbr", "geoid") == [("CA", "060000000003"), ("DC", "110000000001")]
+    assert values(written, "state_abbr", "geoid") == [
+        ("CA", "060000000003"),
+        ("DC", "110000000001"),
+    ]
     assert (tmp_path / "block_groups" / "state_abbr=CA").is_dir()
 
 
@@ -171,8 +188,12 @@ def test_csv_extracts_are_matched_by_header_and_keep_their_text(spark, tmp_path)
     names = [' Añasco, "the"\\ city ', "two\nlines\r\nand more", "#1", "null", "state", " "]
     rows = [("02", f"{n:05}", name, "") for n, name in enumerate(names)]
     root = str(tmp_path / "my extracts [1]")
-    write_csv_extracts(frame(spark, "state string, place string, name string, n string", rows), root)
-    write_csv_extracts(frame(spark, "name string, place string, state string", [("#x", "007", "01")]), root)
+    write_csv_extracts(
+        frame(spark, "state string, place string, name string, n string", rows), root
+    )
+    write_csv_extracts(
+        frame(spark, "name string, place string, state string", [("#x", "007", "01")]), root
+    )
     expected = [("01", "007", "#x", None), *((*row[:3], None) for row in rows)]
     assert values(read_csv_extracts(spark, root), "state", "place", "name", "n") == expected
 

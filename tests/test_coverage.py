@@ -7,11 +7,11 @@ from itertools import combinations, product
 
 import pytest
 
+from loadloom.operators.allocation import allocate
 from loadloom.operators.boundaries import decode
 from loadloom.operators.raster import covered_grid_points
 from loadloom.operators.spatial_join import Regions, common_areas
 from loadloom.plans import coverage
-from loadloom.operators.allocation import allocate
 from tests import shapes
 from tests.shapes import box, on_map, parse, wkb
 from tests.strategies import random_shape
@@ -65,7 +65,9 @@ def numbered(spark, drawn: list[list]):
 
 def test_points_on_edges_corners_and_in_holes(spark, drawings):
     grid = [(x / 2, y / 2) for x, y in product(range(-1, 14), repeat=2)]
-    expected = [(n, *p) for n, shape in enumerate(drawings) for p in grid if shapes.covers(shape, p)]
+    expected = [
+        (n, *p) for n, shape in enumerate(drawings) for p in grid if shapes.covers(shape, p)
+    ]
     found = Regions.of(numbered(spark, drawings)).covering(frame(spark, "x double, y double", grid))
     assert_same_rows(found.select("n", "x", "y").collect(), expected)
     raster = covered_grid_points(numbered(spark, drawings), ["n"]).distinct()
@@ -106,11 +108,19 @@ def test_area_crosswalk(spark, odd_dir, overlaps):
 
 def test_place_coverage(spark, odd_dir, usable, overlaps):
     expected = [
-        (place["geoid"], other["feature_id"], other["name"], area, area / place["area"], area / other["area"])
+        (
+            place["geoid"],
+            other["feature_id"],
+            other["name"],
+            area,
+            area / place["area"],
+            area / other["area"],
+        )
         for place, other, area in overlaps[LAYERS[1], LAYERS[2]]
         if area >= 0.001 * place["area"]
     ]
-    bare = {row["geoid"] for row in usable if row["layer"] == LAYERS[1]} - {row[0] for row in expected}
+    places = {row["geoid"] for row in usable if row["layer"] == LAYERS[1]}
+    bare = places - {row[0] for row in expected}
     expected += [(geoid, *[None] * 5) for geoid in bare]
     assert_same_rows(coverage.place_utility_overlap(spark, odd_dir).collect(), expected, 1e-8)
 
@@ -139,8 +149,16 @@ def test_grid_cover(spark, odd_dir, usable):
 
 def test_the_built_crosswalk_can_allocate(spark, tmp_path):
     group = table(spark, LAYERS[0], {"geometry": wkb(on_map([[box(0, 0, 4, 1)]]))})
-    place = table(spark, LAYERS[1], {"name": "Alder", "geometry": wkb(on_map([[box(3, -1, 9, 9)]]))})
-    loads = table(spark, "load_curves", {"kw": 8.0}, {"charge_category": "work_l2"}, {"charge_category": None})
+    place = table(
+        spark, LAYERS[1], {"name": "Alder", "geometry": wkb(on_map([[box(3, -1, 9, 9)]]))}
+    )
+    loads = table(
+        spark, "load_curves", {"kw": 8.0}, {"charge_category": "work_l2"}, {"charge_category": None}
+    )
     crosswalk = coverage.write_crosswalk(coverage.area_weights(group, place), loads, str(tmp_path))
-    allocated = allocate(loads, crosswalk, ["place_name"]).select("place_name", "charge_category", "h0")
-    assert_same_rows(allocated.collect(), [("Alder", "home_l2", 2.0), ("Alder", "work_l2", 0.25)], 1e-3)
+    allocated = allocate(loads, crosswalk, ["place_name"]).select(
+        "place_name", "charge_category", "h0"
+    )
+    assert_same_rows(
+        allocated.collect(), [("Alder", "home_l2", 2.0), ("Alder", "work_l2", 0.25)], 1e-3
+    )

@@ -1,5 +1,7 @@
 """Sketches stay within their error, and models do well on rows they were not trained on."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ from pyspark.ml import PipelineModel
 
 from loadloom.plans import estimates, load_quality, load_shapes
 from loadloom.schemas import CASE, ESTIMATE_NAMES, HOURS, INCOME_BRACKETS, SERIES
-from loadloom.sources.tables import read_table, read_tables
+from loadloom.sources.tables import read_table
 from tests.support import table, values
 
 
@@ -27,7 +29,9 @@ def test_quantiles(spark, odd_dir, loads):
     peaks = loads.assign(kw=loads[HOURS].max(axis=1) / loads.ports)[loads.ports > 0]
     groups = dict(iter(peaks.dropna(subset="kw").groupby(["charge_category", *CASE]).kw))
     result = load_quality.peak_per_port_quantiles(spark, odd_dir).collect()
-    assert {row[:3]: row.row_count for row in result} == {key: len(kw) for key, kw in groups.items()}
+    assert {row[:3]: row.row_count for row in result} == {
+        key: len(kw) for key, kw in groups.items()
+    }
     for row in result:
         kw = groups[row[:3]].to_numpy()
         for q, estimate in zip((0.5, 0.9, 0.99), row[4:]):
@@ -39,10 +43,14 @@ def test_quantiles(spark, odd_dir, loads):
 def test_coverage(spark, odd_dir, loads):
     known = loads.dropna(subset=["geoid", *CASE])
     result = load_quality.delivery_coverage_estimate(spark, odd_dir).collect()
-    assert {row[:3]: row.row_count for row in result} == known.groupby(["folder", *CASE]).size().to_dict()
+    sizes = known.groupby(["folder", *CASE]).size().to_dict()
+    assert {row[:3]: row.row_count for row in result} == sizes
     for row in result:
         case = known[(known.scenario == row.scenario) & (known.year == row.year)]
-        exact = [case.geoid[which].nunique() for which in (case.folder == row.folder, case.folder <= row.folder)]
+        exact = [
+            case.geoid[which].nunique()
+            for which in (case.folder == row.folder, case.folder <= row.folder)
+        ]
         assert row[4:] == pytest.approx(exact, rel=0.02, abs=2)
 
 
@@ -50,7 +58,8 @@ def test_clean_and_quarantined_rows(spark, tmp_path):
     # Deliberately damaged ids, made up for this test.
     rows = [{}, {"geoid": "10010001001.0 "}, {"geoid": " 10010001001", "h3": -1.0}, {"geoid": "x"}]
     load_quality.split_clean_and_quarantine(table(spark, "load_curves", *rows), str(tmp_path))
-    assert values(spark.read.parquet(str(tmp_path / "validated_loads")), "verdict", "outcome", "geoid") == [
+    written = spark.read.parquet(str(tmp_path / "validated_loads"))
+    assert values(written, "verdict", "outcome", "geoid") == [
         ("clean", "clean", "010010001001"),
         ("clean", "restored", "010010001001"),
         ("quarantine", "bad_geoid", "x"),
@@ -58,8 +67,8 @@ def test_clean_and_quarantined_rows(spark, tmp_path):
     ]
 
 
-def test_income_peers(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+def test_income_peers(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     figures = pd.read_parquet(f"{data_dir}/acs_block_groups.parquet").rename(columns=ESTIMATE_NAMES)
     counts = figures.set_index("geoid").sort_index()[INCOME_BRACKETS]
     counts = counts[(counts >= 0).all(axis=1) & (counts.sum(axis=1) > 0)]
@@ -68,7 +77,9 @@ def test_income_peers(spark, sample_dir):
     fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points]
 
     result = estimates.similar_block_groups(spark, data_dir).toPandas()
-    result = result.sort_values(["geoid", "distance", "peer_geoid"]).drop_duplicates(["geoid", "peer_geoid"])
+    result = result.sort_values(["geoid", "distance", "peer_geoid"]).drop_duplicates(
+        ["geoid", "peer_geoid"]
+    )
     assert result.position.tolist() == [1, 2, 3, 4, 5] * len(profiles)
     assert (result.geoid != result.peer_geoid).all()
     offsets = profiles.loc[result.geoid].to_numpy() - profiles.loc[result.peer_geoid].to_numpy()
@@ -86,7 +97,9 @@ def test_clusters(spark, odd_dir, daily_shapes, tmp_path):
     np.testing.assert_allclose(result.distance, distances.min(axis=1))
 
     def scatter(groups) -> float:
-        return ((daily_shapes - daily_shapes.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
+        return (
+            ((daily_shapes - daily_shapes.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
+        )
 
     assert scatter(result.cluster) <= 0.8 * scatter("charge_category")
 
@@ -105,12 +118,15 @@ def test_components(spark, odd_dir, daily_shapes):
 def test_shapes_that_do_not_vary(spark, tmp_path):
     flat = table(spark, "load_curves", {"geoid": "a"}, {"geoid": "b", "kw": 2.0}, {"kw": -1.0})
     assert load_shapes.principal_patterns(flat).isEmpty()
-    assert values(load_shapes.cluster_shapes(flat, f"{tmp_path}/centres"), "cluster") == [(0,), (0,)]
-    assert values(load_shapes.recover_categories(flat, str(tmp_path)), "predicted") == [("home_l2",)] * 2
+    clustered = load_shapes.cluster_shapes(flat, f"{tmp_path}/centres")
+    assert values(clustered, "cluster") == [(0,), (0,)]
+    classified = load_shapes.recover_categories(flat, str(tmp_path))
+    assert values(classified, "predicted") == [("home_l2",)] * 2
 
 
 def test_categories_are_recovered(spark, odd_dir, loads, tmp_path):
-    result = load_shapes.recover_categories(read_table(spark, odd_dir, "load_curves"), str(tmp_path)).toPandas()
+    delivered = read_table(spark, odd_dir, "load_curves")
+    result = load_shapes.recover_categories(delivered, str(tmp_path)).toPandas()
     assert len(result) == (loads[HOURS].sum(axis=1, skipna=False) > 0).sum()
     test = result[result.split == "test"]
     assert len(test) >= 500 and set(test.geoid.str[10]) == {"0", "5"}
@@ -121,14 +137,16 @@ def test_categories_are_recovered(spark, odd_dir, loads, tmp_path):
 
 
 def test_home_ports_beat_the_mean(spark, sample_dir, odd_dir, tmp_path):
-    (delivered,) = read_tables(spark, sample_dir, "load_curves")
+    delivered = read_table(spark, sample_dir, "load_curves")
     figures = read_table(spark, odd_dir, "acs_block_groups")
     result = estimates.estimate_home_ports(delivered, figures, str(tmp_path)).toPandas()
     assert len(result) == 12 * figures.count()
     assert result.predicted_ports.between(0, 1e6).all()
     means = result[result.split == "train"].groupby(CASE).actual_ports.mean()
     test = result[result.split == "test"].join(means.rename("baseline"), on=CASE)
-    errors = [(test[guess] - test.actual_ports).abs().mean() for guess in ("predicted_ports", "baseline")]
+    errors = [
+        (test[guess] - test.actual_ports).abs().mean() for guess in ("predicted_ports", "baseline")
+    ]
     assert errors[0] <= 0.7 * errors[1]
     reported = pd.read_parquet(tmp_path / "test_error.parquet").iloc[0].tolist()
     assert reported == pytest.approx([len(test), *errors])

@@ -30,14 +30,19 @@ def cover(spark, drawings: list[list], resolution: int):
 @pytest.mark.parametrize(("lon", "lat", "cell"), KNOWN_CELLS)
 def test_a_speck_gets_the_cell_that_it_lies_in(spark, lon, lat, cell):
     speck = [[box(lon, lat, lon + 1e-9, lat + 1e-9)]]
-    assert values(cover(spark, [speck], int(cell[1], 16)), "cell", "centre_inside") == [(cell, False)]
+    found = cover(spark, [speck], int(cell[1], 16))
+    assert values(found, "cell", "centre_inside") == [(cell, False)]
 
 
 @pytest.mark.parametrize("resolution", [2, 3])
 def test_the_globe_has_every_cell_once(spark, resolution):
-    tiles = [[[box(x, y, x + 10, y + 10)]] for x, y in product(range(-180, 180, 10), range(-90, 90, 10))]
+    tiles = [
+        [[box(x, y, x + 10, y + 10)]] for x, y in product(range(-180, 180, 10), range(-90, 90, 10))
+    ]
     cells = cover(spark, tiles, resolution).where("centre_inside")
-    cells = values(cells.selectExpr("cell", "round(centre_lon, 5)", "round(centre_lat, 5)").distinct())
+    cells = values(
+        cells.selectExpr("cell", "round(centre_lon, 5)", "round(centre_lat, 5)").distinct()
+    )
     assert len(cells) == len({cell for cell, *_ in cells}) == 2 + 120 * 7**resolution
     children = Counter(int(cell, 16) >> 45 & 127 for cell, *_ in cells)
     pentagons = sorted(base for base, count in children.items() if count < 7**resolution)
@@ -45,7 +50,9 @@ def test_the_globe_has_every_cell_once(spark, resolution):
 
 
 def test_prepared_boundaries_are_indexed(spark, sample_dir):
-    features = {row["feature_id"]: row["geometry"] for row in stored(sample_dir, "service_territories")}
+    features = {
+        row["feature_id"]: row["geometry"] for row in stored(sample_dir, "service_territories")
+    }
     kept = values(utility_polygons.prepare_utility_polygons(spark, sample_dir), "feature_id")
     places = lookup(census_places.prepare_census_places(spark, sample_dir), "geoid", "geometry")
     drawn = {("utility", str(key)): parse(features[key]) for (key,) in kept}
@@ -55,7 +62,9 @@ def test_prepared_boundaries_are_indexed(spark, sample_dir):
     assert {row[:2] for row in cells} == set(drawn)
     assert len({(*row[:2], row.cell) for row in cells}) == len(cells)
     # Great-circle edges and edges straight in degrees lie up to a metre apart.
-    agree = [shapes.covers(drawn[r[:2]], (r.centre_lon, r.centre_lat)) == r.centre_inside for r in cells]
+    agree = [
+        shapes.covers(drawn[r[:2]], (r.centre_lon, r.centre_lat)) == r.centre_inside for r in cells
+    ]
     assert sum(agree) >= 0.999 * len(cells)
     area = sum(shapes.area(shapes.moved(shape, shapes.project)) for shape in drawn.values())
     assert 0.75e6 < area / sum(row.centre_inside for row in cells) < 0.9e6

@@ -52,7 +52,8 @@ def decoded(*drawings: list) -> pa.Array:
 
 def coastline(vertices: int) -> list[tuple]:
     angles = np.linspace(0, math.tau, vertices, endpoint=False)
-    radii = 1 + 0.1 * np.sin(40 * angles) + np.random.default_rng(0).random(vertices) * 20 / vertices
+    jitter = np.random.default_rng(0).random(vertices) * 20 / vertices
+    radii = 1 + 0.1 * np.sin(40 * angles) + jitter
     return ring(*np.column_stack([radii * np.cos(angles), radii * np.sin(angles)]).ravel().tolist())
 
 

@@ -25,7 +25,9 @@ def assert_same_ground(result: list, sources: list[list]) -> float:
     return common
 
 
-def overlay(spark, claims: list[tuple], grid: float = SNAP_DEGREES, close_gaps: bool = False) -> dict:
+def overlay(
+    spark, claims: list[tuple], grid: float = SNAP_DEGREES, close_gaps: bool = False
+) -> dict:
     """The outlines from claims of (layer, owner, shape), where a lower owner wins."""
     rows = [(layer, owner, owner, wkb(shape)) for layer, owner, shape in claims]
     rows = decode(frame(spark, "layer int, owner int, rank int, geometry binary", rows), 4326)
@@ -44,7 +46,8 @@ def douglas_peucker_count(points: list, tolerance: float) -> int:
     if max(gaps) <= tolerance:
         return 2
     at = gaps.index(max(gaps))
-    return sum(douglas_peucker_count(half, tolerance) for half in (points[: at + 1], points[at:])) - 1
+    halves = points[: at + 1], points[at:]
+    return sum(douglas_peucker_count(half, tolerance) for half in halves) - 1
 
 
 def test_tangled_shapes_keep_their_ground(spark):
@@ -75,7 +78,8 @@ def test_gaps_go_to_the_longest_neighbour_and_spare_islands(spark):
         (0, 4, [[box(8, 8, 9, 9)], [box(30, 0, 31, 1)]]),
     ]
     results = overlay(spark, claims, close_gaps=True)
-    assert {owner: shapes.area(shape) for owner, shape in results.items()} == {1: 351, 2: 40, 3: 48, 4: 2}
+    areas = {owner: shapes.area(shape) for owner, shape in results.items()}
+    assert areas == {1: 351, 2: 40, 3: 48, 4: 2}
     assert all(map(shapes.is_valid, results.values()))
 
 
@@ -89,12 +93,18 @@ def test_dissolved_territories(spark, odd_dir):
     assert sorted(row.name for row in result) == sorted(features)
     for row in result:
         assert row.features == len(features[row.name])
-        assert row.area_m2 <= row.summed_area_m2 == pytest.approx(sum(map(shapes.area, features[row.name])), rel=1e-9)
-        assert row.area_m2 == pytest.approx(assert_same_ground(parse(row.geometry), features[row.name]), rel=1e-9)
+        assert row.area_m2 <= row.summed_area_m2 == pytest.approx(
+            sum(map(shapes.area, features[row.name])), rel=1e-9
+        )
+        assert row.area_m2 == pytest.approx(
+            assert_same_ground(parse(row.geometry), features[row.name]), rel=1e-9
+        )
 
 
 def test_repaired_territories(spark, odd_dir):
-    drawn = {row["feature_id"]: parse(row["geometry"]) for row in stored(odd_dir, "service_territories")}
+    drawn = {
+        row["feature_id"]: parse(row["geometry"]) for row in stored(odd_dir, "service_territories")
+    }
     broken = {key: shape for key, shape in drawn.items() if shape and not shapes.is_valid(shape)}
     result = map_cleanup.repair_territories(spark, odd_dir).collect()
     assert sorted(row.feature_id for row in result) == sorted(broken)
@@ -104,19 +114,30 @@ def test_repaired_territories(spark, odd_dir):
 
 
 def test_repair_keeps_valid_bytes_and_quarantines_unreadable_ones(spark, tmp_path):
-    geometries = [wkb(SQUARE, ">", multi=True), wkb(BOW_TIE), wkb([[ring(0, 0, 1, 1, 2, 2)]]), None, b"\1"]
+    geometries = [
+        wkb(SQUARE, ">", multi=True),
+        wkb(BOW_TIE),
+        wkb([[ring(0, 0, 1, 1, 2, 2)]]),
+        None,
+        b"\1",
+    ]
     rows = [{"feature_id": n, "geometry": data} for n, data in enumerate(geometries)]
     map_cleanup.write_repaired(table(spark, "service_territories", *rows), str(tmp_path))
     sound, quarantined = (
-        lookup(spark.read.parquet(f"{tmp_path}/{name}_territories.parquet"), "feature_id", "geometry")
+        lookup(
+            spark.read.parquet(f"{tmp_path}/{name}_territories.parquet"), "feature_id", "geometry"
+        )
         for name in ("repaired", "quarantined")
     )
-    assert (len(sound), sound[0], len(parse(sound[1])), parse(sound[2])) == (3, geometries[0], 2, [])
+    assert sorted(sound) == [0, 1, 2] and sound[0] == geometries[0]
+    assert len(parse(sound[1])) == 2 and parse(sound[2]) == []
     assert quarantined == {3: None, 4: b"\1"}
 
 
 def test_resolved_map_gives_every_claimed_spot_to_its_smallest_claimant(spark, sample_dir):
-    claims = [(row["name"], parse(row["geometry"])) for row in stored(sample_dir, "service_territories")]
+    claims = [
+        (row["name"], parse(row["geometry"])) for row in stored(sample_dir, "service_territories")
+    ]
     claims = [(name, shape) for name, shape in claims if name is not None and shape is not None]
     claims.sort(key=lambda c: (round(abs(shapes.area(shapes.moved(c[1], shapes.project)))), c[0]))
     result = map_cleanup.resolve_territory_overlaps(spark, sample_dir).collect()
@@ -134,7 +155,9 @@ def test_resolved_map_gives_every_claimed_spot_to_its_smallest_claimant(spark, s
 
 
 def test_simplified_territories(spark, odd_dir):
-    drawn = {row["feature_id"]: parse(row["geometry"]) for row in stored(odd_dir, "service_territories")}
+    drawn = {
+        row["feature_id"]: parse(row["geometry"]) for row in stored(odd_dir, "service_territories")
+    }
     drawn = {key: shape for key, shape in drawn.items() if shape and shapes.is_valid(shape)}
     result = map_cleanup.simplify_territories(spark, odd_dir).collect()
     assert sorted(row.feature_id for row in result) == sorted(drawn)
@@ -142,8 +165,14 @@ def test_simplified_territories(spark, odd_dir):
     for row in result:
         before, after = drawn[row.feature_id], parse(row.geometry)
         assert shapes.is_valid(after)
-        rings = [pair for pair_of in zip(before, after, strict=True) for pair in zip(*pair_of, strict=True)]
-        assert [row.vertices_before, row.vertices_after] == [sum(map(len, side)) for side in zip(*rings)]
+        rings = [
+            pair
+            for pair_of in zip(before, after, strict=True)
+            for pair in zip(*pair_of, strict=True)
+        ]
+        assert [row.vertices_before, row.vertices_after] == [
+            sum(map(len, side)) for side in zip(*rings)
+        ]
         for original, thinned in rings:
             budget += max(4, douglas_peucker_count(original, 0.001))
             position = 0

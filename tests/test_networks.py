@@ -34,9 +34,17 @@ def waves(start: str, neighbours: dict, allowed: set):
 
 
 def test_neighbours(spark, odd_dir, outlines, neighbours):
-    edges = {g: {frozenset(e) for r in rings for e in pairwise(r) if e[0] != e[1]} for g, rings in outlines.items()}
+    edges = {
+        g: {frozenset(e) for r in rings for e in pairwise(r) if e[0] != e[1]}
+        for g, rings in outlines.items()
+    }
     expected = [
-        (a, b, len(edges[a] & edges[b]), sum((shapes.distance(*e) for e in edges[a] & edges[b]), 0.0))
+        (
+            a,
+            b,
+            len(edges[a] & edges[b]),
+            sum((shapes.distance(*e) for e in edges[a] & edges[b]), 0.0),
+        )
         for a, b in combinations(sorted(outlines), 2)
         if b in neighbours[a]
     ]
@@ -47,7 +55,9 @@ def test_hotspot_regions(spark, sample_dir, odd_dir, neighbours):
     energies = defaultdict(Counter)
     for row in stored(sample_dir, "load_curves"):
         if row["geoid"] in neighbours and None not in (row["scenario"], row["year"]):
-            energies[row["scenario"], row["year"]][row["geoid"]] += sum(row[h] or 0.0 for h in HOURS)
+            energies[row["scenario"], row["year"]][row["geoid"]] += sum(
+                row[h] or 0.0 for h in HOURS
+            )
     expected = []
     for case, kwh in energies.items():
         mean = statistics.fmean(kwh.values())
@@ -56,7 +66,9 @@ def test_hotspot_regions(spark, sample_dir, odd_dir, neighbours):
             region = set().union(*waves(geoid, neighbours, hot))
             expected.append((*case, geoid, min(region), len(region), sum(map(kwh.get, region))))
     loads = spark.read.parquet(f"{sample_dir}/load_curves.parquet")
-    regions = networks.hot_regions(loads, spark.read.parquet(f"{odd_dir}/block_group_shapes.parquet"))
+    regions = networks.hot_regions(
+        loads, spark.read.parquet(f"{odd_dir}/block_group_shapes.parquet")
+    )
     assert_same_rows(regions.collect(), expected)
 
 
@@ -64,14 +76,18 @@ def test_donors(spark, odd_dir, neighbours):
     mapped = Counter(row["destination_bgrp"] for row in stored(odd_dir, "utility_crosswalk"))
     expected = []
     for geoid in neighbours.keys() - mapped.keys():
-        reached = enumerate(wave & mapped.keys() for wave in waves(geoid, neighbours, set(neighbours)))
+        reached = enumerate(
+            wave & mapped.keys() for wave in waves(geoid, neighbours, set(neighbours))
+        )
         found = ((hops, min(donors), mapped[min(donors)]) for hops, donors in reached if donors)
         expected.append((geoid, *next(found, (None, None, 0))))
     assert_same_rows(crosswalk_repair.extend_crosswalk(spark, odd_dir).collect(), expected)
 
 
 def test_borrowed_rows_are_added_to_all_given_rows(spark):
-    crosswalk = table(spark, "utility_crosswalk", *({"destination_bgrp": key} for key in ("a", "a", None)))
+    crosswalk = table(
+        spark, "utility_crosswalk", *({"destination_bgrp": key} for key in ("a", "a", None))
+    )
     donors = frame(spark, "geoid string, donor_geoid string", [("b", "a"), ("c", None)])
     extended = crosswalk_repair.with_borrowed_rows(crosswalk, donors)
     assert values(extended, "destination_bgrp") == [(None,), ("a",), ("a",), ("b",), ("b",)]
@@ -83,7 +99,8 @@ def test_name_matches(spark, odd_dir):
 
     known = {row["name"] for row in stored(odd_dir, "service_territories")} - {None}
     expected = []
-    for name in {row["utility_name"] for row in stored(odd_dir, "utility_crosswalk")} - known - {None}:
+    given = {row["utility_name"] for row in stored(odd_dir, "utility_crosswalk")}
+    for name in given - known - {None}:
         distance, match = min((edit_distance(form(name), form(other)), other) for other in known)
         expected.append((name, match, distance) if distance <= 2 else (name, None, None))
     assert_same_rows(crosswalk_audits.match_utility_names(spark, odd_dir).collect(), expected)

@@ -35,7 +35,9 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_dealt_out_without_changing_the_join(spark, how):
-    facts = spark.range(0, 9000, 1, 16).selectExpr("array(7, 7, 7, NULL, id % 50)[int(id % 5)] AS key", "id")
+    facts = spark.range(0, 9000, 1, 16).selectExpr(
+        "array(7, 7, 7, NULL, id % 50)[int(id % 5)] AS key", "id"
+    )
     labels = spark.range(60).selectExpr("int(id % 40) AS key", "id AS label")
     joined = lookup_join(facts, labels, ["key"], how)
     assert values(joined) == values(facts.join(labels, "key", how))
@@ -55,15 +57,21 @@ def test_medians_are_exact(spark):
     chance = random.Random(6)
     groups = [[chance.random() for _ in range(size)] for size in (1, 2, 1000, 1001, 1002, 30000)]
     groups += [[0.0] * 3000 + [1.0] * 3000, [0.0] * 3001 + [1.0] * 3000]
-    rows = frame(spark, "key int, v double", [(key, v) for key, group in enumerate(groups) for v in group])
+    rows = frame(
+        spark, "key int, v double", [(key, v) for key, group in enumerate(groups) for v in group]
+    )
     medians = lookup(exact_median(rows, ["key"], "v"), "key", "median")
     assert medians == dict(enumerate(map(statistics.median, groups)))
 
 
 def test_similar_names_misses_no_pair(spark):
     chance = random.Random(7)
-    wanted, known = ({"".join(chance.choices("ABÑ ", k=chance.randint(0, 7))) for _ in range(80)} for _ in "ab")
-    found = similar_names(*(frame(spark, "name string", list(zip(names))) for names in (wanted, known)), 2)
+    wanted, known = (
+        {"".join(chance.choices("ABÑ ", k=chance.randint(0, 7))) for _ in range(80)} for _ in "ab"
+    )
+    found = similar_names(
+        *(frame(spark, "name string", list(zip(names))) for names in (wanted, known)), 2
+    )
     pairs = ((a, b, edit_distance(a, b)) for a, b in product(wanted, known))
     assert values(found) == sorted(pair for pair in pairs if pair[2] <= 2)
 
@@ -91,7 +99,9 @@ def test_partner_counts_with_large_groups(spark):
     for group in groups:
         for node in group:
             partners[node] |= set(group) - {node}
-    members = frame(spark, "n int, g int", [(n, g) for g, group in enumerate(groups) for n in group])
+    members = frame(
+        spark, "n int, g int", [(n, g) for g, group in enumerate(groups) for n in group]
+    )
     found = lookup(partner_counts(members, "n", ["g"]), "n", "partners")
     assert found == {node: len(others) for node, others in partners.items() if others}
 
@@ -101,17 +111,28 @@ def test_site_tree_over_a_cluster_deserts_poles_and_the_date_line(spark):
 
     def scatter(count: int) -> list[tuple]:
         anywhere = [(chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(count)]
-        crowd = [((chance.gauss(0, 0.5) % 360) - 180, chance.gauss(60, 0.5)) for _ in range(3 * count)]
+        crowd = [
+            ((chance.gauss(0, 0.5) % 360) - 180, chance.gauss(60, 0.5)) for _ in range(3 * count)
+        ]
         return [(n % 2, n, *point) for n, point in enumerate([*anywhere, *crowd, (180.0, 90.0)])]
 
     sites, queries = scatter(100), [*scatter(30), (5, -1, 0.0, 0.0)]
-    tree = SiteTree(frame(spark, "k int, site int, site_lon double, site_lat double", sites), ["k"], ["site"])
+    tree = SiteTree(
+        frame(spark, "k int, site int, site_lon double, site_lat double", sites), ["k"], ["site"]
+    )
     asked = frame(spark, "k int, q int, lon double, lat double", queries)
-    options = {q[1]: [(shapes.distance(q[2:], s[2:]), s[1]) for s in sites if s[0] == q[0]] for q in queries}
+    options = {
+        q[1]: [(shapes.distance(q[2:], s[2:]), s[1]) for s in sites if s[0] == q[0]]
+        for q in queries
+    }
     nearest = [(q, *min(found)) for q, found in options.items() if found]
     assert_same_rows(tree.nearest(asked).select("q", "distance_m", "site").collect(), nearest, 1e-7)
-    in_reach = {q: [site for metres, site in found if metres <= 70_000] for q, found in options.items()}
-    assert lookup(tree.sum_within(asked, 70_000), "q", "site") == {q: sum(s) for q, s in in_reach.items() if s}
+    in_reach = {
+        q: [site for metres, site in found if metres <= 70_000] for q, found in options.items()
+    }
+    assert lookup(tree.sum_within(asked, 70_000), "q", "site") == {
+        q: sum(s) for q, s in in_reach.items() if s
+    }
 
 
 def test_full_reach_finds_the_exact_neighbours_among_many_copies(spark):
@@ -120,4 +141,5 @@ def test_full_reach_finds_the_exact_neighbours_among_many_copies(spark):
     vectors = frame(spark, "id bigint, vector array<double>", list(enumerate(points.tolist())))
     found = values(nearest_vectors(vectors, 3, reach=1.0), "id", "position", "peer")
     distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag(np.full(3000, np.inf))
-    assert [peer for *_, peer in found] == np.argsort(distances, kind="stable")[:, :3].ravel().tolist()
+    expected = np.argsort(distances, kind="stable")[:, :3]
+    assert [peer for *_, peer in found] == expected.ravel().tolist()

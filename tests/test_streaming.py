@@ -63,7 +63,12 @@ def test_a_late_row_joins_two_runs(spark, tmp_path):
     job = ModelRuns(spark, str(tmp_path))
     first = [{"modeled_at": at(minutes=minute)} for minute in (0, 60, 91)]
     elsewhere = {"modeled_at": at(minutes=5), "scenario": "high"}
-    assert spans(land(job, *first, elsewhere, crash=True)) == [(0, 0, 1), (5, 5, 1), (60, 60, 1), (91, 91, 1)]
+    assert spans(land(job, *first, elsewhere, crash=True)) == [
+        (0, 0, 1),
+        (5, 5, 1),
+        (60, 60, 1),
+        (91, 91, 1),
+    ]
     assert spans(land(job, {"modeled_at": at(minutes=30)})) == [(0, 60, 3), (5, 5, 1), (91, 91, 1)]
 
 
@@ -72,7 +77,9 @@ def test_an_alert_is_raised_once_and_stays_when_the_load_falls_back(spark, tmp_p
         rows = ({"landed_at": at(minutes=minute), "kw": kw} for minute, kw in steps)
         return values(land(job, *rows, crash=crash).selectExpr(minutes("alert_at"), "peak_kw"))
 
-    territories = table(spark, "service_territories", {"name": "North", "peak_mw": 1.0, "capacity_mw": 2.0})
+    territories = table(
+        spark, "service_territories", {"name": "North", "peak_mw": 1.0, "capacity_mw": 2.0}
+    )
     job = CapacityAlerts(str(tmp_path), table(spark, "utility_crosswalk", {}), territories)
     assert alerts((0, 5000.0), (0, -4000.0)) == []
     assert alerts((1, 1.0), (2, -500.0), crash=True) == [(1, 1001)]
