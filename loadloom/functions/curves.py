@@ -26,6 +26,11 @@ def row_energy() -> Column:
     return row_sum(f"coalesce({hour}, 0D)" for hour in HOURS)
 
 
+def energy_and_peak() -> tuple[Column, Column]:
+    """``energy_kwh`` and ``peak_kw`` of a row without missing hours."""
+    return row_sum(HOURS).alias("energy_kwh"), F.greatest(*HOURS).alias("peak_kw")
+
+
 def sums(names: Iterable[str]) -> list[Column]:
     """One aggregate per name; the sum of no values is null."""
     return [F.expr(f"sum({name}) AS {name}") for name in names]

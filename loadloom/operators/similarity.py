@@ -22,7 +22,7 @@ _BLOCK_ROWS = 2000
 _DISTANCES_AT_ONCE = 2**22
 
 
-def nearest_vectors(vectors: DataFrame, neighbours: int, reach: float = 0.35) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, neighbours: int, reach: float = 0.45) -> DataFrame:
     """Each ``id`` with its nearest other ``vector`` rows: ``position``, ``peer`` and ``distance``.
 
     A cell is searched if its border is within ``reach`` times the distance of the last neighbour

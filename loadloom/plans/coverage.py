@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
+from loadloom.functions.curves import all_present, energy_and_peak, totals
 from loadloom.operators.boundaries import (
     EQUAL_AREA,
     NAD83,
@@ -18,14 +19,16 @@ from loadloom.operators.boundaries import (
     with_area,
 )
 from loadloom.operators.hexagons import hexagon_cover
-from loadloom.operators.joins import repeat_for_each
+from loadloom.operators.joins import lookup_join, repeat_for_each, with_group_totals
 from loadloom.operators.raster import covered_grid_points
 from loadloom.operators.spatial_join import Regions, common_areas
 from loadloom.plans.census_places import prepare_places, read_place_inputs
+from loadloom.plans.map_cleanup import exclusive_territories
 from loadloom.plans.utility_polygons import prepare_utilities
+from loadloom.schemas import CASE, HOURS
 from loadloom.sources.boundaries import read_boundary_table
 from loadloom.sources.storage import materialize, work_dir, write_table
-from loadloom.sources.tables import read_table
+from loadloom.sources.tables import read_table, spread
 
 # Smaller shares are slivers from borders that were drawn twice.
 MIN_SHARE = 0.001
@@ -66,8 +69,28 @@ def area_weights(
     ).where(F.col("weight") >= min_share)
 
 
+def utility_weights(
+    block_groups: DataFrame, territories: DataFrame, min_share: float = MIN_SHARE
+) -> DataFrame:
+    """The share of each block group's area that each utility serves.
+
+    Overlaps and enclosed gaps between territories are resolved first, so a block group's weights
+    never add up to more than 1 and its load cannot be counted twice.
+    """
+    pairs = common_areas(
+        _measured_regions(block_groups, NAD83, "geoid"),
+        _measured_regions(exclusive_territories(territories), WGS84, "name"),
+    )
+    return pairs.selectExpr(
+        "a.geoid AS destination_bgrp",
+        "b.name AS utility_name",
+        "overlap_m2",
+        "try_divide(overlap_m2, a.area_m2) AS weight",
+    ).where(F.col("weight") >= min_share)
+
+
 def write_crosswalk(weights: DataFrame, loads: DataFrame, path: str) -> DataFrame:
-    """Write :func:`area_weights` once per category in ``loads``, ready for the allocation job."""
+    """Write weights by area once per category in ``loads``, ready for the allocation job."""
     charger_types = loads.selectExpr("charge_category AS charger_type").dropna()
     return write_table(repeat_for_each(weights, charger_types), path)
 
@@ -90,14 +113,27 @@ def place_coverage(
 
 
 def rival_claims(territories: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """Pairs of features of different utilities that have ground in common."""
-    regions = _measured_regions(territories.where("name IS NOT NULL"), WGS84, "feature_id", "name")
-    rivals = F.expr("a.feature_id < b.feature_id AND a.name != b.name")
-    overlaps = common_areas(regions, regions, rivals).selectExpr(
-        "a.feature_id AS feature_a",
-        "b.feature_id AS feature_b",
-        "a.name AS name_a",
-        "b.name AS name_b",
+    """Pairs of features of different utilities that have ground in common.
+
+    A utility's identical drawings are measured once, and are never compared with each other.
+    """
+    features = territories.where("name IS NOT NULL").selectExpr(
+        "feature_id", "geometry", "struct(name, sha2(geometry, 256) AS digest) AS drawing"
+    )
+    regions = _measured_regions(
+        spread(materialize(features.dropDuplicates(["drawing"]))), WGS84, "drawing"
+    )
+    pairs = common_areas(regions, regions, F.expr("a.drawing.name < b.drawing.name"))
+    for side in "ab":
+        copies = features.selectExpr("drawing", f"struct(feature_id, drawing.name) AS {side}_copy")
+        pairs = lookup_join(
+            pairs.withColumn("drawing", F.col(f"{side}.drawing")), copies, ["drawing"]
+        )
+    overlaps = pairs.selectExpr(
+        "least(a_copy, b_copy).feature_id AS feature_a",
+        "greatest(a_copy, b_copy).feature_id AS feature_b",
+        "least(a_copy, b_copy).name AS name_a",
+        "greatest(a_copy, b_copy).name AS name_b",
         "overlap_m2",
         "try_divide(overlap_m2, least(a.area_m2, b.area_m2)) AS share_of_smaller",
     )
@@ -134,6 +170,25 @@ def hexagon_index(utility_polygons: DataFrame, places: DataFrame, resolution: in
     )
 
 
+def hexagon_load(loads: DataFrame, block_groups: DataFrame, resolution: int = 8) -> DataFrame:
+    """Daily energy and coincident peak per H3 cell, scenario and year.
+
+    Each block group's curve is shared equally among its cells. Load without a usable shape is
+    left out.
+    """
+    cells = hexagon_cover(usable_shapes(block_groups, NAD83), ["geoid"], resolution)
+    cells = with_group_totals(
+        cells.select("geoid", "cell").distinct(), ["geoid"], F.count("*").alias("cells")
+    )
+    curves = loads.where(all_present(CASE)).groupBy("geoid", *CASE).agg(*totals(HOURS))
+    return (
+        lookup_join(curves, cells, ["geoid"])
+        .groupBy("cell", *CASE)
+        .agg(*(F.expr(f"sum({hour} / cells) AS {hour}") for hour in HOURS))
+        .select("cell", *CASE, *energy_and_peak())
+    )
+
+
 def locate_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and the service territories in which each block group's inner point lies."""
     return covering_boundaries(
@@ -151,6 +206,15 @@ def build_area_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights
 
 
+def build_utility_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A block-group-to-utility crosswalk by share of area, for use where none was delivered."""
+    inputs = _read(spark, data_dir, "block_group_shapes", "service_territories")
+    weights = materialize(utility_weights(*inputs))
+    loads = read_table(spark, data_dir, "load_curves")
+    write_crosswalk(weights, loads, work_dir(spark, "utility-crosswalk"))
+    return weights
+
+
 def place_utility_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which service-territory features cover each place, and by how much."""
     return place_coverage(*_read(spark, data_dir, "place_boundaries", "service_territories"))
@@ -174,6 +238,12 @@ def boundary_hex_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def allocate_load_to_hexagons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging load on H3 cells of resolution 8, for heat maps and joins to the boundary index."""
+    block_groups = read_boundary_table(spark, data_dir, "block_group_shapes")
+    return hexagon_load(read_table(spark, data_dir, "load_curves"), block_groups)
+
+
 def _measured_regions(boundaries: DataFrame, epsg: int, *columns: str) -> Regions:
     projected = with_area(to_crs(usable_shapes(boundaries, epsg), EQUAL_AREA))
     return Regions.of(projected.select(*columns, "area_m2", "shape"))

@@ -5,7 +5,7 @@ import json
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -85,25 +85,34 @@ def fit_category_model(train: DataFrame) -> PipelineModel | None:
     """Learn ``actual`` from a row's hours and ports; None without rows.
 
     The shape of the day tells home, work, depot and public charging apart, and energy per port
-    tells slow chargers from fast ones. The model adds the column ``predicted``.
+    tells slow chargers from fast ones; rows without ports get a classifier of their own. Both are
+    Gaussian naive Bayes, which learns from all rows in one aggregation and caches nothing. The
+    model adds the column ``predicted``.
     """
     labels = sorted(row.actual for row in train.select("actual").distinct().collect())
     if not labels:
         return None
     magnitude = " + ".join(f"abs({hour})" for hour in HOURS)
-    features = {
-        **{f"share_{hour}": f"sqrt(greatest({hour}, 0) / magnitude)" for hour in HOURS},
-        "log_energy": "ln(magnitude)",
-        "log_energy_per_port": "IF(ports > 0, ln(magnitude / ports), 0)",
-        "has_ports": "IF(ports > 0, 1, 0)",
-    }
-    listed = ", ".join(f"{value} AS {name}" for name, value in features.items())
+    shape = ", ".join(f"sqrt(greatest({hour}, 0) / magnitude) AS shape_{hour}" for hour in HOURS)
+    prepare = f"""SELECT *, {shape}, ln(magnitude) AS log_energy,
+            IF(ports > 0, ln(magnitude / ports), 0) AS log_energy_per_port,
+            IF(ports > 0, 1, 1E-9) AS port_weight
+        FROM (SELECT *, {magnitude} AS magnitude FROM __THIS__)"""
+    choose = "SELECT *, IF(ports > 0, by_ports, by_curve) AS prediction FROM __THIS__"
+
+    def classifier(name: str, inputs: list[str], **options: str) -> list:
+        inputs = [*(f"shape_{hour}" for hour in HOURS), *inputs]
+        columns = {"featuresCol": f"{name}_features", "predictionCol": name, **options}
+        return [
+            VectorAssembler(inputCols=inputs, outputCol=f"{name}_features"),
+            NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="", **columns),
+        ]
+
     stages = [
-        SQLTransformer(
-            statement=f"SELECT *, {listed} FROM (SELECT *, {magnitude} AS magnitude FROM __THIS__)"
-        ),
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=1e-5, tol=1e-3),
+        SQLTransformer(statement=prepare),
+        *classifier("by_ports", ["log_energy", "log_energy_per_port"], weightCol="port_weight"),
+        *classifier("by_curve", ["log_energy"]),
+        SQLTransformer(statement=choose),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     label = F.array_position(F.lit(labels), F.col("actual")) - 1.0
@@ -119,8 +128,9 @@ def recover_categories(loads: DataFrame, outputs_path: str) -> DataFrame:
     split = (
         F.when(actual.isNull(), "unlabelled").when(is_held_out("geoid"), "test").otherwise("train")
     )
-    rows = loads.withColumns({"energy_kwh": row_sum(HOURS), "split": split, "actual": actual})
-    rows = materialize(rows).where("energy_kwh > 0")
+    # As a filter, a sum of 24 renamed columns would have the optimizer derive 2^24 constraints.
+    if_positive = F.explode(F.when(row_sum(HOURS) > 0, F.array(row_sum(HOURS))))
+    rows = loads.withColumns({"split": split, "actual": actual, "energy_kwh": if_positive})
     model = fit_category_model(rows.where("split = 'train'"))
     if model is None:
         predicted = rows.withColumn("predicted", F.lit(None).cast("string"))

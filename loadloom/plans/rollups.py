@@ -1,12 +1,12 @@
 """Load summarised along the census hierarchy, by place, and by place and utility together."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.curves import (
     all_present,
+    energy_and_peak,
     row_energy,
-    row_sum,
     share,
     sums,
     totals,
@@ -60,14 +60,14 @@ def place_subtotals(loads: DataFrame, crosswalk: DataFrame) -> DataFrame:
     levels = [[*nesting[:depth], *CASE] for depth in range(len(nesting) + 1)]
     grouped = finest.groupingSets(levels, *nesting, *CASE).agg(F.expr(level), *sums(ADDITIVE))
     ports = whole_ports().cast("bigint").alias("ports")
-    return grouped.select("level", *nesting, *CASE, ports, *_energy_and_peak())
+    return grouped.select("level", *nesting, *CASE, ports, *energy_and_peak())
 
 
 def highest_peaks(loads: DataFrame, crosswalk: DataFrame, places: int = 10) -> DataFrame:
     """The ``places`` highest peaks per state, scenario and year, with their share of energy."""
     state = ["place_state", *CASE]
     curves = weighted_loads(loads, crosswalk, PLACE).groupBy(*PLACE, *CASE).agg(*totals(HOURS))
-    summary = materialize(curves.select(*PLACE, *CASE, *_energy_and_peak()))
+    summary = materialize(curves.select(*PLACE, *CASE, *energy_and_peak()))
     state_energy = summary.groupBy(*state).agg(F.sum("energy_kwh").alias("state_kwh"))
     # Spark applies the limit on the rank in every task before the shuffle.
     ranking = Window.partitionBy(*state).orderBy(F.desc("peak_kw"), "place_name")
@@ -99,7 +99,7 @@ def load_by_place_and_utility(
     both = materialize(both.selectExpr(*link, *areas, "place_weight * utility_weight AS weight"))
     curves = weighted_loads(loads, both, areas).groupBy(*areas, *CASE).agg(*totals(HOURS))
     cells = with_group_totals(
-        curves.select(*areas, *CASE, *_energy_and_peak()),
+        curves.select(*areas, *CASE, *energy_and_peak()),
         [*PLACE, *CASE],
         F.sum("energy_kwh").alias("place_kwh"),
     )
@@ -163,7 +163,3 @@ def place_utility_load_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini coefficient and top shares of each kind of charging over block groups."""
     return concentration(read_table(spark, data_dir, "load_curves"))
-
-
-def _energy_and_peak() -> tuple[Column, Column]:
-    return row_sum(HOURS).alias("energy_kwh"), F.greatest(*HOURS).alias("peak_kw")

@@ -1,8 +1,9 @@
 """The states that the census jobs cover."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.schemas import TABLES, ddl
+from loadloom.schemas import TABLES
 from loadloom.sources.tables import conform
 
 # FIPS code, name and postal abbreviation of the 50 states and the District of Columbia.
@@ -64,5 +65,5 @@ US_STATES = [
 def read_states(spark: SparkSession, path: str | None = None) -> DataFrame:
     """The state list stored at ``path``, or :data:`US_STATES` without one."""
     if path is None:
-        return spark.createDataFrame(US_STATES, ddl(TABLES["state_codes"]))
+        return spark.createDataFrame(pa.table(list(zip(*US_STATES)), list(TABLES["state_codes"])))
     return conform(spark.read.parquet(path), TABLES["state_codes"], path)

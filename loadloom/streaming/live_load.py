@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadloom.functions.curves import all_present, sums, totals
 from loadloom.operators.allocation import ADDITIVE, Weights, allocation_keys, with_whole_ports
+from loadloom.operators.joins import lookup_join
 from loadloom.plans.planning import utility_headroom
 from loadloom.schemas import CASE, HOURS, TABLES, UTILITY_CASE
 from loadloom.sources.deliveries import delivered
@@ -62,10 +63,8 @@ class CapacityAlerts(ArrivalJob):
 
     def __init__(self, path: str, crosswalk: DataFrame, territories: DataFrame) -> None:
         super().__init__(crosswalk.sparkSession, path)
-        limited = work_table(
-            crosswalk.join(utility_headroom(territories), "utility_name"), "limits"
-        )
-        self._weights = Weights.of(limited, ["utility_name", "headroom_kw"])
+        limited = lookup_join(crosswalk, utility_headroom(territories), ["utility_name"])
+        self._weights = Weights.of(work_table(limited, "limits"), ["utility_name", "headroom_kw"])
         alert = {
             "utility_name": "string",
             "scenario": "string",

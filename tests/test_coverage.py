@@ -162,3 +162,20 @@ def test_the_built_crosswalk_can_allocate(spark, tmp_path):
     assert_same_rows(
         allocated.collect(), [("Alder", "home_l2", 2.0), ("Alder", "work_l2", 0.25)], 1e-3
     )
+
+
+def test_utility_weights_count_contested_ground_once(spark):
+    groups = [{"geoid": "a", "geometry": wkb(on_map([[box(0, 0, 4, 1)]]))}, {"geoid": "no shape"}]
+    claims = [
+        ("Region", box(-9, -9, 3, 9)),
+        ("Region", box(-9, -9, 3, 9)),
+        ("Town", box(1, -1, 2, 2)),
+        (None, box(0, 0, 9, 9)),
+    ]
+    territories = [{"name": name, "geometry": wkb(on_map([[points]]))} for name, points in claims]
+    weights = coverage.utility_weights(
+        table(spark, LAYERS[0], *groups),
+        table(spark, LAYERS[2], *territories, {"name": "No shape"}),
+    )
+    expected = [("a", "Region", 0.5), ("a", "Town", 0.25)]
+    assert_same_rows(weights.drop("overlap_m2").collect(), expected, 1e-3)

@@ -8,9 +8,10 @@ import pytest
 from loadloom.operators.boundaries import decode
 from loadloom.operators.hexagons import hexagon_cover
 from loadloom.plans import census_places, coverage, utility_polygons
+from loadloom.schemas import HOURS
 from tests import shapes
 from tests.shapes import box, parse, wkb
-from tests.support import frame, lookup, stored, values
+from tests.support import assert_same_rows, frame, lookup, stored, values
 
 # Widely quoted H3 examples: longitude, latitude and the cell that holds the point.
 KNOWN_CELLS = [
@@ -68,3 +69,15 @@ def test_prepared_boundaries_are_indexed(spark, sample_dir):
     assert sum(agree) >= 0.999 * len(cells)
     area = sum(shapes.area(shapes.moved(shape, shapes.project)) for shape in drawn.values())
     assert 0.75e6 < area / sum(row.centre_inside for row in cells) < 0.9e6
+
+
+def test_load_on_hexagons_keeps_all_energy(spark, odd_dir):
+    drawn = {row["geoid"]: parse(row["geometry"]) for row in stored(odd_dir, "block_group_shapes")}
+    usable = {geoid for geoid, shape in drawn.items() if shape and shapes.is_valid(shape)}
+    expected = Counter()
+    for row in stored(odd_dir, "load_curves"):
+        if row["geoid"] in usable and None not in (row["scenario"], row["year"]):
+            expected[row["scenario"], row["year"]] += sum(row[hour] or 0.0 for hour in HOURS)
+    cells = coverage.allocate_load_to_hexagons(spark, odd_dir)
+    energies = cells.groupBy("scenario", "year").sum("energy_kwh").collect()
+    assert_same_rows(energies, [(*case, kwh) for case, kwh in expected.items()])
