@@ -67,9 +67,10 @@ class Weights:
         keys = list(dict.fromkeys([*SERIES, *keep]))
         loads = loads.selectExpr(*(f"`{name}`" for name in [*keys, *measures]))
         loads = loads.where(all_present(SERIES))
-        if self.fan_out > _HIGH_FAN_OUT:
+        few_per_key = self.fan_out <= _HIGH_FAN_OUT
+        if not few_per_key:
             loads = loads.groupBy(*keys).agg(*sums(measures))
-        pairs = lookup_join(loads, self.rows, SERIES, lookup_bytes=self.size_bytes)
+        pairs = lookup_join(loads, self.rows, SERIES, "inner", self.size_bytes, few_per_key)
         pairs = pairs.selectExpr(
             *(
                 f"weight * {name} AS {name}" if name in measures else f"`{name}`"

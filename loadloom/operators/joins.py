@@ -26,28 +26,34 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
+    few_per_key: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that no hot key of ``facts`` can stall.
 
     The lookup is measured first, unless the caller has done so. If it is small it is broadcast and
     the facts stay where they are. Otherwise both sides are shuffled, and each key with more facts
     than one task should take is dealt out over several, with a copy of its lookup rows for each.
+    A lookup known to have ``few_per_key`` rows splits evenly, so if a partition's share of it is
+    small it is hashed, and the facts need no sorting.
     """
     if lookup_bytes is None:
         lookup_bytes = lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
-    if lookup_bytes <= broadcast_bytes(facts.sparkSession):
+    limit = broadcast_bytes(facts.sparkSession)
+    if lookup_bytes <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    hot_keys = _hot_keys(facts, on)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if few_per_key and lookup_bytes <= partitions * limit else "merge"
+    hot_keys = _hot_keys(facts, on, partitions)
     if not hot_keys:
-        return facts.join(lookup.hint("merge"), list(on), how)
+        return facts.join(lookup.hint(strategy), list(on), how)
     key = _key_hash(facts, on)
     choices = [F.when(key.isin(hashes), ways) for ways, hashes in hot_keys.items()]
     ways = F.coalesce(*choices, F.lit(1))
     # The input partition is the salt: unlike a random number, it is the same when a task is rerun.
     salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -85,7 +91,7 @@ def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
     )
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
+def _hot_keys(facts: DataFrame, on: Sequence[str], partitions: int) -> dict[int, list[int]]:
     """Hashes of the heaviest keys, by how many tasks each needs. The sample only steers layout."""
     spark = facts.sparkSession
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(spark))
@@ -99,7 +105,6 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
         .orderBy(F.desc("tasks"))
         .take(_MOST_SALTED_KEYS)
     )
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_ways: dict[int, list[int]] = {}
     for hot in heaviest:
         by_ways.setdefault(min(2 ** int(hot.tasks).bit_length(), partitions), []).append(hot.key)

@@ -32,7 +32,7 @@ def feature_areas(territories: DataFrame, min_area_m2: float = MIN_AREA_M2) -> D
     return measured.select("feature_id", "area_m2", is_sizeable.alias("is_sizeable"))
 
 
-def run_projection(spark: SparkSession, territories_path: str, output_path: str) -> DataFrame:
+def run_projection(spark: SparkSession, territories_path: str, outputs_path: str) -> DataFrame:
     """Write the territories in EPSG:2163 with their vertex count, extent and outline length.
 
     The system is recorded in the metadata of ``geometry`` and, for other tools, in ``epsg``.
@@ -50,7 +50,7 @@ def run_projection(spark: SparkSession, territories_path: str, output_path: str)
         f"{EQUAL_AREA} AS epsg",
         "shape",
     )
-    return write_table(encode(projected), output_path)
+    return write_table(encode(projected), f"{outputs_path}/projected_territories.parquet")
 
 
 def validity_report(boundaries: DataFrame, id_column: str) -> DataFrame:

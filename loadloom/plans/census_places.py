@@ -167,10 +167,11 @@ def classified_estimates(figures: DataFrame) -> DataFrame:
     return values.withColumn("number", to_number("value")).withColumn("kind", F.expr(kind))
 
 
-def audit_estimates(figures: DataFrame, malformed_path: str) -> DataFrame:
-    """Write the malformed values to ``malformed_path``; count each kind per state and measure."""
+def audit_estimates(figures: DataFrame, outputs_path: str) -> DataFrame:
+    """Write out the malformed values, and count each kind of value per state and measure."""
     values = classified_estimates(figures)
-    write_table(values.where("kind = 'malformed'").drop("number", "kind"), malformed_path)
+    malformed = values.where("kind = 'malformed'").drop("number", "kind")
+    write_table(malformed, f"{outputs_path}/malformed_estimates.parquet")
     kinds = ["blank", "malformed", "negative", "usable"]
     return values.groupBy("state", "measure").agg(
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),

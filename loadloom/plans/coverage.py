@@ -89,10 +89,11 @@ def utility_weights(
     ).where(F.col("weight") >= min_share)
 
 
-def write_crosswalk(weights: DataFrame, loads: DataFrame, path: str) -> DataFrame:
+def write_crosswalk(weights: DataFrame, loads: DataFrame, outputs_path: str) -> DataFrame:
     """Write weights by area once per category in ``loads``, ready for the allocation job."""
     charger_types = loads.selectExpr("charge_category AS charger_type").dropna()
-    return write_table(repeat_for_each(weights, charger_types), path)
+    crosswalk = repeat_for_each(weights, charger_types)
+    return write_table(crosswalk, f"{outputs_path}/area_crosswalk.parquet")
 
 
 def place_coverage(

@@ -32,7 +32,7 @@ def daily_shapes(loads: DataFrame) -> DataFrame:
     return usable.where("energy_kwh > 0").selectExpr(*SERIES, "energy_kwh", shares)
 
 
-def cluster_shapes(loads: DataFrame, centres_path: str, clusters: int = 8) -> DataFrame:
+def cluster_shapes(loads: DataFrame, outputs_path: str, clusters: int = 8) -> DataFrame:
     """Learn typical shapes by k-means, write them, and give each shape's cluster and distance."""
     shapes = materialize(daily_shapes(loads)).withColumn("features", array_to_vector("shares"))
     centres = [row.shares for row in shapes.select("shares").distinct().take(clusters + 1)]
@@ -43,7 +43,8 @@ def cluster_shapes(loads: DataFrame, centres_path: str, clusters: int = 8) -> Da
         centres = [*learned, *(shape for shape in centres if shape not in learned)][:clusters]
     listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     one_row = loads.sparkSession.range(1, numPartitions=1)
-    write_table(one_row.select(F.posexplode(listed).alias("cluster", "shares")), centres_path)
+    numbered = one_row.select(F.posexplode(listed).alias("cluster", "shares"))
+    write_table(numbered, f"{outputs_path}/shape_centres.parquet")
 
     squared = "aggregate(zip_with(shares, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
     nearest = f"array_min(transform(centres, (centre, n) -> struct({squared} AS squared, n AS n)))"

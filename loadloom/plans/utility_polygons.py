@@ -141,10 +141,10 @@ def map_features(polygons: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
-def write_map_layer(features: DataFrame, path: str) -> DataFrame:
+def write_map_layer(features: DataFrame, outputs_path: str) -> DataFrame:
     """Write :func:`map_features` as GeoJSON text, one per line, replacing an earlier layer."""
     features = materialize(features)
-    features.select("feature_json").write.mode("overwrite").text(path)
+    features.select("feature_json").write.mode("overwrite").text(f"{outputs_path}/utility_layer")
     return features
 
 

@@ -17,9 +17,10 @@ from loadloom.plans.incremental import StoredAllocation
 from loadloom.plans.load_quality import audit_deliveries
 from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.utility_polygons import prepare_utility_polygons
+from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK
 from loadloom.sources import upserts
 from loadloom.sources.tables import MissingColumnsError, read_tables
-from tests.support import frame, lookup, run_sql, table, values
+from tests.support import frame, lookup, run_sql, settings, table, values
 
 
 def allocated(spark, loads: list[dict], crosswalk: list[dict], areas=("place_name",)):
@@ -101,6 +102,17 @@ def test_the_plan_shuffles_only_partial_sums_and_stays_in_the_jvm(spark, sample_
     assert not any(word in plan for word in ("Python", "place_state", "landed_at"))
 
 
+def test_a_larger_crosswalk_is_hashed_by_partition(spark, odd_dir, capsys):
+    inputs = read_tables(spark, odd_dir, "load_curves", "utility_crosswalk")
+    with settings(spark, {BROADCAST_BYTES: "100000", ROWS_PER_TASK: "500"}):
+        shuffled = allocate(*inputs, ["utility_name"])
+    shuffled.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "_salt" in plan
+    assert not any(word in plan for word in ("Broadcast", "Sort", "landed_at"))
+    assert values(shuffled) == values(allocate(*inputs, ["utility_name"]))
+
+
 def test_published_join_keeps_both_sides_and_is_replaced(spark):
     loads = frame(spark, "block string, charge_category string, year int", [("A", "L1", 2025)] * 2)
     crosswalk = frame(spark, "zone string, charger_type string, YEAR int", [("A", "L1", 2020)] * 3)

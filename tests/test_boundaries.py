@@ -75,12 +75,13 @@ def test_projection(spark, odd_dir, features):
 
 def test_projected_output_is_labelled_and_refused_as_input(spark, tmp_path):
     source = write_territories(tmp_path / "in.parquet", feature_id=["7"])
-    boundary_reports.run_projection(spark, source, str(tmp_path / "out"))
-    written = spark.read.parquet(str(tmp_path / "out"))
+    boundary_reports.run_projection(spark, source, str(tmp_path))
+    projected = str(tmp_path / "projected_territories.parquet")
+    written = spark.read.parquet(projected)
     assert boundaries.crs_of(written, "geometry") == 2163
     assert parse(written.first().geometry)[0][0][0] == pytest.approx(shapes.project(-99, 35))
     with pytest.raises(CoordinateSystemError):
-        boundary_reports.run_projection(spark, str(tmp_path / "out"), str(tmp_path / "again"))
+        boundary_reports.run_projection(spark, projected, str(tmp_path / "again"))
 
 
 def test_validity_of_all_layers(spark, odd_dir):

@@ -91,7 +91,9 @@ def test_clusters(spark, odd_dir, daily_shapes, tmp_path):
     result = load_shapes.cluster_shapes(read_table(spark, odd_dir, "load_curves"), str(tmp_path))
     result = result.toPandas().set_index(SERIES).sort_index()
     assert result.index.equals(daily_shapes.index)
-    centres = np.stack(pd.read_parquet(tmp_path).sort_values("cluster").shares)
+    centres = np.stack(
+        pd.read_parquet(tmp_path / "shape_centres.parquet").sort_values("cluster").shares
+    )
     distances = np.linalg.norm(daily_shapes.to_numpy()[:, None] - centres, axis=2)
     assert len(centres) == 8 and (result.cluster == distances.argmin(axis=1)).all()
     np.testing.assert_allclose(result.distance, distances.min(axis=1))
@@ -118,7 +120,7 @@ def test_components(spark, odd_dir, daily_shapes):
 def test_shapes_that_do_not_vary(spark, tmp_path):
     flat = table(spark, "load_curves", {"geoid": "a"}, {"geoid": "b", "kw": 2.0}, {"kw": -1.0})
     assert load_shapes.principal_patterns(flat).isEmpty()
-    clustered = load_shapes.cluster_shapes(flat, f"{tmp_path}/centres")
+    clustered = load_shapes.cluster_shapes(flat, str(tmp_path))
     assert values(clustered, "cluster") == [(0,), (0,)]
     classified = load_shapes.recover_categories(flat, str(tmp_path))
     assert values(classified, "predicted") == [("home_l2",)] * 2
