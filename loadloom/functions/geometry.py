@@ -119,10 +119,14 @@ def side(edge: tuple[str, str, str, str], x: str, y: str, grid: float) -> str:
     Rounding never reverses the order of two products, so doubles decide unless the products come
     out equal. Decimals then do, exactly for coordinates that are multiples of ``grid``.
     """
-    x1, y1, x2, y2 = edge
-    terms = f"({x2} - {x1})", f"({y2} - {y1})", f"({x} - {x1})", f"({y} - {y1})"
-    rough = "{0} * {3} - {1} * {2}".format(*terms)
-    return f"signum(IF({rough} != 0, {rough}, {exact_cross(*terms, grid)}))"
+    rough = rough_side(edge, x, y)
+    return f"signum(IF({rough} != 0, {rough}, {exact_cross(*_offsets(edge, x, y), grid)}))"
+
+
+def rough_side(edge: tuple[str, str, str, str], x: str, y: str) -> str:
+    """A number with the sign of :func:`side`, or 0 where doubles cannot tell."""
+    along_x, along_y, towards_x, towards_y = _offsets(edge, x, y)
+    return f"({along_x} * {towards_y} - {along_y} * {towards_x})"
 
 
 def exact_cross(ax: str, ay: str, bx: str, by: str, grid: float) -> str:
@@ -153,6 +157,11 @@ def geojson_rings(polygon: str) -> str:
     return _without_negative_zero(_listed(polygon, "(ring, n)", ring, "[]", ","))
 
 
+def _offsets(edge: tuple[str, str, str, str], x: str, y: str) -> tuple[str, str, str, str]:
+    x1, y1, x2, y2 = edge
+    return f"({x2} - {x1})", f"({y2} - {y1})", f"({x} - {x1})", f"({y} - {y1})"
+
+
 def _over_edges(ring: str, term: Callable[[str, str], str]) -> str:
     """Add up ``term`` of the two ends of each edge."""
     return _total(f"transform({ring}, (p, i) -> IF(i = 0, 0D, {term(f'{ring}[i - 1]', 'p')}))")

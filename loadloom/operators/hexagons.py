@@ -65,37 +65,26 @@ def hexagon_cover(boundaries: DataFrame, keys: Sequence[str], resolution: int =
     """
     if not 0 <= resolution <= 15:
         raise ValueError("the resolution must be between 0 and 15")
-    spark = boundaries.sparkSession
-    faces = F.broadcast(spark.createDataFrame(_face_frames(resolution)))
+    # The two broadcast tables here describe the icosahedron: 20 faces and 16 base cells on each.
+    faces = F.broadcast(boundaries.sparkSession.createDataFrame(_face_frames(resolution)))
     on_faces = materialize(_in_lattice(_with_faces(boundaries.select(*keys, "shape")), faces, keys))
 
-    def located(points: DataFrame) -> DataFrame:
-        return points.join(faces, "face").withColumn("inset", F.expr(_combined("insets")))
-
-    inside = located(covered_grid_points(on_faces, [*keys, "face"]))
-    inside = inside.where("array_min(inset) >= -1 - 1E-12").select(
-        *keys, "face", "grid_x", "grid_y"
-    )
-    inside = materialize(inside)
-    corner = "struct(floor(v.x) + n % 2 AS grid_x, floor(v.y) + n DIV 2 AS grid_y)"
-    dx, dy = "(c.grid_x - v.x)", "(c.grid_y - v.y)"
-    nearest = f"""array_min(transform(transform(sequence(0, 3), n -> {corner}),
-        c -> struct({dx} * {dx} - {dx} * {dy} + {dy} * {dy} AS distance, c AS point))).point"""
-    too_small = (
-        on_faces.where("is_home")
-        .join(inside.select(*keys).distinct(), list(keys), "left_anti")
-        .selectExpr(*keys, "face", "shape[0][0][0] AS v")
-        .selectExpr(*keys, "face", f"inline(array({nearest}))")
+    point = [*keys, "face", "grid_x", "grid_y"]
+    covered = covered_grid_points(on_faces, [*keys, "face"]).join(faces, "face")
+    on_this_face = f"least({', '.join(_combined('insets'))}) >= -1 - 1E-12"
+    inside = materialize(covered.where(on_this_face).selectExpr(*point, "true AS centre_inside"))
+    too_small = on_faces.where("is_home").join(
+        inside.select(*keys).distinct(), [*keys], "left_anti"
     )
-    points = inside.withColumn("centre_inside", F.lit(True)).union(
-        too_small.withColumn("centre_inside", F.lit(False))
-    )
-    centre = f"zip_with(normal, {_combined('steps')}, (a, b) -> a + b) AS c"
-    return _with_cell_ids(located(points).selectExpr("*", centre), resolution).selectExpr(
+    stand_ins = _at_first_vertex(too_small).selectExpr(*point, "false AS centre_inside")
+
+    x, y, z = (f"normal[{axis}] + {offset}" for axis, offset in enumerate(_combined("steps")))
+    cells = _with_cell_ids(inside.union(stand_ins), resolution)
+    return cells.join(faces, "face").selectExpr(
         *keys,
         "cell",
-        "degrees(atan2(c[1], c[0])) AS centre_lon",
-        "degrees(atan2(c[2], hypot(c[0], c[1]))) AS centre_lat",
+        f"degrees(atan2({y}, {x})) AS centre_lon",
+        f"degrees(atan2({z}, hypot({x}, {y}))) AS centre_lat",
         "centre_inside",
     )
 
@@ -106,17 +95,15 @@ def _with_faces(boundaries: DataFrame) -> DataFrame:
         f"struct({math.degrees(lon)!r}D AS x, {math.degrees(lat)!r}D AS y)" for lat, lon, _ in FACES
     )
     from_first = great_circle_m("first.x", "first.y", "p.x", "p.y")
+    measured = boundaries.selectExpr("*", "shape[0][0][0] AS first").selectExpr(
+        "*",
+        f"array_max(transform({geometry.points('shape')}, p -> {from_first})) AS reach",
+        f"transform(array({centres}), p -> {from_first}) AS distances",
+    )
     return (
-        boundaries.withColumn("first", F.expr("shape[0][0][0]"))
-        .withColumn(
-            "reach", F.expr(f"array_max(transform({geometry.points('shape')}, p -> {from_first}))")
-        )
-        .withColumn("distances", F.expr(f"transform(array({centres}), p -> {from_first})"))
-        .selectExpr(
-            "*", "array_min(distances) AS least", "posexplode(distances) AS (face, distance)"
-        )
-        .where("distance <= least + 2 * reach")
-        .withColumn("is_home", F.expr("face + 1 = array_position(distances, least)"))
+        measured.selectExpr("*", "posexplode(distances) AS (face, distance)")
+        .where("distance <= array_min(distances) + 2 * reach")
+        .selectExpr("*", "face + 1 = array_position(distances, array_min(distances)) AS is_home")
     )
 
 
@@ -133,33 +120,53 @@ def _in_lattice(boundaries: DataFrame, faces: DataFrame, keys: Sequence[str]) ->
     return boundaries.join(faces, "face").selectExpr(*keys, "face", "is_home", f"{shape} AS shape")
 
 
+def _at_first_vertex(on_faces: DataFrame) -> DataFrame:
+    """Add the lattice point nearest to each shape's first vertex, out of the four around it."""
+    corner = "struct(floor(v.x) + n % 2 AS grid_x, floor(v.y) + n DIV 2 AS grid_y)"
+    dx, dy = "(c.grid_x - v.x)", "(c.grid_y - v.y)"
+    nearest = f"""array_min(transform(transform(sequence(0, 3), n -> {corner}),
+        c -> struct({dx} * {dx} - {dx} * {dy} + {dy} * {dy} AS distance, c AS point))).point"""
+    with_vertex = on_faces.selectExpr("*", "shape[0][0][0] AS v")
+    return with_vertex.selectExpr("*", f"inline(array({nearest}))")
+
+
 def _with_cell_ids(points: DataFrame, resolution: int) -> DataFrame:
-    """Walk each lattice point up to its base cell, noting its direction from each parent."""
-    odd = """struct(floor((3 * s.i - s.j + 3) / 7) AS i, floor((s.i + 2 * s.j + 3) / 7) AS j,
-        array_prepend(s.path, array(NULL, 0, 2, 1, 4, 5, 3)[int(pmod(s.i + 2 * s.j, 7))])
-        AS path)"""
-    even = """struct(floor((2 * s.i + s.j + 3) / 7) AS i, floor((3 * s.j - s.i + 3) / 7) AS j,
-        array_prepend(s.path, array(NULL, 0, 4, 5, 2, 1, 3)[int(pmod(s.i + 4 * s.j, 7))])
-        AS path)"""
-    levels = ", ".join(map(str, range(resolution, 0, -1)))
-    walk = f"""aggregate(CAST(array({levels}) AS array<int>),
-        struct(grid_x AS i, grid_y AS j, CAST(array() AS array<int>) AS path),
-        (s, level) -> IF(level % 2 = 1, {odd}, {even}))"""
-    digit = f"coalesce(get(array{tuple(DIGITS)}, int((direction + turn) % 6)), 0)"
-    head = f"{(1 << 14) + (resolution << 7)}L + base_cell"
-    unused = 3 * (15 - resolution)
-    index = f"aggregate(path, {head}, (id, direction) -> 8 * id + {digit})"
+    """Walk each lattice point up to its base cell, noting its direction from each parent.
+
+    Dividing by a level's refinement gives the parent, and the remainder tells the direction. An id
+    is a header, the base cell, and three bits per level, with ones in the unused levels.
+    """
+    levels = range(1, resolution + 1)
+    points = points.selectExpr("*", "grid_x AS i", "grid_y AS j")
+    for level in reversed(levels):
+        i, j, omega = ("3 * i - j", "i + 2 * j", 2) if level % 2 else ("2 * i + j", "3 * j - i", 4)
+        cases = " ".join(f"WHEN {pow(1 + omega, n, 7)} THEN {n}" for n in range(6))
+        points = points.withColumns(
+            {
+                f"direction_{level}": F.expr(f"CASE pmod(i + {omega} * j, 7) {cases} END"),
+                "i": F.expr(f"floor(({i} + 3) / 7)"),
+                "j": F.expr(f"floor(({j} + 3) / 7)"),
+            }
+        )
+
+    leading = F.coalesce(*(f"direction_{level}" for level in levels), F.lit(0))
+    header = (1 << 59) + (resolution << 52) + (1 << 3 * (15 - resolution)) - 1
+    digit = f"coalesce(get(array{tuple(DIGITS)}, int((direction_{{}} + turn) % 6)), 0)"
+    fields = [f"{digit.format(level)} * {8 ** (15 - level)}L" for level in levels]
+    index = " + ".join([f"{header}L", "shiftleft(base_cell, 45)", *fields])
+    base_cells = F.broadcast(points.sparkSession.createDataFrame(_base_cells()))
+    # Join keys that might be null would be checked below all levels, doubling the work at each.
     return (
-        points.selectExpr("*", f"inline(array({walk}))")
-        .join(F.broadcast(points.sparkSession.createDataFrame(_base_cells())), ["face", "i", "j"])
-        .withColumn("turn", F.expr("get(turns, get(array_compact(path), 0))"))
-        .withColumn("cell", F.expr(f"lower(hex(shiftleft({index} + 1, {unused}) - 1))"))
+        points.fillna(0, ["i", "j"])
+        .join(base_cells, ["face", "i", "j"])
+        .withColumn("turn", F.get("turns", leading))
+        .withColumn("cell", F.expr(f"lower(hex({index}))"))
     )
 
 
-def _combined(pair: str) -> str:
-    """A lattice point's combination of the two vectors in column ``pair``."""
-    return f"zip_with({pair}[0], {pair}[1], (a, b) -> grid_x * a + grid_y * b)"
+def _combined(pair: str) -> list[str]:
+    """A lattice point's combination of the two three-part vectors in column ``pair``."""
+    return [f"grid_x * {pair}[0][{n}] + grid_y * {pair}[1][{n}]" for n in range(3)]
 
 
 def _plane(face: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +209,10 @@ def _base_cells() -> pa.Table:
     inner, corners = [(0, 0), (1, 0), (0, 1), (-1, -1)], [(2, 0), (0, 2), (-2, -2)]
     edges = [(1, 1), (-1, 0), (0, -1)]
     beyond = [(2, 1), (1, 2), (-1, 1), (-2, -1), (-1, -2), (1, -1)]
+    # Each band of five faces is home to the same edges. A pentagon is at home on a face whose first
+    # axis points at it.
     home_edges = [edges[:2], edges[2:], edges[:1], edges[1:]]
+    home_corners = {face: corners[:1] for face in (0, *range(5, 15), 19)}
 
     def view(face: int, i: int, j: int) -> tuple[np.ndarray, int, np.ndarray]:
         """A cell's centre, one of the face's directions, and where that points in space."""
@@ -215,7 +225,7 @@ def _base_cells() -> pa.Table:
     homes = [
         view(face, *cell)
         for face in range(len(FACES))
-        for cell in inner + home_edges[face // 5] + corners[: face in (0, *range(5, 15), 19)]
+        for cell in inner + home_edges[face // 5] + home_corners.get(face, [])
     ]
     homes.sort(key=lambda home: -home[0][2])
     places = np.array([place for place, *_ in homes])

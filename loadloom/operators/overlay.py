@@ -151,20 +151,25 @@ def _cut_at_meetings(edges: DataFrame, grid: float) -> DataFrame:
 
 
 def _crossings(segments: DataFrame, grid: float) -> DataFrame:
-    """The grid point nearest to each crossing; both of them where rounding error leaves it open."""
+    """The grid point nearest to each crossing.
+
+    A missed point would break the outlines and an extra one cannot, so near misses count, and so do
+    both grid points where rounding error leaves the choice open.
+    """
     others = segments.toDF("layer", *_OTHER_EDGE, "other_box")
     pairs = join_larger_boxes(segments, "box", others, "other_box", ["layer"])
     for mine in "12":
         for theirs in "12":
             pairs = pairs.where(f"x{mine} != other_x{theirs} OR y{mine} != other_y{theirs}")
     for line, ends in ((EDGE, _OTHER_EDGE), (_OTHER_EDGE, EDGE)):
-        first, last = (geometry.side(line, *end, grid) for end in (ends[:2], ends[2:]))
-        pairs = pairs.where(f"{first} * {last} < 0")
+        first, last = (geometry.rough_side(line, *end) for end in (ends[:2], ends[2:]))
+        pairs = pairs.where(f"{first} * {last} <= 0")
 
     other = "(other_x2 - other_x1)", "(other_y2 - other_y1)"
     reached = geometry.exact_cross("(other_x1 - x1)", "(other_y1 - y1)", *other, grid)
     whole = geometry.exact_cross("(x2 - x1)", "(y2 - y1)", *other, grid)
-    points = pairs.selectExpr("layer", *EDGE, f"{reached} / {whole} AS fraction")
+    points = pairs.selectExpr("layer", *EDGE, f"try_divide({reached}, {whole}) AS fraction")
+    points = points.withColumn("fraction", F.expr("least(greatest(fraction, 0), 1)"))
     for axis in "xy":
         steps = f"fraction * ({axis}2 - {axis}1) / {grid!r}D"
         nearest = (f"floor({steps} * {error} + 0.5D)" for error in ("(1 - 1E-15)", "(1 + 1E-15)"))

@@ -2,6 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,43 +37,50 @@ def income_peers(figures: DataFrame, peers: int = 5, exact: bool = False) -> Dat
     return found.toDF("geoid", "position", "peer_geoid", "distance")
 
 
-def fit_home_port_model(train: DataFrame) -> PipelineModel:
-    """Learn ``actual_ports`` from the 23 measures, scenario and year; adds ``predicted_ports``.
-
-    Need is roughly people times a rate that depends on income, education and the scenario, so the
-    model is linear in logarithms. That also keeps a few hubs from dominating the fit.
-    """
+def with_demographic_features(rows: DataFrame) -> DataFrame:
+    """Add what the home-port model reads, from the 23 measures, scenario and year alone."""
 
     def part(name: str, whole: str) -> str:
         return f"IF({name} >= 0 AND {whole} > 0, least({name} / {whole}, 1), 0)"
 
-    households = " + ".join(f"greatest({name}, 0)" for name in INCOME_BRACKETS)
+    brackets = f"array({', '.join(INCOME_BRACKETS)})"
     proxies = ", ".join(f"IF({name} > 0, {name} * {n}D, NULL)" for name, n in _PEOPLE_PER.items())
-    degrees = ["bachelors", "masters", "doctorate"]
-    features = {
-        "log_people": f"log1p(coalesce(IF(total_pop >= 0, total_pop, NULL), {proxies}, 0))",
-        "size_unknown": f"double(coalesce(total_pop, {proxies}) IS NULL)",
-        "income_unknown": "double(households = 0)",
-        "degrees_unknown": "double(bachelors + pop_above_25 IS NULL)",
-        "share_unemployed": part("unemployed", "civilian_labor"),
-        **{f"share_{name}": part(name, "households") for name in INCOME_BRACKETS},
-        **{f"share_{name}": part(name, "pop_above_25") for name in degrees},
-    }
-    listed = ", ".join(f"{value} AS {name}" for name, value in features.items())
-    prepare = f"""SELECT *, {listed}, concat(year, ' ', scenario) AS outlook
-        FROM (SELECT *, {households} AS households FROM __THIS__)"""
+    traits = [
+        "log1p(coalesce(people, 0))",
+        "double(people IS NULL)",
+        "double(households = 0)",
+        "double(bachelors + pop_above_25 IS NULL)",
+        part("unemployed", "civilian_labor"),
+        *(part(degree, "pop_above_25") for degree in ("bachelors", "masters", "doctorate")),
+    ]
+    income_mix = f"transform({brackets}, n -> {part('n', 'households')})"
+    features = F.expr(f"concat(array({', '.join(traits)}), {income_mix})")
+    return (
+        rows.selectExpr(
+            "*", f"aggregate({brackets}, 0D, (a, n) -> a + greatest(n, 0)) AS households"
+        )
+        .selectExpr("*", f"coalesce(IF(total_pop >= 0, total_pop, NULL), {proxies}) AS people")
+        .withColumn("demographics", array_to_vector(features))
+        .withColumn("outlook", F.concat_ws(" ", *CASE))
+    )
+
+
+def fit_home_port_model(train: DataFrame) -> PipelineModel:
+    """Learn to add ``predicted_ports`` to :func:`with_demographic_features` from ``actual_ports``.
+
+    Need is roughly people times a rate that depends on income, education and the scenario, so the
+    model is linear in logarithms. That also keeps a few hubs from dominating the fit.
+    """
     finish = "SELECT *, expm1(least(greatest(prediction, 0), 30)) AS predicted_ports FROM __THIS__"
     stages = [
-        SQLTransformer(statement=prepare),
         StringIndexer(inputCol="outlook", outputCol="outlook_no", handleInvalid="keep"),
         OneHotEncoder(inputCol="outlook_no", outputCol="outlook_flags"),
-        VectorAssembler(inputCols=[*features, "outlook_flags"], outputCol="features"),
+        VectorAssembler(inputCols=["demographics", "outlook_flags"], outputCol="features"),
         LinearRegression(solver="normal", regParam=1e-4),
         SQLTransformer(statement=finish),
     ]
-    return Pipeline(stages=stages).fit(
-        train.withColumn("label", F.expr("log1p(greatest(actual_ports, 0))"))
-    )
+    label = F.expr("log1p(greatest(actual_ports, 0))")
+    return Pipeline(stages=stages).fit(train.withColumn("label", label))
 
 
 def estimate_home_ports(loads: DataFrame, figures: DataFrame, outputs_path: str) -> DataFrame:
@@ -93,6 +101,7 @@ def estimate_home_ports(loads: DataFrame, figures: DataFrame, outputs_path: str)
         .join(actual.hint("merge"), ["geoid", *CASE], "left")
         .withColumn("split", split)
     )
+    rows = with_demographic_features(rows)
     train = rows.where("split = 'train'")
     if train.isEmpty():
         predicted = rows.withColumn("predicted_ports", F.lit(0.0))

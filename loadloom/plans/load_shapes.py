@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, IndexToString, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import PCA, IndexToString, SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.curves import all_present, row_sum, totals
+from loadloom.functions.curves import all_present, as_curve, row_sum, totals
 from loadloom.functions.text import is_held_out
 from loadloom.schemas import CASE, HOURS, SERIES
 from loadloom.sources.storage import empty_table, materialize, work_dir, write_table
@@ -82,42 +82,51 @@ def principal_patterns(loads: DataFrame, components: int = 3) -> DataFrame:
     return spark.createDataFrame(pa.table(table), _COMPONENT_SCHEMA)
 
 
-def fit_category_model(train: DataFrame) -> PipelineModel | None:
-    """Learn ``actual`` from a row's hours and ports; None without rows.
+def with_curve_features(rows: DataFrame) -> DataFrame:
+    """Add what the category model reads, from a row's hours and ports alone.
 
     The shape of the day tells home, work, depot and public charging apart, and energy per port
-    tells slow chargers from fast ones; rows without ports get a classifier of their own. Both are
-    Gaussian naive Bayes, which learns from all rows in one aggregation and caches nothing. The
-    model adds the column ``predicted``.
+    tells slow chargers from fast ones.
+    """
+    magnitude = "aggregate(curve, 0D, (total, kw) -> total + abs(kw)) AS magnitude"
+    shape = "transform(curve, kw -> sqrt(greatest(kw, 0) / magnitude))"
+    per_port = F.expr("IF(ports > 0, ln(magnitude / ports), 0)")
+    return (
+        rows.withColumn("curve", as_curve())
+        .selectExpr("*", magnitude)
+        .selectExpr("*", f"array_append({shape}, ln(magnitude)) AS traits")
+        .withColumn("by_curve_features", array_to_vector("traits"))
+        .withColumn("by_ports_features", array_to_vector(F.array_append("traits", per_port)))
+    )
+
+
+def fit_category_model(train: DataFrame) -> PipelineModel | None:
+    """Learn to add ``predicted`` to :func:`with_curve_features` from ``actual``; None without rows.
+
+    Rows without ports get a classifier of their own. Both are Gaussian naive Bayes, which learns
+    from all rows in one aggregation and caches nothing.
     """
     labels = sorted(row.actual for row in train.select("actual").distinct().collect())
     if not labels:
         return None
-    magnitude = " + ".join(f"abs({hour})" for hour in HOURS)
-    shape = ", ".join(f"sqrt(greatest({hour}, 0) / magnitude) AS shape_{hour}" for hour in HOURS)
-    prepare = f"""SELECT *, {shape}, ln(magnitude) AS log_energy,
-            IF(ports > 0, ln(magnitude / ports), 0) AS log_energy_per_port,
-            IF(ports > 0, 1, 1E-9) AS port_weight
-        FROM (SELECT *, {magnitude} AS magnitude FROM __THIS__)"""
-    choose = "SELECT *, IF(ports > 0, by_ports, by_curve) AS prediction FROM __THIS__"
 
-    def classifier(name: str, inputs: list[str], **options: str) -> list:
-        inputs = [*(f"shape_{hour}" for hour in HOURS), *inputs]
-        columns = {"featuresCol": f"{name}_features", "predictionCol": name, **options}
-        return [
-            VectorAssembler(inputCols=inputs, outputCol=f"{name}_features"),
-            NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="", **columns),
-        ]
+    def classifier(name: str) -> NaiveBayes:
+        bare = NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="")
+        return bare.setFeaturesCol(f"{name}_features").setPredictionCol(name)
 
+    choose = "SELECT *, IF(ports > 0, by_ports, by_curve) AS prediction FROM __THIS__"
     stages = [
-        SQLTransformer(statement=prepare),
-        *classifier("by_ports", ["log_energy", "log_energy_per_port"], weightCol="port_weight"),
-        *classifier("by_curve", ["log_energy"]),
+        classifier("by_ports").setWeightCol("port_weight"),
+        classifier("by_curve"),
         SQLTransformer(statement=choose),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    label = F.array_position(F.lit(labels), F.col("actual")) - 1.0
-    return Pipeline(stages=stages).fit(train.withColumn("label", label))
+    examples = {
+        "label": F.array_position(F.lit(labels), F.col("actual")) - 1.0,
+        # Not quite 0, so that a category which never has ports keeps its place among the labels.
+        "port_weight": F.expr("IF(ports > 0, 1, 1E-9)"),
+    }
+    return Pipeline(stages=stages).fit(train.withColumns(examples))
 
 
 def recover_categories(loads: DataFrame, outputs_path: str) -> DataFrame:
@@ -132,17 +141,19 @@ def recover_categories(loads: DataFrame, outputs_path: str) -> DataFrame:
     # As a filter, a sum of 24 renamed columns would have the optimizer derive 2^24 constraints.
     if_positive = F.explode(F.when(row_sum(HOURS) > 0, F.array(row_sum(HOURS))))
     rows = loads.withColumns({"split": split, "actual": actual, "energy_kwh": if_positive})
+    rows = with_curve_features(rows)
     model = fit_category_model(rows.where("split = 'train'"))
-    if model is None:
-        predicted = rows.withColumn("predicted", F.lit(None).cast("string"))
-    else:
+    if model is not None:
         model.write().overwrite().save(f"{outputs_path}/category_model")
-        predicted = model.transform(rows)
-    recovered = predicted.where("split = 'unlabelled'").withColumn(
-        "charge_category", F.col("predicted")
-    )
-    write_table(recovered.select(*loads.columns), f"{outputs_path}/recovered_loads.parquet")
-    return predicted.select("geoid", *CASE, "energy_kwh", "split", "actual", "predicted")
+
+    def predict(part: DataFrame) -> DataFrame:
+        unknown = F.lit(None).cast("string")
+        return model.transform(part) if model else part.withColumn("predicted", unknown)
+
+    recovered = predict(rows.where("charge_category IS NULL"))
+    recovered = recovered.withColumn("charge_category", F.col("predicted")).select(*loads.columns)
+    write_table(recovered, f"{outputs_path}/recovered_loads.parquet")
+    return predict(rows).select("geoid", *CASE, "energy_kwh", "split", "actual", "predicted")
 
 
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """A Spark session suited to these jobs, and the two settings that size their work."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.loadloom.broadcastBytes"
@@ -18,12 +21,28 @@ _SESSION_DEFAULTS = {
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library also works in a session started elsewhere."""
-    options = {**_SESSION_DEFAULTS, **(settings or {})}
+    options = {**_SESSION_DEFAULTS, **(overrides or {})}
     return SparkSession.builder.appName("loadloom").config(map=options).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadloom.schemas import TABLES, ddl
+from loadloom.session import settings
 from loadloom.sources.storage import literal_path, move, work_dir, write_folders
 
 
@@ -37,13 +38,19 @@ class ArrivalJob(ABC):
     def result(self) -> DataFrame:
         """The stored result after the last finished batch."""
 
-    def start(self, landing_path: str, every: str | None = None) -> StreamingQuery:
-        """Look for files ``every`` so often, or else process those that are there and stop."""
+    def start(
+        self, landing_path: str, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Look for files ``every`` so often, or else process those that are there and stop.
+
+        The first start fixes the number of shuffle and state ``partitions``. Each one writes its
+        state in every batch, so the default is one per core.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(read_arrivals(self.spark, landing_path))
-        return (
-            writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
-        )
+        writer = self.writer(read_arrivals(self.spark, landing_path)).trigger(**trigger)
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        with settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.option("checkpointLocation", f"{self.path}/progress").start()
 
     def replay(self, loads: DataFrame, batches: int = 3) -> DataFrame:
         """Feed the job a stored history in ``landed_at`` order, and return its result.

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
-from tests.support import settings, write_odd_tables
+from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, settings
+from tests.support import write_odd_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Building small inputs and comparing results. All rows built here are made up for the tests."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -116,19 +115,6 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(*(zip(*rows.to_pydict().values()) for rows in tables))
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]):
-    """Change session settings for the length of a test."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def write_odd_tables(source: str, target: Path) -> str:
     """Copy a data folder, deliberately corrupted within what the tables promise."""
     random = np.random.default_rng(7)

@@ -17,10 +17,10 @@ from loadloom.plans.incremental import StoredAllocation
 from loadloom.plans.load_quality import audit_deliveries
 from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.utility_polygons import prepare_utility_polygons
-from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK
+from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from loadloom.sources import upserts
 from loadloom.sources.tables import MissingColumnsError, read_tables
-from tests.support import frame, lookup, run_sql, settings, table, values
+from tests.support import frame, lookup, run_sql, table, values
 
 
 def allocated(spark, loads: list[dict], crosswalk: list[dict], areas=("place_name",)):

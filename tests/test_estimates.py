@@ -134,7 +134,8 @@ def test_categories_are_recovered(spark, odd_dir, loads, tmp_path):
     assert len(test) >= 500 and set(test.geoid.str[10]) == {"0", "5"}
     assert (test.predicted == test.actual).mean() >= 0.98
     recovered = spark.read.parquet(f"{tmp_path}/recovered_loads.parquet")
-    again = PipelineModel.load(f"{tmp_path}/category_model").transform(recovered)
+    model = PipelineModel.load(f"{tmp_path}/category_model")
+    again = model.transform(load_shapes.with_curve_features(recovered))
     assert again.where("predicted = charge_category").count() == result.actual.isna().sum() > 0
 
 
