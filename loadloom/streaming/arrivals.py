@@ -29,6 +29,7 @@ class ArrivalJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
+        self.query_settings: dict[str, str] = {}
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -49,7 +50,8 @@ class ArrivalJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(read_arrivals(self.spark, landing_path)).trigger(**trigger)
         partitions = partitions or self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)}
+        with settings(self.spark, sizing | self.query_settings):
             return writer.option("checkpointLocation", f"{self.path}/progress").start()
 
     def replay(self, loads: DataFrame, batches: int = 3) -> DataFrame:

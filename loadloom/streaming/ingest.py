@@ -12,16 +12,28 @@ from loadloom.sources.tables import read_table
 from loadloom.sources.upserts import UpsertTable
 from loadloom.streaming.arrivals import ArrivalJob
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class DistinctCurves(ArrivalJob):
     """A table that holds each curve once, however often and however late it is sent again.
 
     Rows are the same curve if they differ in ``landed_at`` alone. The state keeps a 24-byte digest
-    per curve; on a cluster, give it Spark's RocksDB state store so that it lives on disk.
+    per curve for good, so it lives on disk, in Spark's RocksDB state store.
     """
 
     _COLUMNS = {name: kind for name, kind in TABLES["load_curves"].items() if name != "landed_at"}
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.query_settings.update(_STATE_ON_DISK)
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         # Hashing skips nulls, so which columns are null is hashed as well.
         values = ", ".join(f"{name}, {name} IS NULL" for name in self._COLUMNS)

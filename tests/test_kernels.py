@@ -111,6 +111,13 @@ def test_unreadable_bytes_give_null():
     assert name_defects(column).null_count == 1
 
 
+@pytest.mark.parametrize("geometries", [[], [None], [wkb([]), None, wkb([[]])]])
+def test_batches_without_any_point(geometries):
+    column = decode_wkb(pa.array(geometries, pa.binary()))
+    assert encode_wkb(thin_out(column, 1.0)).to_pylist() == geometries
+    assert name_defects(column).is_valid().to_pylist() == [data is None for data in geometries]
+
+
 def test_thinning_keeps_every_ring_and_stays_valid():
     chance = random.Random(2)
     bay = [[ring(0, 0, 50, -1, 100, 0, 100, 50, 0, 50), box(49, -0.6, 51, -0.3)]]
