@@ -20,7 +20,7 @@ def join_edges(column: pa.Array) -> pa.Array:
     rings = [ring for shape in loops for (ring,) in shape]
     flat = from_lists(loops)
     edges = edges_of(flat)
-    inner, outer = rings_around(edges.take(np.flatnonzero(np.diff(edges.ring, prepend=-1))), edges)
+    inner, outer = rings_around(edges.first_of_each_ring(), edges)
 
     # A ring inside an odd number of others is a hole in the innermost of them.
     depth = np.bincount(inner, minlength=len(rings))

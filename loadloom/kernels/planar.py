@@ -26,6 +26,10 @@ class Edges(NamedTuple):
         """The edges picked by an index or mask."""
         return Edges(*(values[which] for values in self))
 
+    def first_of_each_ring(self) -> "Edges":
+        """One edge per ring."""
+        return self.take(np.flatnonzero(np.diff(self.ring, prepend=-1)))
+
     def boxes(self) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper corners. The shape is a third axis, so different shapes never meet."""
         corners = np.minimum(self.start, self.end), np.maximum(self.start, self.end)

@@ -54,9 +54,8 @@ def _meetings(edges: Edges, ring_sizes: np.ndarray) -> tuple[dict, np.ndarray, n
             flagged[i[found]] = flagged[j[found]] = True
 
         pairs = np.flatnonzero(touch & ~same_ring)
-        end_on_line = np.array([end[pairs] for end in ends])[
-            np.abs(turns[:, pairs]).argmin(axis=0), np.arange(len(pairs))
-        ]
+        which_end = np.abs(turns[:, pairs]).argmin(axis=0)
+        end_on_line = np.choose(which_end[:, None], [end[pairs] for end in ends])
         touching += [i[pairs], j[pairs]]
         touch_points += 2 * [np.where(in_line[pairs, None], low[pairs], end_on_line)]
     clashes = {
@@ -70,11 +69,10 @@ def _meetings(edges: Edges, ring_sizes: np.ndarray) -> tuple[dict, np.ndarray, n
 def _misplaced_rings(shapes: Shapes, edges: Edges, touching: Edges, points: np.ndarray) -> dict:
     """Probe each ring on its first edge and on both sides of every touch, and check the nesting."""
     count, shape_of_ring = len(shapes.polygon_of_ring), shapes.shape_of_ring
-    first = edges.take(np.flatnonzero(np.diff(edges.ring, prepend=-1)))
+    first = edges.first_of_each_ring()
     first = first.take(np.bincount(shape_of_ring)[first.shape] > 1)
-    onwards, back = touching._replace(start=points), touching._replace(
-        start=points, end=touching.start
-    )
+    onwards = touching._replace(start=points)
+    back = touching._replace(start=points, end=touching.start)
     probes = Edges(*map(np.concatenate, zip(first, onwards, back)))
     probes = probes.take((probes.start != probes.end).any(axis=1))
 
@@ -99,7 +97,5 @@ def _splitting_rings(shapes: Shapes, rings: np.ndarray, points: np.ndarray) -> n
     place = np.unique(places, axis=0, return_inverse=True)[1] + len(shapes.polygon_of_ring)
     ring, place = np.unique(np.column_stack([rings, place]), axis=0).T
     roots = component_roots(ring, place, place.max(initial=0) + 1)
-    has_loop = np.bincount(roots[ring], minlength=len(roots)) >= np.bincount(
-        roots, minlength=len(roots)
-    )
-    return ring[has_loop[roots[ring]]]
+    links, nodes = (np.bincount(found, minlength=len(roots)) for found in (roots[ring], roots))
+    return ring[(links >= nodes)[roots[ring]]]

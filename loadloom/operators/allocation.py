@@ -39,7 +39,7 @@ class Weights:
 
     rows: DataFrame
     size_bytes: int
-    fan_out: int
+    few_per_key: bool
 
     @classmethod
     def of(cls, crosswalk: DataFrame, areas: Sequence[str]) -> "Weights":
@@ -54,23 +54,25 @@ class Weights:
             .agg(F.sum("size"), F.max("fan_out"))
             .first()
         )
-        return cls(rows, size or 0, fan_out or 0)
+        few_per_key = (fan_out or 0) <= _HIGH_FAN_OUT
+        if not few_per_key:
+            rows = rows.groupBy(*SERIES, *areas).agg(*sums(["weight"]))
+        return cls(rows, size or 0, few_per_key)
 
     def apply(self, loads: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Pair loads with the crosswalk and multiply ``measures`` by the weight, ready for summing.
 
         The result has the series, the ``keep`` columns of the loads, the areas and the measures;
         ``ports`` comes out as its two :func:`~loadloom.functions.curves.port_parts`. If some block
-        group has many crosswalk rows, loads are added up first, so that a key which is hot on both
-        sides costs the sum of its rows and not their product.
+        group has many crosswalk rows, both sides are added up first, so that a key which is hot on
+        both costs the sum of its rows and not their product.
         """
         keys = list(dict.fromkeys([*SERIES, *keep]))
         loads = loads.selectExpr(*(f"`{name}`" for name in [*keys, *measures]))
         loads = loads.where(all_present(SERIES))
-        few_per_key = self.fan_out <= _HIGH_FAN_OUT
-        if not few_per_key:
+        if not self.few_per_key:
             loads = loads.groupBy(*keys).agg(*sums(measures))
-        pairs = lookup_join(loads, self.rows, SERIES, "inner", self.size_bytes, few_per_key)
+        pairs = lookup_join(loads, self.rows, SERIES, "inner", self.size_bytes, self.few_per_key)
         pairs = pairs.selectExpr(
             *(
                 f"weight * {name} AS {name}" if name in measures else f"`{name}`"

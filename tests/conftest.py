@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, settings
 from tests.support import write_odd_tables
 
+# Hundreds of small queries finish sooner without the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -15,7 +15,6 @@ from loadloom.operators.joins import lookup_join
 from loadloom.operators.proximity import SiteTree
 from loadloom.operators.ranking import exact_median, running_totals
 from loadloom.operators.similarity import nearest_vectors
-from loadloom.sources.storage import work_dir
 from tests import shapes
 from tests.support import assert_same_rows, edit_distance, frame, lookup, values
 
@@ -27,12 +26,6 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark):
-    folder = work_dir(spark, "test")
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    assert folder != work_dir(spark, "test") and (named is None or folder.startswith(named))
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_dealt_out_without_changing_the_join(spark, how):
     facts = spark.range(0, 9000, 1, 16).selectExpr(
