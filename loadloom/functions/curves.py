@@ -83,6 +83,12 @@ def port_parts(ports: str) -> dict[str, Column]:
     return dict(zip(PORT_PARTS, [F.expr(coarse), F.expr(f"nanvl({ports} - {coarse}, 0D)")]))
 
 
+def stable_sum(value: str) -> Column:
+    """A sum that is the same in any row order, by the split of :func:`port_parts`."""
+    coarse, fine = port_parts(value).values()
+    return F.sum(coarse) + F.sum(fine)
+
+
 def whole_ports() -> Column:
     """Summed :func:`port_parts`, rounded up. It stays a double, so that NaN is not lost."""
     total = f"({' + '.join(PORT_PARTS)})"

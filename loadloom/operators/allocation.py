@@ -14,6 +14,7 @@ from loadloom.functions.curves import (
     PORT_PARTS,
     all_present,
     port_parts,
+    stable_sum,
     sums,
     total_curve,
     whole_ports,
@@ -56,7 +57,7 @@ class Weights:
         )
         few_per_key = (fan_out or 0) <= _HIGH_FAN_OUT
         if not few_per_key:
-            rows = rows.groupBy(*SERIES, *areas).agg(*sums(["weight"]))
+            rows = rows.groupBy(*SERIES, *areas).agg(stable_sum("weight").alias("weight"))
         return cls(rows, size or 0, few_per_key)
 
     def apply(self, loads: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
