@@ -21,6 +21,16 @@ def row_sum(names: Iterable[str]) -> Column:
     return F.expr(" + ".join(names))
 
 
+def positive_sum(names: Iterable[str]) -> Column:
+    """The named columns added up; selecting it drops the rows where that is not positive.
+
+    A plain filter would do the same, but from one over n renamed or cast columns the optimizer
+    derives 2^n constraints.
+    """
+    total = row_sum(names)
+    return F.explode(F.when(total > 0, F.array(total)))
+
+
 def row_energy() -> Column:
     """A load row's kWh per day, with missing hours as 0."""
     return row_sum(f"coalesce({hour}, 0D)" for hour in HOURS)

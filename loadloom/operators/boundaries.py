@@ -75,15 +75,14 @@ def explode_polygons(boundaries: DataFrame) -> DataFrame:
 
 
 def with_validity(boundaries: DataFrame) -> DataFrame:
-    """Add ``is_valid`` and, for invalid shapes, a ``reason``. A null shape is invalid."""
-    checked = boundaries.withColumn("reason", geometry.defect("shape"))
-    return checked.withColumn("is_valid", F.col("reason").isNull())
+    """Add ``is_valid``, under OGC Simple Features. A null shape is invalid."""
+    return boundaries.withColumn("is_valid", geometry.defect("shape").isNull())
 
 
 def usable_shapes(boundaries: DataFrame, epsg: int) -> DataFrame:
     """Decode, and keep the shapes that are readable, not empty and, taken whole, valid."""
     checked = with_validity(decode(boundaries, epsg).drop("geometry"))
-    return checked.where("is_valid AND size(flatten(shape)) > 0").drop("is_valid", "reason")
+    return checked.where("is_valid AND size(flatten(shape)) > 0").drop("is_valid")
 
 
 def invalid_groups(checked: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.curves import all_present, row_sum, share, sums, totals
+from loadloom.functions.curves import all_present, positive_sum, row_sum, share, sums, totals
 from loadloom.operators.census import in_listed_states, with_measure_names, without_margins
 from loadloom.operators.joins import lookup_join
 from loadloom.operators.ranking import running_totals
@@ -130,11 +130,12 @@ def apportion_demographics(figures: DataFrame, crosswalk: DataFrame) -> DataFram
 
 def income_quintiles(figures: DataFrame) -> DataFrame:
     """Place each block group in a fifth of the population, by its share of high-income homes."""
-    households = row_sum(INCOME_BRACKETS)
     rated = (
         with_measure_names(figures)
-        .where((F.col("total_pop") > 0) & (households > 0))
-        .select("geoid", "total_pop", (row_sum(HIGH_INCOME) / households).alias("affluence"))
+        .where("total_pop > 0")
+        .withColumn("households", positive_sum(INCOME_BRACKETS))
+        .withColumn("affluence", row_sum(HIGH_INCOME) / F.col("households"))
+        .select("geoid", "total_pop", "affluence")
     )
     return running_totals(rated, [], ["affluence", "geoid"], ["total_pop"]).selectExpr(
         "geoid", "total_pop", "int(floor(5 * total_pop_before / total_pop_total)) + 1 AS quintile"

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.curves import row_sum
+from loadloom.functions.curves import positive_sum
 from loadloom.functions.text import is_held_out
 from loadloom.operators.census import with_measure_names
 from loadloom.operators.joins import lookup_join, repeat_for_each
@@ -28,9 +28,8 @@ def income_peers(figures: DataFrame, peers: int = 5, exact: bool = False) -> Dat
         .select(
             "geoid",
             F.array(*INCOME_BRACKETS).alias("counts"),
-            row_sum(INCOME_BRACKETS).alias("households"),
+            positive_sum(INCOME_BRACKETS).alias("households"),
         )
-        .where("households > 0")
         .selectExpr("geoid AS id", "transform(counts, n -> n / households) AS vector")
     )
     found = nearest_vectors(profiles, peers, 1.0) if exact else nearest_vectors(profiles, peers)

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.curves import all_present, as_curve, row_sum, totals
+from loadloom.functions.curves import all_present, as_curve, positive_sum, row_sum, totals
 from loadloom.functions.text import is_held_out
 from loadloom.schemas import CASE, HOURS, SERIES
 from loadloom.sources.storage import empty_table, materialize, work_dir, write_table
@@ -138,9 +138,7 @@ def recover_categories(loads: DataFrame, outputs_path: str) -> DataFrame:
     split = (
         F.when(actual.isNull(), "unlabelled").when(is_held_out("geoid"), "test").otherwise("train")
     )
-    # As a filter, a sum of 24 renamed columns would have the optimizer derive 2^24 constraints.
-    if_positive = F.explode(F.when(row_sum(HOURS) > 0, F.array(row_sum(HOURS))))
-    rows = loads.withColumns({"split": split, "actual": actual, "energy_kwh": if_positive})
+    rows = loads.withColumns({"split": split, "actual": actual, "energy_kwh": positive_sum(HOURS)})
     rows = with_curve_features(rows)
     model = fit_category_model(rows.where("split = 'train'"))
     if model is not None:

@@ -47,7 +47,7 @@ def prepare_utilities(
     territories: DataFrame, min_area_m2: float = MIN_AREA_M2
 ) -> PreparedUtilities:
     """The :func:`checked_polygons` of the utilities that have no invalid one."""
-    checked = materialize(checked_polygons(territories, min_area_m2).drop("reason"))
+    checked = materialize(checked_polygons(territories, min_area_m2))
     skipped = invalid_groups(checked, "name")
     return PreparedUtilities(without_groups(checked, skipped, "name"), skipped)
 

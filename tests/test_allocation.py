@@ -9,16 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadloom.cli import main
-from loadloom.operators.allocation import allocate
+from loadloom.operators.allocation import allocate, utility_curves
 from loadloom.plans.allocation import publish_join, run_allocation
 from loadloom.plans.allocation_sql import ALLOCATE_LOAD_TO_PLACES, ALLOCATE_LOAD_TO_UTILITIES
 from loadloom.plans.demographics_sql import PREPARE_BLOCK_GROUP_DEMOGRAPHICS
 from loadloom.plans.incremental import StoredAllocation
-from loadloom.plans.load_quality import audit_deliveries
+from loadloom.plans.load_quality import audit_deliveries, energy_outliers
+from loadloom.plans.peaks import peak_summary
 from loadloom.plans.refresh import refresh_all_outputs
+from loadloom.plans.rollups import concentration
 from loadloom.plans.utility_polygons import prepare_utility_polygons
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from loadloom.sources import upserts
+from loadloom.sources.deliveries import read_deliveries
 from loadloom.sources.tables import MissingColumnsError, read_tables
 from tests.support import frame, lookup, run_sql, table, values
 
@@ -137,6 +140,17 @@ def test_files_to_files_sorted_with_nulls_last(spark, tmp_path, crosswalk_path):
     assert written.to_pydict() == {"place_name": ["B", "b", None], "23": [0.5, 2.0, 0.5]}
 
 
+def test_reports_take_delivered_files_as_they_are(spark, tmp_path, crosswalk_path):
+    deliver(tmp_path, "evolved_a/x.parquet", "AA", kw=2)
+    loads = read_deliveries(spark, str(tmp_path))
+    crosswalk = spark.read.parquet(crosswalk_path).withColumnRenamed("place_name", "utility_name")
+    assert values(peak_summary(utility_curves(loads, crosswalk))) == [
+        ("b", "base", 2025, 24, 1, 0, 1)
+    ]
+    assert energy_outliers(loads).isEmpty()
+    assert values(concentration(loads), "energy_kwh", "gini") == [(96, 0)]
+
+
 def test_an_incomplete_file_stops_the_job_before_it_writes(spark, tmp_path, crosswalk_path):
     deliver(tmp_path, "evolved_a b+%/x.parquet")
     earlier = run_allocation(spark, str(tmp_path), str(tmp_path), crosswalk_path, "place_name")

@@ -229,6 +229,13 @@ def test_columns_that_differ_only_in_case(spark, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_columns_with_awkward_names_pass_through(spark, tmp_path):
+    extras = {"Shape.Area": ["1"], "peak demand": ["2"], "reason": ["3"]}
+    source = write_territories(tmp_path / "in.parquet", NAME=["NORTH"], **extras)
+    written = utility_polygons.run_utility_polygons(spark, source, str(tmp_path))
+    assert written.toArrow().select(list(extras)).to_pydict() == extras
+
+
 def test_unfit_territory_files_are_refused(spark, tmp_path):
     crs = {"id": {"authority": "EPSG", "code": 3857}}
     geo = json.dumps({"primary_column": "geometry", "columns": {"geometry": {"crs": crs}}})

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from loadloom.plans import estimates, load_quality, load_shapes
 from loadloom.schemas import CASE, ESTIMATE_NAMES, HOURS, INCOME_BRACKETS, SERIES
+from loadloom.sources.deliveries import read_deliveries, write_deliveries
 from loadloom.sources.tables import read_table
 from tests.support import table, values
 
@@ -139,6 +140,16 @@ def test_categories_are_recovered(spark, odd_dir, loads, tmp_path):
     assert again.where("predicted = charge_category").count() == result.actual.isna().sum() > 0
 
 
+def test_categories_from_delivered_files(spark, tmp_path):
+    rows = [{"kw": 1.0 + n} for n in range(3)]
+    rows += [{"kw": 1.0 + n, "h12": 90.0, "charge_category": "work_l2"} for n in range(3)]
+    rows += [{"kw": 2.0, "h12": 80.0, "charge_category": None, "ports": None}]
+    in_training_tract = ({**row, "geoid": "010010001011"} for row in rows)
+    write_deliveries(table(spark, "load_curves", *in_training_tract), str(tmp_path))
+    result = load_shapes.recover_categories(read_deliveries(spark, str(tmp_path)), str(tmp_path))
+    assert values(result.where("actual IS NULL"), "predicted") == [("work_l2",)]
+
+
 def test_home_ports_beat_the_mean(spark, sample_dir, odd_dir, tmp_path):
     delivered = read_table(spark, sample_dir, "load_curves")
     figures = read_table(spark, odd_dir, "acs_block_groups")

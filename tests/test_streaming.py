@@ -3,9 +3,14 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
+from loadloom.sources import upserts
+from loadloom.sources.tables import read_tables
+from loadloom.streaming import results_sql
 from loadloom.streaming.ingest import DeliveryWindows, DistinctCurves, ModelRuns
 from loadloom.streaming.live_load import AllocationStream, CapacityAlerts
-from tests.support import NOON, table, values
+from tests.support import NOON, assert_matches_sql, table, values
 
 
 def at(**offset: float):
@@ -84,3 +89,20 @@ def test_an_alert_is_raised_once_and_stays_when_the_load_falls_back(spark, tmp_p
     assert alerts((0, 5000.0), (0, -4000.0)) == []
     assert alerts((1, 1.0), (2, -500.0), crash=True) == [(1, 1001)]
     assert alerts((3, 9000.0)) == [(1, 1001)]
+
+
+@pytest.mark.parametrize("batches", [1, 5])
+def test_batch_cuts_and_snapshots_change_nothing(spark, odd_dir, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 3)
+    loads, places, utilities, territories = read_tables(
+        spark, odd_dir, "load_curves", "place_crosswalk", "utility_crosswalk", "service_territories"
+    )
+    jobs = {
+        results_sql.STREAM_PLACE_ALLOCATION: AllocationStream(
+            f"{tmp_path}/a", places, ["place_name"]
+        ),
+        results_sql.STREAM_CAPACITY_ALERTS: CapacityAlerts(f"{tmp_path}/b", utilities, territories),
+        results_sql.STREAM_MODEL_RUNS: ModelRuns(spark, f"{tmp_path}/c"),
+    }
+    for sql, job in jobs.items():
+        assert_matches_sql(job.replay(loads, batches), odd_dir, sql)
