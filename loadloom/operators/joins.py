@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadloom.session import broadcast_bytes, rows_per_task
+from loadloom.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from loadloom.sources.storage import materialize
 
 _SAMPLED_PER_TASK = 100
-_MOST_SALTED_KEYS = 1000
+_HOT_KEYS_PER_PARTITION = 10
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -20,6 +20,20 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(["16", *(_bytes(f"`{f.name}`", f.dataType) for f in rows.schema)]))
 
 
+def require_comparable(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> None:
+    """Refuse join keys of different kinds. Spark would compare a code with a number as numbers."""
+    first, second = left.select(f"`{left_key}`").schema[0], right.select(f"`{right_key}`").schema[0]
+    kinds = {
+        "number" if isinstance(kind, T.NumericType) else kind.typeName()
+        for kind in (first.dataType, second.dataType)
+    }
+    if len(kinds - {"void"}) > 1:
+        raise TypeError(
+            f"cannot join {first.simpleString()} to {second.simpleString()}: "
+            "store both as the same type, and codes as text"
+        )
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -36,24 +50,30 @@ def lookup_join(
     A lookup known to have ``few_per_key`` rows splits evenly, so if a partition's share of it is
     small it is hashed, and the facts need no sorting.
     """
+    for key in on:
+        require_comparable(facts, key, lookup, key)
     if lookup_bytes is None:
-        lookup_bytes = lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
+        lookup_bytes = _total_bytes(lookup)
     limit = broadcast_bytes(facts.sparkSession)
     if lookup_bytes <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     strategy = "shuffle_hash" if few_per_key and lookup_bytes <= partitions * limit else "merge"
-    hot_keys = _hot_keys(facts, on, partitions)
-    if not hot_keys:
+    hot_keys = _hot_keys(facts, on)
+    if hot_keys is None:
         return facts.join(lookup.hint(strategy), list(on), how)
-    key = _key_hash(facts, on)
-    choices = [F.when(key.isin(hashes), ways) for ways, hashes in hot_keys.items()]
-    ways = F.coalesce(*choices, F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on))
+        marked = rows.join(F.broadcast(hot_keys), same, "left")
+        return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
+
+    ways = F.coalesce("_ways", F.lit(1))
     # The input partition is the salt: unlike a random number, it is the same when a task is rerun.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
+    dealt = salted(facts, F.spark_partition_id() % ways)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -75,40 +95,41 @@ def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 def repeat_for_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
     """Repeat each row for every distinct row of ``choices``, such as the scenarios and years.
 
-    The choices are inlined in the plan, so this is a map step. Too many to inline is an error.
+    The choices are measured. Small ones are broadcast, which makes this a map step. Otherwise the
+    rows are dealt into lanes, and each lane gets a copy of the choices.
     """
-    most = 100_000
-    listed = choices.distinct().select(F.to_json(F.struct("*"))).take(most + 1)
-    if len(listed) > most:
-        raise ValueError(f"more than {most} distinct values of {', '.join(choices.columns)}")
-    text = "[" + ",".join(sorted(choice[0] for choice in listed)) + "]"
-    return rows.select("*", F.inline(F.from_json(F.lit(text), T.ArrayType(choices.schema))))
+    spark = rows.sparkSession
+    choices = materialize(choices.distinct())
+    small = _total_bytes(choices) <= broadcast_bytes(spark)
+    lanes = 1 if small else shuffle_partitions(spark)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), F.lit(lanes)))
+    copies = choices.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return dealt.join(copies.hint("broadcast" if small else "merge"), "_lane").drop("_lane")
 
 
-def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
-    return F.xxhash64(
-        *(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on)
-    )
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
 
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys that need several tasks, if any, and how many ``_ways``. This only steers layout.
 
-def _hot_keys(facts: DataFrame, on: Sequence[str], partitions: int) -> dict[int, list[int]]:
-    """Hashes of the heaviest keys, by how many tasks each needs. The sample only steers layout."""
+    A key under a tenth of the mean partition cannot unbalance one. So there are at most ten hot
+    keys per partition, whatever the data, and the result can be broadcast.
+    """
     spark = facts.sparkSession
+    partitions = shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(spark))
-    tasks = F.count("*") / (fraction * rows_per_task(spark))
-    heaviest = (
-        facts.select(_key_hash(facts, on).alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
-        .agg(tasks.alias("tasks"))
-        .where("tasks > 1")
-        .orderBy(F.desc("tasks"))
-        .take(_MOST_SALTED_KEYS)
+    keys = facts.select(*(F.col(key).alias(f"_hot_{key}") for key in on))
+    counts = materialize(keys.sample(fraction, seed=0).groupBy(*keys.columns).count())
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    per_task = max(
+        fraction * rows_per_task(spark), (total or 0) / (_HOT_KEYS_PER_PARTITION * partitions)
     )
-    by_ways: dict[int, list[int]] = {}
-    for hot in heaviest:
-        by_ways.setdefault(min(2 ** int(hot.tasks).bit_length(), partitions), []).append(hot.key)
-    return by_ways
+    if (largest or 0) <= per_task:
+        return None
+    ways = F.least(F.ceil(F.col("count") / per_task), F.lit(partitions)).cast("int")
+    return counts.where(F.col("count") > per_task).select(*keys.columns, ways.alias("_ways"))
 
 
 def _bytes(value: str, kind: T.DataType) -> str:

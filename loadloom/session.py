@@ -1,4 +1,4 @@
-"""A Spark session suited to these jobs, and the two settings that size their work."""
+"""A Spark session suited to these jobs, and the settings that size their work."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -51,3 +51,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key, or links of one graph, a single task should take on."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

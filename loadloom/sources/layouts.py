@@ -3,17 +3,14 @@
 import csv
 import io
 import json
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.sources.storage import empty_table
+from loadloom.sources.storage import empty_table, locate
 
 
 def list_files(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
@@ -40,7 +37,7 @@ def csv_headers(files: DataFrame) -> DataFrame:
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = pa.list_(pa.string())
     for batch in batches:
-        located = map(_locate, batch["path"].to_pylist())
+        located = map(locate, batch["path"].to_pylist())
         schemas = [pq.read_schema(path, filesystem=storage) for storage, path in located]
         yield pa.record_batch(
             {
@@ -55,18 +52,12 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         headers = []
-        for storage, path in map(_locate, batch["path"].to_pylist()):
+        for storage, path in map(locate, batch["path"].to_pylist()):
             with io.TextIOWrapper(storage.open_input_stream(path), "utf-8-sig", newline="") as text:
                 headers.append(next(csv.reader(text), []))
         yield batch.append_column("columns", pa.array(headers, pa.list_(pa.string())))
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
-
-
 def _declared_crs(schema: pa.Schema) -> str | None:
     geo = json.loads((schema.metadata or {}).get(b"geo", "{}"))
     crs = geo.get("columns", {}).get(geo.get("primary_column", "geometry"), {}).get("crs")

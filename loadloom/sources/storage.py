@@ -1,17 +1,21 @@
 """Shared storage: working folders, checkpoints and Parquet outputs on any Hadoop file system."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which lasts
+    until the program ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -19,6 +23,7 @@ def shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="loadloom-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -64,6 +69,19 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that the session gives it, as tasks need it."""
+    location = _hadoop_path(spark, path)
+    return _file_system(spark, location).makeQualified(location).toString()
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task, the PyArrow file system of a qualified path, and the path within it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
     """The paths that match ``pattern`` below ``folder``, or the folder itself if it exists."""
     location = _hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
