@@ -1,5 +1,6 @@
 """Joins of a large table to a lookup table that stay balanced when one key dominates."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -13,6 +14,7 @@ from loadloom.sources.storage import materialize
 
 _SAMPLED_PER_TASK = 100
 _HOT_KEYS_PER_PARTITION = 10
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|MapInArrow|ArrowEvalPython)\b", re.M)
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -41,6 +43,7 @@ def lookup_join(
     how: str = "inner",
     lookup_bytes: int | None = None,
     few_per_key: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that no hot key of ``facts`` can stall.
 
@@ -48,18 +51,23 @@ def lookup_join(
     the facts stay where they are. Otherwise both sides are shuffled, and each key with more facts
     than one task should take is dealt out over several, with a copy of its lookup rows for each.
     A lookup known to have ``few_per_key`` rows splits evenly, so if a partition's share of it is
-    small it is hashed, and the facts need no sorting.
+    small it is hashed, and the facts need no sorting. A side that has to be looked at beforehand is
+    stored if it is costly, so a chain of these joins computes each link once. Turn
+    ``may_broadcast`` off for a lookup that is a fixed share of the facts, and so never small beside
+    them.
     """
     for key in on:
         require_comparable(facts, key, lookup, key)
     if lookup_bytes is None:
+        lookup = _cheap_to_reread(lookup)
         lookup_bytes = _total_bytes(lookup)
     limit = broadcast_bytes(facts.sparkSession)
-    if lookup_bytes <= limit:
+    if may_broadcast and lookup_bytes <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
 
     partitions = shuffle_partitions(facts.sparkSession)
     strategy = "shuffle_hash" if few_per_key and lookup_bytes <= partitions * limit else "merge"
+    facts = _cheap_to_reread(facts)
     hot_keys = _hot_keys(facts, on)
     if hot_keys is None:
         return facts.join(lookup.hint(strategy), list(on), how)
@@ -102,11 +110,17 @@ def repeat_for_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
     choices = materialize(choices.distinct())
     small = _total_bytes(choices) <= broadcast_bytes(spark)
     lanes = 1 if small else shuffle_partitions(spark)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), F.lit(lanes)))
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     copies = choices.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copies.hint("broadcast" if small else "merge"), "_lane").drop("_lane")
 
 
+def _cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """Scans are left as they are, since a second look reads only the columns that it needs."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return materialize(rows) if _COSTLY_STEP.search(plan) else rows
+
+
 def _total_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
