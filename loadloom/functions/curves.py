@@ -82,21 +82,15 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole > 0, F.try_divide(part, whole))
 
 
-def port_parts(ports: str) -> dict[str, Column]:
+def port_parts(ports: str) -> dict[str, str]:
     """Split fractional ports into a multiple of 2^-20 and a tiny rest, to be summed separately.
 
     Port totals are rounded up, so the last bit of a plain sum can add a whole port, depending on
     the order in which rows meet. Each part has bits to spare, so its sum carries no rounding error
     at realistic sizes and the total is the same in any order.
     """
-    coarse = f"rint({ports} * {_PORT_GRAIN}) / {_PORT_GRAIN}"
-    return dict(zip(PORT_PARTS, [F.expr(coarse), F.expr(f"nanvl({ports} - {coarse}, 0D)")]))
-
-
-def stable_sum(value: str) -> Column:
-    """A sum that is the same in any row order, by the split of :func:`port_parts`."""
-    coarse, fine = port_parts(value).values()
-    return F.sum(coarse) + F.sum(fine)
+    coarse = f"(rint({ports} * {_PORT_GRAIN}) / {_PORT_GRAIN})"
+    return dict(zip(PORT_PARTS, [coarse, f"nanvl({ports} - {coarse}, 0D)"]))
 
 
 def whole_ports() -> Column:

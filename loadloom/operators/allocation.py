@@ -14,18 +14,18 @@ from loadloom.functions.curves import (
     PORT_PARTS,
     all_present,
     port_parts,
-    stable_sum,
     sums,
     total_curve,
     whole_ports,
 )
-from loadloom.operators.joins import lookup_join, row_bytes
+from loadloom.operators.joins import lookup_join, require_comparable, row_bytes
 from loadloom.schemas import CASE, HOURS, SERIES, UTILITY_CASE
 from loadloom.sources.tables import MissingColumnsError, require_columns
 
 ADDITIVE = [*HOURS, *PORT_PARTS]
 
 _CROSSWALK_SERIES = {"destination_bgrp": "geoid", "charger_type": "charge_category"}
+_KIND = ["charge_category", *CASE]
 _HIGH_FAN_OUT = 16
 
 
@@ -57,7 +57,7 @@ class Weights:
         )
         few_per_key = (fan_out or 0) <= _HIGH_FAN_OUT
         if not few_per_key:
-            rows = rows.groupBy(*SERIES, *areas).agg(stable_sum("weight").alias("weight"))
+            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_repeats"))
         return cls(rows, size or 0, few_per_key)
 
     def apply(self, loads: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -65,22 +65,27 @@ class Weights:
 
         The result has the series, the ``keep`` columns of the loads, the areas and the measures;
         ``ports`` comes out as its two :func:`~loadloom.functions.curves.port_parts`. If some block
-        group has many crosswalk rows, both sides are added up first, so that a key which is hot on
-        both costs the sum of its rows and not their product.
+        group has many crosswalk rows, both sides are condensed first, so that a key which is hot on
+        both does not cost the product of its rows. Equal weights and equal port counts are counted
+        and never added, so every product is the one that the single rows would give.
         """
         keys = list(dict.fromkeys([*SERIES, *keep]))
         loads = loads.selectExpr(*(f"`{name}`" for name in [*keys, *measures]))
         loads = loads.where(all_present(SERIES))
+        ports = [name for name in measures if name == "ports"]
+        amounts = [name for name in measures if name != "ports"]
+        weight, times = "weight", "1"
         if not self.few_per_key:
-            loads = loads.groupBy(*keys).agg(*sums(measures))
+            loads = loads.groupBy(*keys, *ports).agg(*sums(amounts), F.count("*").alias("_rows"))
+            weight, times = "weight * _repeats", "double(_rows) * _repeats"
         pairs = lookup_join(loads, self.rows, SERIES, "inner", self.size_bytes, self.few_per_key)
-        pairs = pairs.selectExpr(
-            *(
-                f"weight * {name} AS {name}" if name in measures else f"`{name}`"
-                for name in pairs.columns
-            )
+        others = [name for name in pairs.columns if name not in [*measures, "_rows", "_repeats"]]
+        parts = port_parts("weight * ports") if ports else {}
+        return pairs.selectExpr(
+            *(f"`{name}`" for name in others),
+            *(f"{weight} * {name} AS {name}" for name in amounts),
+            *(f"{part} * {times} AS {name}" for name, part in parts.items()),
         )
-        return pairs.withColumns(port_parts("ports")) if "ports" in measures else pairs
 
 
 def weighted_loads(
@@ -99,24 +104,57 @@ def utility_curves(loads: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def allocation_keys(areas: Sequence[str]) -> list[str]:
     """The columns that identify a row of an allocation."""
-    return list(dict.fromkeys([*areas, "charge_category", *CASE]))
+    return list(dict.fromkeys([*areas, *_KIND]))
 
 
-def allocate(loads: DataFrame, crosswalk: DataFrame, areas: Sequence[str]) -> DataFrame:
+def allocate(
+    loads: DataFrame,
+    crosswalk: DataFrame,
+    areas: Sequence[str],
+    load_id: str = "geoid",
+    crosswalk_id: str = "destination_bgrp",
+) -> DataFrame:
     """Hourly load and ports per area, category, scenario and year; null is a group like any other.
 
     ``areas`` are columns of the crosswalk or, failing that, of the loads. Ports are rounded up
-    once per group, so they cannot be added across groups afterwards.
+    once per group, so they cannot be added across groups afterwards. The two id columns must both
+    be text or both be numbers.
     """
+    _require_ids(loads, load_id, crosswalk, crosswalk_id)
     in_crosswalk = {column.lower() for column in crosswalk.columns}
     from_loads = [area for area in areas if area.lower() not in in_crosswalk]
     unknown = [area for area in from_loads if area.lower() not in map(str.lower, loads.columns)]
     if unknown or not areas:
         raise MissingColumnsError(f"the inputs have no area column {', '.join(unknown)}")
-    weights = Weights.of(crosswalk, [area for area in areas if area not in from_loads])
-    pairs = weights.apply(loads, [*CASE, *from_loads], [*HOURS, "ports"])
+
+    # Areas travel under private names, so that any column can be one, even an id or the weight.
     keys = allocation_keys(areas)
-    return with_whole_ports(pairs.groupBy(*keys).agg(*sums(ADDITIVE)))
+    private = {area: f"_area_{n}" for n, area in enumerate(keys) if area not in _KIND}
+    loads, crosswalk = (
+        rows.withColumns(
+            {name: F.col(f"`{area}`") for area, name in private.items() if area in own}
+            | {usual_id: F.col(f"`{given_id}`")}
+        )
+        for rows, own, usual_id, given_id in (
+            (loads, from_loads, "geoid", load_id),
+            (crosswalk, set(areas) - set(from_loads), "destination_bgrp", crosswalk_id),
+        )
+    )
+    kept = [private[area] for area in private if area in from_loads]
+    weights = Weights.of(crosswalk, [name for name in private.values() if name not in kept])
+    pairs = weights.apply(loads, [*CASE, *kept], [*HOURS, "ports"])
+    groups = (F.col(private.get(key, key)).alias(key) for key in keys)
+    return with_whole_ports(pairs.groupBy(*groups).agg(*sums(ADDITIVE)))
+
+
+def aggregate_pairs(pairs: DataFrame, areas: Sequence[str]) -> DataFrame:
+    """What :func:`allocate` gives, from the rows of :func:`join_crosswalk`."""
+    keys = allocation_keys(areas)
+    require_columns(pairs, [*keys, *HOURS, "ports", "weight"], "the joined table")
+    products = {hour: f"weight * {hour}" for hour in HOURS} | port_parts("weight * ports")
+    totals = (F.expr(f"sum({product}) AS {name}") for name, product in products.items())
+    weighted = pairs.withColumn("weight", F.col("weight").cast("double"))
+    return with_whole_ports(weighted.groupBy(*(f"`{key}`" for key in keys)).agg(*totals))
 
 
 def with_whole_ports(summed: DataFrame) -> DataFrame:
@@ -135,12 +173,9 @@ def join_crosswalk(
 
     A crosswalk column whose name is taken gets the suffix ``_1``.
     """
-    require_columns(loads, [load_id, "charge_category"], "the load table")
-    require_columns(crosswalk, [crosswalk_id, "charger_type"], "the crosswalk")
+    _require_ids(loads, load_id, crosswalk, crosswalk_id)
     left = loads.withColumns({"_id": F.col(load_id), "_type": F.col("charge_category")})
     right = crosswalk.withColumns({"_id": F.col(crosswalk_id), "_type": F.col("charger_type")})
-    if (dict(left.dtypes)["_id"] == "string") != (dict(right.dtypes)["_id"] == "string"):
-        raise TypeError(f"{load_id} and {crosswalk_id} must both be text or both be numbers")
 
     names = loads.columns
     for name in crosswalk.columns:
@@ -149,3 +184,9 @@ def join_crosswalk(
         names = [*names, name]
     right = right.toDF(*names[len(loads.columns) :], "_id", "_type")
     return lookup_join(left, right, ["_id", "_type"]).drop("_id", "_type")
+
+
+def _require_ids(loads: DataFrame, load_id: str, crosswalk: DataFrame, crosswalk_id: str) -> None:
+    require_columns(loads, [load_id, "charge_category"], "the load table")
+    require_columns(crosswalk, [crosswalk_id, "charger_type"], "the crosswalk")
+    require_comparable(loads, load_id, crosswalk, crosswalk_id)

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.operators.allocation import allocate, allocation_keys, join_crosswalk
+from loadloom.operators.allocation import aggregate_pairs, allocate, allocation_keys, join_crosswalk
 from loadloom.schemas import PLACE
 from loadloom.sources.deliveries import (
     FROM_FILE_HOURS,
     TO_FILE_HOURS,
     read_deliveries,
+    read_load_files,
     write_deliveries,
 )
 from loadloom.sources.storage import work_dir, write_table
@@ -25,20 +26,26 @@ def run_allocation(
     outputs_path: str,
     crosswalk_path: str,
     area_columns: str | Sequence[str],
+    load_id: str = "geoid",
+    crosswalk_id: str = "destination_bgrp",
 ) -> DataFrame:
     """Allocate the delivered files under ``inputs_path`` and write ``full_results.parquet``.
 
-    ``area_columns`` is a list or comma-separated text. No column is added silently: with
-    ``place_name`` alone, places of one name in different states merge. All inputs are checked
-    before an earlier result is replaced. Rows ascend by their keys, nulls last, across the files
-    taken in name order. Returns the written result, whose hours are named ``0`` to ``23``.
+    ``area_columns`` is a list or comma-separated text, of columns of the crosswalk or of the load
+    files. No column is added silently: with ``place_name`` alone, places of one name in different
+    states merge. All inputs are checked before an earlier result is replaced. Rows ascend by their
+    keys, nulls last, across the files taken in name order. Returns the written result, whose hours
+    are named ``0`` to ``23``.
     """
-    if isinstance(area_columns, str):
-        area_columns = [name.strip() for name in area_columns.split(",")]
-    loads = read_deliveries(spark, inputs_path)
-    allocation = allocate(loads, spark.read.parquet(crosswalk_path), area_columns)
-    ordered = allocation.orderBy(*map(F.asc_nulls_last, allocation_keys(area_columns)))
-    return write_table(ordered.withColumnsRenamed(TO_FILE_HOURS), f"{outputs_path}/{RESULT_NAME}")
+    areas = _listed(area_columns)
+    loads = read_deliveries(spark, inputs_path, load_id=load_id)
+    allocation = allocate(loads, spark.read.parquet(crosswalk_path), areas, load_id, crosswalk_id)
+    return write_allocation(allocation, areas, f"{outputs_path}/{RESULT_NAME}")
+
+
+def write_allocation(allocation: DataFrame, areas: Sequence[str], path: str) -> DataFrame:
+    """Write an allocation in the order of its keys, with the hours named as in the load files."""
+    return write_table(_ordered(allocation, areas).withColumnsRenamed(TO_FILE_HOURS), path)
 
 
 def publish_join(
@@ -56,6 +63,28 @@ def publish_join(
     return loads.sparkSession.table(table)
 
 
+def publish_files(
+    spark: SparkSession,
+    loads_path: str,
+    crosswalk_path: str,
+    load_id: str = "geoid",
+    crosswalk_id: str = "destination_bgrp",
+    table: str = "joined_table",
+) -> DataFrame:
+    """:func:`publish_join` for files. The table has all their columns, named as they are stored."""
+    loads = read_load_files(spark, loads_path, load_id).withColumnsRenamed(TO_FILE_HOURS)
+    return publish_join(loads, spark.read.parquet(crosswalk_path), load_id, crosswalk_id, table)
+
+
+def aggregate_published(
+    spark: SparkSession, table: str, area_columns: str | Sequence[str]
+) -> DataFrame:
+    """Allocate from a published join, by columns of either side. Rows ascend by their keys."""
+    areas = _listed(area_columns)
+    pairs = spark.table(table).withColumnsRenamed(FROM_FILE_HOURS)
+    return _ordered(aggregate_pairs(pairs, areas), areas)
+
+
 def allocate_load_to_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load and ports per place name, from delivered files to a sorted result."""
     return _allocate_from_files(spark, data_dir, "place_crosswalk", ["place_name"])
@@ -76,6 +105,14 @@ def publish_joined_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_join(*read_tables(spark, data_dir, "load_curves", "place_crosswalk"))
 
 
+def _listed(columns: str | Sequence[str]) -> list[str]:
+    return [name.strip() for name in columns.split(",")] if isinstance(columns, str) else [*columns]
+
+
+def _ordered(allocation: DataFrame, areas: Sequence[str]) -> DataFrame:
+    return allocation.orderBy(*(F.asc_nulls_last(f"`{key}`") for key in allocation_keys(areas)))
+
+
 def _allocate_from_files(
     spark: SparkSession, data_dir: str, crosswalk: str, areas: Sequence[str]
 ) -> DataFrame:

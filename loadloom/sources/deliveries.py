@@ -1,14 +1,18 @@
 """Delivered load files: ``<inputs>/block_group_load_curves/<folder>/*.parquet``.
 
-Files name their hours ``0`` to ``23``; inside the library they are ``h0`` to ``h23``.
+Files name their hours ``0`` to ``23``; inside the library they are ``h0`` to ``h23``. Columns
+beyond the required ones pass through, and are null for the files that lack them.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from loadloom.operators.joins import require_comparable
 from loadloom.schemas import HOURS, ddl
 from loadloom.sources.layouts import list_files, parquet_footers
 from loadloom.sources.storage import (
@@ -63,44 +67,38 @@ def write_deliveries(loads: DataFrame, inputs_path: str) -> list[str]:
 
 
 def scan_deliveries(
-    spark: SparkSession, inputs_path: str, folders: list[str] | None = None
+    spark: SparkSession, inputs_path: str, folders: list[str] | None = None, load_id: str = "geoid"
 ) -> DeliveryScan:
     """Read the files of ``folders`` (default: every delivery) as one table, by column name.
 
     One plain scan would fill a missing hour with nulls and so understate the load, and would fail
     where number types differ. Executors therefore check every footer first, and each distinct
-    layout gets a scan of its own.
+    layout gets a scan of its own. ``load_id`` must be text in all files or a number in all.
     """
     root = f"{inputs_path}/{LOADS_FOLDER}"
     for path in [root, *(f"{root}/{name}" for name in folders or [])]:
         if not matching_paths(spark, path):
             raise FileNotFoundError(path)
     wanted = f"{DELIVERY_PREFIX}*" if folders is None else _any_of(folders)
-    pattern = f"{literal_path(root)}/{wanted}/*.parquet"
-    files = materialize(_describe(spark, pattern))
-    kinds = files.selectExpr("layout", "direct", "size(missing_columns) = 0 AS complete")
-    kinds = kinds.distinct().collect()
-
-    def paths(layout: str) -> list[str]:
-        if len(kinds) == 1:
-            return [pattern]
-        alike = files.where(F.col("direct") & (F.col("layout") == layout))
-        return [literal_path(file.path) for file in alike.select("path").collect()]
-
-    scans = [_scan(spark, paths(kind.layout)) for kind in kinds if kind.direct and kind.complete]
-    nothing = empty_table(spark, ddl({**FILE_COLUMNS, "folder": "string"}))
-    return DeliveryScan(
-        files=files.where("direct").select("path", "folder", "missing_columns"),
-        loads=reduce(DataFrame.union, scans, nothing).withColumnsRenamed(FROM_FILE_HOURS),
-        has_rejects=any(kind.direct and not kind.complete for kind in kinds),
-    )
+    return _scan_files(spark, f"{literal_path(root)}/{wanted}/*.parquet", load_id, by_folder=True)
 
 
 def read_deliveries(
-    spark: SparkSession, inputs_path: str, folders: list[str] | None = None
+    spark: SparkSession, inputs_path: str, folders: list[str] | None = None, load_id: str = "geoid"
 ) -> DataFrame:
     """Like :func:`scan_deliveries`, but a single incomplete file is an error."""
-    scan = scan_deliveries(spark, inputs_path, folders)
+    return _all_or_none(scan_deliveries(spark, inputs_path, folders, load_id))
+
+
+def read_load_files(spark: SparkSession, pattern: str, load_id: str = "geoid") -> DataFrame:
+    """Like :func:`read_deliveries`, for any file, folder or pattern. No ``folder`` is added."""
+    scan = _scan_files(spark, pattern, load_id, by_folder=False)
+    if scan.files.isEmpty():
+        raise FileNotFoundError(pattern)
+    return _all_or_none(scan)
+
+
+def _all_or_none(scan: DeliveryScan) -> DataFrame:
     if scan.has_rejects:
         example = scan.rejected.orderBy("path").first()
         raise MissingColumnsError(
@@ -114,20 +112,76 @@ def _any_of(names: list[str]) -> str:
     return "{" + ",".join(literal_path(name).replace(",", "\\,") for name in names) + "}"
 
 
-def _describe(spark: SparkSession, pattern: str) -> DataFrame:
-    """The files under ``pattern``. A folder named ``*.parquet`` matches too, but not directly."""
-    required = ", ".join(f"'{name}'" for name in FILE_COLUMNS)
-    return parquet_footers(list_files(spark, pattern)).selectExpr(
+def _scan_files(spark: SparkSession, pattern: str, load_id: str, by_folder: bool) -> DeliveryScan:
+    required = {load_id if name == "geoid" else name: kind for name, kind in FILE_COLUMNS.items()}
+    # A folder named like a file matches a delivery's pattern too, but its files are not direct.
+    direct = f"split_part(path, '/', -3) = '{LOADS_FOLDER}'" if by_folder else "true"
+    files = parquet_footers(list_files(spark, pattern)).select(
         "path",
-        "split_part(path, '/', -2) AS folder",
-        f"split_part(path, '/', -3) = '{LOADS_FOLDER}' AS direct",
-        f"array_except(array({required}), transform(columns, c -> lower(c))) AS missing_columns",
-        "to_json(array_sort(filter(arrays_zip(columns, types),"
-        f" field -> lower(field.columns) IN ({required})))) AS layout",
+        F.expr("split_part(path, '/', -2) AS folder"),
+        F.expr(f"{direct} AS direct"),
+        F.array_except(
+            F.lit([name.lower() for name in required]), F.transform("columns", F.lower)
+        ).alias("missing_columns"),
+        F.expr("to_json(array_sort(arrays_zip(columns, types))) AS layout"),
     )
+    files = materialize(files)
+    kinds = files.selectExpr("layout", "direct", "size(missing_columns) = 0 AS complete")
+    kinds = sorted(kinds.distinct().collect())
+
+    paths = {kinds[0].layout: [pattern]} if len(kinds) == 1 else _paths_by_layout(files, by_folder)
+    scans = [
+        _scan(spark, paths[kind.layout], required, by_folder)
+        for kind in kinds
+        if kind.direct and kind.complete
+    ]
+    nothing = empty_table(spark, ddl({**required, "folder": "string"}))
+    return DeliveryScan(
+        files=files.where("direct").select("path", "folder", "missing_columns"),
+        loads=_union(scans or [nothing], load_id).withColumnsRenamed(FROM_FILE_HOURS),
+        has_rejects=any(kind.direct and not kind.complete for kind in kinds),
+    )
+
 
+def _paths_by_layout(files: DataFrame, by_folder: bool) -> dict[str, list[str]]:
+    """A delivery whose files agree is named by one pattern, so only mixed ones list their files."""
+    located = files.withColumn("parent", F.regexp_replace("path", "/[^/]*$", ""))
+    parents = located.groupBy("parent").agg(F.expr("min(layout) = max(layout) AS is_uniform"))
+    whole = F.col("is_uniform") & F.lit(by_folder and files.where("NOT direct").isEmpty())
+    named = located.where("direct").join(parents, "parent")
+    named = named.select("layout", "parent", F.when(~whole, F.col("path")))
+    paths = defaultdict(list)
+    for layout, parent, path in named.distinct().collect():
+        paths[layout].append(literal_path(path) if path else f"{literal_path(parent)}/*.parquet")
+    return paths
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
-    rows = spark.read.parquet(*paths).withColumn("folder", F.expr(folder))
-    return conform(rows, {**FILE_COLUMNS, "folder": "string"}, paths[0])
+
+def _scan(
+    spark: SparkSession, paths: list[str], required: dict[str, str], by_folder: bool
+) -> DataFrame:
+    rows = spark.read.parquet(*paths)
+    if by_folder:
+        folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
+        rows = rows.withColumn("folder", F.expr(folder))
+    load_id, *_ = required
+    stored = {name.lower(): (name, kind) for name, kind in rows.dtypes}
+    # A number has lost its leading zeros, so it must not pass for text.
+    columns = required | {load_id: stored[load_id.lower()][1]}
+    extras = dict(stored[name] for name in stored if name not in map(str.lower, required))
+    return conform(rows, columns | extras, paths[0])
+
+
+def _union(scans: list[DataFrame], load_id: str) -> DataFrame:
+    """Unite by name. An extra column on whose type the files disagree becomes text."""
+    kinds = defaultdict(set)
+    for scan in scans:
+        require_comparable(scans[0], load_id, scan, load_id)
+        for field in scan.schema:
+            is_number = isinstance(field.dataType, NumericType)
+            kinds[field.name.lower()].add("number" if is_number else field.dataType.simpleString())
+
+    def agreeing(scan: DataFrame) -> DataFrame:
+        disputed = [name for name in scan.columns if len(kinds[name.lower()]) > 1]
+        return scan.withColumns({name: F.col(f"`{name}`").cast("string") for name in disputed})
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(agreeing, scans))

@@ -1,9 +1,9 @@
 """ACS extracts, as Parquet or as per-state CSV files whose columns need not agree."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadloom.schemas import ESTIMATE_NAMES, TABLES, ddl
 from loadloom.sources.layouts import csv_headers, list_files
@@ -55,12 +55,11 @@ def read_csv_extracts(spark: SparkSession, root: str, columns: Sequence[str] = (
     files = list_files(
         spark, literal_path(root), recursiveFileLookup="true", pathGlobFilter="*.{csv,csv.gz}"
     )
-    by_header = defaultdict(list)
-    for file in csv_headers(files).collect():
-        by_header[ddl(dict.fromkeys(file.columns, "string"))].append(literal_path(file.path))
+    by_header = csv_headers(files).groupBy("columns").agg(F.collect_list("path"))
 
     table = empty_table(spark, ddl(dict.fromkeys(columns, "string")) or "struct<>")
-    for schema, paths in sorted(by_header.items()):
+    for header, found in sorted(by_header.collect()):
+        schema, paths = ddl(dict.fromkeys(header, "string")), sorted(map(literal_path, found))
         extract = spark.read.schema(schema).options(multiLine="true", **_CSV_DIALECT).csv(paths)
         table = table.unionByName(extract, allowMissingColumns=True)
     return table.selectExpr(*(f"nullif(`{name}`, '') AS `{name}`" for name in table.columns))

@@ -1,7 +1,9 @@
 """The allocation's arithmetic, its files, and keeping it current between runs."""
 
 import math
-from itertools import permutations
+import random
+from collections import defaultdict
+from itertools import permutations, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +12,12 @@ import pytest
 
 from loadloom.cli import main
 from loadloom.operators.allocation import allocate, utility_curves
-from loadloom.plans.allocation import publish_join, run_allocation
+from loadloom.plans.allocation import (
+    aggregate_published,
+    publish_files,
+    publish_join,
+    run_allocation,
+)
 from loadloom.plans.allocation_sql import ALLOCATE_LOAD_TO_PLACES, ALLOCATE_LOAD_TO_UTILITIES
 from loadloom.plans.demographics_sql import PREPARE_BLOCK_GROUP_DEMOGRAPHICS
 from loadloom.plans.incremental import StoredAllocation
@@ -21,9 +28,10 @@ from loadloom.plans.rollups import concentration
 from loadloom.plans.utility_polygons import prepare_utility_polygons
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from loadloom.sources import upserts
-from loadloom.sources.deliveries import read_deliveries
+from loadloom.sources.deliveries import read_deliveries, write_deliveries
 from loadloom.sources.tables import MissingColumnsError, read_tables
-from tests.support import frame, lookup, run_sql, table, values
+from loadloom.streaming.live_load import AllocationStream
+from tests.support import assert_same_rows, frame, lookup, run_sql, table, values
 
 
 def allocated(spark, loads: list[dict], crosswalk: list[dict], areas=("place_name",)):
@@ -32,9 +40,9 @@ def allocated(spark, loads: list[dict], crosswalk: list[dict], areas=("place_nam
     )
 
 
-def deliver(inputs: Path, file: str, geoids: str = "A", kw=1.0, without: str = "", step: int = 1):
+def deliver(inputs: Path, file: str, geoids="A", kw=1.0, without: str = "", step: int = 1, **extra):
     """Write a load file with one row of 1 port and ``kw`` per letter of ``geoids``."""
-    row = {"charge_category": "L1", "scenario": "base", "year": 2025, "ports": 1}
+    row = {"charge_category": "L1", "scenario": "base", "year": 2025, "ports": 1, **extra}
     row |= {str(hour): kw for hour in range(24) if str(hour) != without}
     rows = pa.Table.from_pylist([{"geoid": geoid, **row} for geoid in geoids])
     path = inputs / "block_group_load_curves" / file
@@ -78,6 +86,39 @@ def test_rounded_ports_do_not_depend_on_row_order(spark):
     assert values(allocated(spark, [{"ports": 100}], [{"weight": 0.07}]), "ports") == [(8,)]
 
 
+@pytest.mark.parametrize("fan_out", [16, 17])
+def test_ports_do_not_depend_on_rows_outside_their_group(spark, tmp_path, fan_out):
+    # As doubles, 0.2 + 0.2 * 14 is just above 3, while 0.2 * 15 is not.
+    loads = table(spark, "load_curves", {"ports": 1}, {"ports": 14})
+    unrelated = [{"destination_bgrp": "other"}] * fan_out
+    crosswalk = table(spark, "place_crosswalk", {"weight": 0.2}, *unrelated)
+    merged = StoredAllocation(f"{tmp_path}/stored", crosswalk, ["place_name"])
+    merged.merge(str(tmp_path), write_deliveries(loads, str(tmp_path)))
+    publish_join(loads, crosswalk, table="pairs")
+    results = [
+        allocate(loads, crosswalk, ["place_name"]),
+        merged.read(),
+        AllocationStream(f"{tmp_path}/stream", crosswalk, ["place_name"]).replay(loads),
+        aggregate_published(spark, "pairs", "place_name"),
+    ]
+    assert [values(result, "ports") for result in results] == [[(4,)]] * 4
+
+
+def test_condensed_rows_give_the_ports_of_single_rows(spark):
+    chance = random.Random(0)
+    loads = [{"year": n % 40, "ports": chance.choice([5, 10, 15, None])} for n in range(200)]
+    crosswalk = [
+        {"place_name": str(n % 12), "weight": chance.choice([0.1, 0.2, 0.6, 0.8, None])}
+        for n in range(40)
+    ]
+    products = defaultdict(list)
+    for load, row in product(loads, crosswalk):
+        if load["ports"] and row["weight"]:
+            products[row["place_name"], load["year"]].append(row["weight"] * load["ports"])
+    found = values(allocated(spark, loads, crosswalk).dropna(), "place_name", "year", "ports")
+    assert found == sorted((*key, math.ceil(math.fsum(terms))) for key, terms in products.items())
+
+
 def test_namesakes_merge_unless_the_state_is_asked_for(spark):
     crosswalk = [{"place_state": "IL"}, {"place_state": "MO"}]
     assert allocated(spark, [{}], crosswalk).count() == 1
@@ -112,7 +153,7 @@ def test_a_larger_crosswalk_is_hashed_by_partition(spark, odd_dir, capsys):
     shuffled.explain("formatted")
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "_salt" in plan
-    assert not any(word in plan for word in ("Broadcast", "Sort", "landed_at"))
+    assert not any(word in plan for word in ("BroadcastHashJoin Inner", "Sort", "landed_at"))
     assert values(shuffled) == values(allocate(*inputs, ["utility_name"]))
 
 
@@ -140,6 +181,50 @@ def test_files_to_files_sorted_with_nulls_last(spark, tmp_path, crosswalk_path):
     assert written.to_pydict() == {"place_name": ["B", "b", None], "23": [0.5, 2.0, 0.5]}
 
 
+def test_ids_must_all_be_text_or_all_be_numbers(spark, tmp_path, crosswalk_path, as_on_a_cluster):
+    numbered = str(tmp_path / "numbered.parquet")
+    row = {"destination_bgrp": 60010001001, "charger_type": "L1", "place_name": "b", "weight": 1.0}
+    pq.write_table(pa.Table.from_pylist([row]), numbered)
+    deliver(tmp_path / "text", "evolved_a/x.parquet", ["060010001001"])
+    for file in "wxyz":
+        deliver(tmp_path / "numbers", f"evolved_a/{file}.parquet", [60010001001] * 1000)
+
+    def run(inputs: str, crosswalk: str):
+        return run_allocation(spark, f"{tmp_path}/{inputs}", f"{tmp_path}/out", crosswalk, "place_name")
+
+    for inputs, crosswalk in (("text", numbered), ("numbers", crosswalk_path)):
+        with pytest.raises(TypeError, match="cannot join"):
+            run(inputs, crosswalk)
+    assert not (tmp_path / "out").exists()
+    assert values(run("numbers", numbered), "ports") == [(4000,)]
+    deliver(tmp_path / "text", "evolved_b/x.parquet", [60010001001])
+    with pytest.raises(TypeError):
+        run("text", crosswalk_path)
+
+
+def test_own_id_names_and_extra_load_columns(spark, tmp_path, crosswalk_path):
+    deliver(tmp_path, "evolved_a/x.parquet", "X", kw=4.0, zone="A", county="north")
+    deliver(tmp_path, "evolved_b/x.parquet", "Y", kw=8.0, zone="A", county=7)
+    deliver(tmp_path, "evolved_b/y.parquet", "Z", kw=12.0, zone="C")
+    renamed = f"{tmp_path}/renamed"
+    crosswalk = spark.read.parquet(crosswalk_path)
+    crosswalk.withColumnRenamed("destination_bgrp", "ref").write.parquet(renamed)
+    areas = ["county", "place_name", "geoid", "ref"]
+    expected = [("7", "b", "Y", "A", 2.0), ("north", "b", "X", "A", 1.0), (None, "B", "Z", "C", 3.0)]
+
+    written = run_allocation(spark, str(tmp_path), str(tmp_path), renamed, areas, "zone", "ref")
+    assert_same_rows(written.select(*areas, "0").collect(), expected)
+    files = f"{tmp_path}/block_group_load_curves/*/*.parquet"
+    joined = publish_files(spark, files, renamed, "zone", "ref", "pairs")
+    assert {"0", "zone", "weight", *areas} < set(joined.columns)
+    assert aggregate_published(spark, "pairs", areas).select(*areas, "h0").collect() == expected
+    with pytest.raises(MissingColumnsError, match="tract"):
+        aggregate_published(spark, "pairs", "county, tract")
+    for ids in (("tract", "ref"), ("zone", "tract")):
+        with pytest.raises(MissingColumnsError, match="tract"):
+            publish_files(spark, files, renamed, *ids)
+
+
 def test_reports_take_delivered_files_as_they_are(spark, tmp_path, crosswalk_path):
     deliver(tmp_path, "evolved_a/x.parquet", "AA", kw=2)
     loads = read_deliveries(spark, str(tmp_path))
