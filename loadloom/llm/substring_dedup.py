@@ -39,13 +39,13 @@ class _Passages(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, docs_per_anchor: int = 1024
+    docs: DataFrame, min_words: int = 13, passages_per_key: int = 1024
 ) -> DataFrame:
     """Remove each word in a run of ``min_words`` that a document with a smaller id also has.
 
     Returns a row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words,
     joined by one space) and ``removed`` (word ranges, end exclusive). Windows are judged on the
-    input, and the result is exact. ``docs_per_anchor`` only sets how finely common text is split.
+    input, and the result is exact. ``passages_per_key`` only sets how finely common text is split.
 
     A null or empty text has no words, and one under ``min_words`` loses none. Long texts are
     searched whole. Repeats within a document stay. Rows that share a ``doc_id`` are taken for
@@ -53,29 +53,30 @@ def remove_repeated_passages(
     ``doc_id`` is not compared. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs)
-    spans = repeated_spans(texts, min_words, docs_per_anchor)
+    spans = repeated_spans(texts, min_words, passages_per_key)
     marked = lookup_join(texts, spans, ["doc_id"], "left", few_per_key=True)
     schema = f"doc_id long, n_words long, n_removed long, text string, {_SPANS}"
     return map_chunks(marked, _cut_out, schema)
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 13, docs_per_anchor: int = 1024) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int = 13, passages_per_key: int = 1024) -> DataFrame:
     """The ``removed`` word ranges of each ``doc_id`` that has any, merged and in order.
 
-    An anchor of more than ``docs_per_anchor`` documents is dealt over several shards. Each of them
+    An anchor with more than ``passages_per_key`` passages is dealt over several shards. Each of them
     clears all but its first copy of a window, and those go on, alone, to ever fewer shards.
     """
-    if min_words < 1 or docs_per_anchor < 2:
-        raise ValueError("min_words must be at least 1, and docs_per_anchor at least 2")
+    if min_words < 1 or passages_per_key < 2:
+        raise ValueError("min_words must be at least 1, and passages_per_key at least 2")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     anchors = map_chunks(texts, partial(_list_anchors, width=min_words), _ANCHOR)
     anchors = stored(anchors, "anchors")
-    ways = F.ceil(F.col("count") / docs_per_anchor).cast("int").alias("ways")
-    shared = anchors.where("is_first").groupBy("anchor").count().where("count > 1")
-    shared = stored(shared.select("anchor", ways), "shared")
-    wanted = lookup_join(anchors.drop("is_first"), shared, ["anchor"], few_per_key=True)
+    ways = F.ceil(F.count("*") / passages_per_key).cast("int").alias("ways")
+    shared = anchors.groupBy("anchor").agg(F.count_if("is_first").alias("documents"), ways)
+    shared = stored(shared.where("documents > 1").drop("documents"), "shared")
+    join = partial(lookup_join, few_per_key=True, may_broadcast=False)
+    wanted = join(anchors.drop("is_first"), shared, ["anchor"])
     wanted = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("number", "ways")).alias("wanted"))
-    senders = lookup_join(texts, stored(wanted, "wanted"), ["doc_id"], few_per_key=True)
+    senders = join(texts, stored(wanted, "wanted"), ["doc_id"])
     waiting = map_chunks(senders, partial(_cut_passages, width=min_words), _PASSAGE)
 
     search = partial(_search_shard, width=min_words)
@@ -85,7 +86,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 13, docs_per_anchor: int =
         dealt = waiting.withColumn("shard", shard).drop("anchor")
         findings = stored(map_groups(dealt, "shard", search, _FINDING, size=_SHARD_BYTES), "matches")
         passes.append(findings.where("passage IS NULL").select("doc_id", "start", "end"))
-        fewer_ways = F.ceil(F.col("ways") / docs_per_anchor).cast("int")
+        fewer_ways = F.ceil(F.col("ways") / passages_per_key).cast("int")
         waiting = findings.where("passage IS NOT NULL").drop("end")
         waiting = waiting.withColumns({"anchor": F.xxhash64("passage"), "ways": fewer_ways})
 
