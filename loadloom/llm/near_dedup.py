@@ -154,7 +154,7 @@ def _confirmed_components(
     sets = stored(map_chunks(needed.distinct(), list_shingles, "doc_id long, set binary"), "shingles")
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = lookup_join(tiles.toDF("tile", "doc_id"), sets, ["doc_id"])
+        filled = lookup_join(tiles.toDF("tile", "doc_id"), sets, ["doc_id"], may_broadcast=False)
         compare = partial(_compare_sets, threshold=threshold)
         return stored(map_groups(filled, "tile", compare, "a long, b long", ["doc_id"]), "links")
 
