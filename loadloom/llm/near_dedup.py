@@ -114,13 +114,15 @@ def _candidate_groups(
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees)))
     frontier = sets.drop("digest", "rows").withColumn("node", roots)
     leaves = []
-    for _ in range(_DEPTH):
-        children = _branch(frontier, float(threshold))
+    for depth in range(_DEPTH):
+        children = _branch(frontier.drop("first"), float(threshold))
+        # The first level is a cheap map over all sets. Deeper ones are small, and are stored.
+        children = stored(children, "frontier") if depth else children
         sizes = children.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
         large = stored(sizes.where(F.col("n") > node_size).drop("n"), "nodes")
-        children = lookup_join(children.drop("first"), large, ["node"], "left", few_per_key=True)
+        children = lookup_join(children, large, ["node"], "left", few_per_key=True)
         leaves.append(children.where("first IS NULL").drop("tokens", "first"))
-        frontier = stored(children.where("first IS NOT NULL"), "frontier")
+        frontier = children.where("first IS NOT NULL")
         if large.isEmpty():
             break
 
