@@ -67,6 +67,7 @@ RULES = (
         "n_words >= 30 AND n_function_words < 0.02 * n_words",
     ),
     Rule("vocabulary", "n_distinct > 2.5 * sqrt(n_words)", "n_distinct < 1.5 * sqrt(n_words)"),
+    Rule("stutter", "n_stutters < 0.1 * n_words", "n_stutters > 0.3 * n_words"),
     Rule("repeated_lines", "n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
 )
@@ -157,6 +158,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct": F.size(F.array_distinct(words)),
+        "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
         "n_non_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
         "n_non_letters": F.regexp_count(text, F.lit(rf"[^a-z{SPACES}\p{{L}}\p{{M}}]")),
@@ -209,14 +211,16 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda sum_, n: sum_ + n)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _once(_once(F.sort_array(entries), repeated_starts), covered))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(firsts, lambda i: F.concat_ws(" ", F.slice(words, i, REPEAT_WINDOW)))
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, _once(windows, count)), F.lit(0))
+    # Most texts have no repeat at all, which their hashes prove without building a single window.
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start))))
+    may_repeat = F.when(F.size(words) > REPEAT_WINDOW, F.size(hashes) < F.size(starts))
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", *window(start)))
+    ranked = F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start")))
+    return F.when(may_repeat, _once(_once(ranked, repeated_starts), covered)).otherwise(0)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
