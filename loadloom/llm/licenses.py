@@ -39,10 +39,10 @@ _DECISIVE = _NEGATIONS | frozenset(
     "mit apache bsd isc mpl mozilla unlicense gnu gpl lgpl agpl lesser affero cc by nc nd sa "
     "rights reserved".split()
 )
-_LEVEL = 6
+# Below 0 zstandard leaves unmatched bytes as they are, so that only matches change the size.
+_LEVEL = -1
 _PADDING = b"." * 32
 _WINNERS = 6
-_LEAST_SAVING = 0.3
 _LEAST_CONTEXT = 12
 _NEGATION_REACH = 4
 
@@ -141,18 +141,19 @@ class _Scanner:
         found = list(_TERM.finditer(text))
         terms = _terms(term[0] for term in found)
         findings, taken = [], set()
-        for first, last in self.blocks(terms):
-            pending = [(first, last)]
-            while pending:
-                begin, stop = pending.pop()
-                if best := self.best_wording(terms[begin:stop]):
-                    start, end = begin + best.start, begin + best.end
-                    pending += [(begin, start), (end, stop)]
-                    lead_in = text[found[max(start - _NEGATION_REACH, 0)].start() : found[start].start()]
-                    if taken.isdisjoint(range(start, end)) and not _denies(lead_in):
-                        taken.update(range(start, end))
-                        span = {"start": found[start].start(), "end": found[end - 1].end()}
-                        findings.append(best._replace(**span))
+        pending = list(self.blocks(terms))[::-1]
+        while pending:
+            first, last = pending.pop()
+            if not (best := self.best_wording(terms[first:last])):
+                continue
+            start, end = first + best.start, first + best.end
+            # What lies on either side may state another license.
+            pending += [(end, last), (first, start)]
+            begin, stop = found[start].start(), found[end - 1].end()
+            lead_in = text[found[max(start - _NEGATION_REACH, 0)].start() : begin]
+            if taken.isdisjoint(range(start, end)) and not _denies(lead_in):
+                taken.update(range(start, end))
+                findings.append(best._replace(start=begin, end=stop))
         return sorted(findings, key=lambda finding: finding.start)
 
     def blocks(self, terms: list[str]) -> Iterator[tuple[int, int]]:
@@ -178,10 +179,10 @@ class _Scanner:
             (alone - len(wording.compressor.compress(content))) / wording.most_saved
             for wording in self.wordings
         ]
-        cutoff = max([_LEAST_SAVING, *sorted(savings, reverse=True)[_WINNERS - 1 : _WINNERS]])
+        cutoff = min(sorted(savings, reverse=True)[:_WINNERS], default=0)
         best, most_matched = None, 0
         for wording, saving in zip(self.wordings, savings):
-            if saving < cutoff:
+            if saving < cutoff or saving <= 0:
                 continue
             start, end, changes = wording.compare(block)
             changed = sum(max(map(len, change)) for change in changes)
