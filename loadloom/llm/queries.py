@@ -92,7 +92,7 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its record as read back from WARC files written to the shared folder."""
     path = work_dir(spark, "warc")
     write_warc(spark.read.parquet(table_path(data_dir, "pages")), path, min_revisit_bytes=1000)
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"]
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return read_warc(spark, path).select(*columns)
 
 
