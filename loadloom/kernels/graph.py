@@ -1,7 +1,5 @@
 """Graph steps over the links that one task holds."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,24 +31,3 @@ def merge_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes = numbered.dictionary
     roots = component_roots(*number.reshape(2, -1), len(nodes))
     yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
-
-
-def spread_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry each node's (steps, source) along the task's links, shortest and smallest first."""
-    neighbours, known = defaultdict(list), set()
-    for batch in batches:
-        for here, there in ("ab", "ba"):
-            names = [here, there, f"{here}_steps", f"{here}_source"]
-            for node, other, steps, source in zip(*(batch[name].to_pylist() for name in names)):
-                neighbours[node].append(other)
-                if steps is not None:
-                    known.add((steps, source, node))
-    queue, best = sorted(known), {}
-    while queue:
-        steps, source, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = {"node": node, "steps": steps, "source": source}
-            for other in neighbours[node]:
-                heapq.heappush(queue, (steps + 1, source, other))
-    if best:
-        yield pa.RecordBatch.from_pylist(list(best.values()))

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.operators.joins import lookup_join
+from loadloom.sources.storage import materialize
+
+_SIGNATURE_CHARS = 48
+
 
 def similar_names(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     """All pairs (``wanted``, ``known``, ``distance``) at most ``max_edits`` edits apart.
@@ -10,23 +15,22 @@ def similar_names(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFr
     Both inputs have one text column. Two such names become equal when each loses at most
     ``max_edits`` characters, so candidates come from an equi-join on those shortened forms.
     Unlike blocking on words or n-grams, that does not pair up all the names which merely end in
-    the same "ELECTRIC COOPERATIVE".
+    the same "ELECTRIC COOPERATIVE". The same holds for equally long beginnings of the two names, so
+    a very long name needs no more forms than one of 48 characters, and no pair is missed.
     """
-    return (
-        _shortened(wanted.toDF("wanted"), max_edits)
-        .join(_shortened(known.toDF("known"), max_edits).hint("merge"), "signature")
-        .select("wanted", "known")
-        .distinct()
-        .withColumn("distance", F.levenshtein("wanted", "known", max_edits))
-        .where("distance >= 0")
-    )
+    forms = _shortened(known.toDF("known"), max_edits), _shortened(wanted.toDF("wanted"), max_edits)
+    # Unless the pairs are stored, the distance is worked out again for every form that they share.
+    pairs = materialize(lookup_join(*forms, ["signature"]).select("wanted", "known").distinct())
+    measured = pairs.withColumn("distance", F.levenshtein("wanted", "known", max_edits))
+    return measured.where("distance >= 0")
 
 
 def _shortened(names: DataFrame, deletions: int) -> DataFrame:
     """Each name with the hash of every form that lacks up to ``deletions`` of its characters."""
     (name,) = names.columns
     cores = names.sparkSession.sparkContext.defaultParallelism
-    forms = names.distinct().repartition(cores).selectExpr(name, f"{name} AS form", "1 AS position")
+    beginning = f"left({name}, {_SIGNATURE_CHARS}) AS form"
+    forms = names.distinct().repartition(cores).selectExpr(name, beginning, "1 AS position")
     for _ in range(deletions):
         # Deleting from left to right visits each choice once; past the end nothing is deleted.
         forms = forms.selectExpr(

@@ -1,26 +1,28 @@
 """Connected components and nearest sources on graphs of any size and diameter.
 
-Both cut the links into ranges of bounded size. A task settles everything that its own links allow,
-and the tasks then exchange what they found, so a long chain takes a few passes and not one per
-link. Each pass ends in a stored table, which keeps plans short and survives lost executors.
+Both work in passes. Each pass ends in a stored table, which keeps plans short and survives lost
+executors.
 """
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.kernels.graph import merge_linked, spread_sources
+from loadloom.kernels.graph import merge_linked
 from loadloom.operators.joins import lookup_join
 from loadloom.session import rows_per_task
-from loadloom.sources.storage import materialize, work_table
+from loadloom.sources.storage import literal_path, materialize, work_dir, work_table, write_table
 
 _LARGEST_PAIRED_GROUP = 16
+_STEPS_PER_PASS = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links (``a``, ``b``) a ``component``, named by one of its nodes.
 
+    The links are cut into ranges of bounded size, and a task labels all that its own links connect.
     Nodes with the same label merge after every pass. Labels are picked by a fresh hash each time,
     which shrinks the graph by a constant factor whatever its form (Łącki et al., 2018).
     """
@@ -98,23 +100,26 @@ def partner_counts(members: DataFrame, node: str, shared: list[str]) -> DataFram
 def nearest_sources(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """The fewest ``steps`` to each ``node`` that a seed reaches, and the smallest such ``source``.
 
-    Links (``a``, ``b``) run both ways; ``seeds`` has ``node``, ``steps`` and ``source``.
+    Links (``a``, ``b``) run both ways; ``seeds`` has ``node``, ``steps`` and ``source``. A pass
+    starts from the nodes that the last one changed, goes a few steps, and stores only its changes.
     """
-    links = work_table(links.select("a", "b"), "links")
-    tasks = _tasks_for(links)
-    known = work_table(seeds.selectExpr("node", "bigint(steps) AS steps", "source"), "sources")
-    while True:
-        informed = links
-        for end in "ab":
-            at_end = known.toDF(end, f"{end}_steps", f"{end}_source")
-            informed = lookup_join(informed, at_end, [end], "left")
-        found = _in_ranges(informed, tasks).mapInArrow(spread_sources, known.schema)
-        best = (
-            found.union(known).groupBy("node").agg(F.min(F.struct("steps", "source")).alias("best"))
-        )
-        previous, known = known, work_table(best.select("node", "best.*"), "sources")
-        if tasks == 1 or known.subtract(previous).isEmpty():
-            return known
+    moves = "stack(4, a, b, 1, b, a, 1, a, a, 0, b, b, 0) AS (node, next, cost)"
+    moves = work_table(links.selectExpr(moves).distinct(), "links")
+    folder = work_dir(links.sparkSession, "sources")
+    changed = seeds.selectExpr("node", "struct(bigint(steps) AS steps, source) AS best")
+    for number in itertools.count():
+        changed = write_table(changed, f"{folder}/{number}")
+        known = links.sparkSession.read.schema(changed.schema).parquet(f"{literal_path(folder)}/*")
+        if changed.isEmpty():
+            return known.groupBy("node").agg(F.min("best").alias("best")).select("node", "best.*")
+        for _ in range(_STEPS_PER_PASS):
+            changed = (
+                moves.join(changed, "node")
+                .groupBy(F.col("next").alias("node"))
+                .agg(F.expr("min(struct(best.steps + cost AS steps, best.source)) AS best"))
+            )
+        no_better = F.expr("node = known_node AND best >= known_best")
+        changed = changed.join(known.toDF("known_node", "known_best"), no_better, "left_anti")
 
 
 def _tasks_for(links: DataFrame) -> int:

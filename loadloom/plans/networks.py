@@ -8,7 +8,7 @@ from loadloom.functions.curves import all_present, row_energy
 from loadloom.functions.sphere import great_circle_m
 from loadloom.operators.boundaries import NAD83, decode, ring_edges
 from loadloom.operators.graph import connected_components, links_through, partner_counts
-from loadloom.operators.joins import with_group_totals
+from loadloom.operators.joins import lookup_join, with_group_totals
 from loadloom.operators.spatial_join import EDGE
 from loadloom.schemas import CASE
 from loadloom.sources.boundaries import read_boundary_table
@@ -20,8 +20,8 @@ MIN_LINK_WEIGHT = 0.25
 
 def corners(block_groups: DataFrame) -> DataFrame:
     """The distinct vertices (``x``, ``y``) of each readable shape. Neighbours share some."""
-    distinct_points = f"inline(array_distinct({geometry.points('shape')}))"
-    return decode(block_groups, NAD83).selectExpr("geoid", distinct_points)
+    points = f"inline({geometry.points('shape')})"
+    return decode(block_groups, NAD83).selectExpr("geoid", points).distinct()
 
 
 def shared_borders(block_groups: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def shared_borders(block_groups: DataFrame) -> DataFrame:
     shapes = materialize(decode(block_groups, NAD83).select("geoid", "shape"))
     vertices = shapes.selectExpr("geoid", f"inline({geometry.points('shape')})")
     parts = ring_edges(shapes, "geoid").drop("top").union(vertices.select("*", "x", "y"))
-    parts = parts.distinct()
+    parts = materialize(parts.distinct())
+    sides = (parts.withColumnRenamed("geoid", f"geoid_{side}") for side in "ab")
     return (
-        parts.withColumnRenamed("geoid", "geoid_a")
-        .join(parts.withColumnRenamed("geoid", "geoid_b").hint("merge"), list(EDGE))
+        lookup_join(*sides, EDGE)
         .where("geoid_a < geoid_b")
         .groupBy("geoid_a", "geoid_b")
         .agg(

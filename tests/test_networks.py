@@ -1,6 +1,9 @@
 """Neighbours, regions, donors and name matches, against plain Python."""
 
+import math
+import random
 import statistics
+import time
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -9,6 +12,7 @@ import pytest
 from loadloom.plans import crosswalk_audits, crosswalk_repair, networks
 from loadloom.schemas import HOURS
 from tests import shapes
+from tests.shapes import box, wkb
 from tests.support import assert_same_rows, edit_distance, frame, stored, table, values
 
 
@@ -72,6 +76,30 @@ def test_hotspot_regions(spark, sample_dir, odd_dir, neighbours):
     assert_same_rows(regions.collect(), expected)
 
 
+def test_a_strip_with_shuffled_ids_and_one_very_long_outline(spark, as_on_a_cluster):
+    geoids = [f"{number:012d}" for number in random.Random(4).sample(range(10**6), 26)]
+    turns = [math.tau * step / 60_000 for step in [*range(60_000), 0]]
+    rings = [box(n, 0, n + 1, 1) for n in range(25)] + [[(math.cos(t), 5 + math.sin(t)) for t in turns]]
+    rows = [{"geoid": geoid, "geometry": wkb([[ring]])} for geoid, ring in zip(geoids, rings)]
+    block_groups = table(spark, "block_group_shapes", *rows)
+    start = time.monotonic()
+    assert networks.corners(block_groups).count() == 25 * 4 + 60_000
+    assert time.monotonic() - start < 30
+
+    crosswalk = table(spark, "utility_crosswalk", {"destination_bgrp": geoids[0]})
+    donors = crosswalk_repair.find_donors(crosswalk, block_groups)
+    expected = [(geoids[hops], hops, geoids[0], 1) for hops in range(1, 25)]
+    assert_same_rows(donors.collect(), [*expected, (geoids[25], None, None, 0)])
+
+    loads = [{"geoid": geoid, "kw": float(n != 10)} for n, geoid in enumerate(geoids)]
+    regions = networks.hot_regions(table(spark, "load_curves", *loads), block_groups)
+    assert values(regions, "geoid", "region_id", "region_size") == sorted(
+        (geoid, min(region), len(region))
+        for region in (geoids[:10], geoids[11:25], geoids[25:])
+        for geoid in region
+    )
+
+
 def test_donors(spark, odd_dir, neighbours):
     mapped = Counter(row["destination_bgrp"] for row in stored(odd_dir, "utility_crosswalk"))
     expected = []

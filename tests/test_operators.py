@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from functools import partial
 from itertools import accumulate, product
 
 import numpy as np
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.fuzzy import similar_names
 from loadloom.operators.graph import connected_components, nearest_sources, partner_counts
-from loadloom.operators.joins import lookup_join
+from loadloom.operators.joins import lookup_join, repeat_for_each
 from loadloom.operators.proximity import SiteTree
 from loadloom.operators.ranking import exact_median, running_totals
 from loadloom.operators.similarity import nearest_vectors
+from loadloom.session import BROADCAST_BYTES, settings
 from tests import shapes
 from tests.support import assert_same_rows, edit_distance, frame, lookup, values
 
@@ -37,6 +39,42 @@ def test_a_hot_key_is_dealt_out_without_changing_the_join(spark, how):
     assert largest_task_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("kind", ["smallint", "bigint", "double", "decimal(12, 2)"])
+def test_salting_matches_numbers_of_any_type_and_refuses_text(spark, kind):
+    facts = spark.range(0, 4000, 1, 8).selectExpr("7 AS key")
+    assert lookup_join(facts, spark.sql(f"SELECT CAST(7 AS {kind}) AS key"), ["key"]).count() == 4000
+    with pytest.raises(TypeError, match="cannot join"):
+        lookup_join(facts, spark.sql("SELECT '07' AS key"), ["key"])
+
+
+@pytest.mark.parametrize("limit", [0, 2**26])
+def test_rows_are_repeated_for_any_number_of_choices(spark, limit):
+    choices = spark.range(300_000).selectExpr("id DIV 2 AS choice")
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        repeated = repeat_for_each(spark.range(3), choices)
+    assert repeated.count() == repeated.distinct().count() == 450_000
+
+
+@pytest.mark.parametrize("search", [SiteTree.nearest, partial(SiteTree.sum_within, radius_m=9000)])
+def test_a_site_search_computes_each_level_once(spark, search):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    sites = spark.range(300).selectExpr("id AS n", "sin(id) AS site_lon", "cos(id) AS site_lat")
+    queries = spark.range(50).selectExpr("id / 50 AS lon", "0.9D AS lat")
+    tree, group = SiteTree(sites, [], ["n"]), f"search-{id(search)}"
+    spark.sparkContext.setJobGroup(group, "site search")
+    assert search(tree, queries.mapInArrow(counted, queries.schema)).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert seen.value == 50
+    joins = 2 * len(tree._levels)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= 10 * joins
+
+
 def test_running_totals_split_one_large_group(spark):
     rows = spark.range(3000).selectExpr("id < 5 AS key", "id % 2 AS tied", "id", "id % 7 AS n")
     result = running_totals(rows, ["key"], ["tied", "id"], ["n"])
@@ -57,11 +95,16 @@ def test_medians_are_exact(spark):
     assert medians == dict(enumerate(map(statistics.median, groups)))
 
 
-def test_similar_names_misses_no_pair(spark):
+@pytest.mark.parametrize("stem", ["", "RURAL ELECTRIC COOPERATIVE ASSOCIATION NO. 12"])
+def test_similar_names_misses_no_pair(spark, stem):
     chance = random.Random(7)
-    wanted, known = (
-        {"".join(chance.choices("ABÑ ", k=chance.randint(0, 7))) for _ in range(80)} for _ in "ab"
-    )
+
+    def name() -> str:
+        letters = "".join(chance.choices("ABÑ ", k=chance.randint(0, 7)))
+        cut = chance.randint(0, 2)
+        return letters[:cut] + stem + letters[cut:]
+
+    wanted, known = ({name() for _ in range(80)} for _ in "ab")
     found = similar_names(
         *(frame(spark, "name string", list(zip(names))) for names in (wanted, known)), 2
     )
@@ -69,6 +112,12 @@ def test_similar_names_misses_no_pair(spark):
     assert values(found) == sorted(pair for pair in pairs if pair[2] <= 2)
 
 
+def test_a_very_long_name_is_matched_like_any_other(spark):
+    junk = "".join(random.Random(0).choices("ABC", k=50_000))
+    names = (frame(spark, "name string", [(name,)]) for name in (f"X{junk}", f"{junk}Y"))
+    assert values(similar_names(*names, 2), "distance") == [(2,)]
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     nodes = random.Random(8).sample(range(10**6), 900)
     chain, hub, pairs = nodes[:500], nodes[500:800], list(zip(nodes[800::2], nodes[801::2]))
