@@ -26,7 +26,17 @@ _MODEL_BYTES = 16 * 2**20
 _EXCERPT_CHARS = 1000
 # Blocks are compressed apart, or a long text would soon be its own best dictionary.
 _BLOCK_BYTES = 4096
-_LEVEL = 4
+# This strategy leaves unmatched bytes as they are. With entropy coding, short matches can cost more
+# than none at all, and the wrong dictionary would win.
+_PARAMETERS = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "min_match": 5,
+    "hash_log": 17,
+    "window_log": 19,
+    "chain_log": 16,
+    "search_log": 1,
+}
 _NOT_LANGUAGE = bytes(b for b in range(128) if not (chr(b).isalpha() or chr(b).isspace()))
 
 
@@ -90,12 +100,12 @@ class _Classifier:
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:
-        return [
-            zstandard.ZstdCompressor(
-                _LEVEL, zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            )
-            for content in self.dictionaries.values()
-        ]
+        parameters, compressors = zstandard.ZstdCompressionParameters(**_PARAMETERS), []
+        for content in self.dictionaries.values():
+            raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+            raw.precompute_compress(compression_params=parameters)
+            compressors.append(zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters))
+        return compressors
 
     def __call__(self, chunk: pa.RecordBatch) -> dict:
         closest, scores, margins = zip(*map(self.classify, chunk["text"].to_pylist()))
