@@ -75,7 +75,12 @@ def exact_duplicates(docs: DataFrame, trie_bytes: int = 128 * 2**20) -> DataFram
     )
     followers = lookup_join(followers, answers.distinct(), ["head_id", "text_sha256"])
     return heads.unionByName(followers.drop("head_id")).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256", "fingerprint"
+        "doc_id",
+        "keep_id",
+        "group_size",
+        "doc_id <=> keep_id AS kept",
+        "text_sha256",
+        "fingerprint",
     )
 
 

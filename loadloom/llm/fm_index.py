@@ -56,7 +56,8 @@ class WaveletTree:
             ones = vector.rank(parent_start)
             lowest = int(child[0])
             shifts = np.zeros(child[-1] - lowest + 1, np.int32)
-            shifts[child - lowest] = places[opening] - np.where(child & 1, ones, parent_start - ones)
+            alike_before = np.where(child & 1, ones, parent_start - ones)
+            shifts[child - lowest] = places[opening] - alike_before
             self.levels.append((vector, skipped, lowest, shifts))
 
             moved = np.empty_like(codes)

@@ -104,7 +104,8 @@ class _Classifier:
         for content in self.dictionaries.values():
             raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             raw.precompute_compress(compression_params=parameters)
-            compressors.append(zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters))
+            compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
+            compressors.append(compressor)
         return compressors
 
     def __call__(self, chunk: pa.RecordBatch) -> dict:

@@ -47,7 +47,9 @@ _NOTICES = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+    ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "CC0-1.0": "CC0 1.0 Universal Public Domain Dedication",
 }

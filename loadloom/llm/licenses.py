@@ -89,7 +89,9 @@ class _Wording:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.license, self.terms = template.license, _terms(_TERM.findall(template.text))
         content = f" {' '.join(self.terms)} ".encode()
-        dictionary = zstandard.ZstdCompressionDict(content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary = zstandard.ZstdCompressionDict(
+            content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT
+        )
         self.compressor = zstandard.ZstdCompressor(_LEVEL, dictionary)
         own = _block_bytes(self.terms)
         self.most_saved = max(len(plain.compress(own)) - len(self.compressor.compress(own)), 1)

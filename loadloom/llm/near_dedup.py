@@ -85,7 +85,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The first row of each group of ``docs``, with all columns. A repeated row is returned once."""
+    """The first row of each group of ``docs``, with all its columns. A repeated row comes once."""
     return apply_decisions(docs, near_duplicates(docs, **options), F.bool_or("kept"))
 
 
@@ -118,7 +118,8 @@ def _candidate_groups(
         children = _branch(frontier.drop("first"), float(threshold))
         # The first level is a cheap map over all sets. Deeper ones are small, and are stored.
         children = stored(children, "frontier") if depth else children
-        sizes = children.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+        first = F.min("doc_id").alias("first")
+        sizes = children.groupBy("node").agg(F.count("*").alias("n"), first)
         large = stored(sizes.where(F.col("n") > node_size).drop("n"), "nodes")
         children = lookup_join(children, large, ["node"], "left", few_per_key=True)
         leaves.append(children.where("first IS NULL").drop("tokens", "first"))
@@ -133,7 +134,7 @@ def _candidate_groups(
 
 
 def _branch(frontier: DataFrame, threshold: float) -> DataFrame:
-    """A node picks 1 / threshold tokens on average, so a linked pair stays together in about one."""
+    """A node picks 1 / threshold tokens on average, so a linked pair shares about one child."""
     draw = F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20
     picks = F.sequence(F.lit(1), F.floor(1 / threshold + draw).cast("int"))
     position = F.pmod(F.xxhash64("node", "pick"), F.lit(shingles.TOKENS)).cast("int")
@@ -153,7 +154,8 @@ def _confirmed_components(
     """
     needed = lookup_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
     list_shingles = partial(_list_shingles, width=width)
-    sets = stored(map_chunks(needed.distinct(), list_shingles, "doc_id long, set binary"), "shingles")
+    sets = map_chunks(needed.distinct(), list_shingles, "doc_id long, set binary")
+    sets = stored(sets, "shingles")
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = lookup_join(tiles.toDF("tile", "doc_id"), sets, ["doc_id"], may_broadcast=False)

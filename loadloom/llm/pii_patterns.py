@@ -35,7 +35,7 @@ def digits_of(value: str) -> list[int]:
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """The leftmost matches of each kind that pass its check. One that fails is not tried shorter."""
+    """The leftmost matches of each kind that pass its check. One that fails is not retried."""
     has_digit = _DIGIT.search(text)
     return in_order(
         [

@@ -201,7 +201,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(*(F.get(ranked, place + step)["window"] for step in (-1, 1)))
+            neighbours = (F.get(ranked, place + step)["window"] for step in (-1, 1))
+            return entry["window"].isin(*neighbours)
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 

@@ -60,7 +60,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without the 13-word runs that an earlier document has."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir), min_words=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +119,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: str, label: str) -> Column:
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
     return F.array_join(parts, ",")

@@ -62,7 +62,7 @@ def remove_repeated_passages(
 def repeated_spans(docs: DataFrame, min_words: int = 13, passages_per_key: int = 1024) -> DataFrame:
     """The ``removed`` word ranges of each ``doc_id`` that has any, merged and in order.
 
-    An anchor with more than ``passages_per_key`` passages is dealt over several shards. Each of them
+    An anchor with over ``passages_per_key`` passages is dealt over several shards. Each of them
     clears all but its first copy of a window, and those go on, alone, to ever fewer shards.
     """
     if min_words < 1 or passages_per_key < 2:
@@ -84,7 +84,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 13, passages_per_key: int =
     while not passes or not waiting.isEmpty():
         shard = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "ways"))
         dealt = waiting.withColumn("shard", shard).drop("anchor")
-        findings = stored(map_groups(dealt, "shard", search, _FINDING, size=_SHARD_BYTES), "matches")
+        findings = map_groups(dealt, "shard", search, _FINDING, size=_SHARD_BYTES)
+        findings = stored(findings, "matches")
         passes.append(findings.where("passage IS NULL").select("doc_id", "start", "end"))
         fewer_ways = F.ceil(F.col("ways") / passages_per_key).cast("int")
         waiting = findings.where("passage IS NOT NULL").drop("end")

@@ -111,7 +111,7 @@ def write_warc(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A row per file: ``name``, ``records``, ``bytes``, ``sha256``, ``first_id`` and ``last_id``."""
+    """A row per file: ``name``, ``records``, ``bytes``, ``sha256``, ``first_id``, ``last_id``."""
     if not (markers := _commit_markers(spark, path)):
         raise FileNotFoundError(f"{path} holds no finished archive")
     return spark.read.schema(_FILE).parquet(literal_path(markers[0].removesuffix("/_SUCCESS")))

@@ -39,7 +39,8 @@ def split_words(texts: pa.Array) -> Words:
     values = pieces.flatten()
     is_word = pc.binary_length(values).to_numpy() > 0
     offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
-    return Words(values if is_word.all() else values.filter(is_word), offsets[:-1], np.diff(offsets))
+    values = values if is_word.all() else values.filter(is_word)
+    return Words(values, offsets[:-1], np.diff(offsets))
 
 
 def join_words(values: pa.Array, counts: np.ndarray) -> pa.Array:

@@ -72,7 +72,8 @@ def measures(text: str | None) -> tuple[int, int, int, int, int, bool]:
     lines = [line for line in (text or "").split("\n") if words(line)]
     own = windows(sequence, 5)
     counts = Counter(own)
-    repeated = len({at + i for at, window in enumerate(own) if counts[window] > 1 for i in range(5)})
+    starts = [at for at, window in enumerate(own) if counts[window] > 1]
+    repeated = len({at + i for at in starts for i in range(5)})
     return (
         len(sequence),
         sum(map(len, sequence)),

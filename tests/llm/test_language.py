@@ -32,7 +32,8 @@ def test_odd_rows_and_whole_texts(spark):
     examples = [(prose(n, 100), "latin") for n in range(30)] * 2
     examples += [(prose(n, 100).translate(TO_GREEK), "greek") for n in range(20)]
     examples += [(None, "nothing"), ("123", "digits"), ("words", None)]
-    dictionaries = fit_dictionaries(with_clashes(frame(spark, "text string, lang string", examples)))
+    labelled = with_clashes(frame(spark, "text string, lang string", examples))
+    dictionaries = fit_dictionaries(labelled)
     assert list(dictionaries) == ["latin", "greek"]
 
     mostly_greek = prose(50, 2000) + prose(51, 8000).translate(TO_GREEK)

@@ -33,7 +33,8 @@ def test_the_landing_comes_closest_in_words():
 
 
 def test_the_sample(spark, sample_dir):
-    rows, texts, taken = mixing_report(spark, sample_dir).collect(), sample_texts(sample_dir), Counter()
+    rows = mixing_report(spark, sample_dir).collect()
+    texts, taken = sample_texts(sample_dir), Counter()
     assert sorted((row.doc_id, row.size) for row in rows) == [
         (doc_id, len(brute_force.words(texts[doc_id]))) for doc_id in sorted(texts)
     ]
@@ -45,7 +46,7 @@ def test_the_sample(spark, sample_dir):
 
 def test_capped_sources_pass_their_excess_on(spark):
     sizes = {"B": 600, "a": 10, "é": 120, None: 270}
-    docs = sourced(spark, [(n, source, "w " * size) for n, (source, size) in enumerate(sizes.items())])
+    docs = sourced(spark, [(size, source, "w " * size) for source, size in sizes.items()])
     weights = cyclic_weights(docs)
     assert lookup(weights, "source", "weight") == {"B": 1, "a": 2, "é": 3, None: 1}
     targets = lookup(plan_mix(docs, weights), "source", "target")
@@ -60,7 +61,7 @@ def test_a_hot_source_is_balanced_in_blocks_and_reruns_agree(spark, as_on_a_clus
     plan = plan_mix(docs, weights, block_rows=24)
     totals = ["sum(taken) - target", "sum(copies) - count(*) * target / source_size"]
     plan.createOrReplaceTempView("plan")
-    errors = spark.sql(f"SELECT {', '.join(totals)} FROM plan GROUP BY source_size, target").collect()
+    errors = values(spark.sql(f"SELECT {', '.join(totals)} FROM plan GROUP BY source_size, target"))
     assert len(errors) == 2 and all(abs(words) <= 30 and abs(count) < 2 for words, count in errors)
     again = plan_mix(docs.repartition(5), weights, block_rows=24)
     assert by_id(again, "copies") == by_id(plan, "copies")
@@ -70,7 +71,8 @@ def test_odd_and_repeated_rows_are_taken_as_planned(spark):
     rows = [(doc_id, None, text) for doc_id, text in odd_texts().items()]
     rows += [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "unweighted", "x y")]
     docs = sourced(spark, [*rows, (3, "wordless", None)])
-    weights = frame(spark, "source string, weight double", [("a", 1.0), (None, 1.0), ("wordless", 1.0)])
+    weighted = [(source, 1.0) for source in ("a", None, "wordless")]
+    weights = frame(spark, "source string, weight double", weighted)
     mixed = mix_documents(docs, weights, share=3.0)
     assert mixed.columns == docs.columns
     assert Counter(values(mixed, "doc_id", "source", "text")) == Counter(rows[:-1] * 3)

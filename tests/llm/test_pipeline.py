@@ -23,10 +23,12 @@ def outputs(spark, docs, folder) -> list[list]:
 
 
 def test_every_decision_takes_effect(spark, sample_dir, tmp_path):
-    *stages, packed = outputs(spark, spark.read.parquet(f"{sample_dir}/documents.parquet"), tmp_path)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    *stages, packed = outputs(spark, docs, tmp_path)
     raw, good, unique, distinct, _ = ({row.doc_id: row.text for row in rows} for rows in stages)
     assert all(set(rows) <= set(stages[0]) for rows in stages)
-    assert 0.75 * len(raw) < len(good) and not any(brute_force.measures(t)[-1] for t in good.values())
+    assert len(good) > 0.75 * len(raw)
+    assert not any(brute_force.measures(text)[-1] for text in good.values())
     assert set(unique) == {group[0] for group in brute_force.exact_groups(good).values()}
     assert set(distinct) == {root for _, root in brute_force.near_groups(unique, 5, "0.8").values()}
     assert len(distinct) < len(unique) < len(good)

@@ -24,7 +24,7 @@ def test_the_wavelet_tree_counts_right_in_about_the_entropy():
     symbols = chance.integers(len(counts), size=300)
     places = np.stack([chance.integers(len(sequence), size=300), np.full(300, len(sequence))])
     expected = [
-        [(sequence < symbol).sum() + (sequence[:at] == symbol).sum() for symbol, at in zip(symbols, row)]
+        [(sequence < s).sum() + (sequence[:at] == s).sum() for s, at in zip(symbols, row)]
         for row in places
     ]
     assert tree.last_to_first(symbols, places).tolist() == expected
@@ -39,7 +39,8 @@ def test_matches_cover_exactly_the_windows_of_earlier_passages(passages, least):
     lengths, owners = np.array(list(map(len, passages))), np.arange(len(passages))
     index = FMIndex(words, lengths, owners)
     found = set()
-    for row, start, end in index.long_matches(index.starts, index.starts + lengths, owners, least).T:
+    matches = index.long_matches(index.starts, index.starts + lengths, owners, least)
+    for row, start, end in matches.T:
         start, end = start - index.starts[row], end - index.starts[row]
         assert any(passages[row][start:end] in earlier for earlier in passages[:row])
         found |= {(row, at) for at in range(start, end - least + 1)}

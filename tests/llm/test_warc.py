@@ -33,7 +33,8 @@ def test_odd_pages_come_back_as_they_were(spark, tmp_path):
     found = read_warc(spark, str(tmp_path / "a b")).collect()
     rows[-1] = (6, "a%20b%0D%0APage-ID:%207", "x" * 2000)
     expected = [(page_id, url, (html or "").encode()) for page_id, url, html in rows]
-    assert sorted(((r.page_id, r.url, r.payload) for r in found), key=str) == sorted(expected, key=str)
+    pages_read = [(row.page_id, row.url, row.payload) for row in found]
+    assert sorted(pages_read, key=str) == sorted(expected, key=str)
     for row in found:
         assert row.payload_digest == hashlib.sha1(row.payload).hexdigest()
         assert (row.record_type, row.payload_bytes) == ("response", len(row.payload))
