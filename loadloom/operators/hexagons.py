@@ -89,6 +89,14 @@ def hexagon_cover(boundaries: DataFrame, keys: Sequence[str], resolution: int =
     )
 
 
+def hexagon_at(points: DataFrame, keys: Sequence[str], resolution: int = 8) -> DataFrame:
+    """The ``cell`` that holds each point (``lon``, ``lat``)."""
+    faces = F.broadcast(points.sparkSession.createDataFrame(_face_frames(resolution)))
+    dots = points.selectExpr(*keys, "array(array(array(struct(lon AS x, lat AS y)))) AS shape")
+    on_faces = materialize(_in_lattice(_with_faces(dots).where("is_home"), faces, keys))
+    return _with_cell_ids(_at_first_vertex(on_faces), resolution).select(*keys, "cell")
+
+
 def _with_faces(boundaries: DataFrame) -> DataFrame:
     """Repeat each shape for the faces that it may reach; ``is_home`` marks its first vertex's."""
     centres = ", ".join(

@@ -2,13 +2,15 @@
 
 Union, repair and overlap removal are all this operator. Edges are cut where they meet, a ray from
 each piece finds the owner on either side, and the pieces between different owners are the borders.
-Only the last step gathers anything by owner, and then no more than that owner's finished outline.
+Only the last step gathers anything, and then no more than the one geometry that a row must hold.
 
 All points are snapped to a fine binary grid (snap rounding: Hobby, 1999). That makes every test
 exact and keeps rounded crossings from causing new ones, so the outlines are always valid.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
@@ -69,36 +71,23 @@ def owner_borders(claims: DataFrame, grid: float) -> DataFrame:
     return borders.select("layer", "piece.*", "left_owner", "right_owner")
 
 
-def fill_gaps(borders: DataFrame, grid: float) -> DataFrame:
-    """Give each enclosed patch without an owner to the neighbour with the longest border on it."""
-    borders = materialize(borders.withColumn("edge", F.monotonically_increasing_id()))
-    shores, walks = _shore_walks(borders.where("left_owner IS NULL OR right_owner IS NULL"))
+def fill_gaps(
+    borders: DataFrame, grid: float, mark: Callable[[Column], Column] = lambda owner: owner
+) -> DataFrame:
+    """Give each enclosed patch without an owner to the neighbour with the longest border on it.
 
-    # The shore of an island belongs to the innermost gap around it, if there is one.
-    gaps = walks.where("NOT is_island").selectExpr(
-        "layer", "walk AS region", "box", "box.min_x AS west", "slab_width"
-    )
-    gap_edges = lookup_join(
-        shores.withColumnRenamed("walk", "region"), gaps.select("region", "slab_width"), ["region"]
-    )
-    islands = walks.where("is_island").selectExpr("layer", "walk", "on_shore.*")
-    enclosed = (
-        Regions(gaps, in_slabs(gap_edges))
-        .cast_rays(islands, grid / 2, ["layer"])
-        .where("edges_below % 2 = 1")
-        .groupBy("walk")
-        .agg(F.expr("max_by(region, west) AS gap"))
-    )
-    gap_of_walk = materialize(gaps.selectExpr("region AS walk", "region AS gap").union(enclosed))
-
-    gap_shores = lookup_join(shores, gap_of_walk, ["walk"])
+    If ``mark`` turns that neighbour into another owner, the patch keeps a border of its own.
+    """
+    borders = materialize(borders.withColumn("edge", F.monotonically_increasing_id()))
+    shores = borders.where("left_owner IS NULL OR right_owner IS NULL")
+    shores = _with_faces(shores.withColumn("is_left", F.isnull("left_owner")), grid)
     heirs = (
-        gap_shores.groupBy("gap", F.coalesce("left_owner", "right_owner").alias("heir"))
+        shores.groupBy("face", F.coalesce("left_owner", "right_owner").alias("heir"))
         .agg(F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length"))
-        .groupBy("gap")
-        .agg(F.expr("min(struct(-length, heir)).heir AS heir"))
+        .groupBy("face")
+        .agg(mark(F.expr("min(struct(-length, heir)).heir")).alias("heir"))
     )
-    inherited = lookup_join(gap_shores.select("edge", "gap"), materialize(heirs), ["gap"])
+    inherited = lookup_join(shores.select("edge", "face"), heirs, ["face"])
     owners = {side: F.coalesce(side, "heir") for side in ("left_owner", "right_owner")}
     filled = borders.join(inherited, "edge", "left").withColumns(owners)
     return filled.where("left_owner IS DISTINCT FROM right_owner").select("layer", *EDGE, *owners)
@@ -106,14 +95,70 @@ def fill_gaps(borders: DataFrame, grid: float) -> DataFrame:
 
 def outlines(borders: DataFrame) -> DataFrame:
     """One valid ``shape`` per ``owner`` of any ground."""
-    sides = borders.selectExpr(
-        """stack(2, left_owner, x1, y1, x2, y2, right_owner, x2, y2, x1, y1)
-            AS (owner, x1, y1, x2, y2)"""
+    return _joined_up(_owned_sides(borders), ["owner"])
+
+
+def polygons(borders: DataFrame, grid: float) -> DataFrame:
+    """One row per polygon, with its ``owner`` and a valid ``shape``. No owner is gathered whole."""
+    return _joined_up(_owned_faces(borders, grid), ["owner", "face"]).drop("face")
+
+
+def owned_regions(borders: DataFrame, grid: float) -> Regions:
+    """Each polygon as a region with its ``owner``, made straight from the edges."""
+    edges = _owned_faces(borders, grid).selectExpr(
+        "face AS region", "owner", *EDGE, "IF(is_left, -1, 1) AS top"
     )
-    edges = F.sort_array(F.collect_list(F.struct(*EDGE)))
-    gathered = sides.where("owner IS NOT NULL").groupBy("owner").agg(edges.alias("edges"))
+    table = materialize(edges.groupBy("region", "owner").agg(*_extent()))
+    widths = table.select("region", "slab_width")
+    return Regions(table, in_slabs(lookup_join(edges.drop("owner"), widths, ["region"])))
+
+
+def _owned_sides(borders: DataFrame) -> DataFrame:
+    sides = "stack(2, left_owner, true, right_owner, false) AS (owner, is_left)"
+    return borders.selectExpr(*EDGE, sides).where("owner IS NOT NULL")
+
+
+def _owned_faces(borders: DataFrame, grid: float) -> DataFrame:
+    numbered = {"layer": F.col("owner"), "edge": F.monotonically_increasing_id()}
+    return _with_faces(materialize(_owned_sides(borders).withColumns(numbered)), grid)
+
+
+def _joined_up(sides: DataFrame, keys: list[str]) -> DataFrame:
+    backwards = "struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)"
+    edges = F.expr(f"sort_array(collect_list(IF(is_left, struct(x1, y1, x2, y2), {backwards})))")
     joined = geometry.batch_function(join_edges, geometry.SHAPE_TYPE)("edges")
-    return gathered.select("owner", joined.alias("shape"))
+    return sides.groupBy(*keys).agg(edges.alias("edges")).select(*keys, joined.alias("shape"))
+
+
+def _with_faces(shores: DataFrame, grid: float) -> DataFrame:
+    """Add the ``face``, the connected patch that each edge has on its left or, else, its right.
+
+    Edges that only face the endless ground outside are left out.
+    """
+    shores, walks = _shore_walks(shores)
+    # The shore of an island belongs to the innermost face around it, if there is one.
+    faces = walks.where("NOT is_island").selectExpr(
+        "layer", "walk AS region", "box", "box.min_x AS west", "slab_width"
+    )
+    outer_edges = lookup_join(
+        shores.withColumnRenamed("walk", "region"), faces.select("region", "slab_width"), ["region"]
+    )
+    islands = walks.where("is_island").selectExpr("layer", "walk", "on_shore.*")
+    enclosed = (
+        Regions(faces, in_slabs(outer_edges))
+        .cast_rays(islands, grid / 2, ["layer"])
+        .where("edges_below % 2 = 1")
+        .groupBy("walk")
+        .agg(F.expr("max_by(region, west) AS face"))
+    )
+    face_of_walk = faces.selectExpr("region AS walk", "region AS face").union(enclosed)
+    return lookup_join(shores, face_of_walk, ["walk"])
+
+
+def _extent() -> list[Column]:
+    """The ``box`` and ``slab_width`` of a group of edges."""
+    box = geometry.box("min(x1)", "min(least(y1, y2))", "max(x2)", "max(greatest(y1, y2))")
+    return [F.expr(f"{box} AS box"), F.expr(f"{SLAB_EDGES} * avg(x2 - x1) AS slab_width")]
 
 
 def _cut_at_meetings(edges: DataFrame, grid: float) -> DataFrame:
@@ -179,16 +224,16 @@ def _crossings(segments: DataFrame, grid: float) -> DataFrame:
 
 
 def _shore_walks(shores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chain the edges beside unowned ground into closed walks; return the edges and the walks.
+    """Chain the edges around some ground into closed walks; return the edges and the walks.
 
-    Around a vertex, unowned ground fills the wedge from an edge that has it on its left to the
+    Around a vertex, that ground fills the wedge from an edge that has it on its left to the
     next edge counter-clockwise. A walk is an island's if its westernmost wedge opens to the west.
     """
     spokes = shores.selectExpr(
         "layer",
         "edge AS a",
-        """stack(2, x1, y1, atan2(y2 - y1, x2 - x1), left_owner IS NULL,
-            x2, y2, atan2(y1 - y2, x1 - x2), right_owner IS NULL) AS (x, y, angle, opens_wedge)""",
+        """stack(2, x1, y1, atan2(y2 - y1, x2 - x1), is_left,
+            x2, y2, atan2(y1 - y2, x1 - x2), NOT is_left) AS (x, y, angle, opens_wedge)""",
     )
     around = Window.partitionBy("layer", "x", "y").orderBy("angle")
     following = F.lead("a").over(around)
@@ -199,11 +244,9 @@ def _shore_walks(shores: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = connected_components(wedges).toDF("edge", "walk")
     corners = wedges.selectExpr("a AS edge", "struct(x, y, NOT faces_west AS is_closed) AS corner")
     shores = materialize(shores.join(corners, "edge").join(members, "edge"))
-    box = geometry.box("min(x1)", "min(least(y1, y2))", "max(x2)", "max(greatest(y1, y2))")
     walks = shores.groupBy("layer", "walk").agg(
         F.expr("NOT min(corner).is_closed AS is_island"),
         F.expr(f"min(struct({', '.join(_MIDDLE)})) AS on_shore"),
-        F.expr(f"{box} AS box"),
-        F.expr(f"{SLAB_EDGES} * avg(x2 - x1) AS slab_width"),
+        *_extent(),
     )
     return shores, materialize(walks)

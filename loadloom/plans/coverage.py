@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
-from loadloom.functions.curves import all_present, energy_and_peak, totals
+from loadloom.functions.curves import energy_and_peak, totals
 from loadloom.operators.boundaries import (
     EQUAL_AREA,
     NAD83,
@@ -18,12 +18,13 @@ from loadloom.operators.boundaries import (
     usable_shapes,
     with_area,
 )
-from loadloom.operators.hexagons import hexagon_cover
+from loadloom.operators.hexagons import hexagon_at, hexagon_cover
 from loadloom.operators.joins import lookup_join, repeat_for_each, with_group_totals
+from loadloom.operators.overlay import SNAP_METRES, owned_regions
 from loadloom.operators.raster import covered_grid_points
 from loadloom.operators.spatial_join import Regions, common_areas
 from loadloom.plans.census_places import prepare_places, read_place_inputs
-from loadloom.plans.map_cleanup import exclusive_territories
+from loadloom.plans.map_cleanup import exclusive_borders
 from loadloom.plans.utility_polygons import prepare_utilities
 from loadloom.schemas import CASE, HOURS
 from loadloom.sources.boundaries import read_boundary_table
@@ -75,18 +76,21 @@ def utility_weights(
     """The share of each block group's area that each utility serves.
 
     Overlaps and enclosed gaps between territories are resolved first, so a block group's weights
-    never add up to more than 1 and its load cannot be counted twice.
+    never add up to more than 1 and its load cannot be counted twice. ``filled_weight`` is the part
+    of the weight that lies on such gaps, which the utility never claimed.
     """
     pairs = common_areas(
         _measured_regions(block_groups, NAD83, "geoid"),
-        _measured_regions(exclusive_territories(territories), WGS84, "name"),
+        owned_regions(exclusive_borders(territories, EQUAL_AREA), SNAP_METRES),
     )
-    return pairs.selectExpr(
-        "a.geoid AS destination_bgrp",
-        "b.name AS utility_name",
-        "overlap_m2",
-        "try_divide(overlap_m2, a.area_m2) AS weight",
-    ).where(F.col("weight") >= min_share)
+    weight = "try_divide(overlap_m2, a.area_m2)"
+    link = F.col("a.geoid").alias("destination_bgrp"), F.col("b.owner.name").alias("utility_name")
+    weights = pairs.groupBy(*link).agg(
+        F.sum("overlap_m2").alias("overlap_m2"),
+        F.expr(f"sum({weight}) AS weight"),
+        F.expr(f"greatest(sum(IF(b.owner.is_filled, {weight}, 0)), 0) AS filled_weight"),
+    )
+    return weights.where(F.col("weight") >= min_share)
 
 
 def write_crosswalk(weights: DataFrame, loads: DataFrame, outputs_path: str) -> DataFrame:
@@ -174,18 +178,20 @@ def hexagon_index(utility_polygons: DataFrame, places: DataFrame, resolution: in
 def hexagon_load(loads: DataFrame, block_groups: DataFrame, resolution: int = 8) -> DataFrame:
     """Daily energy and coincident peak per H3 cell, scenario and year.
 
-    Each block group's curve is shared equally among its cells. Load without a usable shape is
-    left out.
+    Each block group's curve is shared equally among the cells whose centres it covers. If it covers
+    none or has no usable shape, all goes to the cell of its inner point. No load is lost: that of
+    unknown geoids has a null ``cell``, and a null scenario or year is a group like any other.
     """
-    cells = hexagon_cover(usable_shapes(block_groups, NAD83), ["geoid"], resolution)
-    cells = with_group_totals(
-        cells.select("geoid", "cell").distinct(), ["geoid"], F.count("*").alias("cells")
-    )
-    curves = loads.where(all_present(CASE)).groupBy("geoid", *CASE).agg(*totals(HOURS))
+    covered = hexagon_cover(usable_shapes(block_groups, NAD83), ["geoid"], resolution)
+    covered = materialize(covered.where("centre_inside").select("geoid", "cell").distinct())
+    others = block_groups.select("geoid", "lon", "lat").join(covered, "geoid", "left_anti")
+    cells = covered.union(hexagon_at(others, ["geoid"], resolution))
+    cells = with_group_totals(cells, ["geoid"], F.count("*").alias("cells"))
+    curves = loads.groupBy("geoid", *CASE).agg(*totals(HOURS))
     return (
-        lookup_join(curves, cells, ["geoid"])
+        lookup_join(curves, cells, ["geoid"], "left")
         .groupBy("cell", *CASE)
-        .agg(*(F.expr(f"sum({hour} / cells) AS {hour}") for hour in HOURS))
+        .agg(*(F.expr(f"sum({hour} / coalesce(cells, 1)) AS {hour}") for hour in HOURS))
         .select("cell", *CASE, *energy_and_peak())
     )
 

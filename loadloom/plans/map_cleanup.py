@@ -17,7 +17,14 @@ from loadloom.operators.boundaries import (
     with_validity,
 )
 from loadloom.operators.joins import lookup_join
-from loadloom.operators.overlay import SNAP_DEGREES, SNAP_METRES, fill_gaps, outlines, owner_borders
+from loadloom.operators.overlay import (
+    SNAP_DEGREES,
+    SNAP_METRES,
+    fill_gaps,
+    outlines,
+    owner_borders,
+    polygons,
+)
 from loadloom.sources.boundaries import read_boundaries, read_boundary_table
 from loadloom.sources.storage import materialize, work_dir, write_table
 from loadloom.sources.tables import table_path
@@ -83,32 +90,43 @@ def write_repaired(territories: DataFrame, outputs_path: str) -> DataFrame:
     return repaired
 
 
-def exclusive_territories(territories: DataFrame, close_gaps: bool = True) -> DataFrame:
-    """One outline per utility, in WGS 84, such that no two overlap and none of them enclose a gap.
+def exclusive_borders(territories: DataFrame, epsg: int, close_gaps: bool = True) -> DataFrame:
+    """The border edges of a map in ``epsg`` on which every spot has at most one utility.
 
     Contested ground goes to the smallest feature that claims it, since a town's utility is usually
     drawn on top of the regional one around it; equal features go to the first name. Ground that
     nobody claims but that territories enclose goes to the neighbour with the longest border on it.
-    Invalid shapes take part as :func:`repair` reads them. A utility that loses all its ground stays
-    in the result with an empty outline. Neighbours share their border vertex for vertex.
+    An owner is a ``name`` and whether the ground ``is_filled`` in that way. Invalid shapes take
+    part as :func:`repair` reads them.
     """
     features = with_area(decode(territories.where("name IS NOT NULL"), WGS84))
-    features = materialize(features.where("shape IS NOT NULL").select("name", "area_m2", "shape"))
+    features = to_crs(features.where("shape IS NOT NULL"), epsg)
     # Of identical shapes only the winner matters; whole square metres let redrawn copies tie too.
     claims = features.groupBy("shape").agg(
         F.lit(0).alias("layer"),
-        F.min("name").alias("owner"),
+        F.expr("struct(min(name) AS name, false AS is_filled) AS owner"),
         F.expr("rint(abs(min(area_m2))) AS rank"),
     )
-    borders = owner_borders(claims, SNAP_DEGREES)
-    shapes = outlines(fill_gaps(borders, SNAP_DEGREES) if close_gaps else borders)
-    utilities = (
-        features.groupBy("name")
-        .agg(F.count("*").alias("features"), F.sum("area_m2").alias("claimed_m2"))
-        .join(shapes.withColumnRenamed("owner", "name").hint("merge"), "name", "left")
-        .withColumn("shape", F.coalesce("shape", F.array()))
-    )
-    return encode(with_area(declare_crs(utilities, WGS84, "shape")))
+    grid = SNAP_METRES if epsg == EQUAL_AREA else SNAP_DEGREES
+    borders = owner_borders(claims, grid)
+    if not close_gaps:
+        return borders
+    return fill_gaps(borders, grid, lambda owner: owner.withField("is_filled", F.lit(True)))
+
+
+def exclusive_territories(territories: DataFrame, close_gaps: bool = True) -> DataFrame:
+    """The map of :func:`exclusive_borders` in WGS 84, with one row per polygon.
+
+    A filled gap is a polygon of its own, so that unclaimed ground can be told from claimed. A
+    utility that loses all its ground stays in the result with one empty outline. Neighbours share
+    their border vertex for vertex.
+    """
+    shapes = polygons(exclusive_borders(territories, WGS84, close_gaps), SNAP_DEGREES)
+    shapes = materialize(shapes.select("owner.*", "shape"))
+    drawn = decode(territories.where("name IS NOT NULL"), WGS84).where("shape IS NOT NULL")
+    landless = drawn.select("name").subtract(shapes.select("name").distinct())
+    shapes = shapes.union(landless.select("name", F.lit(False), F.array()))
+    return encode(with_area(declare_crs(shapes, WGS84, "shape")))
 
 
 def simplify(territories: DataFrame, tolerance: float = SIMPLIFY_DEGREES) -> DataFrame:

@@ -177,5 +177,33 @@ def test_utility_weights_count_contested_ground_once(spark):
         table(spark, LAYERS[0], *groups),
         table(spark, LAYERS[2], *territories, {"name": "No shape"}),
     )
-    expected = [("a", "Region", 0.5), ("a", "Town", 0.25)]
+    expected = [("a", "Region", 0.5, 0.0), ("a", "Town", 0.25, 0.0)]
     assert_same_rows(weights.drop("overlap_m2").collect(), expected, 1e-3)
+
+
+def test_utility_weights_tell_how_much_lies_on_filled_ground(spark):
+    group = {"geoid": "a", "geometry": wkb(on_map([[box(0, 3, 4, 4)]]))}
+    ring = {"name": "Ring", "geometry": wkb(on_map([[box(0, 0, 9, 9), box(1, 1, 8, 8)]]))}
+    inputs = table(spark, LAYERS[0], group), table(spark, LAYERS[2], ring)
+    weights = coverage.utility_weights(*inputs)
+    assert_same_rows(weights.drop("overlap_m2").collect(), [("a", "Ring", 1.0, 0.75)], 1e-3)
+
+
+def test_utility_crosswalk_gives_claimed_ground_to_its_smallest_claimant(spark, sample_dir):
+    def projected(layer: str, key: str, wanted) -> list[tuple]:
+        drawn = [(row[key], parse(row["geometry"])) for row in stored(sample_dir, layer)]
+        drawn = [(name, shape) for name, shape in drawn if name and shape and wanted(shape)]
+        return [(name, shapes.moved(shape, shapes.project)) for name, shape in drawn]
+
+    groups = projected(LAYERS[0], "geoid", shapes.is_valid)
+    claims = projected(LAYERS[2], "name", bool)
+    claims.sort(key=lambda claim: (round(abs(shapes.area(claim[1]))), claim[0]))
+    layers, expected = claims + groups, Counter()
+    for cover, area in shapes.areas_by_cover([shape for _, shape in layers]).items():
+        for geoid, shape in (layers[n] for n in cover if min(cover) < len(claims) <= n):
+            expected[geoid, layers[min(cover)][0]] += area / shapes.area(shape)
+
+    rows = coverage.build_utility_crosswalk(spark, sample_dir).collect()
+    claimed = {row[:2]: row.weight - row.filled_weight for row in rows}
+    assert {link for link, weight in expected.items() if weight >= 0.001} <= claimed.keys()
+    assert claimed == pytest.approx({link: expected[link] for link in claimed}, abs=1e-6)

@@ -11,7 +11,7 @@ from loadloom.plans import census_places, coverage, utility_polygons
 from loadloom.schemas import HOURS
 from tests import shapes
 from tests.shapes import box, parse, wkb
-from tests.support import assert_same_rows, frame, lookup, stored, values
+from tests.support import assert_same_rows, frame, lookup, stored, table, values
 
 # Widely quoted H3 examples: longitude, latitude and the cell that holds the point.
 KNOWN_CELLS = [
@@ -72,12 +72,26 @@ def test_prepared_boundaries_are_indexed(spark, sample_dir):
 
 
 def test_load_on_hexagons_keeps_all_energy(spark, odd_dir):
-    drawn = {row["geoid"]: parse(row["geometry"]) for row in stored(odd_dir, "block_group_shapes")}
-    usable = {geoid for geoid, shape in drawn.items() if shape and shapes.is_valid(shape)}
+    known = {row["geoid"] for row in stored(odd_dir, "block_group_shapes")}
     expected = Counter()
     for row in stored(odd_dir, "load_curves"):
-        if row["geoid"] in usable and None not in (row["scenario"], row["year"]):
-            expected[row["scenario"], row["year"]] += sum(row[hour] or 0.0 for hour in HOURS)
+        kwh = sum(row[hour] or 0.0 for hour in HOURS)
+        expected[row["scenario"], row["year"], row["geoid"] in known] += kwh
     cells = coverage.allocate_load_to_hexagons(spark, odd_dir)
-    energies = cells.groupBy("scenario", "year").sum("energy_kwh").collect()
+    energies = cells.groupBy("scenario", "year", cells.cell.isNotNull()).sum("energy_kwh").collect()
     assert_same_rows(energies, [(*case, kwh) for case, kwh in expected.items()])
+
+
+def test_small_and_missing_shapes_share_the_cell_of_their_inner_point(spark):
+    lon, lat, cell = KNOWN_CELLS[1]
+    # The sliver reaches far into other cells, but covers no centre.
+    sliver = box(lon - 0.01, lat - 1e-9, lon + 0.01, lat + 1e-9)
+    drawings = [wkb([[sliver]]), wkb([[sliver[1:] + sliver[1:2]]]), None]
+    groups = [
+        {"geoid": geoid, "lon": lon, "lat": lat, "geometry": drawing}
+        for geoid, drawing in zip("abc", drawings)
+    ]
+    loads = [{"geoid": "a", "h1": 5.0}, {"geoid": "b", "h2": 4.0}, {"geoid": "c", "h2": 3.0}]
+    loads = table(spark, "load_curves", *loads, {"geoid": "unknown", "kw": 2.0})
+    result = coverage.hexagon_load(loads, table(spark, "block_group_shapes", *groups), 9)
+    assert values(result, "cell", "energy_kwh", "peak_kw") == [(None, 48, 2), (cell, 81, 8)]

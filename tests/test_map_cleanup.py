@@ -141,9 +141,9 @@ def test_resolved_map_gives_every_claimed_spot_to_its_smallest_claimant(spark, s
     claims = [(name, shape) for name, shape in claims if name is not None and shape is not None]
     claims.sort(key=lambda c: (round(abs(shapes.area(shapes.moved(c[1], shapes.project)))), c[0]))
     result = map_cleanup.resolve_territory_overlaps(spark, sample_dir).collect()
-    assert sorted(row.name for row in result) == sorted(dict(claims))
+    assert {row.name for row in result} == set(dict(claims))
     owners = [(row.name, parse(row.geometry)) for row in result]
-    assert all(shapes.is_valid(shape) for _, shape in owners)
+    assert all(len(shape) <= 1 and shapes.is_valid(shape) for _, shape in owners)
 
     layers, verdicts = claims + owners, Counter()
     for cover, area in shapes.areas_by_cover([shape for _, shape in layers]).items():
@@ -154,6 +154,24 @@ def test_resolved_map_gives_every_claimed_spot_to_its_smallest_claimant(spark, s
     assert all(len(polygon) == 1 for polygon in country)
 
 
+def test_the_resolved_map_has_a_row_per_polygon_and_shows_filled_ground(spark):
+    claims = [
+        ("Ring", [[box(0, 0, 9, 9), box(1, 1, 8, 8)], [box(20, 0, 21, 1)]]),
+        ("Isle", [[box(4, 4, 6, 6)]]),
+        ("Lost", [[box(4, 4, 6, 6)]]),
+    ]
+    rows = [{"name": name, "geometry": wkb(on_map(shape))} for name, shape in claims]
+    resolved = map_cleanup.exclusive_territories(table(spark, "service_territories", *rows))
+    found = [(*row[:2], 32**2 * shapes.area(parse(row.geometry))) for row in resolved.collect()]
+    assert sorted(found) == [
+        ("Isle", False, 4),
+        ("Lost", False, 0),
+        ("Ring", False, 1),
+        ("Ring", False, 81 - 49),
+        ("Ring", True, 49 - 4),
+    ]
+
+
 def test_simplified_territories(spark, odd_dir):
     drawn = {
         row["feature_id"]: parse(row["geometry"]) for row in stored(odd_dir, "service_territories")
