@@ -112,16 +112,16 @@ def ring_edges(boundaries: DataFrame, *keep: str) -> DataFrame:
     pairs = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))"
     edges = (
         rings.selectExpr(*keep, "ring", winding)
-        .selectExpr(*keep, "winding", f"inline({pairs}) AS (a, b)")
-        .where("a.x != b.x OR a.y != b.y")
-        .selectExpr("*", "a.x < b.x OR (a.x = b.x AND a.y < b.y) AS forward")
+        .selectExpr(*keep, "winding", f"inline({pairs}) AS (_a, _b)")
+        .where("_a.x != _b.x OR _a.y != _b.y")
+        .selectExpr("*", "_a.x < _b.x OR (_a.x = _b.x AND _a.y < _b.y) AS forward")
     )
     return edges.selectExpr(
         *keep,
-        "IF(forward, a.x, b.x) AS x1",
-        "IF(forward, a.y, b.y) AS y1",
-        "IF(forward, b.x, a.x) AS x2",
-        "IF(forward, b.y, a.y) AS y2",
+        "IF(forward, _a.x, _b.x) AS x1",
+        "IF(forward, _a.y, _b.y) AS y1",
+        "IF(forward, _b.x, _a.x) AS x2",
+        "IF(forward, _b.y, _a.y) AS y2",
         "IF(forward, -winding, winding) AS top",
     )
 
