@@ -21,7 +21,7 @@ from loadloom.operators.boundaries import (
 from loadloom.plans.census_places import checked_places, read_place_inputs
 from loadloom.plans.utility_polygons import checked_polygons
 from loadloom.sources.boundaries import read_boundaries, read_boundary_table
-from loadloom.sources.storage import work_dir, work_table, write_table
+from loadloom.sources.storage import work_dir, write_table
 from loadloom.sources.tables import table_path
 
 
@@ -73,6 +73,11 @@ def single_place_polygons(boundaries: DataFrame) -> DataFrame:
     )
 
 
+def write_place_polygons(boundaries: DataFrame, outputs_path: str) -> DataFrame:
+    """Write :func:`single_place_polygons` in place of an earlier export."""
+    return write_table(single_place_polygons(boundaries), f"{outputs_path}/place_polygons.parquet")
+
+
 def territory_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every service-territory feature in square metres, against the area threshold."""
     return feature_areas(read_boundary_table(spark, data_dir, "service_territories"))
@@ -112,5 +117,5 @@ def invalid_geometry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_place_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place boundaries written as single polygons in text, for tools that take no multipolygons."""
-    polygons = single_place_polygons(read_boundary_table(spark, data_dir, "place_boundaries"))
-    return work_table(polygons, "place-polygons")
+    boundaries = read_boundary_table(spark, data_dir, "place_boundaries")
+    return write_place_polygons(boundaries, work_dir(spark, "place-polygons"))

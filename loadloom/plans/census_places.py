@@ -1,5 +1,6 @@
 """Sizeable census places with their demographics and boundaries, and what falls out on the way."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from loadloom.operators.joins import with_group_totals
 from loadloom.schemas import CASE, MEASURES, PLACE
 from loadloom.sources.boundaries import read_boundaries, read_boundary_table
 from loadloom.sources.extracts import read_place_figures
+from loadloom.sources.geoparquet import write_geoparquet
 from loadloom.sources.states import read_states
 from loadloom.sources.storage import materialize, work_dir, write_table
 from loadloom.sources.tables import read_table, read_tables, table_path
@@ -91,10 +93,11 @@ def run_census_places(
     states_path: str | None = None,
     figures_format: str = "parquet",
     rules: PlaceRules = PlaceRules(),
+    write: Callable[[DataFrame, str], DataFrame] = write_table,
 ) -> DataFrame:
     """Write the prepared places and, beside them, the skipped states and the repeated names.
 
-    Returns the written places.
+    Returns the places, as ``write`` has written them.
     """
     figures = read_place_figures(spark, figures_path, figures_format)
     boundaries = read_boundaries(
@@ -105,7 +108,18 @@ def run_census_places(
     repeats = repeated_names(figures, states, rules.min_population)
     write_table(repeats, f"{outputs_path}/{REPEATS_NAME}")
     write_table(skipped, f"{outputs_path}/{SKIPPED_NAME}")
-    return write_table(places, f"{outputs_path}/{RESULT_NAME}")
+    return write(places, f"{outputs_path}/{RESULT_NAME}")
+
+
+def run_places_geoparquet(
+    spark: SparkSession, figures_path: str, boundaries_path: str, outputs_path: str, **options
+) -> DataFrame:
+    """Write the prepared places as GeoParquet, for map tools.
+
+    Takes the options of :func:`run_census_places`, and returns what the written files tell.
+    """
+    paths = figures_path, boundaries_path, outputs_path
+    return run_census_places(spark, *paths, write=write_geoparquet, **options)
 
 
 def repeated_names(
@@ -215,6 +229,19 @@ def prepare_census_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_places_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared places as read back from GeoParquet, each with its file's footer entry."""
+    published = run_places_geoparquet(
+        spark,
+        table_path(data_dir, "acs_places"),
+        table_path(data_dir, "place_boundaries"),
+        work_dir(spark, "census-places"),
+        states_path=table_path(data_dir, "state_codes"),
+    )
+    footer = ["primary_column", "encoding", "crs", "file_name", "geo_metadata"]
+    return published.select("geoid", "state", "name", "geometry", *footer)
+
+
 def duplicate_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a state has populous places of one name, which allocation by name would merge."""
     return repeated_names(*read_tables(spark, data_dir, "acs_places", "state_codes"))

@@ -55,6 +55,15 @@ def with_borrowed_rows(crosswalk: DataFrame, donors: DataFrame) -> DataFrame:
     return crosswalk.unionByName(borrowed)
 
 
+def write_extended_crosswalk(
+    crosswalk: DataFrame, block_groups: DataFrame, outputs_path: str
+) -> DataFrame:
+    """Write ``extended_crosswalk.parquet`` in place of an earlier one, and return the donors."""
+    donors = materialize(find_donors(crosswalk, block_groups))
+    write_table(with_borrowed_rows(crosswalk, donors), f"{outputs_path}/extended_crosswalk.parquet")
+    return donors
+
+
 def calibrate(
     crosswalk: DataFrame,
     figures: DataFrame,
@@ -103,9 +112,7 @@ def extend_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a crosswalk in which unmapped block groups borrow weights; return their donors."""
     crosswalk = read_table(spark, data_dir, "utility_crosswalk")
     block_groups = read_boundary_table(spark, data_dir, "block_group_shapes")
-    donors = materialize(find_donors(crosswalk, block_groups))
-    write_table(with_borrowed_rows(crosswalk, donors), work_dir(spark, "extended-crosswalk"))
-    return donors
+    return write_extended_crosswalk(crosswalk, block_groups, work_dir(spark, "extended-crosswalk"))
 
 
 def calibrate_utility_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,10 @@ def with_outcome(loads: DataFrame) -> DataFrame:
     return restored.withColumn("outcome", outcome)
 
 
-def split_clean_and_quarantine(loads: DataFrame, outputs_path: str) -> DataFrame:
+def write_validated(loads: DataFrame, outputs_path: str) -> DataFrame:
     """Write ``validated_loads``, with the parts ``verdict=clean`` and ``verdict=quarantine``.
 
-    Clean rows get their restored geoid; quarantined rows stay as delivered. Returns the rows,
-    block groups and energy per folder and outcome.
+    Clean rows get their restored geoid; quarantined rows stay as delivered. Returns all of them.
     """
     path = f"{outputs_path}/validated_loads"
     checked = with_outcome(loads)
@@ -48,7 +47,12 @@ def split_clean_and_quarantine(loads: DataFrame, outputs_path: str) -> DataFrame
     sorted_out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         path, partitionBy="verdict"
     )
-    written = loads.sparkSession.read.schema(sorted_out.schema).parquet(literal_path(path))
+    return loads.sparkSession.read.schema(sorted_out.schema).parquet(literal_path(path))
+
+
+def split_clean_and_quarantine(loads: DataFrame, outputs_path: str) -> DataFrame:
+    """Run :func:`write_validated`; return rows, block groups and energy per folder and outcome."""
+    written = write_validated(loads, outputs_path)
     return written.groupBy("folder", "outcome").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(restored_block_group_id("geoid")).alias("block_groups"),
@@ -134,6 +138,11 @@ def coverage_summaries(loads: DataFrame) -> DataFrame:
     )
 
 
+def write_coverage_summaries(loads: DataFrame, outputs_path: str) -> DataFrame:
+    """Write :func:`coverage_summaries` in place of earlier ones."""
+    return write_table(coverage_summaries(loads), f"{outputs_path}/coverage_summaries.parquet")
+
+
 def running_coverage(summaries: DataFrame) -> DataFrame:
     """Distinct block groups per folder and up to it, from :func:`coverage_summaries` alone."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy(*CASE).orderBy("folder"))
@@ -169,5 +178,5 @@ def peak_per_port_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_coverage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many block groups the deliveries have covered so far."""
-    summaries = coverage_summaries(read_table(spark, data_dir, "load_curves"))
-    return running_coverage(work_table(summaries, "coverage-summaries"))
+    loads = read_table(spark, data_dir, "load_curves")
+    return running_coverage(write_coverage_summaries(loads, work_dir(spark, "coverage-summaries")))

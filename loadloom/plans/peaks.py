@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.curves import as_curve, energy, peak_hour, share, total_curve, totals
 from loadloom.operators.allocation import utility_curves, weighted_loads
 from loadloom.schemas import HOURS, UTILITY_CASE
-from loadloom.sources.storage import work_table
+from loadloom.sources.storage import work_dir, write_table
 from loadloom.sources.tables import read_tables
 
 HOME_CATEGORIES = ("home_l1", "home_l2")
@@ -90,6 +90,11 @@ def hourly_rows(curves: DataFrame) -> DataFrame:
     )
 
 
+def write_hourly_rows(curves: DataFrame, outputs_path: str) -> DataFrame:
+    """Write :func:`hourly_rows` in place of an earlier table."""
+    return write_table(hourly_rows(curves), f"{outputs_path}/hourly_load.parquet")
+
+
 def heaviest_window_and_ramp(curves: DataFrame, window_hours: int = 4) -> DataFrame:
     """The heaviest stretch of consecutive hours and the steepest hourly rise; days wrap round."""
     stretch = " + ".join(f"curve[(hour + {step}) % 24]" for step in range(window_hours))
@@ -166,7 +171,7 @@ def load_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utility curves, stored as a long table for dashboards and grid tools."""
     curves = utility_curves(*read_utility_loads(spark, data_dir))
-    return work_table(hourly_rows(curves), "hourly-load")
+    return write_hourly_rows(curves, work_dir(spark, "hourly-load"))
 
 
 def peak_window_and_ramp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,13 +58,19 @@ def run_utility_polygons(
     """Write the prepared polygons as WKT and, beside them, the skipped utilities.
 
     The second spelling of the name (``name_alt``, or ``Name`` next to ``NAME``) is dropped; other
-    columns pass through. Returns the written polygons.
+    columns pass through, whatever they are called, but ``is_valid`` and ``boundary_wkt`` are made
+    anew. Returns the written polygons.
     """
     territories = read_boundaries(spark, territories_path, WGS84, ["name", "state"])
-    polygons, skipped = prepare_utilities(territories.drop("name_alt"), min_area_m2)
+    territories = territories.drop("name_alt", "is_valid", "boundary_wkt")
+    territories = territories.withColumn("state", F.coalesce("state", F.lit(UNKNOWN_STATE)))
+    attributes = F.struct(*(f"`{name}`" for name in territories.columns if name != "geometry"))
+    polygons, skipped = prepare_utilities(
+        territories.select("name", "geometry", attributes.alias("attributes")), min_area_m2
+    )
     write_table(skipped, f"{outputs_path}/{SKIPPED_NAME}")
-    rows = polygons.withColumn("boundary_wkt", F.expr(geometry.wkt("shape")))
-    rows = rows.drop("shape", "polygon_no").fillna({"state": UNKNOWN_STATE})
+    wkt = f"{geometry.wkt('shape')} AS boundary_wkt"
+    rows = polygons.selectExpr("attributes.*", "is_valid", wkt)
     return write_table(rows, f"{outputs_path}/{RESULT_NAME}")
 
 

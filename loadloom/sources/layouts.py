@@ -24,8 +24,8 @@ def list_files(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
 
 
 def parquet_footers(files: DataFrame) -> DataFrame:
-    """Add each file's ``columns``, their ``types``, and the ``crs`` that GeoParquet declares."""
-    schema = "path string, columns array<string>, types array<string>, crs string"
+    """Add each file's ``columns``, their ``types``, and GeoParquet's entry ``geo`` and ``crs``."""
+    schema = "path string, columns array<string>, types array<string>, geo string, crs string"
     return files.mapInArrow(_read_footers, schema)
 
 
@@ -39,12 +39,14 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         located = map(locate, batch["path"].to_pylist())
         schemas = [pq.read_schema(path, filesystem=storage) for storage, path in located]
+        entries = [(schema.metadata or {}).get(b"geo") for schema in schemas]
         yield pa.record_batch(
             {
                 "path": batch["path"],
                 "columns": pa.array([schema.names for schema in schemas], texts),
                 "types": pa.array([list(map(str, schema.types)) for schema in schemas], texts),
-                "crs": pa.array([_declared_crs(schema) for schema in schemas], pa.string()),
+                "geo": pa.array(entries, pa.string()),
+                "crs": pa.array(map(_declared_crs, entries), pa.string()),
             }
         )
 
@@ -58,8 +60,8 @@ def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("columns", pa.array(headers, pa.list_(pa.string())))
 
 
-def _declared_crs(schema: pa.Schema) -> str | None:
-    geo = json.loads((schema.metadata or {}).get(b"geo", "{}"))
+def _declared_crs(entry: bytes | None) -> str | None:
+    geo = json.loads(entry or "{}")
     crs = geo.get("columns", {}).get(geo.get("primary_column", "geometry"), {}).get("crs")
     if not isinstance(crs, dict):
         return crs
