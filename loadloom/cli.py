@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.plans.allocation import run_allocation
-from loadloom.plans.census_places import run_census_places
+from loadloom.plans.census_places import run_census_places, run_places_geoparquet
 from loadloom.plans.demographics import run_block_group_demographics
 from loadloom.plans.refresh import RefreshInputs, run_refresh
+from loadloom.plans.restatement import run_restatement
 from loadloom.plans.utility_polygons import run_utility_polygons
 from loadloom.session import build_session
 
@@ -25,7 +26,11 @@ _OPTIONS = {
 _OPTIONAL = {
     "states-path": "a state list to use instead of the 50 states and DC",
     "figures-format": "parquet (the default) or csv",
+    "load-id": "the block-group column of the load files (default: geoid)",
+    "crosswalk-id": "the block-group column of the crosswalk (default: destination_bgrp)",
 }
+_ALLOCATION_OPTIONS = ["inputs-path", "crosswalk-path", "area-columns", "load-id", "crosswalk-id"]
+_PLACE_OPTIONS = ["figures-path", "boundaries-path", "states-path", "figures-format"]
 
 
 def _refresh(spark: SparkSession, inputs_path: str, data_dir: str, outputs_path: str) -> DataFrame:
@@ -34,11 +39,13 @@ def _refresh(spark: SparkSession, inputs_path: str, data_dir: str, outputs_path:
 
 
 _JOBS = {
-    "allocate": (run_allocation, ["inputs-path", "crosswalk-path", "area-columns"]),
+    "allocate": (run_allocation, _ALLOCATION_OPTIONS),
     "utility-polygons": (run_utility_polygons, ["territories-path"]),
-    "census-places": (run_census_places, ["figures-path", "boundaries-path", *_OPTIONAL]),
+    "census-places": (run_census_places, _PLACE_OPTIONS),
+    "places-geoparquet": (run_places_geoparquet, _PLACE_OPTIONS),
     "block-groups": (run_block_group_demographics, ["figures-path", "states-path"]),
     "refresh": (_refresh, ["inputs-path", "data-dir"]),
+    "restate": (run_restatement, ["data-dir"]),
 }
 
 
