@@ -190,7 +190,8 @@ def test_ids_must_all_be_text_or_all_be_numbers(spark, tmp_path, crosswalk_path,
         deliver(tmp_path / "numbers", f"evolved_a/{file}.parquet", [60010001001] * 1000)
 
     def run(inputs: str, crosswalk: str):
-        return run_allocation(spark, f"{tmp_path}/{inputs}", f"{tmp_path}/out", crosswalk, "place_name")
+        paths = f"{tmp_path}/{inputs}", f"{tmp_path}/out", crosswalk
+        return run_allocation(spark, *paths, "place_name")
 
     for inputs, crosswalk in (("text", numbered), ("numbers", crosswalk_path)):
         with pytest.raises(TypeError, match="cannot join"):
@@ -210,7 +211,7 @@ def test_own_id_names_and_extra_load_columns(spark, tmp_path, crosswalk_path):
     crosswalk = spark.read.parquet(crosswalk_path)
     crosswalk.withColumnRenamed("destination_bgrp", "ref").write.parquet(renamed)
     areas = ["county", "place_name", "geoid", "ref"]
-    expected = [("7", "b", "Y", "A", 2.0), ("north", "b", "X", "A", 1.0), (None, "B", "Z", "C", 3.0)]
+    expected = [("7", "b", "Y", "A", 2), ("north", "b", "X", "A", 1), (None, "B", "Z", "C", 3)]
 
     written = run_allocation(spark, str(tmp_path), str(tmp_path), renamed, areas, "zone", "ref")
     assert_same_rows(written.select(*areas, "0").collect(), expected)

@@ -79,7 +79,8 @@ def test_hotspot_regions(spark, sample_dir, odd_dir, neighbours):
 def test_a_strip_with_shuffled_ids_and_one_very_long_outline(spark, as_on_a_cluster):
     geoids = [f"{number:012d}" for number in random.Random(4).sample(range(10**6), 26)]
     turns = [math.tau * step / 60_000 for step in [*range(60_000), 0]]
-    rings = [box(n, 0, n + 1, 1) for n in range(25)] + [[(math.cos(t), 5 + math.sin(t)) for t in turns]]
+    circle = [(math.cos(turn), 5 + math.sin(turn)) for turn in turns]
+    rings = [*(box(n, 0, n + 1, 1) for n in range(25)), circle]
     rows = [{"geoid": geoid, "geometry": wkb([[ring]])} for geoid, ring in zip(geoids, rings)]
     block_groups = table(spark, "block_group_shapes", *rows)
     start = time.monotonic()

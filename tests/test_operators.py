@@ -42,7 +42,8 @@ def test_a_hot_key_is_dealt_out_without_changing_the_join(spark, how):
 @pytest.mark.parametrize("kind", ["smallint", "bigint", "double", "decimal(12, 2)"])
 def test_salting_matches_numbers_of_any_type_and_refuses_text(spark, kind):
     facts = spark.range(0, 4000, 1, 8).selectExpr("7 AS key")
-    assert lookup_join(facts, spark.sql(f"SELECT CAST(7 AS {kind}) AS key"), ["key"]).count() == 4000
+    number = spark.sql(f"SELECT CAST(7 AS {kind}) AS key")
+    assert lookup_join(facts, number, ["key"]).count() == 4000
     with pytest.raises(TypeError, match="cannot join"):
         lookup_join(facts, spark.sql("SELECT '07' AS key"), ["key"])
 
