@@ -24,6 +24,20 @@ def fingerprint(columns: Sequence[str] = ("text",)) -> Column:
     return F.xxhash64(*values).alias("fingerprint")
 
 
+def uniform(*values: Column | str) -> Column:
+    """A number from 0 to 1 that looks random, but depends on ``values`` alone."""
+    return F.pmod(F.xxhash64(*values), F.lit(2**53)) / 2**53
+
+
+def sample_of(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows: those with the lowest :func:`uniform` ``draw``.
+
+    Rows are thinned out first, or every task would send ``size`` rows to the one that picks.
+    """
+    likely = rows.where(F.col("draw") * rows.count() < 2 * size)
+    return likely.distinct().orderBy("draw").limit(size)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the shuffles behind it."""
     with settings(rows.sparkSession, _RELEASE_SHUFFLES):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import map_chunks
-from loadloom.llm.documents import texts_of
+from loadloom.llm.documents import texts_of, uniform
 from loadloom.sources.tables import conform
 
 UNDETERMINED = "und"
@@ -60,7 +60,7 @@ def fit_dictionaries(labelled: DataFrame, dictionary_bytes: int = 256 * 2**10) -
     wanted = 2 * math.ceil(size / _EXCERPT_CHARS)
     texts = F.create_map(*(F.lit(part) for pair in counts.items() for part in pair))[F.col("lang")]
     # About the rank that the text would have among those of its language, sorted by hash.
-    rank = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53 * texts
+    rank = uniform("text") * texts
     sample = (
         examples.select(rank.alias("rank"), "lang", F.left("text", F.lit(_EXCERPT_CHARS)))
         .where(F.col("rank") < wanted)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loadloom.llm import shingles
 from loadloom.llm.batches import map_chunks, map_groups, run_bounds
-from loadloom.llm.documents import apply_decisions, fingerprint, stored, texts_of
+from loadloom.llm.documents import apply_decisions, fingerprint, stored, texts_of, uniform
 from loadloom.operators.graph import connected_components
 from loadloom.operators.joins import lookup_join
 
@@ -135,8 +135,7 @@ def _candidate_groups(
 
 def _branch(frontier: DataFrame, threshold: float) -> DataFrame:
     """A node picks 1 / threshold tokens on average, so a linked pair shares about one child."""
-    draw = F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20
-    picks = F.sequence(F.lit(1), F.floor(1 / threshold + draw).cast("int"))
+    picks = F.sequence(F.lit(1), F.floor(1 / threshold + uniform("node")).cast("int"))
     position = F.pmod(F.xxhash64("node", "pick"), F.lit(shingles.TOKENS)).cast("int")
     token = F.substring("tokens", position * shingles.TOKEN_BYTES + 1, shingles.TOKEN_BYTES)
     picked = frontier.withColumn("pick", F.explode(picks))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import map_chunks
-from loadloom.llm.documents import texts_of
+from loadloom.llm.documents import sample_of, texts_of, uniform
 from loadloom.llm.pii_examples import SPANS, labelled_examples
 from loadloom.llm.pii_patterns import KINDS, Span, digits_of, in_order, pattern_spans
 from loadloom.llm.tagger import MARGIN, Tagger, symbols_of, train
@@ -39,12 +39,12 @@ def train_tagger(
     """
     rows = conform(labelled, {"text": "string", "spans": SPANS}, "labelled texts").dropna()
     sample = rows.select(
-        F.xxhash64(F.lit(seed), "text", "spans").alias("draw"),
+        uniform(F.lit(seed), "text", "spans").alias("draw"),
         F.left("text", F.lit(sample_chars)),
         F.filter("spans", lambda span: span["start"].between(0, sample_chars) & (span["end"] > 0)),
     )
     symbols, tags = [np.empty(0, np.uint8)], [np.empty(0, np.uint8)]
-    for _, text, spans in sample.orderBy("draw").take(sample_size):
+    for _, text, spans in sample_of(sample.toDF("draw", "text", "spans"), sample_size).collect():
         tagged = np.zeros(len(text), np.uint8)
         for kind, start, end in spans:
             if kind in KINDS:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import map_chunks
-from loadloom.llm.documents import texts_of
+from loadloom.llm.documents import sample_of, stored, texts_of, uniform
 from loadloom.llm.pii_patterns import Span, in_order, pattern_spans
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -50,7 +50,7 @@ def labelled_examples(docs: DataFrame, sample_size: int = 2000, seed: int = 0) -
     A smaller corpus is used several times over, so that there is always as much to learn from.
     """
     excerpts = texts_of(docs).select(
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        uniform(F.lit(seed), "doc_id", "text").alias("draw"),
         F.left("text", F.lit(_EXCERPT_CHARS)).alias("text"),
     )
 
@@ -59,9 +59,9 @@ def labelled_examples(docs: DataFrame, sample_size: int = 2000, seed: int = 0) -
         examples = [_example(texts[turn % len(texts)], chance) for turn in range(sample_size)]
         return dict(zip(("text", "spans"), zip(*examples)))
 
-    sample = excerpts.orderBy("draw").limit(sample_size)
+    sample = sample_of(excerpts, sample_size)
     whole_sample = 8 * _EXCERPT_CHARS * sample_size
-    return map_chunks(sample, label, f"text string, spans {SPANS}", whole_sample)
+    return stored(map_chunks(sample, label, f"text string, spans {SPANS}", whole_sample), "labels")
 
 
 def _example(excerpt: str, chance: random.Random) -> tuple[str, list[Span]]:

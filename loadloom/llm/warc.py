@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import CHUNK_BYTES, arrow_schema, in_chunks, map_chunks
-from loadloom.llm.documents import stored
+from loadloom.llm.documents import stored, uniform
 from loadloom.operators.joins import lookup_join
 from loadloom.session import shuffle_partitions
 from loadloom.sources.storage import literal_path, locate, make_folder, matching_paths, qualified
@@ -139,8 +139,7 @@ def _shard_bounds(index: DataFrame, shard_bytes: int) -> np.ndarray:
     shards = min(math.ceil(total / shard_bytes), _MOST_SHARDS)
     if shards <= 1:
         return np.empty(0, np.int64)
-    draw = F.pmod(F.xxhash64("page_id"), F.lit(2**53)) / 2**53
-    is_drawn = draw < F.col("size") * (shards * _SAMPLES_PER_SHARD / total)
+    is_drawn = uniform("page_id") < F.col("size") * (shards * _SAMPLES_PER_SHARD / total)
     sample = index.where(is_drawn).select("page_id").dropna().distinct()
     ids = np.sort(sample.toArrow()["page_id"].to_numpy())
     return np.unique(ids[np.arange(1, shards) * len(ids) // shards] if len(ids) else ids)
