@@ -3,12 +3,13 @@
 Pieces above a third of the capacity go at most two to a sequence, and are paired by greedy
 matching. The smaller ones then take the tightest gap that fits them, longest first. Pieces of one
 length are interchangeable, so the packing is planned on the histogram of lengths, whose size is
-bounded by the capacity. Each piece then finds its place from its rank among those of its length.
+bounded by the capacity. Each piece then finds its place from its rank in the order of lengths.
 The result is that of packing the whole corpus on one machine.
 """
 
 import bisect
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,10 @@ from loadloom.operators.ranking import running_totals
 
 
 class Placement(NamedTuple):
-    """``count`` pieces of one length from ``first_rank`` on, ``per_sequence`` to each sequence."""
+    """``count`` pieces of one length, ``per_sequence`` to each sequence.
+
+    They are those from ``first_rank`` on, when all pieces are sorted by length.
+    """
 
     length: int
     first_rank: int
@@ -61,11 +65,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     plan = np.array(plan_packing(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
     placements = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), Placement._fields))
+    # With as many buckets of ranks as placements, a piece meets two placements on average.
+    width = sum(histogram.values()) // max(len(plan), 1) + 1
+    buckets = f"sequence(first_rank DIV {width}, (first_rank + count - 1) DIV {width})"
+    placements = placements.withColumn("bucket", F.explode(F.expr(buckets)))
 
     rows = pieces.select("length", "doc_id", "piece", F.lit(1).alias("rank"), F.struct("*"))
     rows = rows.toDF("length", "doc_id", "piece", "rank", "row")
-    ranked = running_totals(rows, ["length"], ["doc_id", "piece"], ["rank"])
-    placed = lookup_join(ranked, placements, ["length"], lookup_bytes=2 * plan.nbytes)
+    ranked = running_totals(rows, [], ["length", "doc_id", "piece"], ["rank"])
+    ranked = ranked.withColumn("bucket", F.expr(f"rank_before DIV {width}"))
+    placed = lookup_join(ranked, placements, ["length", "bucket"], lookup_bytes=4 * plan.nbytes)
     return (
         placed.withColumn("turn", F.col("rank_before") - F.col("first_rank"))
         .where("turn >= 0 AND turn < count")
@@ -107,8 +116,9 @@ def plan_packing(histogram: dict[int, int], capacity: int) -> list[Placement]:
 
 class _Plan:
     def __init__(self, histogram: dict[int, int], capacity: int):
-        self.histogram, self.capacity = histogram, capacity
-        self.left = Counter(histogram)
+        self.capacity, self.left = capacity, Counter(histogram)
+        lengths = sorted(histogram)
+        self.end_ranks = dict(zip(lengths, accumulate(map(histogram.get, lengths))))
         self.placements: list[Placement] = []
         self.runs: list[_Run] = []
         self.opened = 0
@@ -146,8 +156,8 @@ class _Plan:
         return _Run(self.capacity, self.opened - sequences, sequences)
 
     def fill(self, run: _Run, length: int, each: int) -> _Run:
-        placed, count = self.histogram[length] - self.left[length], each * run.sequences
+        rank, count = self.end_ranks[length] - self.left[length], each * run.sequences
         offset = self.capacity - run.gap
-        self.placements.append(Placement(length, placed, count, run.first, each, offset))
+        self.placements.append(Placement(length, rank, count, run.first, each, offset))
         self.left[length] -= count
         return run._replace(gap=run.gap - each * length)

@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import cache
 from itertools import accumulate, batched
 from pathlib import Path
@@ -56,12 +56,12 @@ def test_encoders_give_the_ids_of_the_tokenizer(name, texts):
 @settings(max_examples=500)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 25)))
 def test_planning_on_the_histogram_equals_placing_one_by_one(histogram):
-    placed, ranks = [], defaultdict(list)
+    placed, ranks, lengths = [], [], sorted(Counter(histogram).elements())
     for length, first_rank, count, first, each, offset in plan_packing(histogram, 30):
         placed += [(first + n // each, offset + n % each * length, length) for n in range(count)]
-        ranks[length] += range(first_rank, first_rank + count)
-    assert ranks == {length: list(range(count)) for length, count in histogram.items()}
-    assert gaps_of(placed, 30) == brute_force.packed_gaps(list(Counter(histogram).elements()), 30)
+        ranks += [(first_rank + n, length) for n in range(count)]
+    assert sorted(ranks) == list(enumerate(lengths))
+    assert gaps_of(placed, 30) == brute_force.packed_gaps(lengths, 30)
 
 
 def test_the_sample(spark, sample_dir):
