@@ -8,7 +8,6 @@ two fractions of a source are the landing problem, and are rounded.
 """
 
 import itertools
-import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -27,7 +26,7 @@ from loadloom.sources.tables import conform
 _IDENTITY = ("text", "source")
 _UNIT = (
     "doc_id long, fingerprint long, source string, size long, source_size long, target double, "
-    "copies double, blocks long"
+    "copies double, place long, rows long"
 )
 _CONSTRAINTS = 2
 _WHOLE = 1e-9
@@ -71,7 +70,7 @@ def plan_mix(
     stratum = F.struct("source").alias("stratum")
     sizes = stored(rows.select("doc_id", fingerprint(_IDENTITY), stratum, size), "sizes")
     sources = sizes.groupBy("stratum").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / block_rows).alias("blocks")
+        F.sum("size").alias("source_size"), F.count("*").alias("rows")
     )
     weights = conform(weights, {"source": "string", "weight": "double"}, "weights")
     weights = weights.where("weight > 0").groupBy(stratum).agg(F.max("weight").alias("weight"))
@@ -81,27 +80,29 @@ def plan_mix(
     target = F.least(level * F.col("weight"), float(max_repeats) * F.col("source_size"))
     copies = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
     targets = sources.withColumns({"target": target, "copies": copies})
-    waiting = lookup_join(sizes, targets, ["stratum"]).withColumn("source", F.col("stratum.source"))
-
-    fan_in = block_rows // _CONSTRAINTS
-    most_blocks = sources.agg(F.max("blocks")).first()[0] or 1
-    flights = []
+    # Shuffling each source and numbering its rows gives blocks of a fixed size, even among repeats.
+    draw = F.xxhash64(F.lit(seed), "doc_id", "fingerprint")
+    units = sizes.withColumns({"draw": draw, "place": F.lit(1)})
+    units = running_totals(units, ["stratum"], ["draw"], ["place"])
+    units = units.withColumns({"place": F.col("place_before"), "source": F.col("stratum.source")})
+    waiting = lookup_join(units, targets, ["stratum"])
+
+    most_rows = sources.agg(F.max("rows")).first()[0] or 0
+    flights, span = [], block_rows
     while True:
-        draw = F.xxhash64(F.lit(seed), F.lit(len(flights)), "doc_id", "fingerprint")
-        block = F.xxhash64("source", "blocks", F.pmod(draw, "blocks"))
-        order = [F.desc("size"), "doc_id", "fingerprint"]
-        blocked = waiting.withColumn("block", block)
+        block = F.xxhash64("source", F.lit(span), F.expr(f"place DIV {span}"))
+        blocked = waiting.withColumns({"block": block, "is_last": F.col("rows") <= span})
+        order = [F.desc("size"), "doc_id", "place"]
         flown = map_groups(blocked, "block", partial(_fly_blocks, seed=seed), _UNIT, order)
         flown = stored(flown, "flight")
         flights.append(flown.where("copies = floor(copies)"))
-        if most_blocks == 1:
+        if most_rows <= span:
             break
         waiting = flown.where("copies != floor(copies)")
-        waiting = waiting.withColumn("blocks", F.ceil(F.col("blocks") / fan_in))
-        most_blocks = math.ceil(most_blocks / fan_in)
+        span *= block_rows // _CONSTRAINTS
 
     plan = reduce(DataFrame.union, flights).withColumn("copies", F.col("copies").cast("int"))
-    return plan.withColumn("taken", F.col("copies") * F.col("size")).drop("blocks")
+    return plan.withColumn("taken", F.col("copies") * F.col("size")).drop("place", "rows")
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -163,13 +164,13 @@ def _snapped(fractions: np.ndarray) -> np.ndarray:
 
 
 def _fly_blocks(chunk: pa.RecordBatch, seed: int) -> dict:
-    keys, blocks = chunk["block"].to_numpy(), chunk["blocks"].to_numpy()
+    keys, is_last = chunk["block"].to_numpy(), chunk["is_last"].to_pylist()
     sizes = chunk["size"].to_numpy().astype(float)
     fractions, whole = np.modf(chunk["copies"].to_numpy())
     for start, end in itertools.pairwise(run_bounds(keys)):
         random = np.random.default_rng([seed % 2**64, int(keys[start]) % 2**64])
         flown = fly(fractions[start:end], sizes[start:end], random)
-        fractions[start:end] = land(flown, sizes[start:end]) if blocks[start] == 1 else flown
+        fractions[start:end] = land(flown, sizes[start:end]) if is_last[start] else flown
     return {"copies": whole + fractions}
 
 
