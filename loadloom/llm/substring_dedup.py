@@ -75,8 +75,11 @@ def repeated_spans(docs: DataFrame, min_words: int = 13, passages_per_key: int =
     shared = stored(shared.where("documents > 1").drop("documents"), "shared")
     join = partial(lookup_join, few_per_key=True, may_broadcast=False)
     wanted = join(anchors.drop("is_first"), shared, ["anchor"])
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("number", "ways")).alias("wanted"))
-    senders = join(texts, stored(wanted, "wanted"), ["doc_id"])
+    numbers = F.collect_set(F.struct("number", "ways")).alias("wanted")
+    wanted = stored(wanted.groupBy("doc_id").agg(numbers, F.count("*").alias("rows")), "wanted")
+    senders = join(texts, wanted.drop("rows"), ["doc_id"])
+    if not wanted.where("rows > size(wanted)").isEmpty():
+        senders = senders.dropDuplicates(["doc_id", "text"])
     waiting = map_chunks(senders, partial(_cut_passages, width=min_words), _PASSAGE)
 
     search = partial(_search_shard, width=min_words)
