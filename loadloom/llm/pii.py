@@ -85,7 +85,6 @@ def _find(chunk: pa.RecordBatch, tagger: Tagger, redact: bool) -> dict:
 
 
 def _reconciled(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    """Tagged stretches that touch are one value, of the kind that the longest has."""
     if not tagged:
         return base
     values = [[tagged[0]]]
@@ -97,14 +96,19 @@ def _reconciled(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
     taken = np.zeros(len(text), bool)
     for span in base:
         taken[span.start : span.end] = True
-    added = [
-        Span(max(parts, key=lambda part: part.end - part.start).kind, parts[0].start, parts[-1].end)
-        for parts in values
-    ]
+    added = [_value_of(parts, text) for parts in values]
     added = [span for span in added if not taken[span.start : span.end].any()]
     return in_order(base + [span for span in added if _could_identify(span, text)])
 
 
+def _value_of(parts: list[Span], text: str) -> Span:
+    """Stretches that touch are one value, of the longest one's kind and without space around it."""
+    kind = max(parts, key=lambda part: part.end - part.start).kind
+    start, end = parts[0].start, parts[-1].end
+    value = text[start:end]
+    return Span(kind, end - len(value.lstrip()), start + len(value.rstrip()))
+
+
 def _could_identify(span: Span, text: str) -> bool:
     """A fragment of a longer word, or a value too short for its kind, identifies nobody."""
     value = text[span.start : span.end]
