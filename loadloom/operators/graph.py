@@ -64,35 +64,29 @@ def partner_counts(members: DataFrame, node: str, shared: list[str]) -> DataFram
     """How many other nodes each node has a value of ``shared`` in common with, as ``partners``.
 
     ``members`` has distinct rows. Only small groups are paired up. Nodes that belong to the same
-    large groups have the same partners in them, and those are counted once for all such nodes.
+    large groups form a circle: they have the same partners in them, which are listed once for the
+    circle. A circle is known by a 128-bit digest of its groups, so no node's groups are gathered.
     """
     members = members.select(F.col(node).alias("node"), F.struct(*shared).alias("group"))
-    sizes = members.groupBy("group").count().where("count > 1")
-    members = lookup_join(members, sizes, ["group"])
-    members = materialize(members.withColumn("is_large", F.col("count") > _LARGEST_PAIRED_GROUP))
-    large_groups = F.sort_array(F.collect_list(F.when(F.col("is_large"), F.col("group"))))
-    circles = materialize(members.groupBy("node").agg(large_groups.alias("circle")))
-
-    small = members.where("NOT is_large").select("group", "node")
+    members = materialize(lookup_join(members, members.groupBy("group").count(), ["group"]))
+    large = members.where(F.col("count") > _LARGEST_PAIRED_GROUP).select("group", "node")
+    small = members.where(F.col("count").between(2, _LARGEST_PAIRED_GROUP)).select("group", "node")
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)))
+    circles = materialize(large.groupBy("node").agg(digest.alias("circle")))
+
+    firsts = circles.groupBy("circle").agg(F.min("node").alias("node"))
+    groups = lookup_join(large, firsts, ["node"])
+    reached = lookup_join(groups, large.toDF("group", "other"), ["group"])
+    reached = materialize(reached.select("circle", "other").distinct())
+    sizes = reached.groupBy("circle").agg((F.count("*") - 1).alias("partners"))
+    inside_circle = lookup_join(circles, sizes, ["circle"]).select("node", "partners")
+
+    paired = small.join(small.toDF("group", "other"), "group").where("node != other")
     outside_circle = (
-        small.join(small.toDF("group", "other"), "group")
-        .where("node != other")
-        .select("node", "other")
-        .distinct()
-        .join(circles, "node")
-        .join(circles.toDF("other", "other_circle"), "other")
-        .where("NOT arrays_overlap(circle, other_circle)")
+        lookup_join(paired.select("node", "other").distinct(), circles, ["node"], "left")
+        .join(reached, ["circle", "other"], "left_anti")
         .selectExpr("node", "1L AS partners")
     )
-    circle_sizes = (
-        circles.select("circle")
-        .distinct()
-        .withColumn("group", F.explode("circle"))
-        .join(members.where("is_large"), "group")
-        .groupBy("circle")
-        .agg((F.count_distinct("node") - 1).alias("partners"))
-    )
-    inside_circle = circles.join(circle_sizes, "circle").select("node", "partners")
     counts = outside_circle.union(inside_circle).groupBy(F.col("node").alias(node))
     return counts.agg(F.sum("partners").alias("partners"))
 

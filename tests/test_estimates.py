@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -68,6 +69,23 @@ def test_clean_and_quarantined_rows(spark, tmp_path):
     ]
 
 
+def test_income_peers_keep_their_recall_among_many_block_groups(spark):
+    # The households are made up: each block group draws a few hundred from a mix of its own.
+    chance, rows = np.random.default_rng(5), 120_000
+    centres = chance.uniform(2, 13, (rows, 1))
+    mixes = np.exp(-((np.arange(16) - centres) ** 2) / 30) * chance.gamma(4, size=(rows, 16))
+    counts = chance.multinomial(400, mixes / mixes.sum(axis=1, keepdims=True)).astype(float)
+    figures = pd.DataFrame(counts, columns=INCOME_BRACKETS).assign(geoid=np.arange(rows))
+    found = estimates.income_peers(spark.createDataFrame(pa.Table.from_pandas(figures)))
+    found = found.toArrow().to_pandas()
+    assert len(found) == 5 * rows
+    close_enough = [
+        peers.distance <= np.sort(np.linalg.norm(counts - counts[geoid], axis=1))[5] / 400 + 1e-12
+        for geoid, peers in found[found.geoid % 400 == 0].groupby("geoid")
+    ]
+    assert np.mean(close_enough) >= 0.9
+
+
 def test_income_peers(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     figures = pd.read_parquet(f"{data_dir}/acs_block_groups.parquet").rename(columns=ESTIMATE_NAMES)
