@@ -84,6 +84,8 @@ def _apply(
     for chunk in chunks:
         columns = dict(zip(chunk.schema.names, chunk.columns)) | step(chunk)
         yield pa.record_batch([pa.array(columns[f.name], f.type) for f in fields], schema=fields)
+    # Workers are reused, and would otherwise keep the memory of their hungriest task.
+    pa.default_memory_pool().release_unused()
 
 
 def _halved(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:

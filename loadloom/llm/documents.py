@@ -10,7 +10,10 @@ from loadloom.session import settings
 from loadloom.sources.storage import work_table
 from loadloom.sources.tables import conform
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -39,8 +42,11 @@ def sample_of(rows: DataFrame, size: int) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared folder, and let Spark free the shuffles behind it."""
-    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    """Write a step's result to the shared folder, and let Spark free the shuffles behind it.
+
+    The step gets its rows in small batches, since those are held outside the executor's heap.
+    """
+    with settings(rows.sparkSession, _STEP_SETTINGS):
         return work_table(rows, label)
 
 

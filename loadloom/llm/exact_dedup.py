@@ -28,7 +28,7 @@ _ENTRY = (
     "doc_id long, fingerprint long, text_sha256 string, is_head boolean, "
     "keep_id long, group_size long, content binary"
 )
-_FOLD_BYTES = 16 * 2**20
+_FOLD_BYTES = 8 * 2**20
 _SUBTREES = 64
 _ENTRY_BYTES = 700
 # Every run of white space but a lone space, which needs no replacing.
