@@ -20,7 +20,7 @@ from loadloom.llm.documents import texts_of
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2**20
 _CACHED_UNITS = 500_000
 _UNITS_PER_CALL = 256
 
@@ -120,8 +120,12 @@ class _WordEncoder(_Encoder):
         encoded = units.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
-        is_new = slots < 0
-        slots[is_new] = self.learn(distinct[is_new])
+        new = np.flatnonzero(slots < 0)
+        is_plain = np.array([unit.isalpha() and unit.islower() for unit in distinct[new]], bool)
+        for some, learn in ((new[is_plain], self.learn_plain), (new[~is_plain], self.learn)):
+            slots[some] = numbers = range(len(self.slots), len(self.slots) + len(some))
+            self.slots.update(zip(distinct[some], numbers))
+            learn(distinct[some])
 
         slots = slots[encoded.indices.to_numpy()]
         offsets = np.array(self.offsets)
@@ -129,16 +133,20 @@ class _WordEncoder(_Encoder):
         ids = np.array(self.ids)[ranges(offsets[slots], lengths)]
         return ids, np.diff(offsets_of(lengths)[first_units])
 
-    def learn(self, units: np.ndarray) -> np.ndarray:
-        first = len(self.slots)
-        self.slots.update(zip(units, range(first, first + len(units))))
+    def learn_plain(self, units: np.ndarray) -> None:
+        """Words of a to z need no normalising or splitting, and go straight to the model."""
+        tokenize = self.tokenizer.model.tokenize
+        for unit in units:
+            self.ids.extend([token.id for token in tokenize(unit.decode())])
+            self.offsets.append(len(self.ids))
+
+    def learn(self, units: np.ndarray) -> None:
         for some in batched(units, _UNITS_PER_CALL):
             ids, _ = super().encode([(b"\n".join(some) + b"\n").decode()])
             is_end = ids == self.separator
             ends = np.flatnonzero(is_end) - np.arange(len(some)) + len(self.ids)
             self.offsets.frombytes(ends.tobytes())
             self.ids.frombytes(ids[~is_end].tobytes())
-        return np.arange(first, first + len(units))
 
 
 def _units(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
