@@ -58,7 +58,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     first) and ``piece``, and repeated rows each get a place. Other columns are carried along, but
     an earlier ``sequence_id`` or ``offset`` is replaced. An empty table gives no rows.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    order = ["length", "doc_id", "piece", "number"]
+    numbered = pieces.drop("sequence_id", "offset").select(
+        *order[:-1], F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")
+    )
+    pieces = stored(numbered, "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
@@ -70,20 +74,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     buckets = f"sequence(first_rank DIV {width}, (first_rank + count - 1) DIV {width})"
     placements = placements.withColumn("bucket", F.explode(F.expr(buckets)))
 
-    rows = pieces.select("length", "doc_id", "piece", F.lit(1).alias("rank"), F.struct("*"))
-    rows = rows.toDF("length", "doc_id", "piece", "rank", "row")
-    ranked = running_totals(rows, [], ["length", "doc_id", "piece"], ["rank"])
+    ranked = running_totals(pieces.select(*order, F.lit(1).alias("rank")), [], order, ["rank"])
     ranked = ranked.withColumn("bucket", F.expr(f"rank_before DIV {width}"))
     placed = lookup_join(ranked, placements, ["length", "bucket"], lookup_bytes=4 * plan.nbytes)
-    return (
+    places = (
         placed.withColumn("turn", F.col("rank_before") - F.col("first_rank"))
         .where("turn >= 0 AND turn < count")
         .selectExpr(
-            "row.*",
+            "number",
             "first_sequence + turn DIV per_sequence AS sequence_id",
             "first_offset + turn % per_sequence * length AS offset",
         )
     )
+    # Only this join moves the token ids. Both sides have each number once.
+    joined = pieces.select("number", "row").join(places.hint("merge"), "number")
+    return joined.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
