@@ -17,7 +17,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.llm import shingles
@@ -109,7 +109,11 @@ def search_effort(threshold: float, recall: float) -> tuple[int, int]:
 def _candidate_groups(
     sets: DataFrame, threshold: Fraction, recall: float, node_size: int
 ) -> DataFrame:
-    """The members of each group under its first, the ``leader``. Trees that agree count once."""
+    """The members of each group under its first, the ``leader``. Trees that agree count once.
+
+    The more crowds a set is in, the more ``central`` it is: an original stays with most of its
+    copies in every tree.
+    """
     trees, least = search_effort(float(threshold), recall)
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees)))
     frontier = sets.drop("digest", "rows").withColumn("node", roots)
@@ -129,8 +133,11 @@ def _candidate_groups(
 
     compare = partial(_compare_sketches, threshold=threshold, least=least)
     groups = map_groups(reduce(DataFrame.union, leaves), "node", compare, _MEMBER, ["doc_id"])
-    crowds = frontier.select("first", "doc_id", "n_shingles")
-    return stored(groups.union(crowds).distinct(), "groups")
+    crowds = frontier.select("first", "doc_id", "n_shingles", F.lit(1))
+    members = groups.withColumn("central", F.lit(0)).union(crowds)
+    members = members.groupBy(*groups.columns).agg(F.sum("central").alias("central"))
+    central = F.sum("central").over(Window.partitionBy("doc_id"))
+    return stored(members.withColumn("central", central), "groups")
 
 
 def _branch(frontier: DataFrame, threshold: float) -> DataFrame:
@@ -148,8 +155,9 @@ def _confirmed_components(
     """Components such that no two members of a group are linked and yet apart.
 
     First each block of a group is compared within itself and with a few bridges, which join the
-    blocks. That connects a crowd of near copies. Whoever is then outside the group's largest
-    component is compared with all its members, so that no link is lost to the blocking.
+    blocks: its most central member and some random ones. That connects a crowd of near copies.
+    Whoever is then outside the group's largest component is compared with all its members, so that
+    no link is lost to the blocking.
     """
     needed = lookup_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
     list_shingles = partial(_list_shingles, width=width)
@@ -162,14 +170,17 @@ def _confirmed_components(
         return stored(map_groups(filled, "tile", compare, "a long, b long", ["doc_id"]), "links")
 
     totals = members.groupBy("leader").agg(
-        F.count("*").alias("size"), _blocks(F.lit(True), _FIRST_BLOCK_SETS).alias("blocks")
+        F.count("*").alias("size"),
+        F.max(F.struct("central", "doc_id"))["doc_id"].alias("centre"),
+        _blocks(F.lit(True), _FIRST_BLOCK_SETS).alias("blocks"),
     )
     split = stored(totals.where("blocks > 1"), "blocks")
     members = lookup_join(members, split, ["leader"], "left")
     draw = F.xxhash64("leader", "doc_id")
+    is_bridge = (F.col("doc_id") == F.col("centre")) | (F.pmod(draw, "size") < _BRIDGES)
     blocks = (
         F.when(F.isnull("blocks"), F.array(F.lit(0)))
-        .when(F.pmod(draw, "size") < _BRIDGES, F.sequence(F.lit(0), F.col("blocks") - 1))
+        .when(is_bridge, F.sequence(F.lit(0), F.col("blocks") - 1))
         .otherwise(F.array(F.pmod(draw, "blocks")))
     )
     tiles = members.withColumn("block", F.explode(blocks))

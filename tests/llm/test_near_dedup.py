@@ -44,6 +44,17 @@ def test_a_crowd_with_a_fringe_loses_no_link_to_blocking(spark, as_on_a_cluster,
     assert 1 < len({component for _, component in found.values()}) < 200
 
 
+def test_copies_that_only_link_to_their_original_need_no_second_pass(spark, monkeypatch):
+    planned, plan = [], near_dedup._tiles_for_rest
+    monkeypatch.setattr(
+        near_dedup, "_tiles_for_rest", lambda members: planned.append(plan(members)) or planned[0]
+    )
+    texts = {doc_id: edited(prose(4, 300), doc_id, 6) for doc_id in range(1000)}
+    found = near_duplicates(documents(spark, texts | {500: prose(4, 300)}))
+    assert values(found, "component_id") == [(0,)] * 1000
+    assert planned[0].isEmpty()
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = prose(3, 200)
     docs = documents(spark, [(1, text), (1, text), (2, edited(text, 0, 1)), (None, text), (3, "")])
