@@ -99,10 +99,11 @@ class Tagger:
             gates[:, 3].clip(-_ONE, _ONE, out=gates[:, 3])
             before, memory = memory, gates[:, 1] * memory
             memory += gates[:, 0] * gates[:, 3]
-            squashed = memory.clip(-_ONE, _ONE)
-            np.multiply(gates[:, 2], squashed, out=states[step + 1, :, _EMBEDDING:-1])
+            # Clipped, the memory cannot drift over windows longer than those of training.
+            memory.clip(-_ONE, _ONE, out=memory)
+            np.multiply(gates[:, 2], memory, out=states[step + 1, :, _EMBEDDING:-1])
             if trace is not None:
-                trace.append((gates, before, squashed))
+                trace.append((gates, before, memory))
         if trace is not None:
             trace.append(states)
         scores = self.outputs @ states[1:, :, _EMBEDDING:]
@@ -118,18 +119,18 @@ class Tagger:
         d_outputs = (d_scores @ states[1:, :, _EMBEDDING:].mT).sum(axis=0)
         from_scores = self.outputs[..., :-1].mT @ d_scores
 
-        gates, before, squashed = map(np.array, zip(*trace))
+        gates, before, memory = map(np.array, zip(*trace))
         entry, forget, exit_, update = gates.transpose(2, 0, 1, 3, 4)
         floor = np.array([0, 0, 0, -1], gates.dtype)[:, None, None]
-        d_gates = np.stack([update, before, squashed, entry], axis=2)
+        d_gates = np.stack([update, before, memory, entry], axis=2)
         d_gates *= (gates > floor) & (gates < 1)
-        into_memory = exit_ * (np.abs(squashed) < 1)
+        unclipped = np.abs(memory) < 1
         flat = d_gates.reshape(len(windows), 2, 4 * _HIDDEN, -1)
         recurrent = self.cells[..., _EMBEDDING:-1].mT.copy()
         d_hidden = d_memory = 0
         for step in reversed(range(len(windows))):
             d_hidden = d_hidden + from_scores[step]
-            d_memory = d_memory + d_hidden * into_memory[step]
+            d_memory = (d_memory + d_hidden * exit_[step]) * unclipped[step]
             d_gates[step, :, :2] *= d_memory[:, None]
             d_gates[step, :, 2] *= d_hidden
             d_gates[step, :, 3] *= d_memory
