@@ -80,25 +80,38 @@ def repeated_spans(docs: DataFrame, min_words: int = 13, passages_per_key: int =
     senders = join(texts, wanted.drop("rows"), ["doc_id"])
     if not wanted.where("rows > size(wanted)").isEmpty():
         senders = senders.dropDuplicates(["doc_id", "text"])
-    waiting = map_chunks(senders, partial(_cut_passages, width=min_words), _PASSAGE)
-
-    search = partial(_search_shard, width=min_words)
-    passes = []
-    while not passes or not waiting.isEmpty():
-        shard = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "ways"))
-        dealt = waiting.withColumn("shard", shard).drop("anchor")
-        findings = map_groups(dealt, "shard", search, _FINDING, size=_SHARD_BYTES)
-        findings = stored(findings, "matches")
-        passes.append(findings.where("passage IS NULL").select("doc_id", "start", "end"))
-        fewer_ways = F.ceil(F.col("ways") / passages_per_key).cast("int")
-        waiting = findings.where("passage IS NOT NULL").drop("end")
-        waiting = waiting.withColumns({"anchor": F.xxhash64("passage"), "ways": fewer_ways})
-
-    matches = reduce(DataFrame.union, passes)
+    passages = map_chunks(senders, partial(_cut_passages, width=min_words), _PASSAGE)
+    matches, undecided = _search(passages, min_words, passages_per_key)
+
+    if not undecided.isEmpty():
+        # A window that a document has many times goes on once, and its fate is that of them all.
+        windows = undecided.groupBy("doc_id", "passage", "anchor", "ways").agg(
+            F.min("start").alias("start"), F.collect_list("start").alias("starts")
+        )
+        windows = stored(windows, "windows")
+        undecided, later = windows.drop("starts"), []
+        while not undecided.isEmpty():
+            found, undecided = _search(undecided, min_words, passages_per_key)
+            later.append(found)
+        matched = windows.join(reduce(DataFrame.union, later), ["doc_id", "start"], "left_semi")
+        matched = matched.select("doc_id", F.explode("starts").alias("start"))
+        matches = matches.union(matched.withColumn("end", F.col("start") + min_words))
+
     spans = map_groups(matches, "doc_id", _merge_matches, f"doc_id long, {_SPANS}", ["start"])
     return stored(spans, "spans")
 
 
+def _search(passages: DataFrame, width: int, per_key: int) -> tuple[DataFrame, DataFrame]:
+    """Deal passages to shards. Returns their matches, and the windows for another pass."""
+    shard = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "ways"))
+    dealt = passages.withColumn("shard", shard).drop("anchor")
+    search = partial(_search_shard, width=width)
+    findings = stored(map_groups(dealt, "shard", search, _FINDING, size=_SHARD_BYTES), "matches")
+    routes = {"anchor": F.xxhash64("passage"), "ways": F.ceil(F.col("ways") / per_key).cast("int")}
+    undecided = findings.where("passage IS NOT NULL").drop("end").withColumns(routes)
+    return findings.where("passage IS NULL").select("doc_id", "start", "end"), undecided
+
+
 def _passages(words: Words, width: int) -> _Passages:
     gram_words = max(width // 2, 1)
     grams_per_window = width - gram_words + 1

@@ -70,6 +70,7 @@ def test_common_text_is_dealt_over_many_shards(spark, as_on_a_cluster, min_words
         doc_id: " ".join([*chance.choices("abc", k=chance.randrange(40)), prose(doc_id % 3, 20)])
         for doc_id in chance.sample(range(10**9), 200)
     }
+    texts |= dict.fromkeys(range(20), "tick tock " * 60)
     result = remove_repeated_passages(documents(spark, texts), min_words, passages_per_key=6)
     assert by_id(result, *RESULT) == brute_force.without_repeats(texts, min_words)
 
