@@ -49,6 +49,8 @@ def exact_duplicates(docs: DataFrame, trie_bytes: int = 128 * 2**20) -> DataFram
     """
     content = F.regexp_replace("text", _UNTIDY_SPACE, " ").cast("binary").alias("content")
     contents = texts_of(docs).select("doc_id", fingerprint(), content)
+    # In a fixed order, a task that is rerun picks the same heads as its lost first attempt.
+    contents = contents.sortWithinPartitions("doc_id", "fingerprint")
     waiting = map_chunks(contents, _fold_neighbours, _ENTRY, _FOLD_BYTES)
 
     own = partial(_own, fields=arrow_schema(_ENTRY), trie_bytes=trie_bytes)
