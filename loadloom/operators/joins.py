@@ -14,7 +14,7 @@ from loadloom.sources.storage import materialize
 
 _SAMPLED_PER_TASK = 100
 _HOT_KEYS_PER_PARTITION = 10
-_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|MapInArrow|ArrowEvalPython)\b", re.M)
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Deduplicate|Window|MapInArrow)\b", re.M)
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -24,7 +24,10 @@ def row_bytes(rows: DataFrame) -> Column:
 
 def require_comparable(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> None:
     """Refuse join keys of different kinds. Spark would compare a code with a number as numbers."""
-    first, second = left.select(f"`{left_key}`").schema[0], right.select(f"`{right_key}`").schema[0]
+    first, second = (
+        {field.name.lower(): field for field in rows.schema}[key.lower()]
+        for rows, key in ((left, left_key), (right, right_key))
+    )
     kinds = {
         "number" if isinstance(kind, T.NumericType) else kind.typeName()
         for kind in (first.dataType, second.dataType)
@@ -117,7 +120,7 @@ def repeat_for_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
 
 def _cheap_to_reread(rows: DataFrame) -> DataFrame:
     """Scans are left as they are, since a second look reads only the columns that it needs."""
-    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    plan = rows._jdf.queryExecution().analyzed().toString()
     return materialize(rows) if _COSTLY_STEP.search(plan) else rows
 
 
