@@ -71,56 +71,51 @@ def owner_borders(claims: DataFrame, grid: float) -> DataFrame:
     return borders.select("layer", "piece.*", "left_owner", "right_owner")
 
 
-def fill_gaps(
-    borders: DataFrame, grid: float, mark: Callable[[Column], Column] = lambda owner: owner
-) -> DataFrame:
-    """Give each enclosed patch without an owner to the neighbour with the longest border on it.
+def outlines(borders: DataFrame) -> DataFrame:
+    """One valid ``shape`` per ``owner`` of any ground."""
+    return _joined_up(_sides(borders).where("owner IS NOT NULL"), ["owner"])
 
-    If ``mark`` turns that neighbour into another owner, the patch keeps a border of its own.
-    """
-    borders = materialize(borders.withColumn("edge", F.monotonically_increasing_id()))
-    shores = borders.where("left_owner IS NULL OR right_owner IS NULL")
-    shores = _with_faces(shores.withColumn("is_left", F.isnull("left_owner")), grid)
-    heirs = (
-        shores.groupBy("face", F.coalesce("left_owner", "right_owner").alias("heir"))
-        .agg(F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length"))
-        .groupBy("face")
-        .agg(mark(F.expr("min(struct(-length, heir)).heir")).alias("heir"))
-    )
-    inherited = lookup_join(shores.select("edge", "face"), heirs, ["face"])
-    owners = {side: F.coalesce(side, "heir") for side in ("left_owner", "right_owner")}
-    filled = borders.join(inherited, "edge", "left").withColumns(owners)
-    return filled.where("left_owner IS DISTINCT FROM right_owner").select("layer", *EDGE, *owners)
 
+def owned_faces(
+    borders: DataFrame, grid: float, heir: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Each owned side of a border, with its ``owner`` and its ``face``: the polygon that it bounds.
 
-def outlines(borders: DataFrame) -> DataFrame:
-    """One valid ``shape`` per ``owner`` of any ground."""
-    return _joined_up(_owned_sides(borders), ["owner"])
+    With ``heir``, an enclosed patch without an owner is a face too. It goes to the owner that this
+    function makes of the neighbour with the longest border on it.
+    """
+    numbered = {"layer": F.struct("layer", "owner"), "edge": F.monotonically_increasing_id()}
+    sides = materialize(_with_faces(materialize(_sides(borders).withColumns(numbered)), grid))
+    if heir:
+        heirs = (
+            sides.where("owner IS NULL")
+            .groupBy("face", "neighbour")
+            .agg(F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length"))
+            .groupBy("face")
+            .agg(heir(F.expr("min(struct(-length, neighbour)).neighbour")).alias("heir"))
+        )
+        sides = lookup_join(sides, heirs, ["face"], "left")
+        sides = sides.withColumn("owner", F.coalesce("owner", "heir"))
+    return sides.where("owner IS NOT NULL").select("owner", "face", *EDGE, "is_left")
 
 
-def polygons(borders: DataFrame, grid: float) -> DataFrame:
-    """One row per polygon, with its ``owner`` and a valid ``shape``. No owner is gathered whole."""
-    return _joined_up(_owned_faces(borders, grid), ["owner", "face"]).drop("face")
+def polygons(faces: DataFrame) -> DataFrame:
+    """A row per face, with its ``owner`` and a valid ``shape``. No owner is gathered whole."""
+    return _joined_up(faces, ["owner", "face"]).drop("face")
 
 
-def owned_regions(borders: DataFrame, grid: float) -> Regions:
-    """Each polygon as a region with its ``owner``, made straight from the edges."""
-    edges = _owned_faces(borders, grid).selectExpr(
-        "face AS region", "owner", *EDGE, "IF(is_left, -1, 1) AS top"
-    )
+def face_regions(faces: DataFrame) -> Regions:
+    """Each face as a region with its ``owner``, made straight from the edges."""
+    edges = faces.selectExpr("face AS region", "owner", *EDGE, "IF(is_left, -1, 1) AS top")
     table = materialize(edges.groupBy("region", "owner").agg(*_extent()))
     widths = table.select("region", "slab_width")
     return Regions(table, in_slabs(lookup_join(edges.drop("owner"), widths, ["region"])))
 
 
-def _owned_sides(borders: DataFrame) -> DataFrame:
-    sides = "stack(2, left_owner, true, right_owner, false) AS (owner, is_left)"
-    return borders.selectExpr(*EDGE, sides).where("owner IS NOT NULL")
-
-
-def _owned_faces(borders: DataFrame, grid: float) -> DataFrame:
-    numbered = {"layer": F.col("owner"), "edge": F.monotonically_increasing_id()}
-    return _with_faces(materialize(_owned_sides(borders).withColumns(numbered)), grid)
+def _sides(borders: DataFrame) -> DataFrame:
+    both = """stack(2, left_owner, right_owner, true, right_owner, left_owner, false)
+        AS (owner, neighbour, is_left)"""
+    return borders.selectExpr("layer", *EDGE, both)
 
 
 def _joined_up(sides: DataFrame, keys: list[str]) -> DataFrame:

@@ -20,11 +20,11 @@ from loadloom.operators.boundaries import (
 )
 from loadloom.operators.hexagons import hexagon_at, hexagon_cover
 from loadloom.operators.joins import lookup_join, repeat_for_each, with_group_totals
-from loadloom.operators.overlay import SNAP_METRES, owned_regions
+from loadloom.operators.overlay import face_regions
 from loadloom.operators.raster import covered_grid_points
 from loadloom.operators.spatial_join import Regions, common_areas
 from loadloom.plans.census_places import prepare_places, read_place_inputs
-from loadloom.plans.map_cleanup import exclusive_borders
+from loadloom.plans.map_cleanup import exclusive_faces
 from loadloom.plans.utility_polygons import prepare_utilities
 from loadloom.schemas import CASE, HOURS
 from loadloom.sources.boundaries import read_boundary_table
@@ -81,7 +81,7 @@ def utility_weights(
     """
     pairs = common_areas(
         _measured_regions(block_groups, NAD83, "geoid"),
-        owned_regions(exclusive_borders(territories, EQUAL_AREA), SNAP_METRES),
+        face_regions(exclusive_faces(territories, EQUAL_AREA)),
     )
     weight = "try_divide(overlap_m2, a.area_m2)"
     link = F.col("a.geoid").alias("destination_bgrp"), F.col("b.owner.name").alias("utility_name")

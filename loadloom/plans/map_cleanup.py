@@ -1,6 +1,6 @@
 """Turning raw service territories into sound outlines: repaired, merged, tiled and thinned out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
@@ -20,8 +20,8 @@ from loadloom.operators.joins import lookup_join
 from loadloom.operators.overlay import (
     SNAP_DEGREES,
     SNAP_METRES,
-    fill_gaps,
     outlines,
+    owned_faces,
     owner_borders,
     polygons,
 )
@@ -90,8 +90,8 @@ def write_repaired(territories: DataFrame, outputs_path: str) -> DataFrame:
     return repaired
 
 
-def exclusive_borders(territories: DataFrame, epsg: int, close_gaps: bool = True) -> DataFrame:
-    """The border edges of a map in ``epsg`` on which every spot has at most one utility.
+def exclusive_faces(territories: DataFrame, epsg: int, close_gaps: bool = True) -> DataFrame:
+    """The edges, polygon by polygon, of a map in ``epsg`` on which no spot has two utilities.
 
     Contested ground goes to the smallest feature that claims it, since a town's utility is usually
     drawn on top of the regional one around it; equal features go to the first name. Ground that
@@ -108,20 +108,17 @@ def exclusive_borders(territories: DataFrame, epsg: int, close_gaps: bool = True
         F.expr("rint(abs(min(area_m2))) AS rank"),
     )
     grid = SNAP_METRES if epsg == EQUAL_AREA else SNAP_DEGREES
-    borders = owner_borders(claims, grid)
-    if not close_gaps:
-        return borders
-    return fill_gaps(borders, grid, lambda owner: owner.withField("is_filled", F.lit(True)))
+    return owned_faces(owner_borders(claims, grid), grid, _as_filled if close_gaps else None)
 
 
 def exclusive_territories(territories: DataFrame, close_gaps: bool = True) -> DataFrame:
-    """The map of :func:`exclusive_borders` in WGS 84, with one row per polygon.
+    """The map of :func:`exclusive_faces` in WGS 84, with one row per polygon.
 
     A filled gap is a polygon of its own, so that unclaimed ground can be told from claimed. A
     utility that loses all its ground stays in the result with one empty outline. Neighbours share
     their border vertex for vertex.
     """
-    shapes = polygons(exclusive_borders(territories, WGS84, close_gaps), SNAP_DEGREES)
+    shapes = polygons(exclusive_faces(territories, WGS84, close_gaps))
     shapes = materialize(shapes.select("owner.*", "shape"))
     drawn = decode(territories.where("name IS NOT NULL"), WGS84).where("shape IS NOT NULL")
     landless = drawn.select("name").subtract(shapes.select("name").distinct())
@@ -166,3 +163,7 @@ def resolve_territory_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplify_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Territory outlines thinned out for web maps, without making any shape invalid."""
     return simplify(read_boundary_table(spark, data_dir, "service_territories"))
+
+
+def _as_filled(owner: Column) -> Column:
+    return owner.withField("is_filled", F.lit(True))

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from loadloom.operators.boundaries import decode, encode
-from loadloom.operators.overlay import SNAP_DEGREES, fill_gaps, outlines, owner_borders
+from loadloom.operators.overlay import SNAP_DEGREES, outlines, owned_faces, owner_borders, polygons
 from loadloom.plans import map_cleanup
 from tests import shapes
 from tests.shapes import BOW_TIE, SQUARE, box, on_map, parse, ring, wkb
@@ -32,7 +32,10 @@ def overlay(
     rows = [(layer, owner, owner, wkb(shape)) for layer, owner, shape in claims]
     rows = decode(frame(spark, "layer int, owner int, rank int, geometry binary", rows), 4326)
     borders = owner_borders(rows, grid)
-    result = encode(outlines(fill_gaps(borders, grid) if close_gaps else borders))
+    if close_gaps:
+        filled = polygons(owned_faces(borders, grid, heir=lambda neighbour: neighbour))
+        borders = owner_borders(filled.selectExpr("0 AS layer", "0 AS rank", "*"), grid)
+    result = encode(outlines(borders))
     return {owner: parse(data) for owner, data in result.collect()}
 
 
