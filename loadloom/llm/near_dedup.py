@@ -7,6 +7,8 @@
    A node that is still large at the last level is a crowd of similar sets, and is a group as it is.
 4. Groups are compared on their full sets, in tiles of bounded size. A tile reports a spanning
    forest and never its pairs, so a large group of near copies costs linear work.
+5. A crowd that stays unconnected, such as pages around one template, is first cut into parts that
+   no link can cross, so that it is not compared all against all.
 """
 
 import math
@@ -34,6 +36,8 @@ _DEPTH = 4
 # A block of a large group holds about this many sets, or fewer if they are above the usual size.
 _FIRST_BLOCK_SETS, _REST_BLOCK_SETS, _USUAL_SHINGLES = 64, 256, 2048
 _BRIDGES = 8
+# Tiles copy each set once per block of the rest. Above this many, ranking its shingles is cheaper.
+_TILED_REST_BLOCKS = 8
 
 
 def near_duplicates(
@@ -156,8 +160,8 @@ def _confirmed_components(
 
     First each block of a group is compared within itself and with a few bridges, which join the
     blocks: its most central member and some random ones. That connects a crowd of near copies.
-    Whoever is then outside the group's largest component is compared with all its members, so that
-    no link is lost to the blocking.
+    Whoever is then outside the group's largest component is compared with all the members that it
+    could be linked to, so that no link is lost to the blocking.
     """
     needed = lookup_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
     list_shingles = partial(_list_shingles, width=width)
@@ -191,23 +195,62 @@ def _confirmed_components(
 
     labelled = members.where("blocks > 1").select("leader", "doc_id", "n_shingles")
     labelled = lookup_join(labelled, components.toDF("doc_id", "component"), ["doc_id"], "left")
-    tiles = _tiles_for_rest(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+    crowds = _unsettled(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+    is_loose = F.col("rest_blocks") > _TILED_REST_BLOCKS
+    loose = crowds.where(is_loose).select(*labelled.columns)
+    if not loose.isEmpty():
+        held = lookup_join(sets, loose.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        parts = lookup_join(loose, _separable_parts(held, threshold), ["doc_id"])
+        parts = parts.withColumn("leader", F.xxhash64("leader", "part")).drop("part")
+        crowds = crowds.where(~is_loose).unionByName(_unsettled(parts))
+    tiles = _tiles_for_rest(crowds)
     return components if tiles.isEmpty() else connected_components(links.union(links_in(tiles)))
 
 
-def _tiles_for_rest(members: DataFrame) -> DataFrame:
-    """Tiles that put each member outside its group's largest component with every other member."""
+def _separable_parts(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``part`` for each ``doc_id`` that may have a link, such that no link joins two parts.
+
+    This is prefix filtering (Xiao et al., 2008). With shingles ranked by rarity, two sets share at
+    most what ``remains`` of each from their first common one on. For a link that must be the share
+    t of both and 2t / (1 + t) of the smaller. A template ranks last, so it holds nobody together.
+    """
+    sets = sets.withColumn("digest", F.xxhash64("set"))
+    listed = map_chunks(sets, _unpack_sets, "doc_id long, digest long, size long, shingle long")
+    listed = stored(listed, "listed")
+    counts = stored(listed.groupBy("shingle").count().where("count > 1"), "counts")
+    rarity = Window.partitionBy("doc_id", "digest").orderBy(F.asc_nulls_first("count"), "shingle")
+    size, remains = F.col("size"), F.col("remains")
+    ranked = lookup_join(listed, counts, ["shingle"], "left", few_per_key=True)
+    ranked = ranked.withColumn("remains", size - F.row_number().over(rarity) + 1)
+
+    def leaves(share: Fraction) -> Column:
+        return remains * share.denominator >= size * share.numerator
+
+    prefixes = stored(ranked.where(F.col("count").isNotNull() & leaves(threshold)), "prefixes")
+    hubs = prefixes.where(leaves(2 * threshold / (1 + threshold)))
+    hubs = hubs.groupBy("shingle").agg(F.min("doc_id").alias("a"))
+    links = lookup_join(prefixes.selectExpr("shingle", "doc_id AS b"), hubs, ["shingle"])
+    return connected_components(links).toDF("doc_id", "part")
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The groups that have a rest beside their largest component, the core, and their blocks."""
     members = stored(members, "crowds")
     sizes = members.groupBy("leader", "component").count()
     cores = sizes.groupBy("leader").agg(F.max(F.struct("count", "component")).alias("core"))
     members = lookup_join(members, stored(cores, "cores"), ["leader"])
-    is_rest = F.col("component") != F.col("core.component")
+    members = members.withColumn("is_rest", F.col("component") != F.col("core.component"))
+    is_rest = F.col("is_rest")
     counts = members.groupBy("leader").agg(
         _blocks(is_rest, _REST_BLOCK_SETS).alias("rest_blocks"),
         _blocks(~is_rest, _REST_BLOCK_SETS).alias("core_blocks"),
     )
-    members = lookup_join(members, stored(counts.where("rest_blocks > 0"), "blocks"), ["leader"])
+    return lookup_join(members, stored(counts.where("rest_blocks > 0"), "blocks"), ["leader"])
+
 
+def _tiles_for_rest(members: DataFrame) -> DataFrame:
+    """Tiles that put each member outside its group's largest component with every other member."""
+    is_rest = F.col("is_rest")
     # Blocks of the rest are numbered first, and two blocks of the core never need to meet.
     rest, core, draw = F.col("rest_blocks"), F.col("core_blocks"), F.xxhash64("doc_id")
     own = F.when(is_rest, F.pmod(draw, rest)).otherwise(rest + F.pmod(draw, core))
@@ -240,6 +283,14 @@ def _list_shingles(chunk: pa.RecordBatch, width: int) -> dict:
     return {"set": [members.tobytes() for members in shingles.shingle_sets(chunk["text"], width)]}
 
 
+def _unpack_sets(chunk: pa.RecordBatch) -> dict:
+    sets = [np.frombuffer(members, np.int64) for members in chunk["set"].to_pylist()]
+    sizes = np.array([len(members) for members in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    owners = {name: chunk[name].take(rows) for name in ("doc_id", "digest")}
+    return owners | {"size": sizes[rows], "shingle": np.concatenate(sets)}
+
+
 def _compare_sketches(chunk: pa.RecordBatch, threshold: Fraction, least: int) -> dict:
     nodes, ids, sizes = (chunk[name].to_numpy() for name in ("node", "doc_id", "n_shingles"))
     sketches = b"".join(chunk["sketch"].to_numpy(zero_copy_only=False))

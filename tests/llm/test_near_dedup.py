@@ -1,7 +1,10 @@
 """Near-duplicate groups against comparing every pair that shares a shingle."""
 
 import random
+from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from loadloom.llm import near_dedup
@@ -9,7 +12,7 @@ from loadloom.llm.near_dedup import drop_near_duplicates, near_duplicates, searc
 from loadloom.llm.queries import near_duplicate_report
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, odd_texts, prose, sample_texts
-from tests.support import values
+from tests.support import frame, values
 
 RESULT = ("n_shingles", "component_id")
 
@@ -55,6 +58,44 @@ def test_copies_that_only_link_to_their_original_need_no_second_pass(spark, monk
     assert planned[0].isEmpty()
 
 
+def test_form_letters_just_under_the_threshold_are_not_all_compared(spark, monkeypatch):
+    planned, plan = [], near_dedup._tiles_for_rest
+    monkeypatch.setattr(near_dedup, "_REST_BLOCK_SETS", 4)
+    monkeypatch.setattr(
+        near_dedup, "_tiles_for_rest", lambda members: planned.append(plan(members)) or planned[0]
+    )
+    # Letters share 96 shingles of 122. Twins share two more, and 98 of 120 is a link.
+    endings = {doc_id: [f"{doc_id}.{place}" for place in range(13)] for doc_id in range(600)}
+    for twin in range(20):
+        endings[300 + twin][:2] = endings[twin][:2]
+    texts = {doc_id: " ".join([prose(5, 100), *ending]) for doc_id, ending in endings.items()}
+    found = by_id(near_duplicates(documents(spark, texts)), *RESULT)
+    assert found == brute_force.near_groups(texts, 5, "0.8")
+    assert len({component for _, component in found.values()}) == 580
+    compared = {doc_id for (doc_id,) in values(planned[0], "doc_id")}
+    assert compared <= {*range(20), *range(300, 320)}
+
+
+def test_no_link_joins_two_parts(spark):
+    chance, threshold = random.Random(3), Fraction(4, 5)
+    sets = []
+    for family in range(150):
+        whole = [*range(chance.randint(0, 20)), *range(100 * family + 100, 100 * family + 110)]
+        for _ in range(3):
+            kept = chance.sample(whole, len(whole) - chance.randint(0, 5))
+            sets.append((chance.randrange(3000), set(kept)))
+    rows = [(doc_id, np.array(sorted(members), np.uint64).tobytes()) for doc_id, members in sets]
+    parts = near_dedup._separable_parts(frame(spark, "doc_id long, set binary", rows), threshold)
+    parts = dict(values(parts, "doc_id", "part"))
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(sets, 2)
+        if a != b and len(first & second) >= threshold * len(first | second)
+    ]
+    assert len(links) > 100 and all(parts[a] == parts[b] for a, b in links)
+    assert len(set(parts.values())) > 50
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = prose(3, 200)
     docs = documents(spark, [(1, text), (1, text), (2, edited(text, 0, 1)), (None, text), (3, "")])
