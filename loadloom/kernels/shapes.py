@@ -36,7 +36,8 @@ def from_arrow(column: pa.Array) -> Shapes:
     for _ in range(3):
         lengths = column.value_lengths().fill_null(0).to_numpy()
         owners.insert(0, np.repeat(np.arange(len(column)), lengths))
-        column = column.flatten()
+        # Spark sends an empty level without offsets, and flattening that reads stray memory.
+        column = column.flatten() if len(column) else pa.array([], column.type.value_type)
     points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in column.flatten()])
     return Shapes(points, *owners, size)
 
