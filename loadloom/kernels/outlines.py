@@ -1,12 +1,11 @@
 """Joining directed edges into polygons, and thinning polygons out."""
 
-from collections import defaultdict
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 
+from loadloom.kernels.graph import component_roots
 from loadloom.kernels.planar import edges_of, rings_around
 from loadloom.kernels.shapes import from_arrow, from_lists, to_arrow
 from loadloom.kernels.validity import find_defects
@@ -15,8 +14,10 @@ from loadloom.kernels.validity import find_defects
 def join_edges(column: pa.Array) -> pa.Array:
     """Shapes from lists of (x1, y1, x2, y2) edges that never cross and have ground on the left."""
     ends = np.column_stack([values.to_numpy() for values in column.flatten().flatten()])
-    per_shape = np.split(ends, np.cumsum(column.value_lengths().to_numpy()))[:-1]
-    loops = [[[ring] for ring in _loops(edges)] for edges in per_shape]
+    owners = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
+    loops = [[] for _ in range(len(column))]
+    for ring in _rings(ends, owners):
+        loops[owners[ring[0]]].append([ends[np.append(ring, ring[0]), :2]])
     rings = [ring for shape in loops for (ring,) in shape]
     flat = from_lists(loops)
     edges = edges_of(flat)
@@ -73,32 +74,33 @@ def _refine(
         dropped, force = dropped[np.isin(edge, edge[farthest]) & ~kept[dropped]], False
 
 
-def _loops(edges: np.ndarray) -> Iterator[np.ndarray]:
-    """Follow edges by the sharpest left turn, cutting a ring off whenever a point recurs."""
-    exits = defaultdict(list)
-    unused = dict.fromkeys(((x1, y1), (x2, y2)) for x1, y1, x2, y2 in edges.tolist())
-    for start, end in unused:
-        exits[start].append(end)
-    for edge in list(unused):
-        path = {edge[0]: None}
-        while edge in unused:
-            del unused[edge]
-            previous, here = edge
-            if here in path:
-                ring = [here]
-                while here in path:
-                    ring.append(path.popitem()[0])
-                yield np.array(ring[::-1])
-            path[here] = None
-            edge = here, _leftmost(previous, here, exits[here])
-
-
-def _leftmost(previous: tuple, here: tuple, exits: list[tuple]) -> tuple:
-    def bearing(point: tuple) -> Fraction:
-        dx, dy = (Fraction(there) - Fraction(origin) for there, origin in zip(point, here))
+def _rings(ends: np.ndarray, shapes: np.ndarray) -> list[np.ndarray]:
+    """The edges of each ring, in order. Only points with several exits are visited one by one."""
+    corners = np.unique(ends.view(complex), return_inverse=True)[1].reshape(-1, 2)
+    start, end = (corners + shapes[:, None] * corners.size).T
+    edges, order = np.arange(len(ends)), np.argsort(start)
+    first, last = (np.searchsorted(start[order], end, side) for side in ("left", "right"))
+    forks, following = np.flatnonzero(last - first > 1), order[first]
+    exits = [_left_to_right(ends, fork, order[first[fork] : last[fork]]) for fork in forks]
+    # Left turns walk around one patch of ground. Right turns cut that walk where it meets itself.
+    following[forks] = [ways[0] for ways in exits]
+    walk = component_roots(edges, following, len(edges))
+    following[forks] = [ways[walk[ways] == walk[ways[0]]][-1] for ways in exits]
+    ring = component_roots(edges, following, len(edges))
+
+    closes = following == ring
+    to_go, ahead = (~closes).astype(int), np.where(closes, edges, following)
+    for _ in range(len(edges).bit_length()):
+        to_go, ahead = to_go + to_go[ahead], ahead[ahead]
+    walked = np.lexsort((-to_go, ring))
+    return np.split(walked, np.flatnonzero(closes[walked]) + 1)[:-1]
+
+
+def _left_to_right(ends: np.ndarray, edge: int, exits: np.ndarray) -> np.ndarray:
+    def bearing(point: np.ndarray) -> Fraction:
+        dx, dy = (Fraction(there) - Fraction(here) for there, here in zip(point, ends[edge, 2:]))
         rise = dy / (abs(dx) + abs(dy))
         return rise if dx >= 0 else 2 - rise
 
-    if len(exits) == 1:
-        return exits[0]
-    return min(exits, key=lambda point: (bearing(previous) - bearing(point)) % 4)
+    back = bearing(ends[edge, :2])
+    return np.array(sorted(exits, key=lambda way: (back - bearing(ends[way, 2:])) % 4))

@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadloom.kernels.outlines import thin_out
+from loadloom.kernels.outlines import join_edges, thin_out
 from loadloom.kernels.planar import edges_of, meeting_boxes, side
 from loadloom.kernels.shapes import decode_wkb, encode_wkb, from_arrow
 from loadloom.kernels.validity import name_defects
@@ -118,6 +119,15 @@ def test_batches_without_any_point(geometries):
     assert name_defects(column).is_valid().to_pylist() == [data is None for data in geometries]
 
 
+def test_empty_inner_lists_need_no_offsets():
+    """The JVM sends a list column without rows with no offsets at all, not even the first."""
+    column = pa.array([], pa.struct({"x": pa.float64(), "y": pa.float64()}))
+    for _ in range(2):
+        column = pa.Array.from_buffers(pa.list_(column.type), 0, [None, None], children=[column])
+    empty_shape = pa.ListArray.from_arrays([0, 0], column)
+    assert parse(encode_wkb(empty_shape)[0].as_py()) == []
+
+
 def test_thinning_keeps_every_ring_and_stays_valid():
     chance = random.Random(2)
     bay = [[ring(0, 0, 50, -1, 100, 0, 100, 50, 0, 50), box(49, -0.6, 51, -0.3)]]
@@ -126,3 +136,20 @@ def test_thinning_keeps_every_ring_and_stays_valid():
     for before, after in zip(drawings, thinned):
         assert shapes.is_valid(after)
         assert list(map(len, after)) == list(map(len, before))
+
+
+def test_the_borders_of_scattered_cells_join_into_valid_shapes():
+    def border(cells: np.ndarray) -> list[tuple]:
+        steps = (0, 0, 1, 0), (1, 0, 1, 1), (1, 1, 0, 1), (0, 1, 0, 0)
+        corners = np.argwhere(cells).tolist()
+        sides = {(x + a, y + b, x + c, y + d) for x, y in corners for a, b, c, d in steps}
+        return sorted(edge for edge in sides if edge[2:] + edge[:2] not in sides)
+
+    chance = np.random.default_rng(0)
+    borders = [border(chance.random((9, 9)) < share) for share in np.linspace(0, 1, 100)]
+    kind = pa.list_(pa.struct(dict.fromkeys(("x1", "y1", "x2", "y2"), pa.float64())))
+    joined = join_edges(pa.array(borders, kind))
+    assert name_defects(joined).null_count == len(borders)
+    for shape, edges in zip(joined.to_pylist(), borders):
+        legs = (leg for polygon in shape for points in polygon for leg in pairwise(points))
+        assert sorted((*start.values(), *end.values()) for start, end in legs) == edges
