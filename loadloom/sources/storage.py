@@ -5,11 +5,14 @@ import re
 import shutil
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+_RENAMES_AT_ONCE = 16
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -119,11 +122,15 @@ def write_folders(rows: DataFrame, column: str, root: str) -> list[str]:
     """
     spark = rows.sparkSession
     rows.write.partitionBy(column).parquet(root)
-    names = []
-    for written in matching_paths(spark, root, f"{column}=*"):
-        names.append(unquote(written.rpartition(f"/{column}=")[2]))
-        move(spark, written, f"{root}/{names[-1]}")
-    return sorted(names)
+
+    def rename(written: str) -> str:
+        name = unquote(written.rpartition(f"/{column}=")[2])
+        move(spark, written, f"{root}/{name}")
+        return name
+
+    # On an object store a rename is a copy, so they run side by side.
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        return sorted(pool.map(rename, matching_paths(spark, root, f"{column}=*")))
 
 
 def _hadoop_path(spark: SparkSession, path: str):
