@@ -100,13 +100,16 @@ def with_curve_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_category_model(train: DataFrame) -> PipelineModel | None:
+def fit_category_model(train: DataFrame, most_labels: int = 10_000) -> PipelineModel | None:
     """Learn to add ``predicted`` to :func:`with_curve_features` from ``actual``; None without rows.
 
     Rows without ports get a classifier of their own. Both are Gaussian naive Bayes, which learns
-    from all rows in one aggregation and caches nothing.
+    from all rows in one aggregation and caches nothing. The model has a row per label and goes to
+    every task, so over ``most_labels`` of them is an error.
     """
-    labels = sorted(row.actual for row in train.select("actual").distinct().collect())
+    labels = sorted(row.actual for row in train.select("actual").distinct().take(most_labels + 1))
+    if len(labels) > most_labels:
+        raise ValueError(f"there are more than {most_labels} categories to learn")
     if not labels:
         return None
 

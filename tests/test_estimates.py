@@ -168,6 +168,12 @@ def test_categories_from_delivered_files(spark, tmp_path):
     assert values(result.where("actual IS NULL"), "predicted") == [("work_l2",)]
 
 
+def test_too_many_categories_are_refused(spark):
+    train = spark.range(4).selectExpr("string(id) AS actual")
+    with pytest.raises(ValueError, match="more than 3 categories"):
+        load_shapes.fit_category_model(train, most_labels=3)
+
+
 def test_home_ports_beat_the_mean(spark, sample_dir, odd_dir, tmp_path):
     delivered = read_table(spark, sample_dir, "load_curves")
     figures = read_table(spark, odd_dir, "acs_block_groups")
