@@ -89,8 +89,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
