@@ -1,8 +1,10 @@
-"""Overlaying shapes so that every spot has one owner, as joins and aggregations over their edges.
+"""Overlaying shapes so that every spot has one owner.
 
 Union, repair and overlap removal are all this operator. Edges are cut where they meet, a ray from
 each piece finds the owner on either side, and the pieces between different owners are the borders.
-Only the last step gathers anything, and then no more than the one geometry that a row must hold.
+For both steps the rings are shuffled into north-south strips of about equal numbers of points,
+which neither a meeting nor a ray ever leaves. Joins and windows then chain the borders into faces.
+Only the last step gathers a shape, and then no more than the one geometry that a row must hold.
 
 All points are snapped to a fine binary grid (snap rounding: Hobby, 1999). That makes every test
 exact and keeps rounded crossings from causing new ones, so the outlines are always valid.
@@ -10,29 +12,28 @@ exact and keeps rounded crossings from causing new ones, so the outlines are alw
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
 from loadloom.kernels.outlines import join_edges
-from loadloom.operators.boundaries import ring_edges
+from loadloom.kernels.strips import deal_rings, find_owners, find_stops
 from loadloom.operators.graph import connected_components
 from loadloom.operators.joins import lookup_join
-from loadloom.operators.spatial_join import (
-    EDGE,
-    SLAB_EDGES,
-    Regions,
-    in_slabs,
-    join_larger_boxes,
-    number_regions,
-)
+from loadloom.operators.spatial_join import EDGE, SLAB_EDGES, Regions, in_slabs
+from loadloom.session import rows_per_task
 from loadloom.sources.storage import materialize
 
 # Both are about a ten-thousandth of a millimetre.
 SNAP_METRES = 2.0**-24
 SNAP_DEGREES = 2.0**-40
 
-_OTHER_EDGE = tuple(f"other_{name}" for name in EDGE)
+_POINTS_PER_STRIP = 2**15
+_SAMPLED_PER_STRIP = 32
+
+_RING = ["polygon_id", "nth_ring"]
+_STOP = ["position", "ahead_x", "ahead_y", "x", "y"]
 _MIDDLE = ["(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y"]
 
 
@@ -46,29 +47,22 @@ def owner_borders(claims: DataFrame, grid: float) -> DataFrame:
     snapped = geometry.map_points(
         "shape", *(f"rint(p.{axis} / {grid!r}D) * {grid!r}D" for axis in "xy")
     )
-    rings = number_regions(
-        claims.selectExpr("layer", "struct(rank, owner) AS claim", f"explode({snapped}) AS rings")
+    # A lane orders the layers, and has few enough bits to be exact as a double.
+    lane = "double(shiftright(xxhash64(layer), 12)) AS lane"
+    rings = materialize(
+        claims.selectExpr("layer", lane, "rank", "owner", f"explode({snapped}) AS rings")
         .withColumn("polygon_id", F.monotonically_increasing_id())
-        .selectExpr("layer", "claim", "polygon_id", "posexplode(rings) AS (nth_ring, points)")
-        .selectExpr("layer", "claim", "polygon_id", "nth_ring", "array(array(points)) AS shape")
-    )
-    pieces = materialize(_cut_at_meetings(ring_edges(rings, "layer", "region", "slab_width"), grid))
-    probes = pieces.select("layer", *EDGE).distinct()
-    probes = probes.selectExpr("layer", "struct(x1, y1, x2, y2) AS piece", *_MIDDLE)
-    hits = Regions(rings.drop("shape"), in_slabs(pieces)).cast_rays(probes, grid / 2, ["layer"])
-
-    crossed = {"left": "edges_below + edges_through", "right": "edges_below"}
-    by_polygon = hits.groupBy("layer", "piece", "polygon_id", "claim").agg(
-        *(
-            F.expr(f"max(IF(({edges}) % 2 = 1, nth_ring, NULL)) = 0 AS covers_{side}")
-            for side, edges in crossed.items()
-        )
+        .selectExpr("*", "posexplode(rings) AS (nth_ring, points)")
+        .where("size(points) > 1")
+        .drop("rings")
     )
-    by_piece = by_polygon.groupBy("layer", "piece").agg(
-        *(F.expr(f"min(IF(covers_{side}, claim, NULL)).owner AS {side}_owner") for side in crossed)
-    )
-    borders = by_piece.where("left_owner IS DISTINCT FROM right_owner")
-    return borders.select("layer", "piece.*", "left_owner", "right_owner")
+    cuts = _strip_cuts(rings)
+    ends = (F.lit(None).cast("double").alias(name) for name in EDGE)
+    owners = (F.expr(f"IF(false, owner, NULL) AS {side}_owner") for side in ("left", "right"))
+    pieces = _in_strips(_cut_at_meetings(rings, cuts, grid), cuts, priority=["rank", "owner"])
+    return pieces.applyInArrow(
+        lambda strip: find_owners(strip, cuts), rings.select("layer", *ends, *owners).schema
+    ).where("left_owner IS DISTINCT FROM right_owner")
 
 
 def outlines(borders: DataFrame) -> DataFrame:
@@ -141,7 +135,7 @@ def _with_faces(shores: DataFrame, grid: float) -> DataFrame:
     islands = walks.where("is_island").selectExpr("layer", "walk", "on_shore.*")
     enclosed = (
         Regions(faces, in_slabs(outer_edges))
-        .cast_rays(islands, grid / 2, ["layer"])
+        .cast_rays(islands, grid / 2, ["layer"], few_points=True)
         .where("edges_below % 2 = 1")
         .groupBy("walk")
         .agg(F.expr("max_by(region, west) AS face"))
@@ -156,66 +150,43 @@ def _extent() -> list[Column]:
     return [F.expr(f"{box} AS box"), F.expr(f"{SLAB_EDGES} * avg(x2 - x1) AS slab_width")]
 
 
-def _cut_at_meetings(edges: DataFrame, grid: float) -> DataFrame:
-    """Route every edge through each vertex and rounded crossing whose grid square it passes."""
-    box = geometry.box("x1", "least(y1, y2)", "x2", "greatest(y1, y2)")
-    segments = materialize(edges.select("layer", *EDGE).distinct()).selectExpr("*", f"{box} AS box")
-    vertices = segments.selectExpr("layer", "stack(2, x1, y1, x2, y2) AS (x, y)")
-    nodes = vertices.union(_crossings(segments, grid)).distinct()
-    nodes = nodes.withColumn("at", F.expr(geometry.box("x", "y", "x", "y")))
-
-    # A square includes its lower and left sides, so of its corners only the lower left one counts.
-    half = f"{grid / 2!r}D"
-    lean = f"IF(y2 > y1, -{half}, {half})"
-    upper = geometry.side(EDGE, f"(x + {lean})", f"(y + {half})", grid / 2)
-    lower = geometry.side(EDGE, f"(x - {lean})", f"(y - {half})", grid / 2)
-    stops = (
-        join_larger_boxes(nodes, "at", segments, "box", ["layer"])
-        .where("(x != x1 OR y != y1) AND (x != x2 OR y != y2)")
-        .where(f"{upper} > 0 AND {lower} < IF(y2 > y1, 0, 1)")
+def _strip_cuts(rings: DataFrame) -> np.ndarray:
+    """Where the strips begin, judged from a sample of the points. This only steers layout."""
+    size = min(_POINTS_PER_STRIP, rows_per_task(rings.sparkSession))
+    sampled = min(_SAMPLED_PER_STRIP, size)
+    points = rings.selectExpr("lane", "explode(points.x) AS x")
+    lane, x = (axis.to_numpy() for axis in points.sample(sampled / size, seed=0).toArrow().columns)
+    return np.unique(np.sort(lane + 1j * x)[sampled::sampled])
+
+
+def _in_strips(rings: DataFrame, cuts: np.ndarray, **orders: list[str]) -> GroupedData:
+    """The parts of rings by strip, numbered within it by layer and by each of ``orders``."""
+    added = ["0L AS strip", "array(0) AS position", "array(0D) AS x", "array(0D) AS y"]
+    schema = rings.drop("points").selectExpr("*", *added).schema
+    parts = rings.mapInArrow(lambda batches: deal_rings(batches, cuts), schema)
+    numbers = {
+        name: F.dense_rank().over(Window.partitionBy("strip").orderBy(*order))
+        for name, order in {"layer_no": ["layer"], **orders}.items()
+    }
+    return parts.withColumns(numbers).groupBy("strip")
+
+
+def _cut_at_meetings(rings: DataFrame, cuts: np.ndarray, grid: float) -> DataFrame:
+    """Route every ring through each vertex and rounded crossing whose grid square it passes."""
+    stops = _in_strips(rings.drop("rank", "owner"), cuts).applyInArrow(
+        lambda strip: find_stops(strip, cuts, grid),
+        "polygon_id long, nth_ring int, position int, "
+        "ahead_x double, ahead_y double, x double, y double",
     )
-    along = f"OVER (PARTITION BY layer, {', '.join(EDGE)} ORDER BY x, IF(y2 > y1, y, -y))"
-    legs = stops.selectExpr(
-        "layer",
-        *EDGE,
-        f"coalesce(lag(struct(x, y)) {along}, struct(x1 AS x, y1 AS y)) AS previous",
-        "struct(x, y) AS stop",
-        f"IF(lead(x) {along} IS NULL, struct(x2 AS x, y2 AS y), NULL) AS finish",
-    ).selectExpr("layer", *EDGE, "stack(2, previous, stop, stop, finish) AS (a, b)")
-    legs = legs.where("b IS NOT NULL").selectExpr(
-        "layer", *EDGE, "least(a, b) AS a", "greatest(a, b) AS b"
+    stops = stops.groupBy(*_RING).agg(F.collect_list(F.struct(*_STOP)).alias("stops"))
+    vertices = """transform(points, (p, i) -> struct(
+        i AS position, double('-inf') AS ahead_x, 0D AS ahead_y, p.x AS x, p.y AS y))"""
+    routed = f"transform(sort_array(concat({vertices}, stops)), p -> struct(p.x AS x, p.y AS y))"
+    return (
+        rings.join(stops.hint("merge"), _RING, "left")
+        .withColumn("points", F.expr(f"IF(stops IS NULL, points, {routed})"))
+        .drop("stops")
     )
-    routed = lookup_join(edges, materialize(legs), ["layer", *EDGE], "left")
-    ends = {old: F.coalesce(new, old) for old, new in zip(EDGE, ["a.x", "a.y", "b.x", "b.y"])}
-    return routed.withColumns(ends).drop("a", "b", "top")
-
-
-def _crossings(segments: DataFrame, grid: float) -> DataFrame:
-    """The grid point nearest to each crossing.
-
-    A missed point would break the outlines and an extra one cannot, so near misses count, and so do
-    both grid points where rounding error leaves the choice open.
-    """
-    others = segments.toDF("layer", *_OTHER_EDGE, "other_box")
-    pairs = join_larger_boxes(segments, "box", others, "other_box", ["layer"])
-    for mine in "12":
-        for theirs in "12":
-            pairs = pairs.where(f"x{mine} != other_x{theirs} OR y{mine} != other_y{theirs}")
-    for line, ends in ((EDGE, _OTHER_EDGE), (_OTHER_EDGE, EDGE)):
-        first, last = (geometry.rough_side(line, *end) for end in (ends[:2], ends[2:]))
-        pairs = pairs.where(f"{first} * {last} <= 0")
-
-    other = "(other_x2 - other_x1)", "(other_y2 - other_y1)"
-    reached = geometry.exact_cross("(other_x1 - x1)", "(other_y1 - y1)", *other, grid)
-    whole = geometry.exact_cross("(x2 - x1)", "(y2 - y1)", *other, grid)
-    points = pairs.selectExpr("layer", *EDGE, f"try_divide({reached}, {whole}) AS fraction")
-    points = points.withColumn("fraction", F.expr("least(greatest(fraction, 0), 1)"))
-    for axis in "xy":
-        steps = f"fraction * ({axis}2 - {axis}1) / {grid!r}D"
-        nearest = (f"floor({steps} * {error} + 0.5D)" for error in ("(1 - 1E-15)", "(1 + 1E-15)"))
-        points = points.withColumn("steps", F.expr(f"explode(sequence({', '.join(nearest)}))"))
-        points = points.withColumn(axis, F.expr(f"{axis}1 + steps * {grid!r}D"))
-    return points.select("layer", "x", "y")
 
 
 def _shore_walks(shores: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -237,10 +208,11 @@ def _shore_walks(shores: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     wedges = materialize(wedges.where("opens_wedge"))
     members = connected_components(wedges).toDF("edge", "walk")
-    corners = wedges.selectExpr("a AS edge", "struct(x, y, NOT faces_west AS is_closed) AS corner")
+    corners = wedges.selectExpr("a AS edge", "NOT faces_west AS is_closed")
     shores = materialize(shores.join(corners, "edge").join(members, "edge"))
+    corner = "struct(IF(is_left, x1, x2) AS x, IF(is_left, y1, y2) AS y, is_closed)"
     walks = shores.groupBy("layer", "walk").agg(
-        F.expr("NOT min(corner).is_closed AS is_island"),
+        F.expr(f"NOT min({corner}).is_closed AS is_island"),
         F.expr(f"min(struct({', '.join(_MIDDLE)})) AS on_shore"),
         *_extent(),
     )
