@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
-from loadloom.plans import coverage
+from loadloom.plans import coverage, map_cleanup
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from tests.shapes import box, on_map, wkb
 from tests.support import frame, table, values
@@ -65,3 +65,8 @@ def test_borders_do_not_depend_on_where_strips_are_cut(spark, grid):
     with settings(spark, {ROWS_PER_TASK: "4"}):
         narrow = values(owner_borders(claims, grid))
     assert len(narrow) > 200 and narrow == values(owner_borders(claims, grid))
+
+
+def test_a_resolved_map_shuffles_little_per_point(spark):
+    moved = shuffled_bytes(spark, lambda: map_cleanup.exclusive_territories(discs(spark, 8)))
+    assert moved < 900 * DISC_POINTS
