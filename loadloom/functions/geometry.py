@@ -8,9 +8,11 @@ nested inside array lambdas. Only WKB conversion and the validity check leave th
 import math
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadloom.kernels.portions import portions
 from loadloom.kernels.shapes import decode_wkb, encode_wkb
 from loadloom.kernels.validity import name_defects
 
@@ -37,8 +39,16 @@ def defect(shape: Column | str) -> Column:
 
 
 def batch_function(kernel: Callable, result_type: str) -> Callable[..., Column]:
-    """An Arrow function that runs once per row: Spark does not copy it into later filters."""
-    return F.arrow_udf(kernel, result_type).asNondeterministic()
+    """An Arrow function that runs once per row: Spark does not copy it into later filters.
+
+    The kernel sees a bounded number of points at a time, however large Spark's batches are.
+    """
+
+    def in_portions(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(column[rows]) for rows in portions(column)])
+
+    in_portions.__name__ = kernel.__name__
+    return F.arrow_udf(in_portions, result_type).asNondeterministic()
 
 
 def is_multipolygon(geometry: str) -> str:

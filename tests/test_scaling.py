@@ -6,12 +6,19 @@ from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from loadloom.functions import geometry
+from loadloom.kernels.portions import POINTS_AT_ONCE, portions
+from loadloom.kernels.shapes import decode_wkb, from_arrow
+from loadloom.kernels.validity import name_defects
 from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
 from loadloom.plans import coverage, map_cleanup
+from loadloom.schemas import TABLES
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from tests.shapes import box, on_map, wkb
 from tests.support import frame, table, values
@@ -70,3 +77,36 @@ def test_borders_do_not_depend_on_where_strips_are_cut(spark, grid):
 def test_a_resolved_map_shuffles_little_per_point(spark):
     moved = shuffled_bytes(spark, lambda: map_cleanup.exclusive_territories(discs(spark, 8)))
     assert moved < 900 * DISC_POINTS
+
+
+def test_portions_are_cut_by_points_and_keep_every_row():
+    giant = wkb([[[corner for corner in box(0, 0, 1, 1) for _ in range(POINTS_AT_ONCE)]]])
+    stored = pa.array([None, wkb([]), giant, giant, b"\x01", wkb([[box(0, 0, 1, 1)]])])
+    for column in (stored, decode_wkb(stored)):
+        assert list(portions(column)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+        assert list(portions(column[:0])) == [slice(0, 0)]
+
+
+@pytest.fixture
+def dense_dir(sample_dir, tmp_path, monkeypatch) -> str:
+    """The sample with territories of many points, and kernels that refuse too many at once."""
+    for name in TABLES:
+        rows = pq.read_table(f"{sample_dir}/{name}.parquet")
+        if name == "service_territories":
+            squares = (on_map([[box(n, 0, n + 2, 2)]])[0][0] for n in range(len(rows)))
+            shapes = [wkb([[[p for p in square for _ in range(500)]]]) for square in squares]
+            rows = rows.drop_columns("geometry").append_column("geometry", pa.array(shapes))
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    def bounded(shapes: pa.Array) -> pa.Array:
+        if len(shapes) > 1 and len(from_arrow(shapes[:-1]).points) >= POINTS_AT_ONCE:
+            raise MemoryError("too many points at once")
+        return shapes
+
+    monkeypatch.setattr(geometry, "decode_wkb", lambda stored: bounded(decode_wkb(stored)))
+    monkeypatch.setattr(geometry, "name_defects", lambda shapes: name_defects(bounded(shapes)))
+    return str(tmp_path)
+
+
+def test_locate_block_groups_reads_shapes_in_portions(spark, dense_dir):
+    assert len(coverage.locate_block_groups(spark, dense_dir).toArrow())
