@@ -17,7 +17,7 @@ from loadloom.kernels.shapes import decode_wkb, from_arrow
 from loadloom.kernels.validity import name_defects
 from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
-from loadloom.plans import coverage, map_cleanup
+from loadloom.plans import coverage, crosswalk_audits, map_cleanup
 from loadloom.schemas import TABLES
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from tests.shapes import box, on_map, wkb
@@ -110,3 +110,7 @@ def dense_dir(sample_dir, tmp_path, monkeypatch) -> str:
 
 def test_locate_block_groups_reads_shapes_in_portions(spark, dense_dir):
     assert len(coverage.locate_block_groups(spark, dense_dir).toArrow())
+
+
+def test_audit_crosswalk_geography_reads_shapes_in_portions(spark, dense_dir):
+    assert len(crosswalk_audits.audit_crosswalk_geography(spark, dense_dir).toArrow())
