@@ -114,3 +114,7 @@ def test_locate_block_groups_reads_shapes_in_portions(spark, dense_dir):
 
 def test_audit_crosswalk_geography_reads_shapes_in_portions(spark, dense_dir):
     assert len(crosswalk_audits.audit_crosswalk_geography(spark, dense_dir).toArrow())
+
+
+def test_overlapping_territories_reads_shapes_in_portions(spark, dense_dir):
+    assert len(coverage.overlapping_territories(spark, dense_dir).toArrow())
