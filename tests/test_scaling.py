@@ -17,7 +17,7 @@ from loadloom.kernels.shapes import decode_wkb, from_arrow
 from loadloom.kernels.validity import name_defects
 from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
-from loadloom.plans import coverage, crosswalk_audits, map_cleanup
+from loadloom.plans import coverage, crosswalk_audits, map_cleanup, utility_polygons
 from loadloom.schemas import TABLES
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from tests.shapes import box, on_map, wkb
@@ -118,3 +118,7 @@ def test_audit_crosswalk_geography_reads_shapes_in_portions(spark, dense_dir):
 
 def test_overlapping_territories_reads_shapes_in_portions(spark, dense_dir):
     assert len(coverage.overlapping_territories(spark, dense_dir).toArrow())
+
+
+def test_prepare_utility_polygons_reads_shapes_in_portions(spark, dense_dir):
+    assert len(utility_polygons.prepare_utility_polygons(spark, dense_dir).toArrow())
