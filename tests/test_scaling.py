@@ -126,3 +126,7 @@ def test_prepare_utility_polygons_reads_shapes_in_portions(spark, dense_dir):
 
 def test_utility_map_layer_reads_shapes_in_portions(spark, dense_dir):
     assert len(utility_polygons.utility_map_layer(spark, dense_dir).toArrow())
+
+
+def test_utilities_without_polygons_reads_shapes_in_portions(spark, dense_dir):
+    assert len(utility_polygons.utilities_without_polygons(spark, dense_dir).toArrow())
