@@ -130,3 +130,7 @@ def test_utility_map_layer_reads_shapes_in_portions(spark, dense_dir):
 
 def test_utilities_without_polygons_reads_shapes_in_portions(spark, dense_dir):
     assert len(utility_polygons.utilities_without_polygons(spark, dense_dir).toArrow())
+
+
+def test_repair_territories_reads_shapes_in_portions(spark, dense_dir):
+    assert map_cleanup.repair_territories(spark, dense_dir).isEmpty()
