@@ -134,3 +134,7 @@ def test_utilities_without_polygons_reads_shapes_in_portions(spark, dense_dir):
 
 def test_repair_territories_reads_shapes_in_portions(spark, dense_dir):
     assert map_cleanup.repair_territories(spark, dense_dir).isEmpty()
+
+
+def test_dissolving_shuffles_little_per_point(spark):
+    assert shuffled_bytes(spark, lambda: map_cleanup.dissolve(discs(spark, 1))) < 300 * DISC_POINTS
