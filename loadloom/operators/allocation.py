@@ -28,6 +28,9 @@ _CROSSWALK_SERIES = {"destination_bgrp": "geoid", "charger_type": "charge_catego
 _KIND = ["charge_category", *CASE]
 _HIGH_FAN_OUT = 16
 
+# Ids that differ only in their last four places form a district. This only steers layout.
+_DISTRICT = "left(string(geoid), length(string(geoid)) - 4)"
+
 
 def by_series(crosswalk: DataFrame) -> DataFrame:
     """A crosswalk with its two keys named as the load table names them."""
@@ -36,14 +39,20 @@ def by_series(crosswalk: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Weights:
-    """A crosswalk, with the two measurements that decide how to join it."""
+    """A crosswalk, with the two measurements that decide how to join it.
+
+    A job that stores its sums under :func:`~loadloom.session.keeping_layout` can join it
+    ``by_district``. Both sides are then shuffled at any size, and neighbouring block groups stay in
+    one task. They mostly feed the same areas, so few partial sums are left to shuffle afterwards.
+    """
 
     rows: DataFrame
     size_bytes: int
     few_per_key: bool
+    by_district: bool = False
 
     @classmethod
-    def of(cls, crosswalk: DataFrame, areas: Sequence[str]) -> "Weights":
+    def of(cls, crosswalk: DataFrame, areas: Sequence[str], by_district: bool = False) -> "Weights":
         """Measure the part of ``crosswalk`` that leads to the columns ``areas``."""
         needed = [*_CROSSWALK_SERIES, "weight", *areas]
         keys = [F.col(stored).alias(name) for stored, name in _CROSSWALK_SERIES.items()]
@@ -58,7 +67,7 @@ class Weights:
         few_per_key = (fan_out or 0) <= _HIGH_FAN_OUT
         if not few_per_key:
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_repeats"))
-        return cls(rows, size or 0, few_per_key)
+        return cls(rows, size or 0, few_per_key, by_district)
 
     def apply(self, loads: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Pair loads with the crosswalk and multiply ``measures`` by the weight, ready for summing.
@@ -78,7 +87,7 @@ class Weights:
         if not self.few_per_key:
             loads = loads.groupBy(*keys, *ports).agg(*sums(amounts), F.count("*").alias("_rows"))
             weight, times = "weight * _repeats", "double(_rows) * _repeats"
-        pairs = lookup_join(loads, self.rows, SERIES, "inner", self.size_bytes, self.few_per_key)
+        pairs = self._paired(loads)
         others = [name for name in pairs.columns if name not in [*measures, "_rows", "_repeats"]]
         parts = port_parts("weight * ports") if ports else {}
         return pairs.selectExpr(
@@ -87,12 +96,28 @@ class Weights:
             *(f"{part} * {times} AS {name}" for name, part in parts.items()),
         )
 
+    def _paired(self, loads: DataFrame) -> DataFrame:
+        measured = {"lookup_bytes": self.size_bytes, "few_per_key": self.few_per_key}
+        if not self.by_district:
+            return lookup_join(loads, self.rows, SERIES, **measured)
+        return lookup_join(
+            *(rows.withColumn("_district", F.expr(_DISTRICT)) for rows in (loads, self.rows)),
+            [*SERIES, "_district"],
+            **measured,
+            may_broadcast=False,
+            dealt_by=["_district", "charge_category"],
+        ).drop("_district")
+
 
 def weighted_loads(
-    loads: DataFrame, crosswalk: DataFrame, areas: Sequence[str], measures: Sequence[str] = HOURS
+    loads: DataFrame,
+    crosswalk: DataFrame,
+    areas: Sequence[str],
+    measures: Sequence[str] = HOURS,
+    by_district: bool = False,
 ) -> DataFrame:
     """Weighted ``measures`` of the pairs whose area, scenario and year are all known."""
-    weights = Weights.of(crosswalk.where(all_present(areas)), areas)
+    weights = Weights.of(crosswalk.where(all_present(areas)), areas, by_district)
     return weights.apply(loads.where(all_present(CASE)), CASE, measures)
 
 
@@ -113,12 +138,13 @@ def allocate(
     areas: Sequence[str],
     load_id: str = "geoid",
     crosswalk_id: str = "destination_bgrp",
+    by_district: bool = False,
 ) -> DataFrame:
     """Hourly load and ports per area, category, scenario and year; null is a group like any other.
 
     ``areas`` are columns of the crosswalk or, failing that, of the loads. Ports are rounded up
     once per group, so they cannot be added across groups afterwards. The two id columns must both
-    be text or both be numbers.
+    be text or both be numbers. For ``by_district``, see :class:`Weights`.
     """
     _require_ids(loads, load_id, crosswalk, crosswalk_id)
     in_crosswalk = {column.lower() for column in crosswalk.columns}
@@ -141,7 +167,8 @@ def allocate(
         )
     )
     kept = [private[area] for area in private if area in from_loads]
-    weights = Weights.of(crosswalk, [name for name in private.values() if name not in kept])
+    from_crosswalk = [name for name in private.values() if name not in kept]
+    weights = Weights.of(crosswalk, from_crosswalk, by_district)
     pairs = weights.apply(loads, [*CASE, *kept], [*HOURS, "ports"])
     groups = (F.col(private.get(key, key)).alias(key) for key in keys)
     return with_whole_ports(pairs.groupBy(*groups).agg(*sums(ADDITIVE)))

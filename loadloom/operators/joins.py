@@ -47,6 +47,7 @@ def lookup_join(
     lookup_bytes: int | None = None,
     few_per_key: bool = False,
     may_broadcast: bool = True,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that no hot key of ``facts`` can stall.
 
@@ -57,7 +58,8 @@ def lookup_join(
     small it is hashed, and the facts need no sorting. A side that has to be looked at beforehand is
     stored if it is costly, so a chain of these joins computes each link once. Turn
     ``may_broadcast`` off for a lookup that is a fixed share of the facts, and so never small beside
-    them.
+    them. If ``dealt_by`` names some of the keys, shuffled rows that agree in those stay together,
+    provided that the result is computed under :func:`~loadloom.session.keeping_layout`.
     """
     for key in on:
         require_comparable(facts, key, lookup, key)
@@ -71,12 +73,18 @@ def lookup_join(
     partitions = shuffle_partitions(facts.sparkSession)
     strategy = "shuffle_hash" if few_per_key and lookup_bytes <= partitions * limit else "merge"
     facts = _cheap_to_reread(facts)
-    hot_keys = _hot_keys(facts, on)
+    hot_keys = _hot_keys(facts, dealt_by or on)
+
+    def shuffled(left: DataFrame, right: DataFrame, *salt: str) -> DataFrame:
+        if dealt_by:
+            left, right = (rows.repartition(*dealt_by, *salt) for rows in (left, right))
+        return left.join(right.hint(strategy), [*on, *salt], how)
+
     if hot_keys is None:
-        return facts.join(lookup.hint(strategy), list(on), how)
+        return shuffled(facts, lookup)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on))
+        same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in dealt_by or on))
         marked = rows.join(F.broadcast(hot_keys), same, "left")
         return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
 
@@ -84,7 +92,7 @@ def lookup_join(
     # The input partition is the salt: unlike a random number, it is the same when a task is rerun.
     dealt = salted(facts, F.spark_partition_id() % ways)
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
+    return shuffled(dealt, copies, "_salt").drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

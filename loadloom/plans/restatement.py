@@ -11,6 +11,7 @@ from loadloom.plans.crosswalk_audits import suggest_territory_names
 from loadloom.plans.crosswalk_repair import find_donors, with_borrowed_rows
 from loadloom.plans.load_quality import write_validated
 from loadloom.schemas import HOURS
+from loadloom.session import keeping_layout
 from loadloom.sources.boundaries import read_boundary_table
 from loadloom.sources.deliveries import FROM_FILE_HOURS, delivered
 from loadloom.sources.storage import materialize, work_dir, write_table
@@ -76,11 +77,12 @@ def run_restatement(spark: SparkSession, data_dir: str, outputs_path: str) -> Da
     mended = mend_crosswalk(crosswalk, block_groups, territories)
     mended = write_table(mended, f"{outputs_path}/{CROSSWALK_NAME}")
 
-    after = allocate(validated.where("verdict = 'clean'"), mended, _AREAS)
-    after = write_allocation(after, _AREAS, f"{outputs_path}/{RESULT_NAME}")
-    before = allocate(loads, crosswalk, _AREAS)
-    changes = compare_allocations(before, after.withColumnsRenamed(FROM_FILE_HOURS), _AREAS)
-    return write_table(changes, f"{outputs_path}/{CHANGES_NAME}")
+    after = allocate(validated.where("verdict = 'clean'"), mended, _AREAS, by_district=True)
+    before = allocate(loads, crosswalk, _AREAS, by_district=True)
+    with keeping_layout(spark):
+        after = write_allocation(after, _AREAS, f"{outputs_path}/{RESULT_NAME}")
+        changes = compare_allocations(before, after.withColumnsRenamed(FROM_FILE_HOURS), _AREAS)
+        return write_table(changes, f"{outputs_path}/{CHANGES_NAME}")
 
 
 def restate_utility_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

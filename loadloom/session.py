@@ -1,7 +1,7 @@
 """A Spark session suited to these jobs, and the settings that size their work."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +43,11 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def keeping_layout(spark: SparkSession) -> AbstractContextManager[None]:
+    """Joins run in this block leave their sides in place if they are dealt by some of the keys."""
+    return settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

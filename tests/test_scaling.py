@@ -10,16 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
 from loadloom.kernels.portions import POINTS_AT_ONCE, portions
 from loadloom.kernels.shapes import decode_wkb, from_arrow
 from loadloom.kernels.validity import name_defects
+from loadloom.operators.allocation import Weights
 from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
 from loadloom.plans import coverage, crosswalk_audits, map_cleanup, utility_polygons
+from loadloom.plans.restatement import restate_utility_allocation
 from loadloom.schemas import TABLES
-from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
+from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, keeping_layout, settings
+from loadloom.sources.storage import materialize
 from tests.shapes import box, on_map, wkb
 from tests.support import frame, table, values
 
@@ -138,3 +142,44 @@ def test_repair_territories_reads_shapes_in_portions(spark, dense_dir):
 
 def test_dissolving_shuffles_little_per_point(spark):
     assert shuffled_bytes(spark, lambda: map_cleanup.dissolve(discs(spark, 1))) < 300 * DISC_POINTS
+
+
+_COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+def test_a_district_is_paired_in_one_task_unless_it_is_hot(spark):
+    ids = spark.range(0, 4000, 1, 8).selectExpr("string(100000 + id % 4 * 10000 + id) AS id")
+    loads = ids.selectExpr("id AS geoid", "'home_l2' AS charge_category", "2D AS h0")
+    crosswalk = ids.selectExpr(
+        "id AS destination_bgrp", "'home_l2' AS charger_type", "left(id, 2) AS area", "1D AS weight"
+    )
+    loads, crosswalk, partial_sums = materialize(loads), materialize(crosswalk), []
+    for limit in ("10000", "100"):
+        with keeping_layout(spark), settings(spark, {ROWS_PER_TASK: limit, _COALESCE: "false"}):
+            pairs = Weights.of(crosswalk, ["area"], by_district=True).apply(loads, [], ["h0"])
+            sums = pairs.groupBy("area", F.spark_partition_id()).sum("h0")
+            partial_sums.append([kw for _, _, kw in values(sums)])
+    together, spread = partial_sums
+    assert together == [2000] * 4 and sum(spread) == 8000 and max(spread) < 2000
+
+
+@pytest.fixture
+def layouts(spark, monkeypatch) -> list[bool]:
+    """For each stored result of a crosswalk join, whether its rows stayed dealt by district."""
+    seen, kind = [], type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        if "hashpartitioning(_district" in plan:
+            seen.append("ShuffledHashJoin" in plan and "hashpartitioning(geoid" not in plan)
+        return rows
+
+    monkeypatch.setattr(kind, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return seen
+
+
+def test_restate_utility_allocation_keeps_districts_together(spark, sample_dir, layouts):
+    assert restate_utility_allocation(spark, sample_dir).count()
+    assert layouts == [True] * 2
