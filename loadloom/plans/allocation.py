@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.allocation import aggregate_pairs, allocate, allocation_keys, join_crosswalk
 from loadloom.schemas import PLACE
+from loadloom.session import keeping_layout
 from loadloom.sources.deliveries import (
     FROM_FILE_HOURS,
     TO_FILE_HOURS,
@@ -39,8 +40,10 @@ def run_allocation(
     """
     areas = _listed(area_columns)
     loads = read_deliveries(spark, inputs_path, load_id=load_id)
-    allocation = allocate(loads, spark.read.parquet(crosswalk_path), areas, load_id, crosswalk_id)
-    return write_allocation(allocation, areas, f"{outputs_path}/{RESULT_NAME}")
+    crosswalk = spark.read.parquet(crosswalk_path)
+    allocation = allocate(loads, crosswalk, areas, load_id, crosswalk_id, by_district=True)
+    with keeping_layout(spark):
+        return write_allocation(allocation, areas, f"{outputs_path}/{RESULT_NAME}")
 
 
 def write_allocation(allocation: DataFrame, areas: Sequence[str], path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from loadloom.operators.allocation import Weights
 from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
 from loadloom.plans import coverage, crosswalk_audits, map_cleanup, utility_polygons
+from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.restatement import restate_utility_allocation
 from loadloom.schemas import TABLES
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, keeping_layout, settings
@@ -183,3 +184,8 @@ def layouts(spark, monkeypatch) -> list[bool]:
 def test_restate_utility_allocation_keeps_districts_together(spark, sample_dir, layouts):
     assert restate_utility_allocation(spark, sample_dir).count()
     assert layouts == [True] * 2
+
+
+def test_refresh_all_outputs_keeps_districts_together(spark, sample_dir, layouts):
+    assert refresh_all_outputs(spark, sample_dir).count()
+    assert layouts == [True] * 2
