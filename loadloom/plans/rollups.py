@@ -17,6 +17,7 @@ from loadloom.operators.allocation import ADDITIVE, Weights, weighted_loads
 from loadloom.operators.joins import lookup_join, with_group_totals
 from loadloom.operators.ranking import running_totals
 from loadloom.schemas import CASE, HOURS, PLACE, SERIES
+from loadloom.session import keeping_layout
 from loadloom.sources.storage import materialize
 from loadloom.sources.tables import read_table, read_tables
 
@@ -97,12 +98,14 @@ def load_by_place_and_utility(
         link,
     )
     both = materialize(both.selectExpr(*link, *areas, "place_weight * utility_weight AS weight"))
-    curves = weighted_loads(loads, both, areas).groupBy(*areas, *CASE).agg(*totals(HOURS))
-    cells = with_group_totals(
-        curves.select(*areas, *CASE, *energy_and_peak()),
-        [*PLACE, *CASE],
-        F.sum("energy_kwh").alias("place_kwh"),
-    )
+    pairs = weighted_loads(loads, both, areas, by_district=True)
+    curves = pairs.groupBy(*areas, *CASE).agg(*totals(HOURS))
+    with keeping_layout(loads.sparkSession):
+        cells = with_group_totals(
+            curves.select(*areas, *CASE, *energy_and_peak()),
+            [*PLACE, *CASE],
+            F.sum("energy_kwh").alias("place_kwh"),
+        )
     place_share = share("energy_kwh", "place_kwh").alias("place_share")
     return cells.select(*areas, *CASE, "energy_kwh", "peak_kw", place_share)
 

@@ -22,6 +22,7 @@ from loadloom.operators.overlay import owner_borders
 from loadloom.plans import coverage, crosswalk_audits, map_cleanup, utility_polygons
 from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.restatement import restate_utility_allocation
+from loadloom.plans.rollups import place_utility_load_matrix
 from loadloom.schemas import TABLES
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, keeping_layout, settings
 from loadloom.sources.storage import materialize
@@ -189,3 +190,8 @@ def test_restate_utility_allocation_keeps_districts_together(spark, sample_dir,
 def test_refresh_all_outputs_keeps_districts_together(spark, sample_dir, layouts):
     assert refresh_all_outputs(spark, sample_dir).count()
     assert layouts == [True] * 2
+
+
+def test_place_utility_load_matrix_keeps_districts_together(spark, sample_dir, layouts):
+    assert place_utility_load_matrix(spark, sample_dir).count()
+    assert layouts == [True] * 1
