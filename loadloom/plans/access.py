@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.curves import all_present
 from loadloom.operators.census import with_measure_names
-from loadloom.operators.joins import repeat_for_each
+from loadloom.operators.joins import lookup_join, repeat_for_each
 from loadloom.operators.proximity import SiteTree
 from loadloom.schemas import CASE
+from loadloom.session import rows_per_task
 from loadloom.sources.boundaries import read_boundary_table
 from loadloom.sources.storage import materialize
 from loadloom.sources.tables import read_table, read_tables
@@ -15,6 +16,8 @@ from loadloom.sources.tables import read_table, read_tables
 FAST_CATEGORY = "public_dcfc"
 REACH_M = 10_000
 
+_CASES_PER_SEARCH = 16
+
 
 def fast_charging_sites(loads: DataFrame, block_groups: DataFrame) -> DataFrame:
     """The block groups with public fast ``ports`` in a scenario and year, at their inner point."""
@@ -51,6 +54,7 @@ def access_scores(
 
     This is the two-step floating catchment method (Luo and Wang, 2003): a site's ports are divided
     among all people in its reach, and a block group adds up the shares of the sites in its own.
+    Distances are the same in every scenario and year, so one search serves many, a slot for each.
     """
     residents = (
         with_measure_names(figures)
@@ -67,13 +71,19 @@ def access_scores(
         "coalesce(1000 * ports / total_pop, 0) AS ports_per_1000",
     )
     scores = ["ports_in_reach", "ports_per_1000"]
-    everywhere = _in_every_case(block_groups, loads)
-    found = SiteTree(supplies, CASE, scores).sum_within(everywhere, reach_m)
-    return (
-        everywhere.join(found, ["geoid", *CASE], "left")
-        .select("geoid", *CASE, *scores)
-        .fillna(0, scores)
-    )
+    cases, slots = _slotted_cases(loads)
+    columns = {score: [f"{score}_{slot}" for slot in range(slots)] for score in scores}
+    amounts = {
+        name: F.expr(f"sum(IF(slot = {slot}, {score}, NULL)) AS {name}")
+        for score in scores
+        for slot, name in enumerate(columns[score])
+    }
+    supplies = lookup_join(supplies, cases, CASE).groupBy("search", "site_lon", "site_lat")
+    tree = SiteTree(supplies.agg(*amounts.values()), ["search"], list(amounts))
+    everywhere = repeat_for_each(block_groups.select("geoid", "lon", "lat"), cases.select("search"))
+    found = everywhere.join(tree.sum_within(everywhere, reach_m), ["geoid", "search"], "left")
+    picked = (f"coalesce(array({', '.join(columns[s])})[slot], 0) AS {s}" for s in scores)
+    return lookup_join(found, cases, ["search"]).selectExpr("geoid", *CASE, *picked)
 
 
 def nearest_fast_charging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +100,15 @@ def fast_charging_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_every_case(block_groups: DataFrame, loads: DataFrame) -> DataFrame:
     return repeat_for_each(block_groups.select("geoid", "lon", "lat"), loads.select(*CASE).dropna())
+
+
+def _slotted_cases(loads: DataFrame) -> tuple[DataFrame, int]:
+    """Each scenario and year with its ``search`` and its ``slot`` in it; and the slots in use."""
+    cases = materialize(loads.select(*CASE).dropna().distinct())
+    count = cases.count()
+    slots = max(1, min(count, _CASES_PER_SEARCH))
+    numbered = cases.coalesce(count // rows_per_task(loads.sparkSession) + 1).withColumn(
+        "number", F.monotonically_increasing_id()
+    )
+    places = f"number DIV {slots} AS search", f"int(number % {slots}) AS slot"
+    return materialize(numbered.selectExpr(*CASE, *places)), slots

@@ -19,7 +19,8 @@ from loadloom.kernels.validity import name_defects
 from loadloom.operators.allocation import Weights
 from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
-from loadloom.plans import coverage, crosswalk_audits, map_cleanup, utility_polygons
+from loadloom.operators.proximity import SiteTree
+from loadloom.plans import access, coverage, crosswalk_audits, map_cleanup, utility_polygons
 from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.restatement import restate_utility_allocation
 from loadloom.plans.rollups import place_utility_load_matrix
@@ -195,3 +196,27 @@ def test_refresh_all_outputs_keeps_districts_together(spark, sample_dir, layouts
 def test_place_utility_load_matrix_keeps_districts_together(spark, sample_dir, layouts):
     assert place_utility_load_matrix(spark, sample_dir).count()
     assert layouts == [True] * 1
+
+
+def test_one_search_scores_many_scenarios_and_years(spark, monkeypatch):
+    searched, search = [], SiteTree.sum_within
+
+    def counted(tree: SiteTree, queries: DataFrame, radius_m: float) -> DataFrame:
+        searched.append(queries.count())
+        return search(tree, queries, radius_m)
+
+    monkeypatch.setattr(SiteTree, "sum_within", counted)
+    latitudes = {"site": 40.0, "near": 40.05, "far": 41.0}
+    points = ({"geoid": name, "lon": -100.0, "lat": lat} for name, lat in latitudes.items())
+    site = {"geoid": "site", "charge_category": access.FAST_CATEGORY}
+    scores = access.access_scores(
+        table(spark, "load_curves", *({**site, "year": n, "ports": n} for n in range(40))),
+        table(spark, "block_group_shapes", *points),
+        table(spark, "acs_block_groups", {"geoid": "near", "b01003_001e": 500.0}),
+    )
+    assert values(scores, "geoid", "year", "ports_in_reach", "ports_per_1000") == [
+        (name, n, n * (name != "far"), 2 * n * (name != "far"))
+        for name in sorted(latitudes)
+        for n in range(40)
+    ]
+    assert max(searched) == 3 * len(latitudes)
