@@ -67,8 +67,10 @@ def place_subtotals(loads: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def highest_peaks(loads: DataFrame, crosswalk: DataFrame, places: int = 10) -> DataFrame:
     """The ``places`` highest peaks per state, scenario and year, with their share of energy."""
     state = ["place_state", *CASE]
-    curves = weighted_loads(loads, crosswalk, PLACE).groupBy(*PLACE, *CASE).agg(*totals(HOURS))
-    summary = materialize(curves.select(*PLACE, *CASE, *energy_and_peak()))
+    pairs = weighted_loads(loads, crosswalk, PLACE, by_district=True)
+    curves = pairs.groupBy(*PLACE, *CASE).agg(*totals(HOURS))
+    with keeping_layout(loads.sparkSession):
+        summary = materialize(curves.select(*PLACE, *CASE, *energy_and_peak()))
     state_energy = summary.groupBy(*state).agg(F.sum("energy_kwh").alias("state_kwh"))
     # Spark applies the limit on the rank in every task before the shuffle.
     ranking = Window.partitionBy(*state).orderBy(F.desc("peak_kw"), "place_name")

@@ -23,7 +23,7 @@ from loadloom.operators.proximity import SiteTree
 from loadloom.plans import access, coverage, crosswalk_audits, map_cleanup, utility_polygons
 from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.restatement import restate_utility_allocation
-from loadloom.plans.rollups import place_utility_load_matrix
+from loadloom.plans.rollups import place_utility_load_matrix, top_places_per_state
 from loadloom.schemas import TABLES
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, keeping_layout, settings
 from loadloom.sources.storage import materialize
@@ -220,3 +220,8 @@ def test_one_search_scores_many_scenarios_and_years(spark, monkeypatch):
         for n in range(40)
     ]
     assert max(searched) == 3 * len(latitudes)
+
+
+def test_top_places_per_state_keeps_districts_together(spark, sample_dir, layouts):
+    assert top_places_per_state(spark, sample_dir).count()
+    assert layouts == [True] * 1
