@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
-from loadloom.functions.curves import energy_and_peak, totals
+from loadloom.functions.curves import energy_and_peak, sums, totals
 from loadloom.operators.boundaries import (
     EQUAL_AREA,
     NAD83,
@@ -19,7 +19,7 @@ from loadloom.operators.boundaries import (
     with_area,
 )
 from loadloom.operators.hexagons import hexagon_at, hexagon_cover
-from loadloom.operators.joins import lookup_join, repeat_for_each, with_group_totals
+from loadloom.operators.joins import lookup_join, repeat_for_each
 from loadloom.operators.overlay import face_regions
 from loadloom.operators.raster import covered_grid_points
 from loadloom.operators.spatial_join import Regions, common_areas
@@ -185,15 +185,36 @@ def hexagon_load(loads: DataFrame, block_groups: DataFrame, resolution: int = 8)
     covered = hexagon_cover(usable_shapes(block_groups, NAD83), ["geoid"], resolution)
     covered = materialize(covered.where("centre_inside").select("geoid", "cell").distinct())
     others = block_groups.select("geoid", "lon", "lat").join(covered, "geoid", "left_anti")
-    cells = covered.union(hexagon_at(others, ["geoid"], resolution))
-    cells = with_group_totals(cells, ["geoid"], F.count("*").alias("cells"))
+    cells = materialize(covered.union(hexagon_at(others, ["geoid"], resolution)))
+    crowded = cells.groupBy("cell").count().where("count > 1")
+    cells = materialize(
+        lookup_join(cells, crowded, ["cell"], "left").selectExpr(
+            "geoid", "cell", "count IS NOT NULL OR cell IS NULL AS is_shared"
+        )
+    )
+    spans = cells.groupBy("geoid").agg(
+        F.count("*").alias("cells"), F.max("is_shared").alias("has_shared")
+    )
     curves = loads.groupBy("geoid", *CASE).agg(*totals(HOURS))
-    return (
-        lookup_join(curves, cells, ["geoid"], "left")
+    per_cell = materialize(
+        lookup_join(curves, spans, ["geoid"], "left", few_per_key=True, may_broadcast=False)
+        .withColumns({hour: F.expr(f"{hour} / coalesce(cells, 1)") for hour in HOURS})
+        .drop("cells")
+    )
+
+    def onto_cells(rows: DataFrame, which: str, how: str) -> DataFrame:
+        return lookup_join(rows, cells.where(which), ["geoid"], how, may_broadcast=False)
+
+    # Only a cell that several block groups feed needs their hours to find its peak.
+    figures = per_cell.select("geoid", *CASE, *energy_and_peak())
+    alone = onto_cells(figures, "NOT is_shared", "inner")
+    shared = (
+        onto_cells(per_cell.where("has_shared IS NOT FALSE"), "is_shared", "left")
         .groupBy("cell", *CASE)
-        .agg(*(F.expr(f"sum({hour} / coalesce(cells, 1)) AS {hour}") for hour in HOURS))
+        .agg(*sums(HOURS))
         .select("cell", *CASE, *energy_and_peak())
     )
+    return shared.union(alone.select(*shared.columns))
 
 
 def locate_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from loadloom.plans import access, coverage, crosswalk_audits, map_cleanup, util
 from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.restatement import restate_utility_allocation
 from loadloom.plans.rollups import place_utility_load_matrix, top_places_per_state
-from loadloom.schemas import TABLES
+from loadloom.schemas import HOURS, TABLES
 from loadloom.session import BROADCAST_BYTES, ROWS_PER_TASK, keeping_layout, settings
 from loadloom.sources.storage import materialize
 from tests.shapes import box, on_map, wkb
@@ -225,3 +225,15 @@ def test_one_search_scores_many_scenarios_and_years(spark, monkeypatch):
 def test_top_places_per_state_keeps_districts_together(spark, sample_dir, layouts):
     assert top_places_per_state(spark, sample_dir).count()
     assert layouts == [True] * 1
+
+
+def test_hours_are_shuffled_only_for_cells_that_block_groups_share(spark):
+    chance = random.Random(2)
+    wide = {"lon": -99.8, "lat": 40.2, "geometry": wkb([[box(-100, 40, -99.6, 40.4)]])}
+    groups = table(spark, "block_group_shapes", wide, {**wide, "geoid": "dot", "geometry": None})
+    curves = [{"year": n, **{hour: chance.random() for hour in HOURS}} for n in range(30)]
+    loads = table(spark, "load_curves", *curves, {"geoid": "dot", "year": 0})
+    rows = values(coverage.hexagon_load(loads, groups), "energy_kwh", "peak_kw")
+    hours = [1 + curves[0][hour] / (len(rows) / 30) for hour in HOURS]
+    assert rows[-1] == pytest.approx((sum(hours), max(hours)), rel=1e-12) and rows[-2][0] < 1
+    assert shuffled_bytes(spark, lambda: coverage.hexagon_load(loads, groups)) < 10 * len(rows)
