@@ -9,6 +9,7 @@ from loadloom.functions.curves import sums
 from loadloom.operators.allocation import ADDITIVE, Weights, allocation_keys, with_whole_ports
 from loadloom.operators.joins import having_keys
 from loadloom.schemas import CASE, HOURS
+from loadloom.session import keeping_layout
 from loadloom.sources.deliveries import (
     DELIVERY_PREFIX,
     FILE_COLUMNS,
@@ -30,7 +31,7 @@ class StoredAllocation:
 
     def __init__(self, path: str, crosswalk: DataFrame, areas: Sequence[str]) -> None:
         self._spark = crosswalk.sparkSession
-        self._weights = Weights.of(crosswalk, areas)
+        self._weights = Weights.of(crosswalk, areas, by_district=True)
         self._keys = allocation_keys(areas)
         types = {**dict(self._weights.rows.dtypes), **FILE_COLUMNS}
         keys = {name: types[name] for name in self._keys}
@@ -59,7 +60,8 @@ class StoredAllocation:
         version = max(self._result.versions(), default=-1) + 1
         stored = self._shares.read(before=version)
         replaced = F.col("folder").isin(list(folders))
-        written = self._shares.upsert(new_shares, version, clear=stored.where(replaced))
+        with keeping_layout(self._spark):
+            written = self._shares.upsert(new_shares, version, clear=stored.where(replaced))
         changes = written.where(replaced)
         current = having_keys(stored.where(~replaced), changes, self._keys).unionByName(
             changes.where("NOT deleted").drop("deleted")

@@ -21,6 +21,7 @@ from loadloom.operators.boundaries import decode
 from loadloom.operators.overlay import owner_borders
 from loadloom.operators.proximity import SiteTree
 from loadloom.plans import access, coverage, crosswalk_audits, map_cleanup, utility_polygons
+from loadloom.plans.incremental import merge_new_deliveries
 from loadloom.plans.refresh import refresh_all_outputs
 from loadloom.plans.restatement import restate_utility_allocation
 from loadloom.plans.rollups import place_utility_load_matrix, top_places_per_state
@@ -237,3 +238,8 @@ def test_hours_are_shuffled_only_for_cells_that_block_groups_share(spark):
     hours = [1 + curves[0][hour] / (len(rows) / 30) for hour in HOURS]
     assert rows[-1] == pytest.approx((sum(hours), max(hours)), rel=1e-12) and rows[-2][0] < 1
     assert shuffled_bytes(spark, lambda: coverage.hexagon_load(loads, groups)) < 10 * len(rows)
+
+
+def test_merge_new_deliveries_keeps_districts_together(spark, sample_dir, layouts):
+    assert merge_new_deliveries(spark, sample_dir).count()
+    assert layouts == [True] * 3
