@@ -243,3 +243,7 @@ def test_hours_are_shuffled_only_for_cells_that_block_groups_share(spark):
 def test_merge_new_deliveries_keeps_districts_together(spark, sample_dir, layouts):
     assert merge_new_deliveries(spark, sample_dir).count()
     assert layouts == [True] * 3
+
+
+def test_boundary_hex_cover_reads_shapes_in_portions(spark, dense_dir):
+    assert len(coverage.boundary_hex_cover(spark, dense_dir).toArrow())
