@@ -5,6 +5,7 @@
    of its path, and sends its sets to a child per value of each, until the nodes are small.
 3. All sets of a small node are compared by size and sketch. Those that may be linked form a group.
    A node that is still large at the last level is a crowd of similar sets, and is a group as it is.
+   So is a large node that most trees agree on, at once: branching would only copy it.
 4. Groups are compared on their full sets, in tiles of bounded size. A tile reports a spanning
    forest and never its pairs, so a large group of near copies costs linear work.
 5. A crowd that stays unconnected, such as pages around one template, is first cut into parts that
@@ -26,7 +27,7 @@ from loadloom.llm import shingles
 from loadloom.llm.batches import map_chunks, map_groups, run_bounds
 from loadloom.llm.documents import apply_decisions, fingerprint, stored, texts_of, uniform
 from loadloom.operators.graph import connected_components
-from loadloom.operators.joins import lookup_join
+from loadloom.operators.joins import lookup_join, with_group_totals
 
 _SIGNED = (
     "doc_id long, fingerprint long, n_shingles long, digest binary, tokens binary, sketch binary"
@@ -36,6 +37,7 @@ _DEPTH = 4
 # A block of a large group holds about this many sets, or fewer if they are above the usual size.
 _FIRST_BLOCK_SETS, _REST_BLOCK_SETS, _USUAL_SHINGLES = 64, 256, 2048
 _BRIDGES = 8
+_BAND_BYTES = 4
 # Tiles copy each set once per block of the rest. Above this many, ranking its shingles is cheaper.
 _TILED_REST_BLOCKS = 8
 
@@ -115,33 +117,50 @@ def _candidate_groups(
 ) -> DataFrame:
     """The members of each group under its first, the ``leader``. Trees that agree count once.
 
-    The more crowds a set is in, the more ``central`` it is: an original stays with most of its
-    copies in every tree.
+    Large nodes with the same first and last member in most trees hold sets too similar to be
+    parted. They become a crowd early, and as that is compared exactly, no link is lost. Members of
+    crowds also say how ``central`` they are.
     """
     trees, least = search_effort(float(threshold), recall)
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees)))
     frontier = sets.drop("digest", "rows").withColumn("node", roots)
-    leaves = []
+    leaves, crowds = [], []
     for depth in range(_DEPTH):
-        children = _branch(frontier.drop("first"), float(threshold))
+        children = _branch(frontier, float(threshold))
         # The first level is a cheap map over all sets. Deeper ones are small, and are stored.
         children = stored(children, "frontier") if depth else children
-        first = F.min("doc_id").alias("first")
-        sizes = children.groupBy("node").agg(F.count("*").alias("n"), first)
-        large = stored(sizes.where(F.col("n") > node_size).drop("n"), "nodes")
+        ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+        sizes = children.groupBy("node").agg(F.count("*").alias("n"), *ends)
+        alike = F.count("*").over(Window.partitionBy("first", "last"))
+        is_crowd = F.lit(True) if depth == _DEPTH - 1 else alike > max(trees / 2, _DEPTH)
+        large = sizes.where(F.col("n") > node_size).withColumn("is_crowd", is_crowd)
+        large = stored(large.drop("n", "last"), "nodes")
         children = lookup_join(children, large, ["node"], "left", few_per_key=True)
-        leaves.append(children.where("first IS NULL").drop("tokens", "first"))
-        frontier = children.where("first IS NOT NULL")
-        if large.isEmpty():
+        leaves.append(children.where("first IS NULL").drop("tokens", "first", "is_crowd"))
+        settled = children.where("is_crowd")
+        crowds.append(settled.select("first", "doc_id", "n_shingles", "is_crowd"))
+        frontier = children.where("NOT is_crowd").drop("first", "is_crowd")
+        if large.where("NOT is_crowd").isEmpty():
             break
 
     compare = partial(_compare_sketches, threshold=threshold, least=least)
     groups = map_groups(reduce(DataFrame.union, leaves), "node", compare, _MEMBER, ["doc_id"])
-    crowds = frontier.select("first", "doc_id", "n_shingles", F.lit(1))
-    members = groups.withColumn("central", F.lit(0)).union(crowds)
-    members = members.groupBy(*groups.columns).agg(F.sum("central").alias("central"))
-    central = F.sum("central").over(Window.partitionBy("doc_id"))
-    return stored(members.withColumn("central", central), "groups")
+    members = reduce(DataFrame.union, crowds, groups.withColumn("in_crowd", F.lit(False)))
+    members = members.groupBy(*groups.columns).agg(F.max("in_crowd").alias("in_crowd"))
+    members = stored(members, "members")
+    crowded = members.where("in_crowd").select("doc_id")
+    crowded = lookup_join(sets.select("doc_id", "sketch"), crowded, ["doc_id"], "left_semi")
+    members = lookup_join(members, _centrality(crowded), ["doc_id"], "left")
+    return stored(members.select(*groups.columns, "central"), "groups")
+
+
+def _centrality(sets: DataFrame) -> DataFrame:
+    """How widely the bands of each sketch are shared. An original beats its copies in that."""
+    starts = range(1, shingles.TOKENS // 2, _BAND_BYTES)
+    bands = (F.xxhash64(F.lit(at), F.substring("sketch", at, _BAND_BYTES)) for at in starts)
+    held = sets.select("doc_id", F.explode(F.array(*bands)).alias("band"))
+    held = with_group_totals(held, ["band"], F.count("*").alias("holders"))
+    return held.groupBy("doc_id").agg(F.sum("holders").alias("central"))
 
 
 def _branch(frontier: DataFrame, threshold: float) -> DataFrame:

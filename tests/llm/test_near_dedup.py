@@ -58,6 +58,21 @@ def test_copies_that_only_link_to_their_original_need_no_second_pass(spark, monk
     assert planned[0].isEmpty()
 
 
+def test_a_crowd_that_all_trees_agree_on_is_not_copied_down_their_levels(spark, monkeypatch):
+    copied, store = [], near_dedup.stored
+
+    def counted(rows, label):
+        rows = store(rows, label)
+        copied.append(rows.count() if label == "frontier" else 0)
+        return rows
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    texts = {doc_id: edited(prose(6, 300), doc_id, 1) for doc_id in range(300)}
+    found = by_id(near_duplicates(documents(spark, texts)), *RESULT)
+    assert found == brute_force.near_groups(texts, 5, "0.8")
+    assert sum(copied) < 15 * len(texts)
+
+
 def test_form_letters_just_under_the_threshold_are_not_all_compared(spark, monkeypatch):
     planned, plan = [], near_dedup._tiles_for_rest
     monkeypatch.setattr(near_dedup, "_REST_BLOCK_SETS", 4)
