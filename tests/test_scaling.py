@@ -66,7 +66,7 @@ def discs(spark, names: int) -> DataFrame:
 def test_utility_weights_shuffle_little_per_point(spark):
     groups = table(spark, "block_group_shapes", {"geometry": wkb(on_map([[box(0, 0, 9, 1)]]))})
     moved = shuffled_bytes(spark, lambda: coverage.utility_weights(groups, discs(spark, 8)))
-    assert moved < 900 * DISC_POINTS
+    assert moved < 500 * DISC_POINTS
 
 
 @pytest.mark.parametrize("grid", [1.0, 2.0**-20])
