@@ -5,12 +5,28 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from loadloom.kernels.graph import component_roots
+from loadloom.kernels.graph import component_roots, walking_order
 from loadloom.kernels.planar import edges_of, rings_around
 from loadloom.kernels.shapes import from_arrow, from_lists, to_arrow
 from loadloom.kernels.validity import find_defects
 
 
+def join_arcs(column: pa.Array) -> pa.Array:
+    """:func:`join_edges` for lists of point runs. How those are cut or ordered changes nothing."""
+    arcs = column.flatten()
+    points = np.column_stack([axis.to_numpy() for axis in arcs.flatten().flatten()])
+    shape_of_arc, arc = (
+        np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        for lists in (column, arcs)
+    )
+    first = np.flatnonzero(arc[:-1] == arc[1:])
+    shape, ends = shape_of_arc[arc[first]], [*points[first].T, *points[first + 1].T]
+    order = np.lexsort((*ends[::-1], shape))
+    edges = pa.StructArray.from_arrays([axis[order] for axis in ends], ["x1", "y1", "x2", "y2"])
+    offsets = np.searchsorted(shape, np.arange(len(column) + 1)).astype(np.int32)
+    return join_edges(pa.ListArray.from_arrays(offsets, edges))
+
+
 def join_edges(column: pa.Array) -> pa.Array:
     """Shapes from lists of (x1, y1, x2, y2) edges that never cross and have ground on the left."""
     ends = np.column_stack([values.to_numpy() for values in column.flatten().flatten()])
@@ -86,14 +102,8 @@ def _rings(ends: np.ndarray, shapes: np.ndarray) -> list[np.ndarray]:
     following[forks] = [ways[0] for ways in exits]
     walk = component_roots(edges, following, len(edges))
     following[forks] = [ways[walk[ways] == walk[ways[0]]][-1] for ways in exits]
-    ring = component_roots(edges, following, len(edges))
-
-    closes = following == ring
-    to_go, ahead = (~closes).astype(int), np.where(closes, edges, following)
-    for _ in range(len(edges).bit_length()):
-        to_go, ahead = to_go + to_go[ahead], ahead[ahead]
-    walked = np.lexsort((-to_go, ring))
-    return np.split(walked, np.flatnonzero(closes[walked]) + 1)[:-1]
+    walked, to_go = walking_order(following)
+    return np.split(walked, np.flatnonzero(to_go == 0) + 1)[:-1]
 
 
 def _left_to_right(ends: np.ndarray, edge: int, exits: np.ndarray) -> np.ndarray:

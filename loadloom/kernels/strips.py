@@ -10,6 +10,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 
+from loadloom.kernels.graph import walking_order
 from loadloom.kernels.planar import Edges, meeting_boxes, side
 from loadloom.kernels.portions import portions
 
@@ -67,28 +68,63 @@ def find_stops(rings: pa.Table, cuts: np.ndarray, grid: float) -> pa.Table:
     )
 
 
-def find_owners(rings: pa.Table, cuts: np.ndarray) -> pa.Table:
-    """The owner on either side of each distinct edge whose middle is in the strip.
+def find_borders(rings: pa.Table, cuts: np.ndarray, arc_edges: int) -> pa.Table:
+    """The edges that have their middle in the strip and part two owners, chained into arcs.
 
     Edges must be equal or meet only at their ends. The lowest ``priority`` wins a spot.
     """
     edges, _ = _edges_of(rings)
     firsts, piece = _distinct_edges(edges)
     middles = np.column_stack([(edges.start + edges.end) / 2, edges.shape])
-    probes = firsts[_in_strip(middles[firsts], rings, cuts)]
+    is_here = _in_strip(middles[firsts], rings, cuts)
+    probes = firsts[is_here]
     probes = probes[_nearby_order(middles[probes].T)]
     winners = [np.empty((2, 0), int)]
     for at in range(0, len(probes), _PROBES_AT_ONCE):
         some = probes[at : at + _PROBES_AT_ONCE]
         around = _rings_on_each_side(middles[some], piece[some], edges, piece)
         winners.append([_winners(rings, *pairs, len(some)) for pairs in around])
-    left, right = (pa.array(rows, mask=rows < 0) for rows in np.hstack(winners))
-    found = edges.take(probes)
-    return pa.table(
-        {"layer": rings["layer"].take(found.ring)}
-        | dict(zip(("x1", "y1", "x2", "y2"), [*found.start.T, *found.end.T]))
-        | {"left_owner": rings["owner"].take(left), "right_owner": rings["owner"].take(right)}
+    winners = np.hstack(winners)
+
+    owner_no = np.append(rings["owner_no"].to_numpy() * rings["owner"].is_valid().to_numpy(), 0)
+    is_border = owner_no[winners[0]] != owner_no[winners[1]]
+    borders, winners = edges.take(probes[is_border]), winners[:, is_border]
+    # With the later owner on their left, all edges of a border run the same way.
+    turned = owner_no[winners[0]] < owner_no[winners[1]]
+    ends = np.array([borders.start, borders.end])
+    start, end = np.where(turned[:, None], ends[::-1], ends)
+    borders = borders._replace(start=start, end=end)
+    following = _continuations(borders, edges.take(firsts[~is_here]), rings, cuts)
+    points, last = _arcs(borders, following, arc_edges)
+    left, right = (
+        rings["owner"].take(pa.array(rows, mask=rows < 0))
+        for rows in np.where(turned, winners[::-1], winners)[:, last]
+    )
+    layer = rings["layer"].take(borders.ring[last])
+    return pa.table({"layer": layer, "points": points, "left_owner": left, "right_owner": right})
+
+
+def _continuations(borders: Edges, foreign: Edges, rings: pa.Table, cuts: np.ndarray) -> np.ndarray:
+    """The edge that carries each border edge on; itself where a third one may meet them."""
+    ends = np.concatenate(
+        [np.column_stack([end, e.shape]) for e in (borders, foreign) for end in (e.start, e.end)]
     )
+    vertex, edge = _distinct(ends)[1], np.arange(len(borders.ring))
+    leaving, head = np.full(len(ends) + 1, -1), len(edge) + edge
+    leaving[vertex[edge]] = edge
+    following = leaving[vertex[head]]
+    is_plain = (np.bincount(vertex)[vertex[head]] == 2) & _in_strip(ends[head], rings, cuts)
+    return np.where(is_plain & (following >= 0), following, edge)
+
+
+def _arcs(edges: Edges, following: np.ndarray, arc_edges: int) -> tuple[pa.Array, np.ndarray]:
+    """The points of runs of up to ``arc_edges`` edges, and the last edge of each run."""
+    order, to_go = walking_order(following)
+    last = np.flatnonzero(to_go % arc_edges == 0)
+    points = np.insert(edges.start[order], last + 1, edges.end[order[last]], axis=0)
+    points = pa.StructArray.from_arrays(list(points.T.copy()), ["x", "y"])
+    offsets = np.append(0, last + 2 + np.arange(len(last))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, points), order[last]
 
 
 def _edges_of(rings: pa.Table) -> tuple[Edges, np.ndarray]:

@@ -3,7 +3,8 @@
 Union, repair and overlap removal are all this operator. Edges are cut where they meet, a ray from
 each piece finds the owner on either side, and the pieces between different owners are the borders.
 For both steps the rings are shuffled into north-south strips of about equal numbers of points,
-which neither a meeting nor a ray ever leaves. Joins and windows then chain the borders into faces.
+which neither a meeting nor a ray ever leaves. A strip hands its borders on as arcs: runs of edges
+without a junction. Joins and windows chain the arcs into faces by their ends, without their points.
 Only the last step gathers a shape, and then no more than the one geometry that a row must hold.
 
 All points are snapped to a fine binary grid (snap rounding: Hobby, 1999). That makes every test
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
-from loadloom.kernels.outlines import join_edges
-from loadloom.kernels.strips import deal_rings, find_owners, find_stops
+from loadloom.kernels.outlines import join_arcs
+from loadloom.kernels.strips import deal_rings, find_borders, find_stops
+from loadloom.operators.boundaries import line_edges
 from loadloom.operators.graph import connected_components
 from loadloom.operators.joins import lookup_join
-from loadloom.operators.spatial_join import EDGE, SLAB_EDGES, Regions, in_slabs
+from loadloom.operators.spatial_join import EDGE, SLAB_EDGES, Regions, in_slabs, ray_hits
 from loadloom.session import rows_per_task
 from loadloom.sources.storage import materialize
 
@@ -29,20 +31,26 @@ from loadloom.sources.storage import materialize
 SNAP_METRES = 2.0**-24
 SNAP_DEGREES = 2.0**-40
 
+# Long enough to outweigh the rest of a row, short enough for a ray to test all of an arc's edges.
+ARC_EDGES = 128
+
 _POINTS_PER_STRIP = 2**15
 _SAMPLED_PER_STRIP = 32
 
 _RING = ["polygon_id", "nth_ring"]
 _STOP = ["position", "ahead_x", "ahead_y", "x", "y"]
-_MIDDLE = ["(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y"]
+_OWNER_ON_LEFT = "IF(is_left, points, reverse(points))"
 
 
-def owner_borders(claims: DataFrame, grid: float) -> DataFrame:
-    """The edges whose ``left_owner`` and ``right_owner`` differ; null stands for nobody.
+def owner_borders(claims: DataFrame, grid: float, arc_edges: int = 1) -> DataFrame:
+    """Arcs of ``points`` whose ``left_owner`` and ``right_owner`` differ; null stands for nobody.
 
     ``claims`` has ``layer``, ``owner``, ``rank`` and a ``shape`` that need not be valid. Layers are
     overlaid separately. A spot goes to the lowest rank among the polygons that have it inside their
     shell and outside their holes, each ring judged by the even-odd rule.
+
+    An arc has up to ``arc_edges`` edges. Longer arcs give the same shapes for far less shuffling,
+    but only single edges are the same rows wherever the strips are cut.
     """
     snapped = geometry.map_points(
         "shape", *(f"rint(p.{axis} / {grid!r}D) * {grid!r}D" for axis in "xy")
@@ -57,12 +65,13 @@ def owner_borders(claims: DataFrame, grid: float) -> DataFrame:
         .drop("rings")
     )
     cuts = _strip_cuts(rings)
-    ends = (F.lit(None).cast("double").alias(name) for name in EDGE)
-    owners = (F.expr(f"IF(false, owner, NULL) AS {side}_owner") for side in ("left", "right"))
-    pieces = _in_strips(_cut_at_meetings(rings, cuts, grid), cuts, priority=["rank", "owner"])
-    return pieces.applyInArrow(
-        lambda strip: find_owners(strip, cuts), rings.select("layer", *ends, *owners).schema
-    ).where("left_owner IS DISTINCT FROM right_owner")
+    points = "CAST(NULL AS array<struct<x:double,y:double>>) AS points"
+    owners = (f"IF(false, owner, NULL) AS {side}_owner" for side in ("left", "right"))
+    orders = {"priority": ["rank", "owner"], "owner_no": ["owner"]}
+    return _in_strips(_cut_at_meetings(rings, cuts, grid), cuts, **orders).applyInArrow(
+        lambda strip: find_borders(strip, cuts, arc_edges),
+        rings.selectExpr("layer", points, *owners).schema,
+    )
 
 
 def outlines(borders: DataFrame) -> DataFrame:
@@ -73,24 +82,26 @@ def outlines(borders: DataFrame) -> DataFrame:
 def owned_faces(
     borders: DataFrame, grid: float, heir: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """Each owned side of a border, with its ``owner`` and its ``face``: the polygon that it bounds.
+    """Each owned side of an arc, with its ``owner`` and its ``face``: the polygon that it bounds.
 
-    With ``heir``, an enclosed patch without an owner is a face too. It goes to the owner that this
-    function makes of the neighbour with the longest border on it.
+    The ``points`` run with the face on their left. With ``heir``, an enclosed patch without an
+    owner is a face too. It goes to the owner that this function makes of the neighbour with the
+    longest border on it.
     """
-    numbered = {"layer": F.struct("layer", "owner"), "edge": F.monotonically_increasing_id()}
-    sides = materialize(_with_faces(materialize(_sides(borders).withColumns(numbered)), grid))
+    arcs = materialize(borders.withColumn("arc", F.monotonically_increasing_id()))
+    sides = materialize(_with_faces(arcs, grid))
     if heir:
         heirs = (
             sides.where("owner IS NULL")
             .groupBy("face", "neighbour")
-            .agg(F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length"))
+            .agg(F.sum("length").alias("length"))
             .groupBy("face")
             .agg(heir(F.expr("min(struct(-length, neighbour)).neighbour")).alias("heir"))
         )
         sides = lookup_join(sides, heirs, ["face"], "left")
         sides = sides.withColumn("owner", F.coalesce("owner", "heir"))
-    return sides.where("owner IS NOT NULL").select("owner", "face", *EDGE, "is_left")
+    owned = arcs.select("arc", "points").join(sides.where("owner IS NOT NULL").hint("merge"), "arc")
+    return owned.selectExpr("owner", "face", f"{_OWNER_ON_LEFT} AS points")
 
 
 def polygons(faces: DataFrame) -> DataFrame:
@@ -100,48 +111,56 @@ def polygons(faces: DataFrame) -> DataFrame:
 
 def face_regions(faces: DataFrame) -> Regions:
     """Each face as a region with its ``owner``, made straight from the edges."""
-    edges = faces.selectExpr("face AS region", "owner", *EDGE, "IF(is_left, -1, 1) AS top")
+    lines = faces.selectExpr("face AS region", "owner", "points AS line", "1 AS winding")
+    lines = materialize(lines)
+    edges = line_edges(lines, "region", "owner")
     table = materialize(edges.groupBy("region", "owner").agg(*_extent()))
     widths = table.select("region", "slab_width")
-    return Regions(table, in_slabs(lookup_join(edges.drop("owner"), widths, ["region"])))
+    lines = materialize(lookup_join(lines.drop("owner"), widths, ["region"]))
+    return Regions(table, in_slabs(line_edges(lines, "region", "slab_width")))
 
 
 def _sides(borders: DataFrame) -> DataFrame:
     both = """stack(2, left_owner, right_owner, true, right_owner, left_owner, false)
         AS (owner, neighbour, is_left)"""
-    return borders.selectExpr("layer", *EDGE, both)
+    return borders.selectExpr("*", both).withColumn("points", F.expr(_OWNER_ON_LEFT))
 
 
 def _joined_up(sides: DataFrame, keys: list[str]) -> DataFrame:
-    backwards = "struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)"
-    edges = F.expr(f"sort_array(collect_list(IF(is_left, struct(x1, y1, x2, y2), {backwards})))")
-    joined = geometry.batch_function(join_edges, geometry.SHAPE_TYPE)("edges")
-    return sides.groupBy(*keys).agg(edges.alias("edges")).select(*keys, joined.alias("shape"))
+    gathered = sides.groupBy(*keys).agg(F.collect_list("points").alias("arcs"))
+    joined = geometry.batch_function(join_arcs, geometry.SHAPE_TYPE)("arcs")
+    return gathered.select(*keys, joined.alias("shape"))
 
 
-def _with_faces(shores: DataFrame, grid: float) -> DataFrame:
-    """Add the ``face``, the connected patch that each edge has on its left or, else, its right.
+def _with_faces(arcs: DataFrame, grid: float) -> DataFrame:
+    """Both sides of each ``arc``, without its points, and the ``face``: the connected patch there.
 
-    Edges that only face the endless ground outside are left out.
+    Sides that only face the endless ground outside are left out.
     """
-    shores, walks = _shore_walks(shores)
+    shores, walks = _shore_walks(_sides(arcs))
     # The shore of an island belongs to the innermost face around it, if there is one.
     faces = walks.where("NOT is_island").selectExpr(
         "layer", "walk AS region", "box", "box.min_x AS west", "slab_width"
     )
-    outer_edges = lookup_join(
-        shores.withColumnRenamed("walk", "region"), faces.select("region", "slab_width"), ["region"]
-    )
+    diagonals = shores.selectExpr("walk AS region", "arc", *EDGE)
+    diagonals = lookup_join(diagonals, faces.select("region", "slab_width"), ["region"])
     islands = walks.where("is_island").selectExpr("layer", "walk", "on_shore.*")
+    ray = ["walk", "x", "y", "region", "west"]
+    under = (
+        Regions(faces, in_slabs(diagonals))
+        .edges_under(islands, ["layer"], few_points=True, keep=["arc"])
+        .select("arc", *ray)
+    )
+    lines = lookup_join(arcs.selectExpr("arc", "points AS line", "1 AS winding"), under, ["arc"])
     enclosed = (
-        Regions(faces, in_slabs(outer_edges))
-        .cast_rays(islands, grid / 2, ["layer"], few_points=True)
+        ray_hits(line_edges(lines, *ray).drop("top"), grid / 2)
         .where("edges_below % 2 = 1")
         .groupBy("walk")
         .agg(F.expr("max_by(region, west) AS face"))
     )
     face_of_walk = faces.selectExpr("region AS walk", "region AS face").union(enclosed)
-    return lookup_join(shores, face_of_walk, ["walk"])
+    sides = shores.select("walk", "arc", "is_left", "layer.owner", "neighbour", "length")
+    return lookup_join(sides, face_of_walk, ["walk"]).drop("walk")
 
 
 def _extent() -> list[Column]:
@@ -189,31 +208,57 @@ def _cut_at_meetings(rings: DataFrame, cuts: np.ndarray, grid: float) -> DataFra
     )
 
 
-def _shore_walks(shores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chain the edges around some ground into closed walks; return the edges and the walks.
+def _shore_walks(sides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Chain the arcs around some ground into closed walks; return those shores and the walks.
 
     Around a vertex, that ground fills the wedge from an edge that has it on its left to the
     next edge counter-clockwise. A walk is an island's if its westernmost wedge opens to the west.
     """
-    spokes = shores.selectExpr(
-        "layer",
-        "edge AS a",
-        """stack(2, x1, y1, atan2(y2 - y1, x2 - x1), is_left,
-            x2, y2, atan2(y1 - y2, x1 - x2), NOT is_left) AS (x, y, angle, opens_wedge)""",
-    )
-    around = Window.partitionBy("layer", "x", "y").orderBy("angle")
+    around = Window.partitionBy("layer", "vertex.x", "vertex.y").orderBy("angle")
     following = F.lead("a").over(around)
-    wedges = spokes.withColumns(
+    wedges = _spokes(sides).withColumns(
         {"b": F.coalesce(following, F.first("a").over(around)), "faces_west": following.isNull()}
     )
-    wedges = materialize(wedges.where("opens_wedge"))
-    members = connected_components(wedges).toDF("edge", "walk")
-    corners = wedges.selectExpr("a AS edge", "NOT faces_west AS is_closed")
-    shores = materialize(shores.join(corners, "edge").join(members, "edge"))
-    corner = "struct(IF(is_left, x1, x2) AS x, IF(is_left, y1, y2) AS y, is_closed)"
+    wedges = wedges.where("shore IS NOT NULL").select("layer", "a", "b", "faces_west", "shore.*")
+    wedges = materialize(wedges)
+    members = connected_components(wedges).toDF("a", "walk")
+    # An arc that closes on itself is linked to no other.
+    shores = wedges.join(members.hint("merge"), "a", "left")
+    shores = materialize(shores.withColumn("walk", F.coalesce("walk", "a")))
+    corner = "struct(corner.x, corner.y, coalesce(is_closed, NOT faces_west) AS is_closed)"
     walks = shores.groupBy("layer", "walk").agg(
         F.expr(f"NOT min({corner}).is_closed AS is_island"),
-        F.expr(f"min(struct({', '.join(_MIDDLE)})) AS on_shore"),
+        F.min("on_shore").alias("on_shore"),
         *_extent(),
     )
     return shores, materialize(walks)
+
+
+def _spokes(sides: DataFrame) -> DataFrame:
+    """A row for either end of each side. The first has the ``shore``: what stands in for the arc.
+
+    That is the diagonal of its box, a point on it, and its westernmost ``corner``. Whether the
+    wedge there ``is_closed`` to the west is null at the arc's start, where other arcs decide it.
+    """
+
+    def angle(start: str, end: str) -> str:
+        return f"atan2(points[{end}].y - points[{start}].y, points[{end}].x - points[{start}].x)"
+
+    west = "int(array_position(points, array_min(slice(points, 1, size(points) - 1)))) - 1"
+    shore = f"""struct(arc, is_left,
+        IF(owner IS NULL, neighbour, NULL) AS neighbour,
+        IF(owner IS NULL, {geometry.perimeter("array(array(points))")}, NULL) AS length,
+        array_min(points.x) AS x1, array_min(points.y) AS y1,
+        array_max(points.x) AS x2, array_max(points.y) AS y2,
+        struct((points[0].x + points[1].x) / 2 AS x, (points[0].y + points[1].y) / 2 AS y)
+            AS on_shore,
+        points[west] AS corner,
+        IF(west = 0, NULL, {angle("west", "west + 1")} < {angle("west", "west - 1")})
+            AS is_closed)"""
+    ends = f"""stack(2, points[0], {angle("0", "1")}, shore,
+        points[edges], {angle("edges", "edges - 1")}, NULL) AS (vertex, angle, shore)"""
+    return (
+        sides.selectExpr("*", f"{west} AS west", "size(points) - 1 AS edges")
+        .withColumn("shore", F.expr(shore))
+        .selectExpr("struct(layer, owner) AS layer", "2 * arc + int(is_left) AS a", ends)
+    )

@@ -18,6 +18,7 @@ from loadloom.operators.boundaries import (
 )
 from loadloom.operators.joins import lookup_join
 from loadloom.operators.overlay import (
+    ARC_EDGES,
     SNAP_DEGREES,
     SNAP_METRES,
     outlines,
@@ -91,7 +92,7 @@ def write_repaired(territories: DataFrame, outputs_path: str) -> DataFrame:
 
 
 def exclusive_faces(territories: DataFrame, epsg: int, close_gaps: bool = True) -> DataFrame:
-    """The edges, polygon by polygon, of a map in ``epsg`` on which no spot has two utilities.
+    """The arcs, polygon by polygon, of a map in ``epsg`` on which no spot has two utilities.
 
     Contested ground goes to the smallest feature that claims it, since a town's utility is usually
     drawn on top of the regional one around it; equal features go to the first name. Ground that
@@ -108,7 +109,8 @@ def exclusive_faces(territories: DataFrame, epsg: int, close_gaps: bool = True)
         F.expr("rint(abs(min(area_m2))) AS rank"),
     )
     grid = SNAP_METRES if epsg == EQUAL_AREA else SNAP_DEGREES
-    return owned_faces(owner_borders(claims, grid), grid, _as_filled if close_gaps else None)
+    borders = owner_borders(claims, grid, ARC_EDGES)
+    return owned_faces(borders, grid, _as_filled if close_gaps else None)
 
 
 def exclusive_territories(territories: DataFrame, close_gaps: bool = True) -> DataFrame:

@@ -17,8 +17,8 @@ from loadloom.kernels.portions import POINTS_AT_ONCE, portions
 from loadloom.kernels.shapes import decode_wkb, from_arrow
 from loadloom.kernels.validity import name_defects
 from loadloom.operators.allocation import Weights
-from loadloom.operators.boundaries import decode
-from loadloom.operators.overlay import owner_borders
+from loadloom.operators.boundaries import decode, encode
+from loadloom.operators.overlay import outlines, owned_faces, owner_borders, polygons
 from loadloom.operators.proximity import SiteTree
 from loadloom.plans import access, coverage, crosswalk_audits, map_cleanup, utility_polygons
 from loadloom.plans.incremental import merge_new_deliveries
@@ -87,6 +87,34 @@ def test_a_resolved_map_shuffles_little_per_point(spark):
     assert moved < 900 * DISC_POINTS
 
 
+def test_faces_are_found_without_shuffling_their_points(spark):
+    moved = shuffled_bytes(spark, lambda: map_cleanup.exclusive_territories(discs(spark, 8)))
+    assert moved < 220 * DISC_POINTS
+
+
+@pytest.mark.parametrize(("grid", "strip_points", "arc_edges"), [(1.0, 40, 3), (2.0**-20, 999, 99)])
+def test_arcs_give_the_same_shapes_as_single_edges(spark, grid, strip_points, arc_edges):
+    chance = random.Random(6)
+    nested = [[box(n, n, 40 - n, 40 - n), box(n + 2, n + 2, 38 - n, 38 - n)] for n in (0, 6, 12)]
+    rows = [(9, 30, 0, wkb(nested)), (9, 31, 0, wkb([[box(16, 16, 20, 20)], [box(2, 2, 4, 4)]]))]
+    for owner in range(30):
+        corners = [(chance.randint(-9, 9), chance.randint(-9, 9)) for _ in range(8)]
+        rings = [[*part, part[0]] for part in (corners[:5], corners[5:])]
+        rows.append((owner % 9, owner, owner % 4, wkb([rings])))
+    claims = decode(frame(spark, "layer int, owner int, rank int, geometry binary", rows), 4326)
+    edges = materialize(owner_borders(claims, grid))
+    with settings(spark, {ROWS_PER_TASK: str(strip_points)}):
+        arcs = materialize(owner_borders(claims, grid, arc_edges))
+
+    def shapes(borders: DataFrame) -> list[list[tuple]]:
+        faces = owned_faces(borders, grid, heir=lambda _: F.lit(-1))
+        return [values(encode(found)) for found in (outlines(borders), polygons(faces))]
+
+    lengths = [len(row.points) - 1 for row in arcs.collect()]
+    assert 1 < max(lengths) <= arc_edges and sum(lengths) == edges.count()
+    assert shapes(arcs) == shapes(edges)
+
+
 def test_portions_are_cut_by_points_and_keep_every_row():
     giant = wkb([[[corner for corner in box(0, 0, 1, 1) for _ in range(POINTS_AT_ONCE)]]])
     stored = pa.array([None, wkb([]), giant, giant, b"\x01", wkb([[box(0, 0, 1, 1)]])])
