@@ -275,3 +275,30 @@ def test_merge_new_deliveries_keeps_districts_together(spark, sample_dir, layout
 
 def test_boundary_hex_cover_reads_shapes_in_portions(spark, dense_dir):
     assert len(coverage.boundary_hex_cover(spark, dense_dir).toArrow())
+
+
+@pytest.fixture
+def python_steps(spark, monkeypatch) -> list[int]:
+    """The Python steps of each stored result that has any. They refuse WKB beyond one portion."""
+    seen, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        if steps := rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython"):
+            seen.append(steps)
+        return checkpoint(rows)
+
+    def single(column: pa.Array) -> list[slice]:
+        parts = list(portions(column))
+        if pa.types.is_binary(column.type) and len(parts) > 1:
+            raise MemoryError("too large a batch")
+        return parts
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    monkeypatch.setattr(geometry, "portions", single)
+    return seen
+
+
+def test_audit_crosswalk_geography_needs_one_small_worker(spark, dense_dir, python_steps):
+    assert len(crosswalk_audits.audit_crosswalk_geography(spark, dense_dir).toArrow())
+    assert python_steps == [1, 1]
