@@ -302,3 +302,8 @@ def python_steps(spark, monkeypatch) -> list[int]:
 def test_audit_crosswalk_geography_needs_one_small_worker(spark, dense_dir, python_steps):
     assert len(crosswalk_audits.audit_crosswalk_geography(spark, dense_dir).toArrow())
     assert python_steps == [1, 1]
+
+
+def test_overlapping_territories_needs_one_small_worker(spark, dense_dir, python_steps):
+    assert len(coverage.overlapping_territories(spark, dense_dir).toArrow())
+    assert python_steps == [1]
