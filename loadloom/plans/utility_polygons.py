@@ -12,10 +12,11 @@ from loadloom.operators.boundaries import (
     MIN_AREA_M2,
     WGS84,
     decode,
+    decode_checked_parts,
     explode_polygons,
     filter_by_area,
     invalid_groups,
-    with_validity,
+    materialize_shapes,
     without_groups,
 )
 from loadloom.sources.boundaries import read_boundaries, read_boundary_table
@@ -39,15 +40,16 @@ def checked_polygons(territories: DataFrame, min_area_m2: float = MIN_AREA_M2) -
 
     Size is judged before the split, so the small islands of a large feature stay.
     """
-    named = decode(territories.where(F.col("name").isNotNull()), WGS84)
-    return with_validity(explode_polygons(filter_by_area(named, min_area_m2)))
+    named = decode_checked_parts(territories.where(F.col("name").isNotNull()), WGS84)
+    polygons = explode_polygons(filter_by_area(named, min_area_m2))
+    return polygons.withColumn("is_valid", F.expr("element_at(is_valid, polygon_no)"))
 
 
 def prepare_utilities(
     territories: DataFrame, min_area_m2: float = MIN_AREA_M2
 ) -> PreparedUtilities:
     """The :func:`checked_polygons` of the utilities that have no invalid one."""
-    checked = materialize(checked_polygons(territories, min_area_m2))
+    checked = materialize_shapes(checked_polygons(territories, min_area_m2))
     skipped = invalid_groups(checked, "name")
     return PreparedUtilities(without_groups(checked, skipped, "name"), skipped)
 

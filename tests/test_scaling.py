@@ -307,3 +307,8 @@ def test_audit_crosswalk_geography_needs_one_small_worker(spark, dense_dir, pyth
 def test_overlapping_territories_needs_one_small_worker(spark, dense_dir, python_steps):
     assert len(coverage.overlapping_territories(spark, dense_dir).toArrow())
     assert python_steps == [1]
+
+
+def test_prepare_utility_polygons_needs_one_small_worker(spark, dense_dir, python_steps):
+    assert len(utility_polygons.prepare_utility_polygons(spark, dense_dir).toArrow())
+    assert python_steps == [1]
