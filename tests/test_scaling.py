@@ -312,3 +312,8 @@ def test_overlapping_territories_needs_one_small_worker(spark, dense_dir, python
 def test_prepare_utility_polygons_needs_one_small_worker(spark, dense_dir, python_steps):
     assert len(utility_polygons.prepare_utility_polygons(spark, dense_dir).toArrow())
     assert python_steps == [1]
+
+
+def test_utility_map_layer_needs_one_small_worker(spark, dense_dir, python_steps):
+    assert len(utility_polygons.utility_map_layer(spark, dense_dir).toArrow())
+    assert python_steps == [1]
