@@ -90,7 +90,7 @@ def unmapped_utilities(loads: DataFrame, crosswalk: DataFrame, territories: Data
     served = pairs.groupBy("utility_name").agg(
         F.count_distinct("geoid").alias("block_groups"), *totals(["energy_kwh"])
     )
-    verdicts = checked_polygons(territories).select("name", "is_valid")
+    verdicts = materialize_shapes(checked_polygons(territories).select("name", "is_valid"))
     mapped = (
         territories.select("name")
         .unionByName(verdicts, allowMissingColumns=True)

@@ -317,3 +317,8 @@ def test_prepare_utility_polygons_needs_one_small_worker(spark, dense_dir, pytho
 def test_utility_map_layer_needs_one_small_worker(spark, dense_dir, python_steps):
     assert len(utility_polygons.utility_map_layer(spark, dense_dir).toArrow())
     assert python_steps == [1]
+
+
+def test_utilities_without_polygons_needs_one_small_worker(spark, dense_dir, python_steps):
+    assert len(utility_polygons.utilities_without_polygons(spark, dense_dir).toArrow())
+    assert python_steps == [1]
