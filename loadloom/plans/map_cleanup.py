@@ -10,7 +10,9 @@ from loadloom.operators.boundaries import (
     WGS84,
     declare_crs,
     decode,
+    decode_checked,
     encode,
+    materialize_shapes,
     to_crs,
     usable_shapes,
     with_area,
@@ -66,7 +68,8 @@ def repair(features: DataFrame) -> DataFrame:
     the even-odd rule. Spikes and flat rings vanish, and a feature without ground becomes empty.
     """
     claims = features.selectExpr("feature_id AS layer", "feature_id AS owner", "0 AS rank", "shape")
-    grounds = outlines(owner_borders(claims, SNAP_DEGREES)).withColumnRenamed("owner", "feature_id")
+    grounds = materialize_shapes(outlines(owner_borders(claims, SNAP_DEGREES, ARC_EDGES)))
+    grounds = grounds.withColumnRenamed("owner", "feature_id")
     repaired = (
         features.drop("shape", "geometry")
         .join(grounds.hint("merge"), "feature_id", "left")
@@ -81,8 +84,8 @@ def write_repaired(territories: DataFrame, outputs_path: str) -> DataFrame:
 
     Returns the features that needed :func:`repair`.
     """
-    checked = materialize(with_validity(decode(territories, WGS84)))
-    repaired = materialize(repair(checked.where("NOT is_valid AND shape IS NOT NULL")))
+    checked = materialize_shapes(decode_checked(territories, WGS84))
+    repaired = materialize_shapes(repair(checked.where("NOT is_valid AND shape IS NOT NULL")))
     columns = territories.columns
     sound = checked.where("is_valid").select(*columns).union(repaired.select(*columns))
     write_table(sound, f"{outputs_path}/repaired_territories.parquet")

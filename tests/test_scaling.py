@@ -322,3 +322,8 @@ def test_utility_map_layer_needs_one_small_worker(spark, dense_dir, python_steps
 def test_utilities_without_polygons_needs_one_small_worker(spark, dense_dir, python_steps):
     assert len(utility_polygons.utilities_without_polygons(spark, dense_dir).toArrow())
     assert python_steps == [1]
+
+
+def test_repair_territories_needs_one_small_worker(spark, dense_dir, python_steps):
+    assert map_cleanup.repair_territories(spark, dense_dir).isEmpty()
+    assert python_steps == [1, 1, 1]
