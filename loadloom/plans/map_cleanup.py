@@ -39,20 +39,20 @@ def dissolve(territories: DataFrame) -> DataFrame:
     """The union of each utility's valid features as WKB in EPSG:2163, against their summed area."""
     named = usable_shapes(territories.where("name IS NOT NULL"), WGS84)
     projected = with_validity(with_area(to_crs(named, EQUAL_AREA)))
-    features = materialize(projected.select("feature_id", "name", "area_m2", "is_valid", "shape"))
+    features = projected.select("feature_id", "name", "area_m2", "is_valid", "shape")
+    features = materialize_shapes(features)
+    # The owner carries the utility's figures, so finished outlines are not shuffled to meet them.
     utilities = features.groupBy("name").agg(
-        F.min("feature_id").alias("owner"),
-        F.count("*").alias("features"),
-        F.sum("area_m2").alias("summed_area_m2"),
+        F.min("feature_id").alias("layer"),
+        F.expr("struct(name, count(*) AS features, sum(area_m2) AS summed_area_m2) AS owner"),
     )
-    utilities = materialize(utilities)
-    owned = lookup_join(features, utilities.select("name", "owner", "features"), ["name"])
+    owned = lookup_join(features, materialize(utilities), ["name"])
     # A lone feature is its own union, unless projecting has made rings cross that only touched.
-    is_finished = F.expr("features = 1 AND is_valid")
-    claims = owned.where(~is_finished).selectExpr("owner AS layer", "owner", "0 AS rank", "shape")
-    merged = outlines(owner_borders(claims.distinct(), SNAP_METRES))
+    is_finished = F.expr("owner.features = 1 AND is_valid")
+    claims = owned.where(~is_finished).selectExpr("layer", "owner", "0 AS rank", "shape")
+    merged = outlines(owner_borders(claims.distinct(), SNAP_METRES, ARC_EDGES))
     shapes = owned.where(is_finished).select("owner", "shape").union(merged)
-    return utilities.join(encode(with_area(shapes)).hint("merge"), "owner").selectExpr(
+    return encode(with_area(shapes.select("owner.*", "shape"))).selectExpr(
         "name",
         "features",
         "summed_area_m2",

@@ -176,6 +176,10 @@ def test_dissolving_shuffles_little_per_point(spark):
     assert shuffled_bytes(spark, lambda: map_cleanup.dissolve(discs(spark, 1))) < 300 * DISC_POINTS
 
 
+def test_dissolving_leaves_lone_features_where_they_are(spark):
+    assert shuffled_bytes(spark, lambda: map_cleanup.dissolve(discs(spark, 8)), 2**20) < DISC_POINTS
+
+
 _COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
