@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import geometry
 from loadloom.functions.sphere import great_circle_m, unit_vector
+from loadloom.operators.boundaries import materialize_shapes
 from loadloom.operators.raster import covered_grid_points
 from loadloom.sources.storage import materialize
 
@@ -67,7 +68,8 @@ def hexagon_cover(boundaries: DataFrame, keys: Sequence[str], resolution: int =
         raise ValueError("the resolution must be between 0 and 15")
     # The two broadcast tables here describe the icosahedron: 20 faces and 16 base cells on each.
     faces = F.broadcast(boundaries.sparkSession.createDataFrame(_face_frames(resolution)))
-    on_faces = materialize(_in_lattice(_with_faces(boundaries.select(*keys, "shape")), faces, keys))
+    on_faces = _in_lattice(_with_faces(boundaries.select(*keys, "shape")), faces, keys)
+    on_faces = materialize_shapes(on_faces)
 
     point = [*keys, "face", "grid_x", "grid_y"]
     covered = covered_grid_points(on_faces, [*keys, "face"]).join(faces, "face")

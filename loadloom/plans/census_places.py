@@ -14,10 +14,10 @@ from loadloom.operators.boundaries import (
     MIN_AREA_M2,
     NAD83,
     WGS84,
-    decode,
+    decode_checked,
     invalid_groups,
+    materialize_shapes,
     to_crs,
-    with_validity,
     without_groups,
 )
 from loadloom.operators.census import (
@@ -33,7 +33,7 @@ from loadloom.sources.boundaries import read_boundaries, read_boundary_table
 from loadloom.sources.extracts import read_place_figures
 from loadloom.sources.geoparquet import write_geoparquet
 from loadloom.sources.states import read_states
-from loadloom.sources.storage import materialize, work_dir, write_table
+from loadloom.sources.storage import work_dir, write_table
 from loadloom.sources.tables import read_table, read_tables, table_path
 
 RESULT_NAME = "filtered_census_places.parquet"
@@ -67,15 +67,14 @@ def checked_places(
         F.col("lsad").isin(*rules.place_types) & (F.col("aland") > rules.min_land_m2)
     ).select("geoid", F.col("stusps").alias("state"), "lsad", "aland", "geometry")
     matched = eligible.join(populous_places(figures, states, rules.min_population), "geoid")
-    shapes = to_crs(decode(matched, NAD83), WGS84).withMetadata("geometry", {"epsg": WGS84})
-    return with_validity(shapes)
+    return to_crs(decode_checked(matched, NAD83), WGS84).withMetadata("geometry", {"epsg": WGS84})
 
 
 def prepare_places(
     figures: DataFrame, boundaries: DataFrame, states: DataFrame, rules: PlaceRules = PlaceRules()
 ) -> PreparedPlaces:
     """The :func:`checked_places` of the states that have no invalid one, with WKB and WKT."""
-    checked = materialize(checked_places(figures, boundaries, states, rules))
+    checked = materialize_shapes(checked_places(figures, boundaries, states, rules))
     skipped = invalid_groups(checked, "state_abbr")
     places = without_groups(checked, skipped, "state_abbr").selectExpr(
         *("geoid", "state", "lsad", "aland", "geometry", "name", *MEASURES, "state_fips", "place"),

@@ -331,3 +331,8 @@ def test_utilities_without_polygons_needs_one_small_worker(spark, dense_dir, pyt
 def test_repair_territories_needs_one_small_worker(spark, dense_dir, python_steps):
     assert map_cleanup.repair_territories(spark, dense_dir).isEmpty()
     assert python_steps == [1, 1, 1]
+
+
+def test_boundary_hex_cover_needs_one_small_worker(spark, dense_dir, python_steps):
+    assert len(coverage.boundary_hex_cover(spark, dense_dir).toArrow())
+    assert python_steps == [1, 1, 1]
