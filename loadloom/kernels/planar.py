@@ -1,4 +1,4 @@
-"""Exact plane predicates, applied to all edges of a batch at once."""
+"""Exact plane predicates, applied to many edges of a batch at once."""
 
 from collections.abc import Iterator
 from fractions import Fraction
@@ -11,6 +11,7 @@ from loadloom.kernels.shapes import Shapes
 # Shewchuk (1997) bounds the relative error of the orientation determinant by just over 3 × 2^-53.
 _DETERMINANT_ERROR = 2.0**-51
 _PAIRS_AT_ONCE = 2**16
+_EDGES_AT_ONCE = 2**15
 
 
 class Edges(NamedTuple):
@@ -26,22 +27,45 @@ class Edges(NamedTuple):
         """The edges picked by an index or mask."""
         return Edges(*(values[which] for values in self))
 
-    def first_of_each_ring(self) -> "Edges":
-        """One edge per ring."""
-        return self.take(np.flatnonzero(np.diff(self.ring, prepend=-1)))
-
     def boxes(self) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper corners. The shape is a third axis, so different shapes never meet."""
         corners = np.minimum(self.start, self.end), np.maximum(self.start, self.end)
         return tuple(np.vstack([corner.T, self.shape]) for corner in corners)
 
 
-def edges_of(shapes: Shapes) -> Edges:
+class EdgeIndex(NamedTuple):
+    """Edges by their ring and first point alone. Coordinates are copied only for those in use."""
+
+    ring: np.ndarray
+    point: np.ndarray
+    coordinates: np.ndarray
+    shape_of_ring: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> Edges:
+        """The edges picked by an index, mask or slice."""
+        ring, first = self.ring[which], self.point[which]
+        ends = self.coordinates[first], self.coordinates[first + 1]
+        return Edges(*ends, ring, self.shape_of_ring[ring], first)
+
+    def first_of_each_ring(self) -> Edges:
+        """One edge per ring."""
+        sizes = np.bincount(self.ring)
+        return self.take((np.cumsum(sizes) - sizes)[sizes > 0])
+
+    def boxes(self, which: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`Edges.boxes` of a stretch, or of all edges."""
+        return self.take(which).boxes()
+
+    def stretches(self) -> list[slice]:
+        """All edges, in consecutive runs of bounded length."""
+        return [slice(at, at + _EDGES_AT_ONCE) for at in range(0, len(self.ring), _EDGES_AT_ONCE)]
+
+
+def edges_of(shapes: Shapes) -> EdgeIndex:
     """The edges between consecutive, different points, in ring order."""
     points, ring = shapes.points, shapes.ring_of_point
     first = np.flatnonzero((ring[:-1] == ring[1:]) & (points[:-1] != points[1:]).any(axis=1))
-    ring = ring[first]
-    return Edges(points[first], points[first + 1], ring, shapes.shape_of_ring[ring], first)
+    return EdgeIndex(ring[first], first, points, shapes.shape_of_ring)
 
 
 def side(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -86,15 +110,30 @@ def meeting_boxes(first: tuple, second: tuple | None = None) -> Iterator[tuple]:
             pending.append((level - 1, i[at : at + _PAIRS_AT_ONCE], j[at : at + _PAIRS_AT_ONCE]))
 
 
-def rings_around(probes: Edges, edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+def meeting_edges(edges: EdgeIndex) -> Iterator[tuple]:
+    """:func:`meeting_boxes` within ``edges``, with at most two stretches open at a time."""
+    stretches = edges.stretches()
+    low, high = np.empty((2, len(stretches), 3))
+    for n, stretch in enumerate(stretches):
+        boxes = edges.boxes(stretch)
+        low[n], high[n] = boxes[0].min(axis=1), boxes[1].max(axis=1)
+        for i, j in meeting_boxes(boxes):
+            yield i + stretch.start, j + stretch.start
+        for near in np.flatnonzero(((low[:n] <= high[n]) & (low[n] <= high[:n])).all(axis=1)):
+            for i, j in meeting_boxes(edges.boxes(stretches[near]), boxes):
+                yield i + stretches[near].start, j + stretch.start
+
+
+def rings_around(probes: Edges, edges: EdgeIndex) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a probe and another ring of its shape that surrounds the probe's very beginning.
 
     A ray goes up from a point infinitely near the probe's start, so touching rings do no harm.
+    Rings that it enters and leaves again are forgotten chunk by chunk.
     """
     low = np.vstack([probes.start.T, probes.shape])
     rings = edges.ring.max(initial=0) + 1
     hits = [np.empty(0, int)]
-    for i, j in meeting_boxes((low, low + [[0], [np.inf], [0]]), edges.boxes()):
+    for i, j in _edges_in((low, low + [[0], [np.inf], [0]]), edges):
         other = probes.ring[i] != edges.ring[j]
         i, probe, edge = i[other], probes.take(i[other]), edges.take(j[other])
         x, leftwards = probe.start[:, 0], probe.end[:, 0] < probe.start[:, 0]
@@ -105,9 +144,19 @@ def rings_around(probes: Edges, edges: Edges) -> tuple[np.ndarray, np.ndarray]:
         turn = side(edge.start, edge.end, probe.start)
         turn = np.where(turn == 0, side(edge.start, edge.end, probe.end), turn)
         crossed = (starts_right != ends_right) & ((turn < 0) == ends_right)
-        hits.append(i[crossed] * rings + edge.ring[crossed])
-    pairs, crossings = np.unique(np.concatenate(hits), return_counts=True)
-    return np.divmod(pairs[crossings % 2 == 1], rings)
+        hits.append(_unpaired(i[crossed] * rings + edge.ring[crossed]))
+    return np.divmod(_unpaired(np.concatenate(hits)), rings)
+
+
+def _edges_in(boxes: tuple, edges: EdgeIndex) -> Iterator[tuple]:
+    for stretch in edges.stretches():
+        for i, j in meeting_boxes(boxes, edges.boxes(stretch)):
+            yield i, j + stretch.start
+
+
+def _unpaired(values: np.ndarray) -> np.ndarray:
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct[counts % 2 == 1]
 
 
 def _merged_levels(low: np.ndarray, high: np.ndarray, height: int) -> list[tuple]:

@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -11,10 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadloom.kernels import planar
 from loadloom.kernels.outlines import join_edges, thin_out
 from loadloom.kernels.planar import edges_of, meeting_boxes, side
 from loadloom.kernels.shapes import decode_wkb, encode_wkb, from_arrow
-from loadloom.kernels.validity import name_defects
+from loadloom.kernels.validity import find_defects, name_defects
 from tests import shapes
 from tests.shapes import BOW_TIE, OVERLAPPING_PARTS, SQUARE, box, parse, ring, wkb
 from tests.strategies import random_shape
@@ -79,6 +81,39 @@ def test_long_outlines_compare_few_edges():
     assert sum(len(i) for i, _ in meeting_boxes(edges.boxes())) < 5 * len(edges.ring)
 
 
+def bytes_to_check(polygon: list) -> int:
+    column = decoded([polygon])
+    tracemalloc.start()
+    try:
+        assert name_defects(column).to_pylist() == [None]
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_long_outline_needs_little_memory_beyond_its_points():
+    lake = box(0, 0, 0.1, 0.1)
+    short, long = (bytes_to_check([coastline(n), lake]) for n in (100_000, 300_000))
+    assert long - short < 64 * 200_000
+
+
+def test_memory_does_not_grow_with_the_square_of_the_holes():
+    def ladder(holes: int) -> list:
+        return [box(0, 0, 3, 2 * holes + 1), *(box(1, y, 2, y + 1) for y in range(1, 2 * holes, 2))]
+
+    assert bytes_to_check(ladder(2000)) < 2 * bytes_to_check(ladder(1000))
+
+
+@pytest.mark.parametrize("edges_at_once", [3, 50])
+def test_defects_do_not_depend_on_where_stretches_are_cut(monkeypatch, edges_at_once):
+    chance = random.Random(3)
+    named = [shape for shape, _ in DEFECTS.values()]
+    flat = from_arrow(decoded(*named, *(random_shape(chance) for _ in range(200))))
+    whole = [found.tolist() for found in find_defects(flat)]
+    monkeypatch.setattr(planar, "_EDGES_AT_ONCE", edges_at_once)
+    assert [found.tolist() for found in find_defects(flat)] == whole
+
+
 @given(st.floats(0, 1), st.lists(st.integers(-(10**9), 10**9), min_size=4, max_size=4))
 @settings(deadline=None, database=None)
 def test_side_is_exact_for_points_almost_on_the_line(fraction, ends):

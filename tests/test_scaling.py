@@ -1,7 +1,9 @@
 """Shuffled bytes and working memory stay in proportion. All rows built here are made up."""
 
+import json
 import math
 import random
+import tracemalloc
 from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
@@ -323,6 +325,32 @@ def test_utility_map_layer_needs_one_small_worker(spark, dense_dir, python_steps
     assert python_steps == [1]
 
 
+def test_utility_map_layer_checks_a_long_outline_in_little_memory(spark, tmp_path, monkeypatch):
+    points, check = 200_000, geometry._check_parts
+
+    def frugal(stored: pa.Array) -> pa.Array:
+        tracemalloc.start()
+        checked, (_, peak) = check(stored), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if peak > 200 * points:
+            raise MemoryError(f"{peak // points} bytes per point")
+        return checked
+
+    turns = [step * math.tau / points for step in [*range(points), 0]]
+    disc = [(math.cos(turn) - 100, math.sin(turn) + 40) for turn in turns]
+    pierced = [*disc[: points // 2], (-98, 40.1), *disc[points // 2 :]]
+    drawn = {"round": disc, "pierced": pierced}
+    features = [{"name": name, "geometry": wkb([[ring]])} for name, ring in drawn.items()]
+    tables = {"service_territories": features, "load_curves": [{}], "utility_crosswalk": [{}]}
+    for name, rows in tables.items():
+        table(spark, name, *rows).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    monkeypatch.setattr(geometry, "_check_parts", frugal)
+    (row,) = utility_polygons.utility_map_layer(spark, str(tmp_path)).collect()
+    ((shell,),) = json.loads(row.feature_json)["geometry"]["coordinates"]
+    assert (row.utility_name, len(shell)) == ("round", len(disc))
+
+
 def test_utilities_without_polygons_needs_one_small_worker(spark, dense_dir, python_steps):
     assert len(utility_polygons.utilities_without_polygons(spark, dense_dir).toArrow())
     assert python_steps == [1]
